@@ -1,0 +1,46 @@
+"""A sink for streams that keep revising rows of a large table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epimart.operators.aggregate import latest_per_key
+from epimart.sources.catalog import CatalogTable
+
+BATCH_NO = "batch_no"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """The current row for each key, kept by one stream.
+
+    Parquet files can't be updated in place, and rewriting the table for each micro-batch would
+    cost its whole size every time. Instead a batch appends only its changed rows, marked with its
+    number, and ``read`` takes each key's latest. Every ``compact_every`` batches, the rows that
+    have been superseded are cleared out.
+    """
+
+    table: CatalogTable
+    keys: Sequence[str]
+    compact_every: int = 20
+
+    def write_batch(self, changes: DataFrame, batch_no: int) -> None:
+        """Store a micro-batch's changed rows. Repeating a batch doesn't change what is read."""
+        versions = changes.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
+        if batch_no == 0:
+            # A new checkpoint reads its source from the start, so earlier rows are obsolete.
+            self.table.replace(versions)
+            return
+        self.table.recover()
+        self.table.append(versions)
+        if batch_no % self.compact_every == 0:
+            self.table.replace(self._latest_versions())
+
+    def read(self) -> DataFrame:
+        """One row per key, as the last batch left it."""
+        return self._latest_versions().drop(BATCH_NO)
+
+    def _latest_versions(self) -> DataFrame:
+        return latest_per_key(self.table.read(), self.keys, [BATCH_NO])
