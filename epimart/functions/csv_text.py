@@ -1,15 +1,15 @@
 """CSV lines and fields as column expressions.
 
-A record is handled as one array of fields rather than as one expression per column. That keeps
-the plan the same size for 9 columns as for 59, and keeps the generated code small enough for the
-JVM to compile.
+Fields are converted an array at a time rather than by one expression per column. That keeps the
+generated code for a 59-column record small enough for the JVM to compile. Ordinary records are
+recognised by a single pattern match, and only the others are examined field by field.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 # What spreadsheets and statistics packages write for a missing value. An empty field is
 # always missing, whichever markers are in use.
@@ -39,10 +39,8 @@ _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Short enough to fit every numeric type, so it needs no range check.
 _PLAIN_NUMBER = r"-?[0-9]{1,18}+(?:\.[0-9]*+)?+"
-
-_TEXT, _WHOLE, _REAL = range(3)
-_KINDS = {StringType(): _TEXT, LongType(): _WHOLE, DoubleType(): _REAL}
-_SLOTS = {_TEXT: "text", _WHOLE: "whole", _REAL: "real"}
+# Casting text to this type rounds halves away from zero, and loses no digit of a bigint.
+_EXACT_WHOLE = "decimal(19,0)"
 
 
 def split_fields(line: Column) -> Column:
@@ -57,16 +55,16 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_missing_field(field: Column, markers: Sequence[str]) -> Column:
-    """Whether the field is absent, empty or exactly one of the markers."""
-    return field.isNull() | field.isin("", *markers)
+def without_markers(fields: Column, markers: Sequence[str]) -> Column:
+    """The array of fields, with null for each that is empty or exactly one of the markers."""
+    return F.transform(fields, lambda field: F.when(~field.isin("", *markers), field))
 
 
 def field_kind(field: Column, markers: Sequence[str]) -> Column:
     """'missing', 'integer' (digits that fit 64 bits), 'decimal' (another number) or 'text'."""
     is_integer = _matches(field, _INTEGER) & field.try_cast("bigint").isNotNull()
     return (
-        F.when(is_missing_field(field, markers), "missing")
+        F.when(field.isNull() | field.isin("", *markers), "missing")
         .when(is_integer, "integer")
         .when(_matches(field, _NUMBER), "decimal")
         .otherwise("text")
@@ -74,71 +72,52 @@ def field_kind(field: Column, markers: Sequence[str]) -> Column:
 
 
 def is_plain_record(line: Column, schema: StructType) -> Column:
-    """Whether the line has the schema's width, and only plain or empty numeric fields.
-
-    Nearly all good lines pass this one pattern match, and need not be split to be checked.
-    """
-    text = f'(?:{_QUOTED_FIELD}|[^",]*+)'
-    number = f"(?:{_PLAIN_NUMBER})?+"
-    return _matches(line, ",".join(text if kind == _TEXT else number for kind in _kinds(schema)))
+    """Whether the line has the schema's width, and only plain or empty numeric fields."""
+    text, number = f'(?:{_QUOTED_FIELD}|[^",]*+)', f"(?:{_PLAIN_NUMBER})?+"
+    return _matches(line, ",".join(text if f.dataType == StringType() else number for f in schema))
 
 
-def read_cells(fields: Column, schema: StructType, markers: Sequence[str]) -> Column:
-    """Convert an array of fields to the types that the schema has at the same positions.
+def read_number(field: Column, number_type: DataType) -> Column:
+    """The field as a bigint or a double; null if it is no number or doesn't fit.
 
-    Give the result a column of its own, then use ``cell_columns`` to get the values and
-    ``first_unreadable`` to find a numeric field that holds no number of its type.
+    A fraction becomes the nearest bigint, with halves going away from zero.
     """
-
-    def read(field: Column, kind: Column) -> Column:
-        whole = field.try_cast("decimal(19,0)").try_cast("bigint")
-        real = field.try_cast("double")
+    real = field.try_cast("double")
+    if number_type == DoubleType():
+        fitting = F.when(F.abs(real) < float("inf"), real)
+    else:
         # The double screens out extreme exponents, which a decimal would expand digit by digit.
-        fitting_whole = F.when(F.abs(real) < 0.25, 0).when(F.abs(real) < 1e19, whole)
-        fitting_real = F.when(F.abs(real) < float("inf"), real)
-
-        def number(as_whole: Column, as_real: Column) -> Column:
-            return F.when(kind == _WHOLE, _cell(whole=as_whole)).otherwise(_cell(real=as_real))
-
-        return (
-            F.when(is_missing_field(field, markers), None)
-            .when(kind == _TEXT, _cell(text=field))
-            .when(_matches(field, _PLAIN_NUMBER), number(whole, real))
-            .when(_matches(field, _NUMBER), number(fitting_whole, fitting_real))
-            .otherwise(_cell())
-        )
+        whole = field.try_cast(_EXACT_WHOLE).try_cast("bigint")
+        fitting = F.when(F.abs(real) < 0.25, 0).when(F.abs(real) < 1e19, whole)
+    return F.when(_matches(field, _NUMBER), fitting)
 
-    return F.zip_with(fields, F.lit(_kinds(schema)), read)
 
+def read_numbers(fields: Column, names: Sequence[str], number_type: DataType) -> Column:
+    """``read_number`` for an array of named fields. An unreadable one fails the job."""
 
-def cell_columns(cells: Column, schema: StructType) -> list[Column]:
-    """The schema's columns, taken from the result of ``read_cells``."""
-    return [
-        F.get(cells, position)[_SLOTS[kind]].alias(name)
-        for position, (name, kind) in enumerate(zip(schema.names, _kinds(schema), strict=True))
-    ]
+    def read_or_fail(field: Column, name: Column) -> Column:
+        complaint = F.format_string("cannot read '%s' as a number in column %s", field, name)
+        failure = F.when(field.isNotNull(), F.raise_error(complaint))
+        return F.coalesce(read_number(field, number_type), failure)
 
+    optional = f"(?:{_PLAIN_NUMBER})?+"
+    all_plain = _matches(F.array_join(fields, ",", ""), ",".join([optional] * len(names)))
+    exact = fields if number_type == DoubleType() else fields.cast(f"array<{_EXACT_WHOLE}>")
+    return F.when(all_plain, exact.cast(f"array<{number_type.simpleString()}>")).otherwise(
+        F.zip_with(fields, F.lit(list(names)), read_or_fail)
+    )
 
-def first_unreadable(cells: Column) -> Column:
-    """The position, from 1, of the first cell that could not be converted; 0 if there is none."""
-    return F.array_position(cells, _cell()).cast("int")
 
+def has_bad_number(fields: Column, type_names: Column) -> Column:
+    """Whether any non-null field is unreadable as the 'bigint' or 'double' at its position."""
 
-def _cell(**slots: Column) -> Column:
-    """A struct with a slot for each type. One with no slot filled marks an unreadable field."""
-    return F.struct(
-        *(
-            slots.get(_SLOTS[kind], F.lit(None)).cast(data_type).alias(_SLOTS[kind])
-            for data_type, kind in _KINDS.items()
+    def is_bad(field: Column, type_name: Column) -> Column:
+        unreadable = F.when(type_name == "bigint", read_number(field, LongType()).isNull()).when(
+            type_name == "double", read_number(field, DoubleType()).isNull()
         )
-    )
-
+        return field.isNotNull() & unreadable
 
-def _kinds(schema: StructType) -> list[int]:
-    unsupported = [field.simpleString() for field in schema if field.dataType not in _KINDS]
-    if unsupported:
-        raise ValueError(f"columns must be string, bigint or double, unlike {unsupported}")
-    return [_KINDS[field.dataType] for field in schema]
+    return F.array_contains(F.zip_with(fields, type_names, is_bad), True).eqNullSafe(True)
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -15,5 +15,5 @@ def row_fingerprint(names: Sequence[str]) -> list[Column]:
     equal (null, 1).
     """
     values = [column(name) for name in names]
-    parts = [*values, *map(F.isnull, values)]
-    return [F.xxhash64(F.lit(seed), *parts).alias(f"fingerprint_{seed}") for seed in (1, 2)]
+    nulls = F.xxhash64(*map(F.isnull, values))
+    return [F.xxhash64(F.lit(seed), nulls, *values).alias(f"fingerprint_{seed}") for seed in (1, 2)]

@@ -18,11 +18,6 @@ def ratio(numerator: Column, denominator: Column, per: int = 1) -> Column:
     return F.when(denominator > 0, numerator * float(per) / denominator)
 
 
-def total(value: Column | str) -> Column:
-    """The sum of a group's values, 0 if it has none."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The nearest value from ``low`` to ``high``. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import CASES
-from epimart.functions.numbers import clamp, total
+from epimart.functions.aggregates import total
+from epimart.functions.numbers import clamp
 from epimart.operators.moments import moments
 from epimart.runtime import checkpoint
 

@@ -22,7 +22,7 @@ def estimate_development_index(indicators: DataFrame) -> DataFrame:
     """Each country's ``reported`` index, if any, and one ``predicted`` by a linear model.
 
     A country's prediction never uses its own index, so the gap between the two columns shows how
-    far the estimates for the other countries can be trusted. It is null if too few countries report.
+    far the other estimates can be trusted. It is null if too few countries report.
     """
     countries = checkpoint(
         country_maxima(indicators, INDICATORS, [*ATTRIBUTES, "human_development_index"])

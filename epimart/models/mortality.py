@@ -1,4 +1,4 @@
-"""How a country's death toll relates to its outbreak, its age, its hospitals and its vaccination."""
+"""How a country's death toll relates to its outbreak, age, hospitals and vaccination."""
 
 from pyspark.sql import DataFrame
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from epimart.functions.missing import is_float, known_value
+
 ZERO_TEXT = "0"
 """What ``fill_missing`` puts in text columns, and so the key of reports that name no country."""
 
@@ -16,7 +18,7 @@ def fill_missing(rows: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
-    return rows.replace(float("nan"), None)
+    return rows.withColumns({f.name: known_value(f) for f in rows.schema if is_float(f)})
 
 
 def drop_incomplete_rows(rows: DataFrame) -> DataFrame:

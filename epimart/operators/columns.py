@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from epimart.functions.csv_text import MISSING_MARKERS, cell_columns, first_unreadable, read_cells
+from epimart.functions.csv_text import MISSING_MARKERS, read_numbers, without_markers
 from epimart.functions.missing import is_float
 from epimart.functions.names import column, quoted
 from epimart.functions.numbers import round_hundredths
 
+_NUMBERS = {LongType(): "_bigints", DoubleType(): "_doubles"}
+
 
 def project(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select exactly these columns in this order. An absent one is an error."""
@@ -47,24 +49,35 @@ def conform_schema(
 ) -> DataFrame:
     """Bind columns to the schema by position, and convert them to its types.
 
-    Missing markers become null, and fractions in bigint columns round half away from zero. A
-    wrong column count fails at once; a numeric cell that holds no number fails the job.
+    A wrong column count fails at once. Cells are read as by ``parse_fields``.
     """
     if len(rows.columns) != len(schema):
         raise ValueError(f"expected {len(schema)} columns but found {len(rows.columns)}")
-    fields, cells = F.col("fields"), F.col("cells")
-    position = first_unreadable(cells)
-    complaint = F.format_string(
-        "cannot read '%s' as a number in column %s",
-        F.element_at(fields, position),
-        F.element_at(F.lit(schema.names), position),
-    )
-    as_text = ", ".join(f"string({quoted(name)})" for name in rows.columns)
+    as_text = ", ".join(f"string({quoted(name)})" for name in schema.names)
+    fields = rows.toDF(*schema.names).selectExpr(f"array({as_text}) AS fields")
+    return parse_fields(fields, schema, markers)
+
+
+def parse_fields(rows: DataFrame, schema: StructType, markers: Sequence[str]) -> DataFrame:
+    """Replace ``fields``, an array of text, by the schema's string, bigint and double columns.
+
+    Missing markers become null, and fractions in bigint columns round half away from zero. A
+    numeric field that holds no fitting number fails the job.
+    """
+    if other := [f.simpleString() for f in schema if f.dataType not in (StringType(), *_NUMBERS)]:
+        raise ValueError(f"columns must be string, bigint or double, unlike {other}")
+    source = {name: f"get(fields, {position})" for position, name in enumerate(schema.names)}
+    converted = {}
+    for number_type, array in _NUMBERS.items():
+        if names := [field.name for field in schema if field.dataType == number_type]:
+            fields = F.expr(f"array({', '.join(source[name] for name in names)})")
+            converted[array] = read_numbers(fields, names, number_type)
+            source |= {name: f"get({array}, {position})" for position, name in enumerate(names)}
+    kept = [quoted(name) for name in rows.columns if name != "fields"]
     return (
-        rows.selectExpr(f"array({as_text}) AS fields")
-        .withColumn("cells", read_cells(fields, schema, markers))
-        .select(F.when(position > 0, F.raise_error(complaint)).otherwise(cells).alias("cells"))
-        .select(cell_columns(cells, schema))
+        rows.withColumn("fields", without_markers(F.col("fields"), markers))
+        .withColumns(converted)
+        .selectExpr(*kept, *(f"{value} AS {quoted(name)}" for name, value in source.items()))
     )
 
 
@@ -77,8 +90,7 @@ def cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _checked_cast(field: StructField) -> Column:
-    value = column(field.name)
-    target = f"column {field.name} of type {field.dataType.simpleString()}"
-    overflow = F.raise_error(F.concat(value.cast("string"), F.lit(f" does not fit {target}")))
-    cast = value.try_cast(field.dataType.simpleString())
-    return F.coalesce(cast, F.when(value.isNotNull(), overflow)).alias(field.name)
+    value, type_name = column(field.name), field.dataType.simpleString()
+    overflow = F.raise_error(f"a value does not fit column {field.name} of type {type_name}")
+    checked = F.coalesce(value.try_cast(type_name), F.when(F.isnotnull(value), overflow))
+    return checked.alias(field.name)

@@ -5,49 +5,64 @@ in MapReduce and Beyond" (2014). It never adds edges, and the number of passes g
 logarithm of a component's size rather than with the length of its longest chain.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.operators.joins import lookup_join
+from epimart.operators.joins import ROWS_PER_TASK, lookup_join
 from epimart.runtime import checkpoint
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node of its component.
 
-    ``edges`` has two columns of one orderable type. Roots get no row of their own.
+    ``edges`` has two columns of one orderable type. Roots get no row of their own. The edges of a
+    node that has more than ``rows_per_task`` are spread over several tasks.
     """
     a, b = (F.col(name) for name in edges.columns)
     # Throughout, an edge points from the larger node to the smaller.
-    pointers = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    pointers = checkpoint(pointers.distinct())
-    while not _all_stars(pointers):
-        pointers = checkpoint(_small_star(checkpoint(_large_star(pointers))))
-    return pointers
+    pointers = edges.where(a != b).select(F.greatest(a, b), F.least(a, b)).toDF("node", "root")
+    while True:
+        pointers = checkpoint(pointers.distinct())
+        n_unsettled, largest_degree = _progress(pointers)
+        if n_unsettled == 0:
+            return pointers
+        has_hub = largest_degree > rows_per_task
+        join = partial(lookup_join, rows_per_task=rows_per_task) if has_hub else _plain_join
+        pointers = _small_star(_large_star(pointers, join), join)
+
+
+def _plain_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(lookup, keys, how)
 
 
 def _smallest_neighbours(pointers: DataFrame) -> DataFrame:
     return pointers.groupBy("node").agg(F.min("root").alias("smallest"))
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
+def _large_star(pointers: DataFrame, join: Join) -> DataFrame:
     """Move every pointer on to the smallest neighbour of the node it points at."""
     onward = _smallest_neighbours(pointers).withColumnRenamed("node", "root")
-    moved = lookup_join(pointers, onward, ["root"], "left")
+    moved = join(pointers, onward, ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
+def _small_star(pointers: DataFrame, join: Join) -> DataFrame:
     """Point every node, and every other node it points at, to its smallest neighbour."""
-    joined = lookup_join(pointers, _smallest_neighbours(pointers), ["node"], "inner")
+    joined = join(pointers, _smallest_neighbours(pointers), ["node"], "inner")
     source = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(source.alias("node"), F.col("smallest").alias("root")).distinct()
+    return joined.select(source.alias("node"), F.col("smallest").alias("root"))
 
 
-def _all_stars(pointers: DataFrame) -> bool:
-    """Whether no node has two pointers, and no node both has a pointer and receives one."""
+def _progress(pointers: DataFrame) -> tuple[int, int | None]:
+    """How many nodes have a pointer and some other edge too, and the most edges at any node."""
     ends = pointers.select(F.posexplode(F.array("node", "root")).alias("end", "node"))
     degrees = ends.groupBy("node").agg(
-        F.count_if(F.col("end") == 0).alias("outgoing"), F.count("*").alias("degree")
+        F.bool_or(F.col("end") == 0).alias("has_pointer"), F.count("*").alias("degree")
     )
-    return degrees.where((F.col("outgoing") > 0) & (F.col("degree") > 1)).isEmpty()
+    is_unsettled = F.col("has_pointer") & (F.col("degree") > 1)
+    return degrees.agg(F.count_if(is_unsettled), F.max("degree")).first()

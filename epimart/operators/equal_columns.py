@@ -40,11 +40,12 @@ def drop_equal_columns(rows: DataFrame) -> DataFrame:
 def equal_column_report(rows: DataFrame) -> DataFrame:
     """One row per column: the earlier column that it repeats, if any, and whether it is kept."""
     same_as = find_equal_columns(rows)
-    return small_frame(
-        rows.sparkSession,
-        [(name, i, same_as.get(name), name not in same_as) for i, name in enumerate(rows.columns, 1)],
-        "column_name string, column_no int, same_as string, kept boolean",
-    )
+    report = [
+        (name, column_no, same_as.get(name), name not in same_as)
+        for column_no, name in enumerate(rows.columns, 1)
+    ]
+    schema = "column_name string, column_no int, same_as string, kept boolean"
+    return small_frame(rows.sparkSession, report, schema)
 
 
 def _fingerprint_groups(rows: DataFrame) -> list[list[StructField]]:

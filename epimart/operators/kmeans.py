@@ -50,7 +50,7 @@ def kmeans(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
 def _lloyd_step(
     located: DataFrame, features: Sequence[str], centres: Centres, previous: Centres
 ) -> tuple[Centres, float]:
-    """The means of the clusters around ``centres``, and the share of points that changed cluster."""
+    """The means of the clusters around ``centres``, and the share of points that moved."""
     has_moved = F.col("cluster_no") != _nearest(previous)["cluster_no"]
     clusters = (
         located.withColumn("cluster_no", _nearest(centres)["cluster_no"])
@@ -103,7 +103,9 @@ def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Cen
         clamp(F.floor((F.asinh(name) / _GRID_REACH + 1) * bins / 2), 0, bins - 1).alias(f"_bin_{i}")
         for i, name in enumerate(features)
     ]
-    grid = points.groupBy(*cell).agg(F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size"))
+    grid = points.groupBy(*cell).agg(
+        F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size")
+    )
     cells = sorted(grid.collect())
     if not cells:
         return {}
@@ -111,7 +113,7 @@ def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Cen
     means = np.array([cell.mean for cell in cells]).round(9)
     weights = np.array([cell.size for cell in cells], dtype=float)
     random = np.random.default_rng(0)
-    attempts = [_cluster_cells(means, weights, min(k, len(cells)), random) for _ in range(_ATTEMPTS)]
+    attempts = [_cluster_cells(means, weights, k, random) for _ in range(_ATTEMPTS)]
     return dict(enumerate(min(attempts)[1]))
 
 

@@ -29,7 +29,8 @@ def nearest_names(names: DataFrame, choices: DataFrame) -> DataFrame:
     offered = _shortened_forms(choices.where(length <= _LONG_NAME)).union(
         _thirds(choices.where(length > _LONG_NAME), slack=0)
     )
-    candidates = asked.join(offered.withColumnRenamed("name", "suggestion").hint("merge"), "signature")
+    # Spark's size estimates ignore the signatures' fan-out, and would wrongly allow a broadcast.
+    candidates = asked.join(offered.toDF("suggestion", "signature").hint("merge"), "signature")
     nearest = F.min(F.struct("distance", "suggestion")).alias("nearest")
     return (
         candidates.select("name", "suggestion")

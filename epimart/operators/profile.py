@@ -25,20 +25,14 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
 
     Sketches are merged in two steps, so that no task has to read a sketch from every other task.
     """
-    hashes = []
-    for position, field in enumerate(rows.schema):
+    partial_results = []
+    for i, field in enumerate(rows.schema):
         value = nonblank_value(field)
-        hashes.append(F.when(value.isNotNull(), F.xxhash64(value)).alias(f"hash_{position}"))
-    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger")
-    positions = range(len(hashes))
-    sketches = (
-        rows.select(merger, *hashes)
-        .groupBy("merger")
-        .agg(
-            *(F.count(f"hash_{i}").alias(f"count_{i}") for i in positions),
-            *(F.hll_sketch_agg(f"hash_{i}", _SKETCH_BITS).alias(f"sketch_{i}") for i in positions),
-        )
-    )
+        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+        partial_results.append(F.count(value).alias(f"count_{i}"))
+        partial_results.append(F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(f"sketch_{i}"))
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    sketches = rows.withColumn("_merger", merger).groupBy("_merger").agg(*partial_results)
     return per_column(
         sketches,
         {

@@ -62,7 +62,8 @@ class CaseTable:
         def keep_latest(table: CatalogTable, updates: DataFrame, keys: tuple[str, ...]) -> None:
             table.recover()
             known = updates.unionByName(table.read()) if table.exists() else updates
-            table.replace(latest_per_key(known, keys, [name for name in RECENCY if name not in keys]))
+            order = [name for name in RECENCY if name not in keys]
+            table.replace(latest_per_key(known, keys, order))
 
         run_together(
             feed.sparkSession,

@@ -9,7 +9,7 @@ from epimart.datasets import DATASETS, Reports
 from epimart.operators.columns import cast_by_name
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
 from epimart.plans.staging import LOAD_NO, GrowingStagingArea
-from epimart.plans.totals import add_up, as_totals, mart_from_totals
+from epimart.plans.totals import add_up, dataset_totals, mart_from_totals
 from epimart.sources.catalog import CatalogTable
 
 _PUBLISHED = "published_load"
@@ -59,6 +59,6 @@ class IncrementalMart:
         table.recover()
         counted = table.read().agg(F.max(LOAD_NO)).first()[0] if table.exists() else None
         new_reports = {d.name: self.staging.read(d.name, after_load=counted or 0) for d in DATASETS}
-        totals = as_totals(new_reports, LOAD_NO)
+        totals = dataset_totals(new_reports, LOAD_NO)
         table.replace(add_up(totals.unionByName(table.read()) if counted else totals))
         return table.read()

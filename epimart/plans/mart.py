@@ -31,6 +31,11 @@ def keyed_reports(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return keyed.withColumn(KEY, country_key(F.col(KEY)))
 
 
+def named_reports(reports: Reports) -> Reports:
+    """The reports without those that the mart would gather under '0' for lack of a name."""
+    return {d.name: reports[d.name].where(F.col(d.name_column) != "") for d in DATASETS}
+
+
 def summarize_dataset(rows: DataFrame, dataset: Dataset, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """One dataset's measures per country, unrounded."""
     return summarize(keyed_reports(rows, dataset), keys, MEASURES[dataset.name])

@@ -95,7 +95,12 @@ MART_MEASURES = tuple(
 )
 
 # The measures that are published as whole numbers. All others have two decimal places.
-_WHOLE_MEASURES = ("new_deaths", "icu_patients", "new_vaccinations_smoothed_per_million", "population")
+_WHOLE_MEASURES = (
+    "new_deaths",
+    "icu_patients",
+    "new_vaccinations_smoothed_per_million",
+    "population",
+)
 
 PUBLISHED_SCHEMA = StructType(
     [StructField(KEY, StringType())]

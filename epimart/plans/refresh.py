@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epimart.datasets import DATASETS, Reports
 from epimart.operators.cleaning import fill_missing
@@ -46,7 +46,7 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
     # The counts are gathered while the rows are written, so each input is read only once.
     sent = {d.name: RowCounter(reports[d.name]) for d in DATASETS}
     before = {name: MissingCellCounter(counter.rows) for name, counter in sent.items()}
-    after = {name: MissingCellCounter(fill_missing(counter.rows)) for name, counter in before.items()}
+    after = {name: MissingCellCounter(fill_missing(raw.rows)) for name, raw in before.items()}
     staging.reset()
     staging.load({name: counter.rows for name, counter in after.items()})
 
@@ -64,6 +64,11 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
     return report
 
 
+def read_csv_reports(spark: SparkSession, paths: Mapping[str, str], multiline: bool) -> Reports:
+    """Each dataset's CSV files as typed reports."""
+    return {d.name: read_csv(spark, paths[d.name], d.schema, multiline=multiline) for d in DATASETS}
+
+
 def store_documents(reports: Reports, store: DocumentStore) -> dict[str, Shape]:
     """Replace one collection per dataset, and return the rows and columns stored in each."""
     writes = [partial(store.replace, name, rows) for name, rows in reports.items()]
@@ -83,8 +88,7 @@ def refresh_from_csv(
 
     Columns bind by position. A wrong column count or an unreadable number fails the refresh.
     """
-    spark = staging.database.spark
-    reports = {d.name: read_csv(spark, paths[d.name], d.schema, multiline=multiline) for d in DATASETS}
+    reports = read_csv_reports(staging.database.spark, paths, multiline)
     if store is not None:
         store_documents(reports, store)
         reports = {d.name: store.read(d.name, d.schema) for d in DATASETS}
@@ -93,7 +97,8 @@ def refresh_from_csv(
 
 def refresh_from_dump(dump: DataFrame, staging: StagingArea, mart: Table) -> RefreshReport:
     """Resume a refresh from a dump of the document store."""
-    return refresh({d.name: read_collection(dump, d.name, d.schema) for d in DATASETS}, staging, mart)
+    reports = {d.name: read_collection(dump, d.name, d.schema) for d in DATASETS}
+    return refresh(reports, staging, mart)
 
 
 def refresh_from_lines(

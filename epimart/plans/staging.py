@@ -39,7 +39,7 @@ class StagingArea:
 
     def load(self, reports: Reports) -> dict[str, int]:
         """Append each dataset's rows to its table, and return the rows written to each."""
-        appends = [partial(self.database.table(name).append, rows) for name, rows in reports.items()]
+        appends = [partial(self.database.table(name).append, reports[name]) for name in reports]
         written = dict(zip(reports, run_together(self.database.spark, appends), strict=True))
         log.info("staged rows: %s", written)
         return written
@@ -110,7 +110,7 @@ class GrowingStagingArea:
     def add_reports(self, reports: Reports) -> None:
         """Stage typed reports, such as a history that came in no delivered file."""
         no_origin = {"file_name": F.lit(None), "line_no": F.lit(None)}
-        self._add({name: fill_missing(rows).withColumns(no_origin) for name, rows in reports.items()})
+        self._add({name: fill_missing(reports[name]).withColumns(no_origin) for name in reports})
 
     def add_files(self, lines: DataFrame) -> None:
         """Stage the delivered files that are not staged yet. ``lines`` must hold whole files."""
@@ -125,7 +125,9 @@ class GrowingStagingArea:
         """Stage lines whether or not their file has been seen. ``marks`` commit with the load."""
         self._add({**_records_by_table(lines), STAGED_FILES: _file_names(lines)}, marks)
 
-    def _add(self, contents: Mapping[str, DataFrame], marks: Mapping[str, int] | None = None) -> None:
+    def _add(
+        self, contents: Mapping[str, DataFrame], marks: Mapping[str, int] | None = None
+    ) -> None:
         spark, load_no = self.database.spark, self.last_load() + 1
 
         def write(name: str) -> None:

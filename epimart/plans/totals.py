@@ -8,7 +8,7 @@ merging in a delivery, and as the state of a stream.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.datasets import DATASETS, Reports
+from epimart.datasets import DATASETS, Dataset, Reports
 from epimart.operators.columns import round_floats
 from epimart.operators.joins import stack
 from epimart.plans.mart import in_mart_order, keyed_reports
@@ -18,20 +18,22 @@ _MEASURES = [(measure, f"n_{d.name}") for d in DATASETS for measure in supplied_
 _COUNTS = [f"n_{dataset.name}" for dataset in DATASETS]
 
 
-def as_totals(reports: Reports, *carried: str) -> DataFrame:
-    """Every report of every dataset as totals of its own, with the ``carried`` columns."""
-    return stack(
-        keyed_reports(reports[dataset.name], dataset).selectExpr(
-            KEY,
-            *carried,
-            f"1L AS n_{dataset.name}",
-            *(
-                f"double({m.column}) AS {m.name}" if m.aggregate == "mean" else m.column
-                for m in supplied_measures(dataset.name)
-            ),
-        )
-        for dataset in DATASETS
+def report_totals(rows: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:
+    """Each of a dataset's reports as totals of its own, with the ``carried`` columns."""
+    figures = (
+        f"double({m.column}) AS {m.name}" if m.aggregate == "mean" else m.column
+        for m in supplied_measures(dataset.name)
     )
+    keyed = keyed_reports(rows, dataset)
+    return keyed.selectExpr(KEY, *carried, f"1L AS n_{dataset.name}", *figures)
+
+
+def dataset_totals(reports: Reports, *carried: str) -> DataFrame:
+    """One row of totals for each country and dataset.
+
+    Each dataset is added up before they are stacked, so no report is padded to the mart's width.
+    """
+    return stack(add_up(report_totals(reports[d.name], d, *carried)) for d in DATASETS)
 
 
 def add_up(totals: DataFrame, *also_by: str) -> DataFrame:
@@ -45,7 +47,7 @@ def add_up(totals: DataFrame, *also_by: str) -> DataFrame:
 
 def mart_from_totals(totals: DataFrame, *also_by: str) -> DataFrame:
     """The mart rows of the countries whose added-up totals cover all three datasets."""
-    means = {m.name: F.col(m.name) / F.col(count) for m, count in _MEASURES if m.aggregate == "mean"}
+    means = {m.name: F.col(m.name) / F.col(n) for m, n in _MEASURES if m.aggregate == "mean"}
     complete = totals.dropna(subset=_COUNTS).withColumns(means)
     return round_floats(in_mart_order(complete, [KEY, *also_by]))
 
@@ -57,9 +59,9 @@ def preview_changes(reports: Reports, additions: Reports) -> DataFrame:
     leave alone can't seem to change through a different order of summation.
     """
     both = F.explode(F.array(F.lit(False), F.lit(True)))
-    versions = add_up(as_totals(reports)).withColumn("is_new", both)
-    added = add_up(as_totals(additions)).withColumn("is_new", F.lit(True))
-    # With at most three rows per country, one shuffle by country serves both groupings below.
+    versions = dataset_totals(reports).withColumn("is_new", both)
+    added = dataset_totals(additions).withColumn("is_new", F.lit(True))
+    # With only a few rows per country, one shuffle by country serves both groupings below.
     together = versions.unionByName(added).repartition(KEY)
     marts = mart_from_totals(add_up(together, "is_new"), "is_new")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.datasets import CASES, DATASETS, INDICATORS, VACCINATIONS, Dataset, Reports
+from epimart.functions.aggregates import top_by
 from epimart.functions.dates import month_start
 from epimart.functions.names import country_key, trimmed_key
 from epimart.operators.aggregate import Measure, summarize
@@ -88,9 +89,8 @@ def code_mart(reports: Reports) -> DataFrame:
             F.max("population").alias("population"),
         )
     )
-    by_frequency = F.when(F.col(KEY) != "", F.struct(-F.col("n_rows"), KEY))
     indicators = per_name.groupBy("code").agg(
-        F.min(by_frequency)[KEY].alias(KEY),
+        top_by(F.nullif(KEY, F.lit("")), F.col("n_rows")).alias(KEY),
         F.sum("new_deaths").alias("new_deaths"),
         (F.sum("stringency_sum") / F.sum("n_rows")).alias("stringency_index"),
         F.max("population").alias("population"),

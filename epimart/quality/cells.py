@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from epimart.datasets import Dataset, Reports
+from epimart.functions.aggregates import total
 from epimart.functions.missing import is_text, known_value
 from epimart.functions.names import country_key
-from epimart.functions.numbers import ratio, total
+from epimart.functions.numbers import ratio
 from epimart.operators.cleaning import fill_missing
 from epimart.operators.profile import approx_distinct_counts, per_column
 from epimart.plans.measures import MEASURES

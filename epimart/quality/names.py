@@ -15,7 +15,7 @@ from epimart.runtime import checkpoint
 
 def _spellings(reports: Reports) -> DataFrame:
     """Each report's name as the mart sees it: a missing one is '0'."""
-    names = per_dataset(reports, lambda rows, d: rows.select(F.col(d.name_column).alias("spelling")))
+    names = per_dataset(reports, lambda rows, d: rows.select(d.name_column).toDF("spelling"))
     return fill_missing(names).withColumn("country", country_key(F.col("spelling")))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS, Dataset, Reports
+from epimart.functions.aggregates import top_by
+from epimart.functions.dates import calendar_day
 from epimart.functions.hashing import row_fingerprint
 from epimart.operators.joins import stack
 from epimart.plans.per_dataset import per_dataset
@@ -45,7 +47,9 @@ def repeated_days(reports: Reports) -> DataFrame:
 
 def gaps(reports: Reports) -> DataFrame:
     """The runs of days between two reported days on which a country sent nothing."""
-    days = per_dataset(reports, lambda rows, d: d.country_days(rows).select("country", "report_day"))
+    days = per_dataset(
+        reports, lambda rows, d: d.country_days(rows).select("country", "report_day")
+    )
     series = Window.partitionBy("dataset", "country").orderBy("report_day")
     return (
         days.distinct()
@@ -63,9 +67,8 @@ def gaps(reports: Reports) -> DataFrame:
 
 def falls(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """The days on which a running total is below that of the last day that reported it."""
-    earlier = (
-        Window.partitionBy("country").orderBy("report_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    series = Window.partitionBy("country").orderBy("report_day")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
 
     def steps(rows: DataFrame, dataset: Dataset) -> DataFrame:
         measures = RUNNING_TOTALS[dataset]
@@ -106,7 +109,6 @@ def source_disagreement(cases: DataFrame, indicators: DataFrame) -> DataFrame:
         .agg(*(F.abs(F.max(a) - F.max(b)).alias(name) for name, (a, b) in _SHARED_TOTALS.items()))
     )
     gap = F.col("gap")
-    worst_first = F.when(gap > 0, F.struct(-gap, "report_day"))
     return (
         daily.unpivot(["country", "report_day"], None, "measure", "gap")
         .where(gap.isNotNull())
@@ -116,6 +118,63 @@ def source_disagreement(cases: DataFrame, indicators: DataFrame) -> DataFrame:
             F.count_if(gap == 0).alias("n_equal"),
             F.avg(gap).alias("mean_gap"),
             F.max(gap).alias("max_gap"),
-            F.min(worst_first)["report_day"].alias("worst_day"),
+            top_by(F.when(gap > 0, F.col("report_day")), gap).alias("worst_day"),
+        )
+    )
+
+
+def overstated_totals(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """The running totals whose maximum, which the mart publishes, is above their latest value."""
+
+    def compare(rows: DataFrame, dataset: Dataset) -> DataFrame:
+        comparisons = []
+        for name in RUNNING_TOTALS[dataset]:
+            day, value = F.col("report_day"), F.col(name)
+            latest = F.max(F.when(day.isNotNull() & value.isNotNull(), F.struct(day, value)))
+            comparisons.append(
+                F.struct(
+                    F.lit(name).alias("measure"),
+                    F.max(value).alias("largest_total"),
+                    latest["report_day"].alias("latest_day"),
+                    latest[name].alias("latest_total"),
+                )
+            )
+        return (
+            dataset.named(rows)
+            .withColumn("report_day", calendar_day(F.col(dataset.date_column)))
+            .groupBy("country")
+            .agg(F.array(*comparisons).alias("comparisons"))
+            .select("country", F.inline("comparisons"))
+        )
+
+    both = stack([compare(cases, CASES), compare(vaccinations, VACCINATIONS)])
+    return both.where(F.col("largest_total") > F.col("latest_total"))
+
+
+def date_forms(reports: Reports) -> DataFrame:
+    """How each dataset writes its dates, and so how many reports the daily analyses leave out.
+
+    Only 'iso' dates are used. 'day_first' ones could be repaired, and their range is given too;
+    'impossible', 'blank' and 'unrecognised' ones could not.
+    """
+    text = F.col("text")
+    texts = per_dataset(reports, lambda rows, d: rows.select(F.col(d.date_column).alias("text")))
+    reordered = F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    day = calendar_day(reordered)
+    form = (
+        F.when(text.isNull() | (F.trim(text) == ""), "blank")
+        .when(day.isNotNull(), F.when(reordered == text, "iso").otherwise("day_first"))
+        .when(reordered.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), "impossible")
+        .otherwise("unrecognised")
+    )
+    # Dates repeat for every country, so each distinct text is examined only once.
+    return (
+        texts.groupBy("dataset", text)
+        .count()
+        .groupBy("dataset", form.alias("form"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
         )
     )

@@ -26,6 +26,11 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Delivery(read_table(spark, data_dir, "csv_lines")).validation_report()
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered records that can't be staged, each with its file, line and reason."""
+    return Delivery(read_table(spark, data_dir, "csv_lines")).unsound_records()
+
+
 def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dataset as a collection of documents, and read the vaccinations back."""
     store = documents.DocumentStore.in_folder(spark, scratch_folder(spark, "documents"))

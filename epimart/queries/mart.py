@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS, Dataset
 from epimart.operators import joins
 from epimart.operators.aggregate import Measure
-from epimart.plans import legacy, mart, totals, variants
+from epimart.plans import canonical, legacy, mart, totals, variants
 from epimart.plans.measures import KEY
 from epimart.sources.deliveries import Delivery
 from epimart.sources.tables import read_dataset, read_reports, read_table
@@ -131,3 +131,13 @@ def mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart figures that the delivered files would change."""
     delivered = Delivery(read_table(spark, data_dir, "csv_lines")).reports()
     return totals.preview_changes(read_reports(spark, data_dir), delivered)
+
+
+def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one name that stands for each spelling, chosen through its usual country code."""
+    return canonical.canonical_names(read_reports(spark, data_dir))
+
+
+def mart_by_canonical_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with all spellings and former names of a country counted together."""
+    return canonical.canonical_mart(read_reports(spark, data_dir))

@@ -1,11 +1,11 @@
-"""Queries that check the reports' cells, names and series."""
+"""Queries that check the reports' cells, feed, names and series."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS
 from epimart.plans import legacy
-from epimart.quality import cells, names, series
-from epimart.sources.tables import read_dataset, read_reports
+from epimart.quality import cells, feed, names, series
+from epimart.sources.tables import read_dataset, read_reports, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +68,19 @@ def reconcile_case_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two publishers' case and death totals differ for the same country and day."""
     cases, indicators = (read_dataset(spark, data_dir, d) for d in (CASES, INDICATORS))
     return series.source_disagreement(cases, indicators)
+
+
+def overstated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals whose published maximum is above their latest value."""
+    cases, vaccinations = (read_dataset(spark, data_dir, d) for d in (CASES, VACCINATIONS))
+    return series.overstated_totals(cases, vaccinations)
+
+
+def date_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each dataset writes its dates, and how many of them are unusable."""
+    return series.date_forms(read_reports(spark, data_dir))
+
+
+def update_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's case updates, resends and withdrawals, and how late they are."""
+    return feed.feed_activity(read_table(spark, data_dir, "case_updates"))

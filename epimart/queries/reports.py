@@ -1,10 +1,9 @@
 """Queries that analyse the daily reports and the mart."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epimart.datasets import CASES, DATASETS, INDICATORS, VACCINATIONS
-from epimart.plans.mart import build_mart
+from epimart.datasets import CASES, INDICATORS, VACCINATIONS
+from epimart.plans.mart import build_mart, named_reports
 from epimart.queries.loads import scan_mart
 from epimart.reports import cases, indicators, mart, vaccinations, waves
 from epimart.sources.tables import read_dataset, read_reports, read_table
@@ -27,6 +26,11 @@ def country_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.country_summaries(read_dataset(spark, data_dir, CASES))
 
 
+def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each country over- or under-reports cases on each day of the week."""
+    return cases.weekday_factors(read_dataset(spark, data_dir, CASES))
+
+
 def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's waves of cases, with their start, peak, end and toll."""
     return waves.waves(read_dataset(spark, data_dir, CASES))
@@ -44,6 +48,11 @@ def latest_vaccination_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each country had vaccinated 1, 10, 25 and 50 percent of its people."""
+    return vaccinations.milestones(read_dataset(spark, data_dir, VACCINATIONS))
+
+
 def vaccine_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that use each vaccine, and when it first appeared."""
     return vaccinations.product_usage(read_dataset(spark, data_dir, VACCINATIONS))
@@ -71,6 +80,16 @@ def stringency_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.stringency_lags(read_dataset(spark, data_dir, INDICATORS))
 
 
+def hospital_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest share of each country's hospital beds that patients took, and for how long."""
+    return indicators.hospital_pressure(read_dataset(spark, data_dir, INDICATORS))
+
+
+def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each country's tests that found a case, week by week."""
+    return indicators.weekly_positivity(read_dataset(spark, data_dir, INDICATORS))
+
+
 def mart_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure of the published mart, described across all countries."""
     return mart.overview(scan_mart(spark, data_dir))
@@ -88,7 +107,5 @@ def mart_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def world_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outline of the world map with its country's headline figures."""
-    named = {
-        d.name: read_dataset(spark, data_dir, d).where(F.col(d.name_column) != "") for d in DATASETS
-    }
-    return mart.map_layer(read_table(spark, data_dir, "countries"), build_mart(named))
+    countries = build_mart(named_reports(read_reports(spark, data_dir)))
+    return mart.map_layer(read_table(spark, data_dir, "countries"), countries)

@@ -5,6 +5,6 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The text of ``sql/<name>.sql``, with each ``${other}`` replaced by that file as a subquery."""
+    """The text of ``sql/<name>.sql``. Each ``${other}`` includes that file as a subquery."""
     text = (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda include: f"(\n{statement(include[1])})", text)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import CASES
+from epimart.functions.aggregates import top_by, total
 from epimart.functions.names import country_key
-from epimart.functions.numbers import ratio, total
+from epimart.functions.numbers import ratio
 from epimart.reports.population import populations
 
 _OUTCOMES = ("confirmed", "deceased", "recovered")
@@ -71,9 +72,25 @@ def country_summaries(cases: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(
             F.min(F.when(confirmed > 0, day)).alias("first_case_day"),
-            F.min(F.struct(-confirmed, day))["report_day"].alias("peak_day"),
+            top_by(day, confirmed).alias("peak_day"),
             F.max(confirmed).alias("peak_confirmed"),
             ratio(F.max("totaldeceased"), all_confirmed).alias("fatality_rate"),
             ratio(F.max("totalrecovered"), all_confirmed).alias("recovery_rate"),
         )
     )
+
+
+def weekday_factors(cases: DataFrame) -> DataFrame:
+    """How each weekday's mean report compares with the country's overall mean. Monday is 1.
+
+    A ``factor`` well below 1 marks a day on which the country reports only part of its cases.
+    Missing counts and corrections are left out.
+    """
+    counted = CASES.country_days(cases).where(F.col("dailyconfirmed") >= 0)
+    weekdays = counted.groupBy("country", (F.weekday("report_day") + 1).alias("weekday")).agg(
+        F.count("*").alias("n_reports"), F.sum("dailyconfirmed").alias("confirmed")
+    )
+    week = Window.partitionBy("country")
+    overall_mean = F.sum("confirmed").over(week) / F.sum("n_reports").over(week)
+    factor = ratio(F.col("confirmed") / F.col("n_reports"), overall_mean)
+    return weekdays.withColumn("factor", factor)

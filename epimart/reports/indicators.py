@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import INDICATORS
-from epimart.functions.dates import month_start
+from epimart.functions.aggregates import top_by, total
+from epimart.functions.dates import month_start, week_start
 from epimart.functions.missing import without_nan
 from epimart.functions.names import country_key
-from epimart.functions.numbers import clamp, ratio, total
+from epimart.functions.numbers import clamp, ratio
 
 SPREAD_MEASURES = (
     "new_cases_per_million",
@@ -79,8 +80,8 @@ def continent_quantiles(
         .groupBy("continent")
         .agg(F.array(*summaries).alias("summaries"))
         .select("continent", F.inline("summaries"))
-        .select("continent", "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
-        .select("continent", "measure", "percentile", "n_values", "estimate")
+        .withColumn("at", F.explode(F.arrays_zip("percentile", "estimate")))
+        .select("continent", "measure", "at.percentile", "n_values", "at.estimate")
     )
 
 
@@ -103,11 +104,54 @@ def stringency_lags(indicators: DataFrame, lags: Sequence[int] = (0, 7, 14, 21,
         )
         for lag in lags
     ]
-    pairs = daily.withColumn("later", F.array(*later)).select("country", "stringency", F.inline("later"))
+    n_pairs = F.count("*")
     spread = F.stddev_pop("stringency") * F.stddev_pop("later_rate")
     correlation = clamp(ratio(F.covar_pop("stringency", "later_rate"), spread), -1.0, 1.0)
     return (
-        pairs.dropna()
+        daily.withColumn("later", F.array(*later))
+        .select("country", "stringency", F.inline("later"))
+        .dropna()
         .groupBy("country", "lag_days")
-        .agg(F.count("*").alias("n_pairs"), F.when(F.count("*") >= 3, correlation).alias("correlation"))
+        .agg(n_pairs.alias("n_pairs"), F.when(n_pairs >= 3, correlation).alias("correlation"))
+    )
+
+
+def hospital_pressure(indicators: DataFrame, strained_share: float = 0.1) -> DataFrame:
+    """Per country, the largest share of hospital beds that patients took, and when.
+
+    ``n_strained_days`` counts the days on which they took more than ``strained_share``. Of several
+    reports for one day, the worst counts.
+    """
+    patients = without_nan(F.col("hosp_patients_per_million"))
+    beds = without_nan(F.col("hospital_beds_per_thousand")) * 1000
+    share = F.col("share")
+    return (
+        INDICATORS.country_days(indicators)
+        .withColumn("share", ratio(patients, beds))
+        .where(share.isNotNull())
+        .groupBy("country", "report_day")
+        .agg(F.max(share).alias("share"))
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(share > strained_share).alias("n_strained_days"),
+            F.max(share).alias("peak_share"),
+            top_by(F.col("report_day"), share).alias("peak_day"),
+        )
+    )
+
+
+def weekly_positivity(indicators: DataFrame, adequate_below: float = 0.05) -> DataFrame:
+    """Per country and week, the share of tests that found a case.
+
+    A high share means that many cases go unfound. Only reports that give both counts are used, and
+    corrections are left out.
+    """
+    usable = indicators.where((F.col("new_tests") > 0) & (F.col("new_cases") >= 0))
+    return (
+        INDICATORS.country_days(usable)
+        .groupBy("country", week_start(F.col("report_day")).alias("week_start"))
+        .agg(F.sum("new_tests").alias("new_tests"), F.sum("new_cases").alias("new_cases"))
+        .withColumn("positivity", F.col("new_cases") / F.col("new_tests"))
+        .withColumn("is_adequate", F.col("positivity") < adequate_below)
     )

@@ -11,8 +11,9 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.functions.aggregates import total
 from epimart.functions.names import country_key
-from epimart.functions.numbers import ratio, total
+from epimart.functions.numbers import ratio
 from epimart.operators.cleaning import ZERO_TEXT, nan_to_null
 from epimart.operators.joins import lookup_join
 from epimart.operators.ranking import mean_rank, median, value_distribution

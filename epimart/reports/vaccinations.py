@@ -1,12 +1,15 @@
 """The progress of vaccination campaigns, and how it relates to deaths."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import CASES, VACCINATIONS
+from epimart.functions.aggregates import total
 from epimart.functions.dates import calendar_day
 from epimart.functions.missing import without_nan
-from epimart.functions.numbers import ratio, total
+from epimart.functions.numbers import ratio
 from epimart.operators.joins import stack
 from epimart.reports.population import populations
 
@@ -70,7 +73,11 @@ def product_usage(vaccinations: DataFrame) -> DataFrame:
         .agg(*merged)
         .withColumn("is_sole", F.count("*").over(Window.partitionBy("country")) == 1)
         .groupBy("vaccine")
-        .agg(*merged, F.count("*").alias("n_countries"), F.count_if("is_sole").alias("n_sole_countries"))
+        .agg(
+            *merged,
+            F.count("*").alias("n_countries"),
+            F.count_if("is_sole").alias("n_sole_countries"),
+        )
         .select("vaccine", "n_reports", "n_countries", "n_sole_countries", "first_day")
     )
 
@@ -115,3 +122,26 @@ def deaths_by_coverage(
         )
         .withColumn("deaths_per_case", ratio(F.col("deceased"), F.col("confirmed")))
     )
+
+
+def milestones(vaccinations: DataFrame, percents: Sequence[int] = (1, 10, 25, 50)) -> DataFrame:
+    """When each country first had each share of its people vaccinated, and how long that took.
+
+    Days count from the country's first report. A share that was never reached has no row.
+    """
+    day, coverage = F.col("report_day"), without_nan(F.col("people_vaccinated_per_hundred"))
+    reached = [
+        F.struct(
+            F.lit(percent).alias("percent"),
+            F.min(F.when(coverage >= percent, day)).alias("reached_on"),
+        )
+        for percent in percents
+    ]
+    return (
+        VACCINATIONS.country_days(vaccinations)
+        .groupBy("country")
+        .agg(F.min(day).alias("first_day"), F.array(*reached).alias("reached"))
+        .select("country", "first_day", F.inline("reached"))
+        .where(F.col("reached_on").isNotNull())
+        .withColumn("n_days", F.datediff("reached_on", "first_day"))
+    )

@@ -8,6 +8,7 @@ day in between is its last. Every reported day belongs to exactly one wave.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.functions.aggregates import top_by
 from epimart.reports.cases import daily_cases
 
 
@@ -33,17 +34,18 @@ def waves(cases: DataFrame, min_swing: float = 1.6) -> DataFrame:
         .withColumn("troughs", _troughs(F.col("curve"), min_swing))
     )
     wave_no = F.size(F.filter("troughs", lambda trough: trough < F.col("report_day"))) + 1
+    last_level = F.max_by("level", "report_day")
     return (
         curves.select("country", "troughs", F.inline("curve"))
         .groupBy("country", wave_no.alias("wave_no"))
         .agg(
             F.min("report_day").alias("start_day"),
-            F.min(F.struct(-F.col("level"), "report_day"))["report_day"].alias("peak_day"),
+            top_by(F.col("report_day"), F.col("level")).alias("peak_day"),
             F.max("report_day").alias("end_day"),
             F.max("level").alias("peak_level"),
             F.sum("confirmed").alias("confirmed"),
             F.sum("deceased").alias("deceased"),
-            _is_clear(F.max("level"), F.max_by("level", "report_day"), min_swing).alias("has_receded"),
+            _is_clear(F.max("level"), last_level, min_swing).alias("has_receded"),
         )
         .where(F.col("peak_level") > 0)
     )
@@ -57,7 +59,9 @@ def _troughs(curve: Column, min_swing: float) -> Column:
     """The days that end a wave, found in one walk that tracks the current peak or low."""
 
     def state(falling: bool, point: Column, troughs: Column) -> Column:
-        return F.struct(F.lit(falling).alias("falling"), point.alias("extreme"), troughs.alias("troughs"))
+        return F.struct(
+            F.lit(falling).alias("falling"), point.alias("extreme"), troughs.alias("troughs")
+        )
 
     def step(now: Column, point: Column) -> Column:
         level, extreme, troughs = point["level"], now["extreme"]["level"], now["troughs"]

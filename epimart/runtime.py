@@ -1,4 +1,4 @@
-"""What the jobs need from a Spark session: shared scratch space and concurrent actions."""
+"""What the jobs need from a Spark session: settings, shared scratch space, concurrent actions."""
 
 import tempfile
 import uuid
@@ -14,9 +14,23 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+RECOMMENDED_SETTINGS = {
+    # The JVM only interprets methods above 8,000 bytes, and a fused stage over 59 columns can
+    # exceed that. With this limit Spark runs such a stage as separately compiled operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of each column expression dominates building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 Result = TypeVar("Result")
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with the recommended settings. Results are the same in any other session."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -57,8 +57,8 @@ class CatalogTable:
         return self.spark.catalog.tableExists(self.identifier)
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING parquet {partitioning}")
+        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING parquet {layout}")
 
     def read(self) -> DataFrame:
         # Another session, such as a running stream's, may have changed the table's files.
@@ -87,6 +87,7 @@ class CatalogTable:
 
         A failed write leaves the old table as it is, and the rows may be derived from it.
         """
+        self.recover()
         successor = self.database.table(unique_name(self.name + _SUCCESSOR))
         rows.write.saveAsTable(successor.identifier, format="parquet")
         self._hand_over_to(successor)

@@ -81,9 +81,8 @@ def infer_field_types(records: DataFrame, markers: Sequence[str] = MISSING_MARKE
 def _infer_schema(text: DataFrame, markers: Sequence[str]) -> StructType:
     records = text.select(F.array(*map(column, text.columns)).alias("fields"))
     types = dict(infer_field_types(records, markers).select("field_no", "inferred_type").collect())
-    return StructType.fromDDL(
-        ", ".join(f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(text.columns, 1))
-    )
+    columns = (f"{quoted(name)} {types.get(i, 'string')}" for i, name in enumerate(text.columns, 1))
+    return StructType.fromDDL(", ".join(columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

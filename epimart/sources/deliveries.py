@@ -6,6 +6,7 @@ numeric field is a missing marker or a number that fits its type.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,12 @@ from pyspark.sql import functions as F
 from epimart.datasets import DATASETS, Dataset
 from epimart.functions.csv_text import (
     MISSING_MARKERS,
-    cell_columns,
-    first_unreadable,
-    is_missing_field,
+    has_bad_number,
     is_plain_record,
-    read_cells,
     split_fields,
+    without_markers,
 )
+from epimart.operators.columns import parse_fields
 from epimart.sources.csv_files import infer_field_types
 
 WRONG_WIDTH = "wrong_width"
@@ -38,12 +38,9 @@ class Delivery:
 
     def text_records(self, dataset: Dataset) -> DataFrame:
         """A dataset's records with ``n_fields`` and their fields as text, sound or not."""
-        fields = F.transform(
-            self._fields, lambda field: F.when(~is_missing_field(field, self._markers), field)
-        )
         return (
             self._records(dataset)
-            .withColumn("fields", fields)
+            .withColumn("fields", without_markers(self._fields, self._markers))
             .select(
                 "file_name",
                 "line_no",
@@ -54,13 +51,9 @@ class Delivery:
 
     def sound_records(self, dataset: Dataset) -> DataFrame:
         """A dataset's sound records as typed rows, behind their ``file_name`` and ``line_no``."""
-        cells = read_cells(self._fields, dataset.schema, self._markers)
-        return (
-            self._records(dataset)
-            .where(self._fault(dataset, cells).isNull())
-            .withColumn("cells", cells)
-            .select("file_name", "line_no", *cell_columns(F.col("cells"), dataset.schema))
-        )
+        sound = self._records(dataset).where(_is_plain(dataset) | self._fault.isNull())
+        fields = sound.select("file_name", "line_no", self._fields.alias("fields"))
+        return parse_fields(fields, dataset.schema, self._markers)
 
     def reports(self) -> dict[str, DataFrame]:
         """The sound records of every dataset, with only that dataset's columns."""
@@ -70,7 +63,7 @@ class Delivery:
         """The other records, each with its ``reason``: 'wrong_width' or 'bad_number'."""
         return (
             self._lines.where(self._is_record)
-            .select("file_name", "line_no", "dataset", self._reason().alias("reason"), "line")
+            .select("file_name", "line_no", "dataset", self._reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull())
         )
 
@@ -78,7 +71,7 @@ class Delivery:
         """For each file, how many of its records are sound and why the others are not."""
         reason = F.col("reason")
         return (
-            self._lines.withColumn("reason", F.when(self._is_record, self._reason()))
+            self._lines.withColumn("reason", F.when(self._is_record, self._reason))
             .groupBy("file_name", "dataset")
             .agg(
                 F.count_if((F.col("line_no") > 1) & ~self._is_record).alias("n_empty"),
@@ -99,17 +92,28 @@ class Delivery:
     def _records(self, dataset: Dataset) -> DataFrame:
         return self._lines.where(self._is_record & (F.col("dataset") == dataset.name))
 
+    @cached_property
     def _reason(self) -> Column:
-        return _by_dataset(lambda d: self._fault(d, read_cells(self._fields, d.schema, self._markers)))
-
-    def _fault(self, dataset: Dataset, cells: Column) -> Column:
-        """Why a record of the dataset is unsound; null if it is sound."""
-        return (
-            F.when(is_plain_record(F.col("line"), dataset.schema), None)
-            .when(F.size(self._fields) != len(dataset.schema), WRONG_WIDTH)
-            .when(first_unreadable(cells) > 0, BAD_NUMBER)
+        """``_fault``, without splitting the records that are plainly sound."""
+        return F.when(~_by_dataset(_is_plain), self._fault)
+
+    @cached_property
+    def _fault(self) -> Column:
+        """Why a record is unsound; null if it is sound."""
+        types = _by_dataset(_type_names)
+        return F.when(F.size(self._fields) != F.size(types), WRONG_WIDTH).when(
+            has_bad_number(without_markers(self._fields, self._markers), types), BAD_NUMBER
         )
 
 
+def _is_plain(dataset: Dataset) -> Column:
+    return is_plain_record(F.col("line"), dataset.schema)
+
+
+def _type_names(dataset: Dataset) -> Column:
+    return F.lit([field.dataType.simpleString() for field in dataset.schema])
+
+
 def _by_dataset(value: Callable[[Dataset], Column]) -> Column:
+    """Each line's value for its own dataset."""
     return F.coalesce(*(F.when(F.col("dataset") == d.name, value(d)) for d in DATASETS))

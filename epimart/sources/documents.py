@@ -39,7 +39,8 @@ class DocumentStore:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "DocumentStore":
         """A store that keeps each collection as JSON Lines files in a subfolder."""
-        return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", "ignoreNullFields": "false"})
+        explicit_nulls = {"ignoreNullFields": "false"}
+        return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", **explicit_nulls})
 
     def replace(self, collection: str, rows: DataFrame) -> Shape:
         """Replace the collection with one document per row. Null and NaN become JSON nulls."""

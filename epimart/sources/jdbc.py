@@ -77,7 +77,11 @@ class JdbcDatabase:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table of a ``JdbcDatabase``. Rows are sent in batches, with one transaction per task."""
+    """A table of a ``JdbcDatabase``. Rows are sent in batches, with one transaction per task.
+
+    The tasks commit one by one, so rows are computed into the shared folder first. Bad input then
+    fails before the table is touched.
+    """
 
     database: JdbcDatabase
     name: str
@@ -107,7 +111,7 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> int:
         before = self._count()
-        rows.writeTo(self.identifier).append()
+        checkpoint(rows).writeTo(self.identifier).append()
         return self._count() - before
 
     def replace(self, rows: DataFrame) -> None:

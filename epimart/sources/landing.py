@@ -2,13 +2,12 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epimart.operators.profile import RowCounter
 from epimart.sources.csv_files import read_csv_text, write_csv
@@ -90,18 +89,14 @@ class LandingArea:
         return self._read(entry, self.path(entry.dataset))
 
     def _read(self, entry: ManifestEntry, path: str) -> DataFrame | None:
-        try:
-            if entry.format == "csv":
-                return read_csv_text(self.spark, path, multiline=entry.multiline)
-            return self.spark.read.text(path, wholetext=entry.format == "json")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        if entry.format == "csv":
+            return _if_present(lambda: read_csv_text(self.spark, path, multiline=entry.multiline))
+        return _if_present(lambda: self.spark.read.text(path, wholetext=entry.format == "json"))
 
     def _write(self, entry: ManifestEntry, records: DataFrame) -> int:
         target = self.path(entry.dataset)
-        if f"{entry.path}/".startswith(f"{target}/"):
+        old = _if_present(lambda: self.spark.read.text(f"{target}/*", recursiveFileLookup=True))
+        if old is not None and set(old.inputFiles()) & set(records.inputFiles()):
             raise ValueError(f"landing {entry.dataset} would overwrite its own source")
         counter = RowCounter(records)
         if entry.format == "csv":
@@ -110,3 +105,12 @@ class LandingArea:
             per_file = 1 if entry.format == "json" else 0
             counter.rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(target)
         return counter.result()
+
+
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

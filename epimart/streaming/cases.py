@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.datasets import CASES
+from epimart.functions.aggregates import total
 from epimart.functions.dates import week_start
 from epimart.functions.missing import is_text
-from epimart.functions.numbers import total
 from epimart.plans.case_updates import RECENCY, REPORT_KEY, has_key, with_key
 from epimart.sources.catalog import CatalogTable
 from epimart.streaming.keyed_table import KeyedTable
@@ -36,7 +36,7 @@ def current_versions(updates: DataFrame) -> DataFrame:
     """Each report's newest update, withdrawals included, and its number of distinct updates."""
     figures = [field.name for field in CASES.schema if not is_text(field)]
     version = F.struct(*RECENCY, "withdrawn", *figures)
-    # Resends are removed by id first, so a report's state has a fixed size however often it changes.
+    # Resends are removed by id first, so a report's state stays small however often it changes.
     distinct = with_key(updates.where(has_key())).dropDuplicates(["update_id"])
     return (
         distinct.groupBy(*REPORT_KEY)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from epimart.datasets import Reports
+from epimart.datasets import DATASETS, Reports
 from epimart.operators.columns import cast_by_name
+from epimart.operators.joins import stack
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
-from epimart.plans.totals import add_up, as_totals, mart_from_totals
+from epimart.plans.totals import add_up, mart_from_totals, report_totals
 from epimart.sources.catalog import CatalogTable
 from epimart.streaming.runner import start_stream
 
@@ -31,4 +32,5 @@ def maintain_mart(
         finally:
             changed_totals.unpersist()
 
-    return start_stream(add_up(as_totals(streams)), publish_batch, checkpoint, interval)
+    totals = add_up(stack(report_totals(streams[d.name], d) for d in DATASETS))
+    return start_stream(totals, publish_batch, checkpoint, interval)
