@@ -13,7 +13,7 @@ from epimart.plans.case_updates import CaseTable
 from epimart.plans.incremental import IncrementalMart
 from epimart.plans.refresh import read_csv_reports, refresh_from_csv
 from epimart.queries.index import all_queries
-from epimart.runtime import session_builder
+from epimart.runtime import checkpoint, session_builder
 from epimart.sources.csv_files import read_lines
 from epimart.sources.tables import stream_table
 from epimart.streaming.cases import maintain_current_versions, maintain_weekly_totals
@@ -56,16 +56,19 @@ def start(args: Arguments) -> None:
 
 
 def append(args: Arguments) -> None:
-    """Stage the delivered CSV files that are new, and update the mart."""
-    paths = {d.name: getattr(args, d.name) for d in DATASETS if getattr(args, d.name)}
-    if not paths:
-        raise SystemExit("name the delivered files of at least one dataset")
+    """Stage any new delivered CSV files, and bring the mart up to date with all that is staged."""
     deployment = _deployment(args)
-    lines = stack(
-        read_lines(deployment.spark, path).withColumn("dataset", F.lit(dataset))
-        for dataset, path in paths.items()
-    )
-    _incremental_mart(deployment).append(lines)
+    mart = _incremental_mart(deployment)
+    delivered = [
+        read_lines(deployment.spark, path).withColumn("dataset", F.lit(dataset.name))
+        for dataset in DATASETS
+        if (path := getattr(args, dataset.name))
+    ]
+    if delivered:
+        # Every staging table reads the lines, so they are numbered only once.
+        mart.append(checkpoint(stack(delivered)))
+    else:
+        mart.catch_up()
 
 
 def merge(args: Arguments) -> None:

@@ -35,8 +35,9 @@ class Dataset:
 
     def dated(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have a real date, with that date as ``report_day``."""
-        day = calendar_day(F.col(self.date_column))
-        return rows.withColumn("report_day", day).where(F.col("report_day").isNotNull())
+        text = F.col(self.date_column)
+        real = rows.where(calendar_day(text).isNotNull())
+        return real.withColumn("report_day", text.try_cast("date"))
 
     def country_days(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have both a ``country`` and a ``report_day``."""

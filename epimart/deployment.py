@@ -44,7 +44,7 @@ class Deployment:
         return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
     def landing_area(self) -> LandingArea:
-        return LandingArea(self.spark, self._setting("landing", "folder"))
+        return LandingArea(self.spark, self._setting("landing", "folder"), self.is_multiline())
 
     def manifest(self) -> list[ManifestEntry]:
         return [ManifestEntry(**entry) for entry in self._setting("landing", "manifest")]
@@ -53,14 +53,15 @@ class Deployment:
         """Where each report dataset's CSV files lie once they have landed."""
         return {dataset.name: self.landing_area().path(dataset.name) for dataset in DATASETS}
 
-    def is_multiline(self) -> bool:
-        """Whether a field of any landed CSV dataset may span lines."""
-        return any(entry.multiline for entry in self.manifest() if entry.format == "csv")
+    def is_multiline(self) -> bool | None:
+        """Whether CSV fields may span lines; None if that has to be found out."""
+        return self.settings.get("landing", {}).get("multiline")
 
     def document_store(self) -> DocumentStore | None:
         if "documents" not in self.settings:
             return None
-        return DocumentStore.in_folder(self.spark, self._setting("documents", "folder"))
+        options = self.settings["documents"].get("options", {})
+        return DocumentStore.in_folder(self.spark, self._setting("documents", "folder"), **options)
 
     def staging_area(self) -> StagingArea:
         return StagingArea(self.database("staging"))

@@ -1,8 +1,10 @@
-"""Aggregates that Spark's own leave undefined for empty groups or for ties."""
+"""Aggregates with a defined result for groups that are empty, tied or constant."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epimart.functions.numbers import clamp, ratio
+
 
 def total(value: Column | str) -> Column:
     """The sum of a group's values, 0 if it has none."""
@@ -13,3 +15,10 @@ def top_by(value: Column, score: Column) -> Column:
     """The value with the highest score, among rows that have both. Ties go to the smallest."""
     candidate = F.struct((-score).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull() & score.isNotNull(), candidate))["value"]
+
+
+def pearson(a: Column | str, b: Column | str) -> Column:
+    """The correlation of two columns without nulls; null, not an error, if either is constant."""
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = ratio(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(both_vary, clamp(correlation, -1.0, 1.0))

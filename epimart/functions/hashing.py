@@ -15,5 +15,6 @@ def row_fingerprint(names: Sequence[str]) -> list[Column]:
     equal (null, 1).
     """
     values = [column(name) for name in names]
-    nulls = F.xxhash64(*map(F.isnull, values))
-    return [F.xxhash64(F.lit(seed), nulls, *values).alias(f"fingerprint_{seed}") for seed in (1, 2)]
+    # Spark hashes a struct in generated methods of its own, which keeps a wide stage compilable.
+    parts = F.struct(*values), F.struct(*map(F.isnull, values))
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"fingerprint_{seed}") for seed in (1, 2)]

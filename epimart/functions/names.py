@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 def country_key(name: Column) -> Column:
     """The name in Unicode upper case. Spaces and accents stay, and no aliases apply."""
-    return F.upper(name)
+    # Under the default collation, ``upper`` follows the JVM's locale and gives a Turkish machine
+    # other keys. The UNICODE collation doesn't; keys are then compared as plain bytes again.
+    return F.collate(F.upper(F.collate(name, "UNICODE")), "UTF8_BINARY")
 
 
 def trimmed_key(text: Column) -> Column:
     """A name or code in upper case without surrounding spaces; null if nothing is left."""
     trimmed = F.trim(text)
-    return F.when(trimmed != "", F.upper(trimmed))
+    return F.when(trimmed != "", country_key(trimmed))
 
 
 def quoted(name: str) -> str:

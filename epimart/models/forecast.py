@@ -51,6 +51,7 @@ def _weekly_counts(cases: DataFrame, as_of: date) -> DataFrame:
     return (
         CASES.country_days(cases)
         .withColumns({"week_no": F.ceil(days_ahead / 7), "days_left": days_to_week_end})
+        .where(F.col("week_no") <= 1)
         .groupBy("country", "week_no")
         .agg(
             F.greatest(total("dailyconfirmed"), F.lit(0)).alias("confirmed"),

@@ -5,6 +5,7 @@ never equals text.
 """
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from epimart.operators.columns import project
 from epimart.runtime import small_frame
 
 
+class Deduplicated(NamedTuple):
+    """A table without its repeated columns, and a row per column that says what it repeats."""
+
+    rows: DataFrame
+    report: DataFrame
+
+
 def find_equal_columns(rows: DataFrame) -> dict[str, str]:
     """Map each column that equals an earlier one to the first column that it equals.
 
@@ -31,21 +39,18 @@ def find_equal_columns(rows: DataFrame) -> dict[str, str]:
     return same_as
 
 
-def drop_equal_columns(rows: DataFrame) -> DataFrame:
-    """The table with only the first of each set of equal columns."""
-    repeats = find_equal_columns(rows)
-    return project(rows, [name for name in rows.columns if name not in repeats])
-
-
-def equal_column_report(rows: DataFrame) -> DataFrame:
-    """One row per column: the earlier column that it repeats, if any, and whether it is kept."""
+def dedupe_column_values(rows: DataFrame) -> Deduplicated:
+    """Keep only the first of each set of equal columns."""
     same_as = find_equal_columns(rows)
     report = [
         (name, column_no, same_as.get(name), name not in same_as)
         for column_no, name in enumerate(rows.columns, 1)
     ]
     schema = "column_name string, column_no int, same_as string, kept boolean"
-    return small_frame(rows.sparkSession, report, schema)
+    return Deduplicated(
+        rows=project(rows, [name for name in rows.columns if name not in same_as]),
+        report=small_frame(rows.sparkSession, report, schema),
+    )
 
 
 def _fingerprint_groups(rows: DataFrame) -> list[list[StructField]]:

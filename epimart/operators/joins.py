@@ -66,6 +66,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join must be inner, left, left_semi or left_anti, not {how!r}")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise ValueError("both sides must have the same key types, or their hashes would differ")
     key_hash = F.xxhash64(*keys)
 
     # The limit bounds the broadcast at 16 bytes for each of MAX_HOT_KEYS keys. It drops no result:
@@ -86,7 +88,8 @@ def lookup_join(
     every_slice = F.explode(F.sequence(F.lit(0), F.coalesce(slices - 1, F.lit(0))))
 
     sliced = rows.join(hot_keys, is_hot, "left").withColumn("_slice", own_slice)
-    copied = lookup.join(hot_keys, is_hot, "left").withColumn("_slice", every_slice)
-    joined = sliced.join(copied.drop("_hot_key", "_slices"), [*keys, "_slice"], how)
+    copied = lookup.join(hot_keys, is_hot, "left").select(*map(column, lookup.columns), every_slice)
+    # Naming the columns afresh keeps them distinct when the lookup was derived from the rows.
+    joined = sliced.join(copied.toDF(*lookup.columns, "_slice"), [*keys, "_slice"], how)
     added = [name for name in lookup.columns if name not in keys and how in ("inner", "left")]
     return joined.select(*map(column, [*rows.columns, *added]))

@@ -83,11 +83,12 @@ class Moments:
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the rows that have a value in all of the columns."""
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    count, means, products = (
+    count, means, varies, products = (
         rows.dropna(subset=list(columns))
         .agg(
             F.count("*"),
             F.array(*(F.avg(name) for name in columns)),
+            F.array(*(F.min(name) < F.max(name) for name in columns)),
             F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)),
         )
         .first()
@@ -96,7 +97,9 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     if count:
         mean[:] = means
         for (i, j), product in zip(pairs, products, strict=True):
-            covariance[i, j] = covariance[j, i] = product
+            # Merging partitions can leave a constant column with a tiny variance instead of none.
+            if varies[i] and varies[j]:
+                covariance[i, j] = covariance[j, i] = product
     return Moments(tuple(columns), count, mean, covariance)
 
 

@@ -64,7 +64,9 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
     return report
 
 
-def read_csv_reports(spark: SparkSession, paths: Mapping[str, str], multiline: bool) -> Reports:
+def read_csv_reports(
+    spark: SparkSession, paths: Mapping[str, str], multiline: bool | None = None
+) -> Reports:
     """Each dataset's CSV files as typed reports."""
     return {d.name: read_csv(spark, paths[d.name], d.schema, multiline=multiline) for d in DATASETS}
 
@@ -82,7 +84,7 @@ def refresh_from_csv(
     staging: StagingArea,
     mart: Table,
     store: DocumentStore | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> RefreshReport:
     """Refresh from each dataset's CSV files, by way of the document store if one is given.
 

@@ -11,6 +11,7 @@ from epimart.datasets import CASES, INDICATORS, VACCINATIONS, Dataset, Reports
 from epimart.functions.aggregates import top_by
 from epimart.functions.dates import calendar_day
 from epimart.functions.hashing import row_fingerprint
+from epimart.operators.days import distinct_days
 from epimart.operators.joins import stack
 from epimart.plans.per_dataset import per_dataset
 
@@ -52,7 +53,7 @@ def gaps(reports: Reports) -> DataFrame:
     )
     series = Window.partitionBy("dataset", "country").orderBy("report_day")
     return (
-        days.distinct()
+        distinct_days(days, ["dataset", "country"], "report_day")
         .withColumn("previous_day", F.lag("report_day").over(series))
         .select(
             "dataset",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import INDICATORS
-from epimart.functions.aggregates import top_by, total
+from epimart.functions.aggregates import pearson, top_by, total
 from epimart.functions.dates import month_start, week_start
 from epimart.functions.missing import without_nan
 from epimart.functions.names import country_key
-from epimart.functions.numbers import clamp, ratio
+from epimart.functions.numbers import ratio
 
 SPREAD_MEASURES = (
     "new_cases_per_million",
@@ -105,8 +105,7 @@ def stringency_lags(indicators: DataFrame, lags: Sequence[int] = (0, 7, 14, 21,
         for lag in lags
     ]
     n_pairs = F.count("*")
-    spread = F.stddev_pop("stringency") * F.stddev_pop("later_rate")
-    correlation = clamp(ratio(F.covar_pop("stringency", "later_rate"), spread), -1.0, 1.0)
+    correlation = pearson("stringency", "later_rate")
     return (
         daily.withColumn("later", F.array(*later))
         .select("country", "stringency", F.inline("later"))

@@ -115,10 +115,12 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
 
     def drop(self) -> None:
+        # A successor that a stopped run left behind must not bring the table back later.
+        self.recover()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def _hand_over_to(self, successor: "CatalogTable") -> None:
-        self.drop()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
         self.spark.sql(f"ALTER TABLE {successor.identifier} RENAME TO {self.identifier}")
 
 

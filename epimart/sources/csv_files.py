@@ -20,25 +20,35 @@ _DIALECT = {
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Every field as text, under ``names`` or the header's. A record of another width is an error.
 
-    A quoted field may span lines, which means that each file is read by one task. Pass
-    ``multiline=False`` for files known to have one record per line, and Spark will split them.
+    Large files are split among tasks, unless a quoted field spans lines; then each is read whole.
+    A quick pass over the text finds out which it is, unless the caller says so with ``multiline``.
     """
+    if multiline is None:
+        multiline = _has_open_quote(spark.read.text(path))
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=multiline)
     if names is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.csv(path)
 
 
+def _has_open_quote(lines: DataFrame) -> bool:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(n_quotes.bitwiseAND(1) == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Typed rows, bound to ``schema`` by position, with the markers as null.
 
@@ -48,9 +58,9 @@ def read_csv(
     return conform_schema(text, schema or _infer_schema(text, markers), markers)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path`` with CSV files that ``read_csv_text`` reads back."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write CSV files that ``read_csv_text`` reads back."""
+    rows.write.mode(mode).options(**_DIALECT).csv(path)
 
 
 def infer_field_types(records: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:

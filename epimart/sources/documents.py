@@ -37,10 +37,10 @@ class DocumentStore:
     options: Callable[[str], Mapping[str, str]]
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "DocumentStore":
+    def in_folder(cls, spark: SparkSession, folder: str, **json_options: str) -> "DocumentStore":
         """A store that keeps each collection as JSON Lines files in a subfolder."""
-        explicit_nulls = {"ignoreNullFields": "false"}
-        return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", **explicit_nulls})
+        shared = {"ignoreNullFields": "false", **json_options}
+        return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", **shared})
 
     def replace(self, collection: str, rows: DataFrame) -> Shape:
         """Replace the collection with one document per row. Null and NaN become JSON nulls."""

@@ -17,15 +17,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """A dataset to land: 'csv' with a header, 'jsonl', or 'json' with one document per file.
-
-    ``multiline=False`` promises that no CSV field spans lines, so that large files can be split.
-    """
+    """A dataset to land: 'csv' with a header, 'jsonl', or 'json' with one document per file."""
 
     dataset: str
     path: str
     format: str
-    multiline: bool = True
 
     def __post_init__(self) -> None:
         # The name becomes a folder that is overwritten, so it must not lead anywhere else.
@@ -55,10 +51,14 @@ class LandingReport:
 
 @dataclass(frozen=True)
 class LandingArea:
-    """A folder, on any file system that Spark reaches, with one subfolder per dataset."""
+    """A folder, on any file system that Spark reaches, with one subfolder per dataset.
+
+    ``multiline`` says whether CSV fields may span lines; see ``read_csv_text``.
+    """
 
     spark: SparkSession
     folder: str
+    multiline: bool | None = None
 
     def path(self, dataset: str) -> str:
         """Where the dataset's copy lies."""
@@ -67,7 +67,8 @@ class LandingArea:
     def land(self, manifest: Sequence[ManifestEntry]) -> LandingReport:
         """Copy the datasets in order, replacing earlier copies and changing no field's text.
 
-        Stops at the first missing source. What has landed stays, and the run can be repeated.
+        Stops at the first missing source. What has landed stays, and the run can be repeated. A
+        CSV record with another width than its header can't be copied faithfully, and is an error.
         """
         status = {entry.dataset: Status.NOT_TRIED for entry in manifest}
         if len(status) < len(manifest):
@@ -90,17 +91,17 @@ class LandingArea:
 
     def _read(self, entry: ManifestEntry, path: str) -> DataFrame | None:
         if entry.format == "csv":
-            return _if_present(lambda: read_csv_text(self.spark, path, multiline=entry.multiline))
+            return _if_present(lambda: read_csv_text(self.spark, path, multiline=self.multiline))
         return _if_present(lambda: self.spark.read.text(path, wholetext=entry.format == "json"))
 
     def _write(self, entry: ManifestEntry, records: DataFrame) -> int:
         target = self.path(entry.dataset)
-        old = _if_present(lambda: self.spark.read.text(f"{target}/*", recursiveFileLookup=True))
+        old = _if_present(lambda: self.spark.read.text(target, recursiveFileLookup=True))
         if old is not None and set(old.inputFiles()) & set(records.inputFiles()):
             raise ValueError(f"landing {entry.dataset} would overwrite its own source")
         counter = RowCounter(records)
         if entry.format == "csv":
-            write_csv(counter.rows, target)
+            write_csv(counter.rows, target, mode="overwrite")
         else:
             per_file = 1 if entry.format == "json" else 0
             counter.rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(target)

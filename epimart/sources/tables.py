@@ -1,18 +1,36 @@
 """Tables kept as ``<name>.parquet`` in one data folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from epimart.datasets import DATASETS, Dataset
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
+
+from epimart.datasets import CASES, DATASETS, Dataset
+from epimart.sources.world_map import FEATURE_COLUMNS
+
+# With the schemas declared, no job runs to discover them and a stream can start on an empty folder.
+SCHEMAS: dict[str, StructType | str] = {
+    **{dataset.name: dataset.schema for dataset in DATASETS},
+    "countries": FEATURE_COLUMNS,
+    "csv_lines": "file_name string, line_no bigint, dataset string, line string",
+    "stored_docs": "doc_id string, dataset string, body string",
+    "case_updates": StructType(
+        [
+            StructField("update_id", LongType()),
+            StructField("received_at", TimestampNTZType()),
+            StructField("withdrawn", BooleanType()),
+            *CASES.schema,
+        ]
+    ),
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the schema that its files declare."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """One dataset's reports. Their schema is known, so no job runs to discover it."""
-    return spark.read.schema(dataset.schema).parquet(f"{data_dir}/{dataset.name}.parquet")
+    """One dataset's reports."""
+    return read_table(spark, data_dir, dataset.name)
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -21,15 +39,16 @@ def read_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 1024**3
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1024**4
 ) -> DataFrame:
     """A table as a stream: its present files first, then those added later.
 
-    A backlog is worked off in batches of about ``bytes_per_batch``, so a stop loses little work.
+    A backlog is worked off in batches of about ``bytes_per_batch``, which is all that a stop can
+    lose. The default gives some 8,000 tasks per batch.
     """
     # A stream's path must be a folder or a pattern. The braces make a pattern of a single file.
     return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
+        spark.readStream.schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )

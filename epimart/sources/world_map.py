@@ -7,14 +7,14 @@ from epimart.functions.json_text import is_json_object, json_kind, parse_json
 from epimart.functions.names import quoted
 
 # The geometry stays JSON text, because polygons and multipolygons nest to different depths.
-FEATURE_TYPE = "struct<id: string, properties: struct<name: string>, geometry: string>"
+FEATURE_COLUMNS = "id string, properties struct<name: string>, geometry string"
 
 
 def read_features(
-    spark: SparkSession, path: str, array_name: str = "features", record_type: str = FEATURE_TYPE
+    spark: SparkSession, path: str, array_name: str = "features", columns: str = FEATURE_COLUMNS
 ) -> DataFrame:
     """One row per element of the named array, from files that each hold one JSON object."""
-    schema = f"{quoted(array_name)} array<{record_type}>"
+    schema = f"{quoted(array_name)} array<struct<{columns}>>"
     files = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
     return files.select(F.inline(quoted(array_name)))
 

@@ -54,6 +54,16 @@ def test_country_key_uses_full_case_mapping_and_keeps_spaces(spark):
     assert values(names.select(country_key(F.col("name")))) == ["CURAÇAO", "STRASSE", "PERU ", None]
 
 
+def test_country_key_is_the_same_on_a_turkish_machine(spark):
+    locales = spark._jvm.com.ibm.icu.util.ULocale
+    usual = locales.getDefault()
+    locales.setDefault(locales("tr"))
+    try:
+        assert values(spark.range(1).select(country_key(F.lit("Réunion")))) == ["RÉUNION"]
+    finally:
+        locales.setDefault(usual)
+
+
 def test_only_exact_real_dates_are_days(spark):
     texts = ["2020-02-29", "2021-02-29", "2021-2-3", "2021-02-03\n", "2021-02-03T00", "2021", None]
     rows = small_frame(spark, [(text,) for text in texts], "text string")

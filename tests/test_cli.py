@@ -53,6 +53,15 @@ def test_append_reads_delivered_files(spark, settings, small_dir, tmp_path):
     assert_matches_sql(mart, statement("append_deliveries"), small_dir)
 
 
+def test_streamed_lines_reach_the_mart(spark, settings, small_dir, tmp_path):
+    main(["land", settings])
+    main(["start", settings])
+    main(["stream", settings, "staging", "--data", small_dir, f"--checkpoint={tmp_path}/c"])
+    main(["append", settings])
+    mart = reporting_table(spark, settings, "country_mart").read()
+    assert_matches_sql(mart, statement("append_deliveries"), small_dir)
+
+
 def test_merge_and_stream(spark, settings, small_dir, tmp_path):
     feed, cases = f"{small_dir}/case_updates.parquet", f"{small_dir}/cases.parquet"
     main(["merge", settings, "--feed", feed, "--start-from", cases])

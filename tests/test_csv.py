@@ -67,6 +67,17 @@ def test_a_record_of_the_wrong_width_fails_the_read(spark, tmp_path, record, mul
         read_csv(spark, path, SCHEMA, multiline=multiline).select("name").collect()
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('a "b"', True), ("two\nlines", False)])
+def test_a_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure, name, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    records = [(name, i, 0.5) for i in range(200)]
+    text = io.StringIO()
+    csv.writer(text).writerows([SCHEMA.names, *records])
+    rows = read_csv(spark, write(tmp_path, text.getvalue()), SCHEMA)
+    assert_same_rows(rows.collect(), records)
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
     lines = [f"line {i}" if i % 7 else "" for i in range(1, 301)]

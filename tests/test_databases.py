@@ -70,7 +70,7 @@ def test_a_reset_empties_its_own_database_only(spark, any_database, database):
 
 def test_an_upsert_first_finishes_a_replacement_that_stopped_halfway(spark, database, monkeypatch):
     def stop_after_dropping(self, successor):
-        self.drop()
+        spark.sql(f"DROP TABLE {self.identifier}")
         raise InterruptedError
 
     table = database.table("t")
@@ -83,14 +83,26 @@ def test_an_upsert_first_finishes_a_replacement_that_stopped_halfway(spark, data
     assert database.table_names() == ["t"]
 
 
-def test_a_stopped_replacement_cannot_undo_a_later_one(spark, database, monkeypatch):
+@pytest.fixture
+def half_replaced(spark, database, monkeypatch):
+    """A table whose replacement stopped just before the successor took over."""
     table = database.table("t")
     with monkeypatch.context() as patch:
         patch.setattr(CatalogTable, "_hand_over_to", lambda self, successor: None)
         table.replace(spark.range(1, 2))
-    table.replace(spark.range(2, 3))
-    table.recover()
-    assert values(table.read()) == [2]
+    return table
+
+
+def test_a_stopped_replacement_cannot_undo_a_later_one(spark, half_replaced):
+    half_replaced.replace(spark.range(2, 3))
+    half_replaced.recover()
+    assert values(half_replaced.read()) == [2]
+
+
+def test_a_stopped_replacement_cannot_undo_a_drop(half_replaced):
+    half_replaced.drop()
+    half_replaced.recover()
+    assert half_replaced.database.table_names() == []
 
 
 def test_a_sql_table_is_read_over_several_connections(spark):

@@ -1,10 +1,6 @@
 """Finding columns that repeat an earlier one."""
 
-from epimart.operators.equal_columns import (
-    drop_equal_columns,
-    equal_column_report,
-    find_equal_columns,
-)
+from epimart.operators.equal_columns import dedupe_column_values, find_equal_columns
 from epimart.runtime import small_frame
 
 NAN = float("nan")
@@ -27,13 +23,13 @@ def test_numbers_compare_by_value_and_never_equal_text(spark):
         narrow=("int", [1, 2, None, 0]),
     )
     assert find_equal_columns(rows) == {"real": "whole", "narrow": "whole", "text_again": "text"}
-    assert drop_equal_columns(rows).columns == ["whole", "swapped", "text", "with_empty"]
+    assert dedupe_column_values(rows).rows.columns == ["whole", "swapped", "text", "with_empty"]
 
 
 def test_columns_without_any_value_are_equal_whatever_their_type(spark):
     rows = table(spark, text=("string", [None, None]), real=("double", [NAN, None]))
     expected = [("text", 1, None, True), ("real", 2, "text", False)]
-    assert equal_column_report(rows).collect() == expected
+    assert dedupe_column_values(rows).report.collect() == expected
 
 
 def test_large_integers_that_share_a_double_stay_apart(spark):

@@ -74,6 +74,11 @@ def test_lookup_join_refuses_joins_that_would_repeat_lookup_rows(skewed, lookup)
         joins.lookup_join(skewed, lookup, ["k"], "full_outer")
 
 
+def test_lookup_join_refuses_keys_of_different_types(skewed, lookup):
+    with pytest.raises(ValueError, match="same key types"):
+        joins.lookup_join(skewed, lookup.withColumn("k", F.col("k").cast("int")), ["k"], "inner")
+
+
 def test_latest_per_key_keeps_the_winning_row_whole(spark):
     rows = [("old", "a", 1), (None, "a", 2), ("undated", "a", None), ("only", "b", None)]
     latest = latest_per_key(small_frame(spark, rows, "note string, k string, n int"), ["k"], ["n"])
