@@ -2,7 +2,11 @@
 
 Two names within two edits of each other become equal when at most two characters are deleted
 from each, so those shortened forms serve as signatures. Names that share one are nearly equal,
-which keeps every bucket small even where thousands of names start with 'REPUBLIC OF'.
+which keeps buckets small even where thousands of names start with 'REPUBLIC OF'.
+
+A bucket can still be crowded, by 'DISTRICT 100' to 'DISTRICT 999' for instance. But choices that
+reach a form by deleting at the same positions differ only there, so the same edits lead to any of
+them. Only the smallest can win, and the others are dropped before the join.
 
 The number of shortened forms grows with the square of a name's length, so very long names use
 a second rule: two edits leave one of a name's three thirds intact, at most two places away.
@@ -21,28 +25,40 @@ def nearest_names(names: DataFrame, choices: DataFrame) -> DataFrame:
     Both inputs are one column of distinct names. Ties go to the smallest choice by code point.
     A name with no choice within two edits gets no row.
     """
-    names, choices = _spread(names), _spread(choices)
-    length = F.length("name")
-    asked = _shortened_forms(names.where(length <= _LONG_NAME + MAX_EDITS)).union(
-        _thirds(names.where(length > _LONG_NAME - MAX_EDITS), slack=MAX_EDITS)
-    )
-    offered = _shortened_forms(choices.where(length <= _LONG_NAME)).union(
-        _thirds(choices.where(length > _LONG_NAME), slack=0)
-    )
-    # Spark's size estimates ignore the signatures' fan-out, and would wrongly allow a broadcast.
-    candidates = asked.join(offered.toDF("suggestion", "signature").hint("merge"), "signature")
-    nearest = F.min(F.struct("distance", "suggestion")).alias("nearest")
     return (
-        candidates.select("name", "suggestion")
+        candidates(names, choices)
         .distinct()
         .withColumn("distance", F.levenshtein("name", "suggestion"))
         .groupBy("name")
-        .agg(nearest)
+        .agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
         .select("name", "nearest.suggestion", "nearest.distance")
         .where(F.col("distance") <= MAX_EDITS)
     )
 
 
+def candidates(names: DataFrame, choices: DataFrame) -> DataFrame:
+    """Pairs of ``name`` and ``suggestion`` that include each name's best match, if any."""
+    names, choices, length = _spread(names), _spread(choices), F.length("name")
+    asked = _shortened_forms(names.where(length <= _LONG_NAME + MAX_EDITS))
+    offered = (
+        _shortened_forms(choices.where(length <= _LONG_NAME))
+        .groupBy("signature", "first", "second")
+        .agg(F.min("name").alias("name"))
+    )
+    short_pairs = _pairs(asked.select("signature", "name").distinct(), offered)
+    long_pairs = _pairs(
+        _thirds(names.where(length > _LONG_NAME - MAX_EDITS), slack=MAX_EDITS),
+        _thirds(choices.where(length > _LONG_NAME), slack=0),
+    )
+    return short_pairs.union(long_pairs)
+
+
+def _pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    # Spark's size estimates ignore the signatures' fan-out, and would wrongly allow a broadcast.
+    suggestions = offered.select("signature", F.col("name").alias("suggestion")).hint("merge")
+    return asked.join(suggestions, "signature").select("name", "suggestion")
+
+
 def _spread(names: DataFrame) -> DataFrame:
     """A name yields hundreds of signatures, so the names' size in bytes understates the work."""
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,17 +66,18 @@ def _spread(names: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(names: DataFrame) -> DataFrame:
-    """Signatures of each name with up to two characters deleted."""
-    forms = F.array_distinct(F.flatten(F.transform(_deletions(F.col("name")), _deletions)))
-    return names.withColumn("form", F.explode(forms)).select(
-        "name", F.xxhash64("form").alias("signature")
-    )
+    """Each name's signatures with the positions deleted, where 0 is none.
 
-
-def _deletions(text: Column) -> Column:
-    """The text without each of its characters in turn, and finally the text itself."""
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(positions, lambda position: F.overlay(text, F.lit(""), position, 1))
+    They are partitioned by signature, which serves both for thinning them out and for the join.
+    """
+    first, second = F.col("first"), F.col("second")
+    return (
+        names.withColumn("first", _each(0, F.length("name")))
+        .withColumn("shorter", _without(F.col("name"), first))
+        .withColumn("second", _each(0, F.greatest(first - 1, F.lit(0))))
+        .withColumn("signature", F.xxhash64(_without(F.col("shorter"), second)))
+        .repartition("signature")
+    )
 
 
 def _thirds(names: DataFrame, slack: int) -> DataFrame:
@@ -78,3 +95,7 @@ def _thirds(names: DataFrame, slack: int) -> DataFrame:
 
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def _without(text: Column, position: Column) -> Column:
+    return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))

@@ -68,7 +68,7 @@ def encode_documents(rows: DataFrame) -> DataFrame:
 
 
 def decode_documents(documents: DataFrame, schema: StructType) -> DataFrame:
-    """One typed row for each ``body`` that is a JSON object, bound by exact field name.
+    """One typed row for each ``body``, a JSON object whose fields bind by exact name.
 
     Absent fields and non-numbers in numeric columns are null. Fractions in bigint columns round
     half away from zero.
@@ -90,13 +90,16 @@ def decode_documents(documents: DataFrame, schema: StructType) -> DataFrame:
             )
         return value.alias(field.name)
 
-    objects = documents.where(is_json_object(body))
-    return objects.withColumn("parsed", parse_json(body, lenient)).select(*map(typed, schema))
+    return documents.withColumn("parsed", parse_json(body, lenient)).select(*map(typed, schema))
 
 
 def read_collection(dump: DataFrame, collection: str, schema: StructType) -> DataFrame:
-    """One collection of a store's dump, whose rows have a ``dataset`` and a ``body``."""
-    return decode_documents(dump.where(F.col("dataset") == collection), schema)
+    """One collection of a store's dump, whose rows have a ``dataset`` and a ``body``.
+
+    Bodies that are not JSON objects are skipped.
+    """
+    is_wanted = (F.col("dataset") == collection) & is_json_object(F.col("body"))
+    return decode_documents(dump.where(is_wanted), schema)
 
 
 def document_fields(dump: DataFrame) -> DataFrame:

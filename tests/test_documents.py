@@ -62,7 +62,7 @@ def test_whole_numbers_keep_digits_that_a_double_would_lose(spark):
 
 def test_only_single_json_objects_are_documents(spark):
     bodies = dump(spark, '{"n": 1}}', '{"n": 1}{"n": 1}', '{"n": 1}, {}', '{"n": 1}]', ' {"n": 2} ')
-    assert values(documents.decode_documents(bodies, SCHEMA).select("n")) == [2]
+    assert values(documents.read_collection(bodies, "c", SCHEMA).select("n")) == [2]
 
 
 def test_field_counts_add_up_to_the_documents(spark):

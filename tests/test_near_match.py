@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from epimart.operators.near_match import nearest_names
+from epimart.operators.near_match import candidates, nearest_names
 from epimart.queries.quality import near_match_names
 from epimart.queries.statements import statement
 from epimart.runtime import small_frame
@@ -47,6 +47,16 @@ def test_no_close_name_is_missed(spark, lengths):
     assert_same_rows(nearest_names(*frames).collect(), expected)
 
 
+def test_a_crowd_of_similar_names_is_not_compared_pair_by_pair(spark):
+    crowd = [f"D {number:03}" for number in range(1000)]
+    names, choices = crowd[::9], sorted(set(crowd) - set(crowd[::9]))
+    frames = [small_frame(spark, zip(group), "name string") for group in (names, choices)]
+    expected = [brute_force(name, choices) for name in names]
+    assert_same_rows(nearest_names(*frames).collect(), expected)
+    # Each name has about 240 choices within two edits.
+    assert candidates(*frames).count() < 50 * len(names)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_every_unmatched_country_gets_its_suggestion(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
