@@ -22,10 +22,10 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object and nothing else."""
-    # Spark ignores whatever follows a document; inside brackets, that is a syntax error.
-    objects = parse_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<>>")
-    is_closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
-    return is_closed & objects.eqNullSafe(F.array(F.struct()))
+    # Spark ignores whatever follows a document. As the first of two array elements, the text has
+    # to end where its object does.
+    objects = parse_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>")
+    return objects.eqNullSafe(F.array(F.struct(), F.struct()))
 
 
 def json_kind(value: Column) -> Column:

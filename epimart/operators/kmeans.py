@@ -1,7 +1,7 @@
 """K-means clustering whose result doesn't depend on how the rows are partitioned.
 
 MLlib seeds its one attempt from a sample of each partition, so it can settle on a poor split and
-changes with the layout of the input. Here Spark first reduces all points to a grid with a fixed
+changes with the layout of the input. Here Spark first reduces all points to a grid with a bounded
 number of cells. Many attempts on those weighted cells choose the starting centres, and Lloyd's
 iterations over the points themselves then refine them, at one aggregation each.
 """
@@ -9,14 +9,10 @@ iterations over the points themselves then refine them, at one aggregation each.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from epimart.functions.numbers import clamp
-
-_MAX_CELLS = 250_000
-# The grid spans asinh(x) from -3 to 3: narrow cells near the mean, out to 10 standard deviations.
-_GRID_REACH = 3.0
+_MAX_CELLS = 20_000
 _ATTEMPTS = 24
 _MAX_ITERATIONS = 100
 # The iterations end when no more than this share of the points would still change cluster.
@@ -96,17 +92,24 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(F.transform(F.map_entries(_as_map(centres)), option))
 
 
+def _grid(points: DataFrame, features: Sequence[str]) -> list[Row]:
+    """The ``mean`` and ``size`` of each occupied cell.
+
+    Cells are one standard deviation wide, or wider if that would give more than ``_MAX_CELLS``.
+    """
+    summary = F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size")
+    width = 1
+    while True:
+        cell = [F.floor(F.col(name) / width + 0.5) for name in features]
+        cells = points.groupBy(*cell).agg(*summary).take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            return sorted(cells)
+        width *= 2
+
+
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Centres:
-    """The best of many clusterings of the grid. At most ``_MAX_CELLS`` rows are collected."""
-    bins = int(_MAX_CELLS ** (1 / len(features)))
-    cell = [
-        clamp(F.floor((F.asinh(name) / _GRID_REACH + 1) * bins / 2), 0, bins - 1).alias(f"_bin_{i}")
-        for i, name in enumerate(features)
-    ]
-    grid = points.groupBy(*cell).agg(
-        F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size")
-    )
-    cells = sorted(grid.collect())
+    """The best of many clusterings of the grid."""
+    cells = _grid(points, features)
     if not cells:
         return {}
     # Dropping the last digits keeps the order of summation from steering the random draws.

@@ -1,19 +1,11 @@
-"""Statistics about each column of a table, reading each column once."""
+"""Counts about a table and each of its columns, gathered in one pass."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from epimart.functions.missing import known_value, nonblank_value
-from epimart.functions.names import column
-from epimart.operators.joins import stack
-from epimart.runtime import small_frame
-
-# 2^14 registers give a standard error of about 0.8%, and near-exact counts of small sets.
-_SKETCH_BITS = 14
-_SKETCH_MERGERS = 256
+from epimart.functions.missing import known_value
 
 
 def per_column(rows: DataFrame, statistics: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -24,39 +16,6 @@ def per_column(rows: DataFrame, statistics: Mapping[str, Mapping[str, Column]])
     return profile.select(F.inline("entries")).toDF("column_name", *names)
 
 
-def approx_distinct_counts(rows: DataFrame) -> DataFrame:
-    """Per column, the number of cells with a value and an estimate of their distinct values.
-
-    Sketches are merged in two steps, so that no task has to read a sketch from every other task.
-    """
-    names: list[str] = []
-    hashed_cells = []
-    # Columns of one type are read together and unpivoted, so one expression serves them all.
-    for data_type in dict.fromkeys(field.dataType for field in rows.schema):
-        alike = [field.name for field in rows.schema if field.dataType == data_type]
-        position = F.col("offset") + len(names)
-        hashed_cells.append(
-            rows.select(F.posexplode(F.array(*map(column, alike))).alias("offset", "value"))
-            .where(nonblank_value(StructField("value", data_type)).isNotNull())
-            .select(position.alias("position"), F.xxhash64("value").alias("hash"))
-        )
-        names += alike
-    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
-    estimates = (
-        stack(hashed_cells)
-        .withColumn("merger", merger)
-        .groupBy("position", "merger")
-        .agg(F.count("*").alias("count"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"))
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
-        )
-    )
-    columns = small_frame(rows.sparkSession, enumerate(names), "position int, column_name string")
-    return columns.join(estimates, "position", "left").drop("position").fillna(0)
-
-
 class RowCounter:
     """Counts the rows that pass through ``rows`` during an action, without a pass of its own."""
 

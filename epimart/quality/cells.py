@@ -10,7 +10,8 @@ from epimart.functions.missing import is_text, known_value
 from epimart.functions.names import country_key
 from epimart.functions.numbers import ratio
 from epimart.operators.cleaning import fill_missing
-from epimart.operators.profile import approx_distinct_counts, per_column
+from epimart.operators.profile import per_column
+from epimart.operators.sketches import approx_distinct_counts
 from epimart.plans.measures import MEASURES
 from epimart.plans.per_dataset import per_dataset
 

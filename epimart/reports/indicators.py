@@ -11,6 +11,7 @@ from epimart.functions.dates import month_start, week_start
 from epimart.functions.missing import without_nan
 from epimart.functions.names import country_key
 from epimart.functions.numbers import ratio
+from epimart.operators.sketches import approx_percentiles
 
 SPREAD_MEASURES = (
     "new_cases_per_million",
@@ -59,30 +60,10 @@ def continent_quantiles(
     indicators: DataFrame,
     measures: Sequence[str] = SPREAD_MEASURES,
     percentiles: Sequence[int] = (5, 25, 50, 75, 95),
-    rank_error: float = 0.002,
 ) -> DataFrame:
-    """Percentiles of daily indicators per continent, from sketches with a bounded rank error."""
-    fractions = F.lit([percentile / 100 for percentile in percentiles])
-    summaries = []
-    for name in measures:
-        value = without_nan(F.col(name))
-        estimates = F.percentile_approx(value, fractions, round(1 / rank_error))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.lit(list(percentiles)).alias("percentile"),
-                F.count(value).alias("n_values"),
-                estimates.alias("estimate"),
-            )
-        )
-    return (
-        _on_a_continent(indicators)
-        .groupBy("continent")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("continent", F.inline("summaries"))
-        .withColumn("at", F.explode(F.arrays_zip("percentile", "estimate")))
-        .select("continent", "measure", "at.percentile", "n_values", "at.estimate")
-    )
+    """Percentiles of daily indicators per continent, each within one percentage point of rank."""
+    readings = _on_a_continent(indicators).unpivot("continent", list(measures), "measure", "value")
+    return approx_percentiles(readings, ["continent", "measure"], "value", percentiles)
 
 
 def stringency_lags(indicators: DataFrame, lags: Sequence[int] = (0, 7, 14, 21, 28)) -> DataFrame:

@@ -3,7 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from epimart.operators.sketches import approx_percentiles
 from epimart.queries.quality import approx_distinct_profile
 from epimart.queries.reports import approx_indicator_quantiles
 from epimart.queries.statements import statement
@@ -40,3 +42,11 @@ def test_quantiles_are_within_one_percentage_point_of_rank(spark, data_dir):
             assert row.estimate in groups[key]
             assert 100 * np.mean(groups[key] < row.estimate) <= row.percentile + 1
             assert 100 * np.mean(groups[key] <= row.estimate) >= row.percentile - 1
+
+
+def test_percentiles_hold_across_many_unequal_sorted_partitions(spark):
+    numbers = spark.range(0, 70_000, numPartitions=2).union(spark.range(70_000, 10**5, 1, 300))
+    rows = numbers.select(F.lit("all").alias("group"), F.col("id").cast("double").alias("value"))
+    estimates = approx_percentiles(rows, ["group"], "value", range(1, 100)).collect()
+    assert {row.n_values for row in estimates} == {10**5}
+    assert max(abs(row.estimate / 1000 - row.percentile) for row in estimates) <= 0.6

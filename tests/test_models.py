@@ -133,6 +133,12 @@ def test_peer_groups_cope_with_heavy_tails_and_ignore_partitioning(spark, config
     assert_same_rows(again.collect(), clusters.collect())
 
 
+def test_peer_groups_stay_good_when_the_grid_has_to_be_widened(spark, large_dir, monkeypatch):
+    monkeypatch.setattr("epimart.operators.kmeans._MAX_CELLS", 100)
+    countries = maxima(large_dir, INDICATORS, peer_groups.FEATURES).dropna()
+    assert_good_clusters(models.country_clusters(spark, large_dir), countries)
+
+
 @pytest.mark.parametrize(
     ("levels", "n_clusters"), [([0, 1, 2, 10**6], 4), ([1, 1, 2], 2), ([7], 1)], ids=str
 )
