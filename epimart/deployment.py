@@ -41,12 +41,15 @@ class Deployment:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Deployment":
+        """Read the settings from a local file."""
         return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
     def landing_area(self) -> LandingArea:
+        """Where source datasets are copied to."""
         return LandingArea(self.spark, self._setting("landing", "folder"), self.is_multiline())
 
     def manifest(self) -> list[ManifestEntry]:
+        """The source datasets, in the order in which they are expected."""
         return [ManifestEntry(**entry) for entry in self._setting("landing", "manifest")]
 
     def landed_paths(self) -> dict[str, str]:
@@ -58,18 +61,22 @@ class Deployment:
         return self.settings.get("landing", {}).get("multiline")
 
     def document_store(self) -> DocumentStore | None:
+        """Where a refresh keeps the reports as documents; None to leave that step out."""
         if "documents" not in self.settings:
             return None
         options = self.settings["documents"].get("options", {})
         return DocumentStore.in_folder(self.spark, self._setting("documents", "folder"), **options)
 
     def staging_area(self) -> StagingArea:
+        """The staging area that each full refresh reloads."""
         return StagingArea(self.database("staging"))
 
     def delivery_area(self) -> GrowingStagingArea:
+        """The staging area that deliveries and streamed lines are added to."""
         return GrowingStagingArea(self.catalog_database("deliveries"))
 
     def mart_name(self) -> str:
+        """The published mart's table name in the reporting database."""
         return self.settings.get("reporting", {}).get("mart", "country_mart")
 
     def database(self, section: str) -> Database:

@@ -26,6 +26,7 @@ class Measure:
 
     @property
     def name(self) -> str:
+        """The name of the output column."""
         return self.alias or self.column
 
 

@@ -13,7 +13,8 @@ WITH daily AS (
 calendar AS (
     SELECT
         country,
-        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE AS report_day
+        unnest(generate_series(min(report_day), max(report_day), INTERVAL 1 DAY))::DATE
+            AS report_day
     FROM daily
     GROUP BY country
 )

@@ -4,7 +4,7 @@ WITH narrow_vaccinations AS (
         country[:20] AS country,
         iso_code, date, vaccines, source_name, source_website,
         least(greatest(
-            round(COLUMNS(* EXCLUDE (country, iso_code, date, vaccines, source_name, source_website))),
+            round(COLUMNS('^(total|people|daily)_.*')),
             -2147483648
         ), 2147483647) AS '\0'
     FROM ${filled_vaccinations}

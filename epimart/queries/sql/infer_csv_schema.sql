@@ -13,7 +13,8 @@ counts AS (
         dataset,
         field_no,
         count(*) - count(field) AS n_missing,
-        count(TRY_CAST(field AS BIGINT)) FILTER (regexp_full_match(field, '[+-]?[0-9]+')) AS n_integer,
+        count(TRY_CAST(field AS BIGINT)) FILTER (regexp_full_match(field, '[+-]?[0-9]+'))
+            AS n_integer,
         count(number) - n_integer AS n_decimal,
         count(field) - count(number) AS n_text
     FROM fields

@@ -5,7 +5,8 @@ WITH declared AS (
         TRY_CAST(value AS DOUBLE) AS number,
         CASE
             WHEN dataset = 'vaccinations'
-                AND column_name IN ('country', 'iso_code', 'vaccines', 'source_name') THEN 'varchar20'
+                AND column_name IN ('country', 'iso_code', 'vaccines', 'source_name')
+                THEN 'varchar20'
             WHEN column_type = 'VARCHAR' THEN NULL
             WHEN column_name IN ('total_cases', 'new_cases', 'population') THEN NULL
             WHEN dataset = 'indicators' AND column_type = 'DOUBLE' THEN 'float'

@@ -5,7 +5,8 @@ WITH updates AS (
         withdrawn,
         coalesce(country_name, '') = '' OR coalesce(dateofrecord, '') = '' AS keyless,
         if(
-            regexp_full_match(dateofrecord, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dateofrecord >= '0001',
+            regexp_full_match(dateofrecord, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND dateofrecord >= '0001',
             received_on - TRY_CAST(dateofrecord AS DATE),
             NULL
         ) AS delay,

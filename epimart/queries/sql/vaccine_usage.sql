@@ -2,8 +2,10 @@
 WITH listed AS (
     SELECT
         upper(country) AS country,
-        if(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), TRY_CAST(date AS DATE), NULL) AS day,
-        unnest(list_distinct([trim(piece, ' ') FOR piece IN string_split(vaccines, ',')])) AS vaccine
+        if(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), TRY_CAST(date AS DATE), NULL)
+            AS day,
+        unnest(list_distinct([trim(piece, ' ') FOR piece IN string_split(vaccines, ',')]))
+            AS vaccine
     FROM vaccinations
     WHERE country <> ''
 ),

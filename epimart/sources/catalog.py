@@ -31,9 +31,11 @@ class CatalogDatabase:
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
     def table(self, name: str) -> "CatalogTable":
+        """The table of that name, which need not exist yet."""
         return CatalogTable(self, name)
 
     def table_names(self) -> list[str]:
+        """The names of the tables that exist now, without the session's temporary views."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
@@ -47,25 +49,31 @@ class CatalogTable:
 
     @property
     def spark(self) -> SparkSession:
+        """The session whose catalog holds the table."""
         return self.database.spark
 
     @property
     def identifier(self) -> str:
+        """The qualified name, quoted for SQL."""
         return f"{quoted(self.database.name)}.{quoted(self.name)}"
 
     def exists(self) -> bool:
+        """Whether the catalog has the table now."""
         return self.spark.catalog.tableExists(self.identifier)
 
     def create(self, schema: StructType, partition_by: str | None = None) -> None:
+        """Create the table without rows."""
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING parquet {layout}")
 
     def read(self) -> DataFrame:
+        """All rows, as they are now."""
         # Another session, such as a running stream's, may have changed the table's files.
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
     def append(self, rows: DataFrame) -> int:
+        """Add the rows, binding columns by name, and return how many there were."""
         counter = RowCounter(project(rows, self.read().columns))
         counter.rows.write.insertInto(self.identifier)
         return counter.result()
@@ -79,6 +87,7 @@ class CatalogTable:
         )
 
     def drop_partition(self, column: str, value: int) -> None:
+        """Drop one partition if it exists."""
         partition = f"PARTITION ({quoted(column)} = {value:d})"
         self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
 
@@ -107,6 +116,7 @@ class CatalogTable:
         self.replace(self.read().join(changes, list(keys), "left_anti").unionByName(changes))
 
     def properties(self) -> dict[str, str]:
+        """The table's properties in the catalog."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
 
     def set_properties(self, properties: Mapping[str, object]) -> None:
@@ -115,6 +125,7 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
 
     def drop(self) -> None:
+        """Drop the table if it exists."""
         # A successor that a stopped run left behind must not bring the table back later.
         self.recover()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")

@@ -68,9 +68,11 @@ class JdbcDatabase:
         return f"{catalog}.{quoted(self.schema)}"
 
     def table(self, name: str) -> "JdbcTable":
+        """The table of that name, which need not exist yet."""
         return JdbcTable(self, name)
 
     def table_names(self) -> list[str]:
+        """The names of the tables that exist now."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
         return sorted(table.tableName for table in listed)
 
@@ -88,9 +90,11 @@ class JdbcTable:
 
     @property
     def identifier(self) -> str:
+        """The name under which Spark SQL reaches the table."""
         return f"{self.database.namespace}.{quoted(self.name)}"
 
     def create(self, schema: StructType) -> None:
+        """Create the table without rows."""
         text_type = self.database.text_type or "string"
         columns = ", ".join(
             f"{quoted(f.name)} {text_type if is_text(f) else f.dataType.simpleString()}"
@@ -99,6 +103,7 @@ class JdbcTable:
         self.database.spark.sql(f"CREATE TABLE {self.identifier} ({columns})")
 
     def read(self) -> DataFrame:
+        """All rows, over several connections if the table has a column to split by."""
         reader = self.database.spark.read
         if split_column := self.database.split_by.get(self.name):
             bounds = F.min(split_column), F.max(split_column)
@@ -110,17 +115,20 @@ class JdbcTable:
         return reader.table(self.identifier)
 
     def append(self, rows: DataFrame) -> int:
+        """Add the rows, binding columns by name, and return by how many the table grew."""
         before = self._count()
         checkpoint(rows).writeTo(self.identifier).append()
         return self._count() - before
 
     def replace(self, rows: DataFrame) -> None:
+        """Drop and recreate the table with these rows and columns."""
         computed = checkpoint(rows)
         self.drop()
         self.create(rows.schema)
         computed.writeTo(self.identifier).append()
 
     def drop(self) -> None:
+        """Drop the table if it exists."""
         self.database.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def _count(self) -> int:

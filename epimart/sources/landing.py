@@ -2,14 +2,16 @@
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.operators.profile import RowCounter
+from epimart.runtime import run_together
 from epimart.sources.csv_files import read_csv_text, write_csv
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,8 @@ class ManifestEntry:
 
 
 class Status(StrEnum):
+    """What became of a manifest entry."""
+
     LANDED = "landed"
     MISSING = "missing"
     NOT_TRIED = "not_tried"
@@ -46,6 +50,7 @@ class LandingReport:
 
     @property
     def succeeded(self) -> bool:
+        """Whether every dataset of the manifest has landed."""
         return all(status is Status.LANDED for status in self.status.values())
 
 
@@ -65,41 +70,44 @@ class LandingArea:
         return f"{self.folder}/{dataset}"
 
     def land(self, manifest: Sequence[ManifestEntry]) -> LandingReport:
-        """Copy the datasets in order, replacing earlier copies and changing no field's text.
+        """Copy the datasets, replacing earlier copies and changing no field's text.
 
-        Stops at the first missing source. What has landed stays, and the run can be repeated. A
-        CSV record with another width than its header can't be copied faithfully, and is an error.
+        Only the entries before the first missing source are copied, and the run can be repeated
+        once that arrives. A CSV record with another width than its header can't be copied
+        faithfully, and is an error.
         """
         status = {entry.dataset: Status.NOT_TRIED for entry in manifest}
         if len(status) < len(manifest):
             raise ValueError("the manifest lists a dataset twice")
-        n_rows = {}
+        present, source_files = [], set()
         for entry in manifest:
-            records = self._read(entry, entry.path)
-            if records is None:
-                log.error("landing stopped: the source of %s is missing", entry.dataset)
+            if not (files := self._files(entry.path)):
+                log.error("landing stops: the source of %s is missing", entry.dataset)
                 status[entry.dataset] = Status.MISSING
                 break
-            n_rows[entry.dataset] = self._write(entry, records)
-            status[entry.dataset] = Status.LANDED
-            log.info("landed %s: %d records", entry.dataset, n_rows[entry.dataset])
-        return LandingReport(status, n_rows)
+            present.append(entry)
+            source_files |= files
+        for entry in present:
+            if source_files & self._files(self.path(entry.dataset)):
+                raise ValueError(f"landing {entry.dataset} would overwrite a source file")
+
+        counts = run_together(self.spark, [partial(self._copy, entry) for entry in present])
+        n_rows = {entry.dataset: count for entry, count in zip(present, counts, strict=True)}
+        log.info("landed records: %s", n_rows)
+        return LandingReport(status | dict.fromkeys(n_rows, Status.LANDED), n_rows)
 
     def read(self, entry: ManifestEntry) -> DataFrame | None:
         """The landed records as text, or None if the dataset has not landed."""
-        return self._read(entry, self.path(entry.dataset))
+        path = self.path(entry.dataset)
+        return self._records(entry, path) if self._files(path) else None
 
-    def _read(self, entry: ManifestEntry, path: str) -> DataFrame | None:
+    def _records(self, entry: ManifestEntry, path: str) -> DataFrame:
         if entry.format == "csv":
-            return _if_present(lambda: read_csv_text(self.spark, path, multiline=self.multiline))
-        return _if_present(lambda: self.spark.read.text(path, wholetext=entry.format == "json"))
-
-    def _write(self, entry: ManifestEntry, records: DataFrame) -> int:
-        target = self.path(entry.dataset)
-        old = _if_present(lambda: self.spark.read.text(target, recursiveFileLookup=True))
-        if old is not None and set(old.inputFiles()) & set(records.inputFiles()):
-            raise ValueError(f"landing {entry.dataset} would overwrite its own source")
-        counter = RowCounter(records)
+            return read_csv_text(self.spark, path, multiline=self.multiline)
+        return self.spark.read.text(path, wholetext=entry.format == "json")
+
+    def _copy(self, entry: ManifestEntry) -> int:
+        counter, target = RowCounter(self._records(entry, entry.path)), self.path(entry.dataset)
         if entry.format == "csv":
             write_csv(counter.rows, target, mode="overwrite")
         else:
@@ -107,11 +115,11 @@ class LandingArea:
             counter.rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(target)
         return counter.result()
 
-
-def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    def _files(self, path: str) -> set[str]:
+        """The data files at or below the path, which need not exist."""
+        try:
+            return set(self.spark.read.text(path, recursiveFileLookup=True).inputFiles())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return set()
+            raise

@@ -1,5 +1,8 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from epimart.queries.index import all_queries
@@ -65,3 +68,8 @@ def test_rows_ascend_by_country(spark, awkward_dir, name):
     countries = [row.country for row in QUERIES[name](spark, awkward_dir).collect()]
     assert len(countries) > 10
     assert countries == sorted(countries)
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", documented, re.MULTILINE) == list(QUERIES)
