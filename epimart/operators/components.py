@@ -11,17 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.operators.joins import ROWS_PER_TASK, lookup_join
+from epimart.operators.joins import ROWS_PER_SLICE, lookup_join
 from epimart.runtime import checkpoint
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
-def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node of its component.
 
     ``edges`` has two columns of one orderable type. Roots get no row of their own. The edges of a
-    node that has more than ``rows_per_task`` are spread over several tasks.
+    node that has more than ``rows_per_slice`` are spread over several tasks.
     """
     a, b = (F.col(name) for name in edges.columns)
     # Throughout, an edge points from the larger node to the smaller.
@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
         n_unsettled, largest_degree = _progress(pointers)
         if n_unsettled == 0:
             return pointers
-        has_hub = largest_degree > rows_per_task
-        join = partial(lookup_join, rows_per_task=rows_per_task) if has_hub else _plain_join
+        has_hub = largest_degree > rows_per_slice
+        join = partial(lookup_join, rows_per_slice=rows_per_slice) if has_hub else _plain_join
         pointers = _small_star(_large_star(pointers, join), join)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from epimart.functions.names import column
 from epimart.operators.cleaning import drop_incomplete_rows
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_SLICE = 5_000
 MAX_HOT_KEYS = 10_000
+# More slices than a shuffle has partitions would spread a key no further.
+_MAX_SLICES = 200_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,12 +58,12 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join detail rows to a table with one row per key, however the rows are spread over keys.
 
-    A key with more than ``rows_per_task`` rows is split into as many slices as it needs, and only
-    that key's lookup row is copied to each slice. Neither side has to be small. Finding such keys
+    A key with more than ``rows_per_slice`` rows is cut into slices that go to different tasks, and
+    only that key's lookup row is copied to each. Neither side has to be small. Finding such keys
     reads the key columns of ``rows`` once more, so ``rows`` should be stored or cheap to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -69,16 +71,17 @@ def lookup_join(
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError("both sides must have the same key types, or their hashes would differ")
     key_hash = F.xxhash64(*keys)
+    n_slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(_MAX_SLICES))
 
     # The limit bounds the broadcast at 16 bytes for each of MAX_HOT_KEYS keys. It drops no result:
     # any further key is joined unsplit, and holds less than 1 / MAX_HOT_KEYS of the rows.
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_hot_key"))
         .count()
-        .where(F.col("count") > rows_per_task)
+        .where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.ceil(F.col("count") / rows_per_task).alias("_slices"))
+        .select("_hot_key", n_slices.alias("_slices"))
     )
     is_hot, slices = key_hash == F.col("_hot_key"), F.col("_slices")
 

@@ -3,6 +3,7 @@
 A report's key is its upper-cased country name with the exact text of its date.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -56,21 +57,34 @@ class CaseTable:
         self.winners.drop()
         self.keyless.drop()
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply a feed. Feeds may overlap, repeat and come in any order."""
-
-        def keep_latest(table: CatalogTable, updates: DataFrame, keys: tuple[str, ...]) -> None:
-            table.recover()
-            known = updates.unionByName(table.read()) if table.exists() else updates
-            order = [name for name in RECENCY if name not in keys]
-            table.replace(latest_per_key(known, keys, order))
+    def record(self, feed: DataFrame) -> None:
+        """Take in a feed without touching the stored reports, which may be far larger.
 
+        Feeds may overlap, repeat and come in any order.
+        """
+        keyed, keyless = with_key(feed.where(has_key())), feed.where(~has_key())
         run_together(
             feed.sparkSession,
             [
-                partial(keep_latest, self.winners, with_key(feed.where(has_key())), REPORT_KEY),
-                partial(keep_latest, self.keyless, feed.where(~has_key()), ("update_id",)),
+                partial(_keep_latest, self.winners, keyed, REPORT_KEY, RECENCY),
+                partial(_keep_latest, self.keyless, keyless, ["update_id"], ["received_at"]),
             ],
         )
+
+    def current(self) -> DataFrame:
+        """The stored reports with every recorded update applied."""
+        stored = self.table.read()
+        return apply_updates(stored, self.winners.read()) if self.winners.exists() else stored
+
+    def merge(self, feed: DataFrame) -> None:
+        """Record a feed, and rewrite the stored reports with all that has been recorded."""
+        self.record(feed)
         self.table.recover()
-        self.table.replace(apply_updates(self.table.read(), self.winners.read()))
+        self.table.replace(self.current())
+
+
+def _keep_latest(
+    table: CatalogTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> None:
+    table.ensure(updates.schema)
+    table.replace(latest_per_key(updates.unionByName(table.read()), keys, order))

@@ -78,9 +78,8 @@ class GrowingStagingArea:
     def create(self) -> None:
         """Create whichever of the area's tables don't exist yet."""
         for name, columns in self._columns.items():
-            table = self.database.table(name)
-            if not table.exists():
-                table.create(StructType.fromDDL(f"{columns}, {LOAD_NO} int"), partition_by=LOAD_NO)
+            schema = StructType.fromDDL(f"{columns}, {LOAD_NO} int")
+            self.database.table(name).ensure(schema, partition_by=LOAD_NO)
 
     def reset(self) -> None:
         """Discard all tables and start again without any load."""

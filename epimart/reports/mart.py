@@ -23,6 +23,8 @@ from epimart.runtime import checkpoint, small_frame
 from epimart.sources.world_map import outlines
 
 HEADLINE_MEASURES = ("total_vaccinations", "totalconfirmed", "totaldeceased", "population")
+# An outline can take tens of kilobytes, so a name needs few of them to be worth splitting.
+_OUTLINES_PER_SLICE = 200
 
 
 def _named_countries(mart: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def map_layer(features: DataFrame, mart: DataFrame) -> DataFrame:
     keyed = outlines(features).withColumn(KEY, country_key(F.col("name")))
     per_million = ratio(F.col("totalconfirmed"), F.col("population"), per=1_000_000)
     return (
-        lookup_join(keyed, figures, [KEY], "left")
+        lookup_join(keyed, figures, [KEY], "left", rows_per_slice=_OUTLINES_PER_SLICE)
         .drop(KEY)
         .fillna(False, "in_mart")
         .withColumn("confirmed_per_million", per_million)

@@ -66,6 +66,12 @@ class CatalogTable:
         layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING parquet {layout}")
 
+    def ensure(self, schema: StructType, partition_by: str | None = None) -> None:
+        """Create the table unless it exists, or a stopped ``replace`` can bring it back."""
+        self.recover()
+        if not self.exists():
+            self.create(schema.toNullable(), partition_by)
+
     def read(self) -> DataFrame:
         """All rows, as they are now."""
         # Another session, such as a running stream's, may have changed the table's files.

@@ -15,9 +15,9 @@ from epimart.functions.missing import is_text
 from epimart.plans.case_updates import RECENCY, REPORT_KEY, has_key, with_key
 from epimart.sources.catalog import CatalogTable
 from epimart.streaming.keyed_table import KeyedTable
-from epimart.streaming.runner import start_stream
 
 WEEK_KEY = ("country", "week_start")
+_RESEND_SLICES = 1024
 
 
 def weekly_totals(cases: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def current_versions(updates: DataFrame) -> DataFrame:
     figures = [field.name for field in CASES.schema if not is_text(field)]
     version = F.struct(*RECENCY, "withdrawn", *figures)
     # Resends are removed by id first, so a report's state stays small however often it changes.
-    distinct = with_key(updates.where(has_key())).dropDuplicates(["update_id"])
+    distinct = _without_resends(with_key(updates.where(has_key())))
     return (
         distinct.groupBy(*REPORT_KEY)
         .agg(F.count("*").alias("n_updates"), F.max(version).alias("newest"))
@@ -46,6 +46,16 @@ def current_versions(updates: DataFrame) -> DataFrame:
     )
 
 
+def _without_resends(updates: DataFrame) -> DataFrame:
+    """One row per update.
+
+    A stream shuffles every copy before it drops any, so copies are first thinned out in several
+    slices. An update that is resent endlessly then can't flood a single task.
+    """
+    sliced = updates.withColumn("slice", F.pmod(F.spark_partition_id(), F.lit(_RESEND_SLICES)))
+    return sliced.dropDuplicates(["update_id", "slice"]).dropDuplicates(["update_id"])
+
+
 def weekly_totals_table(table: CatalogTable) -> KeyedTable:
     """The weekly totals that ``maintain_weekly_totals`` keeps in ``table``."""
     return KeyedTable(table, WEEK_KEY)
@@ -60,13 +70,11 @@ def maintain_weekly_totals(
     cases: DataFrame, table: CatalogTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write weekly totals to the table as they change."""
-    write_batch = weekly_totals_table(table).write_batch
-    return start_stream(weekly_totals(cases), write_batch, checkpoint, interval)
+    return weekly_totals_table(table).follow(weekly_totals(cases), checkpoint, interval)
 
 
 def maintain_current_versions(
     updates: DataFrame, table: CatalogTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write each report's current version to the table as updates arrive."""
-    write_batch = current_versions_table(table).write_batch
-    return start_stream(current_versions(updates), write_batch, checkpoint, interval)
+    return current_versions_table(table).follow(current_versions(updates), checkpoint, interval)

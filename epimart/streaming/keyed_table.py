@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from epimart.operators.aggregate import latest_per_key
 from epimart.sources.catalog import CatalogTable
+from epimart.streaming.runner import start_stream
 
 BATCH_NO = "batch_no"
 
@@ -26,9 +28,14 @@ class KeyedTable:
     keys: Sequence[str]
     compact_every: int = 20
 
+    def follow(self, changes: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
+        """Keep the table from a stream that gives a key's whole row whenever it changes."""
+        self.table.ensure(_versioned(changes, 0).schema)
+        return start_stream(changes, self.write_batch, checkpoint, interval)
+
     def write_batch(self, changes: DataFrame, batch_no: int) -> None:
         """Store a micro-batch's changed rows. Repeating a batch doesn't change what is read."""
-        versions = changes.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))
+        versions = _versioned(changes, batch_no)
         if batch_no == 0:
             # A new checkpoint reads its source from the start, so earlier rows are obsolete.
             self.table.replace(versions)
@@ -44,3 +51,7 @@ class KeyedTable:
 
     def _latest_versions(self) -> DataFrame:
         return latest_per_key(self.table.read(), self.keys, [BATCH_NO])
+
+
+def _versioned(changes: DataFrame, batch_no: int) -> DataFrame:
+    return changes.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))

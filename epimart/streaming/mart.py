@@ -32,5 +32,6 @@ def maintain_mart(
         finally:
             changed_totals.unpersist()
 
+    table.ensure(PUBLISHED_SCHEMA)
     totals = add_up(stack(report_totals(streams[d.name], d) for d in DATASETS))
     return start_stream(totals, publish_batch, checkpoint, interval)

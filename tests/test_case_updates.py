@@ -40,3 +40,16 @@ def test_feeds_may_repeat_and_come_out_of_order(spark, database):
     expected = [("Peru", None, 2), ("Chile", 70, 10), (None, 4, None), (None, 4, None)]
     assert_same_rows(merged.collect(), expected)
     assert sorted(values(cases.keyless.read().select("update_id"))) == [4, 11]
+
+
+def test_recorded_updates_show_at_once_and_are_stored_by_the_next_merge(spark, database):
+    cases = CaseTable(database.table("cases"))
+    cases.store(dataset_frame(spark, CASES, [report("Peru", 1)]))
+    assert values(cases.current().select("dailyconfirmed")) == [1]
+
+    cases.record(update_frame(spark, [update(1, 12, report("Peru", 2))]))
+    assert values(cases.current().select("dailyconfirmed")) == [2]
+    assert values(cases.table.read().select("dailyconfirmed")) == [1]
+
+    cases.merge(update_frame(spark, []))
+    assert values(cases.table.read().select("dailyconfirmed")) == [2]

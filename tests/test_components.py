@@ -30,7 +30,7 @@ def test_random_graphs(spark, seed):
 
 def test_hubs_at_either_end_of_the_order(spark):
     edges = [(500, leaf) for leaf in range(200, 400)] + [(0, leaf) for leaf in range(1, 150)]
-    assert found(spark, edges, rows_per_task=20) == sorted(brute_force(edges).items())
+    assert found(spark, edges, rows_per_slice=20) == sorted(brute_force(edges).items())
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):

@@ -47,13 +47,13 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(skewed, lookup, how):
-    salted = joins.lookup_join(skewed, lookup, ["k"], how, rows_per_task=50)
+    salted = joins.lookup_join(skewed, lookup, ["k"], how, rows_per_slice=50)
     assert_same_rows(salted.collect(), skewed.join(lookup, "k", how).collect())
 
 
 def test_lookup_join_loses_nothing_when_hot_keys_exceed_its_list(skewed, lookup, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    salted = joins.lookup_join(skewed, lookup, ["k"], "left", rows_per_task=50)
+    salted = joins.lookup_join(skewed, lookup, ["k"], "left", rows_per_slice=50)
     assert_same_rows(salted.collect(), skewed.join(lookup, "k", "left").collect())
 
 
@@ -66,7 +66,7 @@ def test_lookup_join_spreads_hot_keys_over_tasks(skewed, lookup, configure):
         return max(values(rows.groupBy(F.spark_partition_id()).count().select("count")))
 
     assert largest_task(skewed.join(lookup, "k", "left")) >= 1000
-    assert largest_task(joins.lookup_join(skewed, lookup, ["k"], "left", rows_per_task=50)) < 400
+    assert largest_task(joins.lookup_join(skewed, lookup, ["k"], "left", rows_per_slice=50)) < 400
 
 
 def test_lookup_join_refuses_joins_that_would_repeat_lookup_rows(skewed, lookup):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from epimart.datasets import DATASETS
 from epimart.plans.staging import LOAD_NO, QUARANTINE, GrowingStagingArea
+from epimart.queries.index import all_queries
 from epimart.queries.statements import statement
 from epimart.runtime import small_frame
 from epimart.sources.catalog import CatalogTable
@@ -123,6 +124,11 @@ def test_a_running_stream_keeps_state_on_disk_and_leaves_the_session_alone(
     assert_matches_sql(totals, statement("stream_weekly_cases"), awkward_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_tables_exist_before_the_first_file_arrives(spark, tmp_path, name):
+    assert all_queries()[name](spark, str(tmp_path)).collect() == []
+
+
 def test_compaction_clears_superseded_rows_and_survives_a_repeat(spark, database):
     keyed = KeyedTable(database.table("t"), ["k"], compact_every=2)
     batches = {0: [("a", 9), ("b", 9)], 1: [("a", 5)], 2: [("a", None), ("c", 1)]}
