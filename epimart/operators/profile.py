@@ -1,19 +1,54 @@
-"""Counts about a table and each of its columns, gathered in one pass."""
+"""Counts about a table and about each of its columns, gathered in one pass."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from epimart.functions.missing import known_value
+from epimart.functions.names import quoted
+from epimart.operators.joins import stack
 
+CellSummary = Callable[[DataFrame, list[StructField]], DataFrame]
 
-def per_column(rows: DataFrame, statistics: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per ``column_name``, holding the named aggregates given for that column."""
-    names = list(next(iter(statistics.values())))
-    entries = [F.struct(F.lit(name), *values.values()) for name, values in statistics.items()]
-    profile = rows.agg(F.array(*entries).alias("entries"))
-    return profile.select(F.inline("entries")).toDF("column_name", *names)
+
+def per_column(rows: DataFrame, summarize: CellSummary) -> DataFrame:
+    """One row per ``column_name`` with statistics about its cells, also if there are no rows.
+
+    Aggregates written out for each of dozens of columns compile badly. So the table is unpivoted
+    instead: at each ``position`` n stand its nth text column, its nth bigint column, and so on.
+
+    ``summarize`` gets those cells and their fields, one per type. It returns a row per position,
+    with a struct of statistics under each field's name. Cells that are not ``is_real`` are nulls
+    that stand in for the rows of an empty table.
+    """
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(field.name)
+    slots = {StructField(f"value_{i}", kind): by_type[kind] for i, kind in enumerate(by_type)}
+
+    arrays = [f"array({', '.join(map(quoted, slots[slot]))}) AS {slot.name}" for slot in slots]
+    zipped = F.arrays_zip(*(slot.name for slot in slots))
+    cells = (
+        rows.selectExpr(*arrays)
+        .select(F.posexplode(zipped).alias("position", "cells"))
+        .select("position", "cells.*", F.lit(True).alias("is_real"))
+    )
+    positions = rows.sparkSession.range(0, max(map(len, slots.values())), numPartitions=1)
+    stand_ins = positions.selectExpr("int(id) AS position", "false AS is_real")
+
+    columns = [
+        F.struct(F.get(F.lit(names), "position").alias("name"), F.col(slot.name).alias("found"))
+        for slot, names in slots.items()
+    ]
+    return (
+        summarize(stack([cells, stand_ins]), list(slots))
+        .select(F.inline(F.array(*columns)))
+        .where(F.col("name").isNotNull())
+        .select(F.col("name").alias("column_name"), "found.*")
+    )
 
 
 class RowCounter:
@@ -29,15 +64,23 @@ class RowCounter:
 
 
 class MissingCellCounter:
-    """Counts each column's null and NaN cells as they pass through ``rows`` during an action."""
+    """Counts each column's null and NaN cells as they pass through ``rows`` during an action.
+
+    Ask for the counts only after an action on ``rows`` has succeeded.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
         self._observation = Observation()
+        n_known = F.array(*(F.count(known_value(field)) for field in rows.schema))
         self.rows = rows.observe(
-            self._observation,
-            *(F.count_if(F.isnull(known_value(field))).alias(field.name) for field in rows.schema),
+            self._observation, F.count("*").alias("n_rows"), n_known.alias("n_known")
         )
 
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return self._observation.get["n_rows"]
+
     def result(self) -> dict[str, int]:
-        """The counts by column. Call it only after an action on ``rows`` has succeeded."""
-        return self._observation.get
+        """The missing cells by column."""
+        n_rows, n_known = self._observation.get.values()
+        return {name: n_rows - n for name, n in zip(self.rows.columns, n_known, strict=True)}

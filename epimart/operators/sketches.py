@@ -7,14 +7,12 @@ table is itself a great deal of data. Here summaries are merged in two steps ins
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from epimart.functions.missing import nonblank_value
-from epimart.functions.names import column
-from epimart.operators.joins import stack
-from epimart.runtime import small_frame
+from epimart.operators.profile import per_column
 
 _PARTS = 256
 # 2^14 registers give a standard error of about 0.8%, and near-exact counts of small sets.
@@ -23,29 +21,28 @@ _SKETCH_BITS = 14
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, the number of cells with a value and an estimate of their distinct values."""
-    names: list[str] = []
-    hashed_cells = []
-    # Columns of one type are read together and unpivoted, so one expression serves them all.
-    for data_type in dict.fromkeys(field.dataType for field in rows.schema):
-        alike = [field.name for field in rows.schema if field.dataType == data_type]
-        position = F.col("offset") + len(names)
-        hashed_cells.append(
-            rows.select(F.posexplode(F.array(*map(column, alike))).alias("offset", "value"))
-            .where(nonblank_value(StructField("value", data_type)).isNotNull())
-            .select(position.alias("position"), F.xxhash64("value").alias("hash"))
-        )
-        names += alike
-    estimates = (
-        _in_parts(stack(hashed_cells), ["position"])
-        .agg(F.count("*").alias("count"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"))
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
-        )
-    )
-    columns = small_frame(rows.sparkSession, enumerate(names), "position int, column_name string")
-    return columns.join(estimates, "position", "left").drop("position").fillna(0)
+
+    def hashed(field: StructField) -> Column:
+        has_value = nonblank_value(field).isNotNull()
+        return F.when(has_value, F.xxhash64(field.name)).alias(field.name)
+
+    def sketch(name: str) -> Column:
+        registers = F.hll_sketch_agg(name, _SKETCH_BITS)
+        return F.struct(F.count(name).alias("count"), registers.alias("sketch")).alias(name)
+
+    def estimate(name: str) -> Column:
+        return F.struct(
+            F.sum(f"{name}.count").alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")).alias("n_distinct"),
+        ).alias(name)
+
+    def summarize(cells: DataFrame, fields: list[StructField]) -> DataFrame:
+        names = [field.name for field in fields]
+        hashes = cells.select("position", *map(hashed, fields))
+        sketches = _in_parts(hashes, ["position"]).agg(*map(sketch, names))
+        return sketches.groupBy("position").agg(*map(estimate, names))
+
+    return per_column(rows, summarize)
 
 
 def approx_percentiles(

@@ -33,13 +33,12 @@ _VISIBLE_ERROR = 0.005
 
 def narrow_columns(dataset: Dataset) -> list[tuple[StructField, str]]:
     """The dataset's columns that have a narrow legacy type, each with that type."""
-    narrow = []
-    for field in dataset.schema:
-        if field.name in _SHORT_TEXT.get(dataset.name, ()):
-            narrow.append((field, VARCHAR))
-        elif not is_text(field) and field.name not in _WIDE_COUNTS.get(dataset.name, ()):
-            narrow.append((field, FLOAT if is_float(field) and dataset is INDICATORS else INT))
-    return narrow
+    short_text, wide_counts = _SHORT_TEXT.get(dataset.name, ()), _WIDE_COUNTS.get(dataset.name, ())
+    return [
+        (field, _declared_type(field, dataset))
+        for field in dataset.schema
+        if (field.name in short_text if is_text(field) else field.name not in wide_counts)
+    ]
 
 
 def narrow_reports(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -61,23 +60,35 @@ def type_loss(reports: Reports) -> DataFrame:
     """For each narrow column, how many values it has and how many its type can't hold."""
 
     def count_damage(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        statistics = {}
-        for field, declared in narrow_columns(dataset):
-            value = nonblank_value(field)
-            stored = _stored(value, field, declared)
-            is_damaged = stored != value
-            if declared == FLOAT:
-                is_damaged &= F.abs(stored - value) > _VISIBLE_ERROR
-            statistics[field.name] = {
-                "declared_type": F.lit(declared),
-                "n_values": F.count(value),
-                "n_damaged": F.count_if(is_damaged),
-            }
-        return per_column(rows, statistics)
+        return per_column(
+            rows.select([field.name for field, _ in narrow_columns(dataset)]),
+            lambda cells, fields: cells.groupBy("position").agg(
+                *(_damage_counts(field, _declared_type(field, dataset)) for field in fields)
+            ),
+        )
 
     return per_dataset(reports, count_damage)
 
 
+def _damage_counts(field: StructField, declared: str) -> Column:
+    value = nonblank_value(field)
+    stored = _stored(value, field, declared)
+    is_damaged = stored != value
+    if declared == FLOAT:
+        is_damaged &= F.abs(stored - value) > _VISIBLE_ERROR
+    return F.struct(
+        F.lit(declared).alias("declared_type"),
+        F.count(value).alias("n_values"),
+        F.count_if(is_damaged).alias("n_damaged"),
+    ).alias(field.name)
+
+
+def _declared_type(field: StructField, dataset: Dataset) -> str:
+    if is_text(field):
+        return VARCHAR
+    return FLOAT if is_float(field) and dataset is INDICATORS else INT
+
+
 def _stored(value: Column, field: StructField, declared: str) -> Column:
     if declared == VARCHAR:
         return F.substring(value, 1, _VARCHAR_LENGTH)

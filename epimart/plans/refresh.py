@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.datasets import DATASETS, Reports
 from epimart.operators.cleaning import fill_missing
-from epimart.operators.profile import MissingCellCounter, RowCounter
+from epimart.operators.profile import MissingCellCounter
 from epimart.plans.mart import build_mart, publish_mart
 from epimart.plans.staging import StagingArea
 from epimart.runtime import run_together
@@ -44,20 +44,17 @@ RefreshReport = dict[str, DatasetReport]
 def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshReport:
     """Clean and stage typed reports, check the staging tables, and publish the mart from them."""
     # The counts are gathered while the rows are written, so each input is read only once.
-    sent = {d.name: RowCounter(reports[d.name]) for d in DATASETS}
-    before = {name: MissingCellCounter(counter.rows) for name, counter in sent.items()}
+    before = {d.name: MissingCellCounter(reports[d.name]) for d in DATASETS}
     after = {name: MissingCellCounter(fill_missing(raw.rows)) for name, raw in before.items()}
     staging.reset()
     staging.load({name: counter.rows for name, counter in after.items()})
 
     shapes = {name: Shape(*size) for name, *size in inventory(staging.database).collect()}
     report = {}
-    for name, counter in sent.items():
-        if shapes[name].n_rows != counter.result():
-            raise IncompleteStagingError(
-                f"{name} holds {shapes[name].n_rows} rows, but {counter.result()} were sent"
-            )
-        report[name] = DatasetReport(before[name].result(), after[name].result(), shapes[name])
+    for name, raw in before.items():
+        if (staged := shapes[name].n_rows) != (sent := raw.n_rows()):
+            raise IncompleteStagingError(f"{name} holds {staged} rows, but {sent} were sent")
+        report[name] = DatasetReport(raw.result(), after[name].result(), shapes[name])
         log.info("%s: %s", name, report[name])
 
     publish_mart(build_mart(staging.read()), mart)

@@ -1,6 +1,6 @@
 """What the cells of the three datasets hold, and what filling the missing ones does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -19,23 +19,23 @@ from epimart.plans.per_dataset import per_dataset
 def missing_cells(reports: Reports) -> DataFrame:
     """Each column's missing and empty cells, and the missing cells left after the zero fill."""
 
-    def profile(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        # Filling a copy of each column lets one scan see the cells both before and after.
-        copies = {name: f"filled_{name}" for name in dataset.schema.names}
-        doubled = rows.selectExpr("*", *(f"{name} AS {copy}" for name, copy in copies.items()))
-        n_rows, none = F.count("*"), F.lit(0).cast("bigint")
-        statistics = {}
-        for field in dataset.schema:
-            filled = StructField(copies[field.name], field.dataType)
-            statistics[field.name] = {
-                "n_rows": n_rows,
-                "n_missing": F.count_if(F.isnull(known_value(field))),
-                "n_empty": F.count_if(F.col(field.name) == "") if is_text(field) else none,
-                "n_missing_after": F.count_if(F.isnull(known_value(filled))),
-            }
-        return per_column(fill_missing(doubled, list(copies.values())), statistics)
+    def counts(value: StructField) -> Column:
+        is_real, filled = F.col("is_real"), StructField(f"filled_{value.name}", value.dataType)
+        is_empty = F.col(value.name) == "" if is_text(value) else F.lit(False)
+        return F.struct(
+            F.count_if(is_real).alias("n_rows"),
+            F.count_if(is_real & known_value(value).isNull()).alias("n_missing"),
+            F.count_if(is_empty).alias("n_empty"),
+            F.count_if(known_value(filled).isNull()).alias("n_missing_after"),
+        ).alias(value.name)
 
-    return per_dataset(reports, profile)
+    def summarize(cells: DataFrame, values: list[StructField]) -> DataFrame:
+        # Filling a copy of each cell lets one scan see it both before and after.
+        copies = {f"filled_{value.name}": F.col(value.name) for value in values}
+        doubled = fill_missing(cells.withColumns(copies), list(copies))
+        return doubled.groupBy("position").agg(*map(counts, values))
+
+    return per_dataset(reports, lambda rows, _: per_column(rows, summarize))
 
 
 def distinct_values(reports: Reports) -> DataFrame:

@@ -11,6 +11,11 @@ LINES_SCHEMA = "file_name string, line_no bigint, dataset string, line string"
 _UPDATE_COLUMNS = {"update_id": "bigint", "received_at": "timestamp_ntz", "withdrawn": "boolean"}
 
 
+def rows(columns: str, *cells: Sequence) -> list[dict]:
+    """A row for each sequence of cells, under the space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in cells]
+
+
 def _frame(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Mapping]) -> DataFrame:
     rows = list(rows)
     assert all(row.keys() <= types.keys() for row in rows)

@@ -9,14 +9,10 @@ from epimart.plans.legacy import legacy_mart, narrow_reports
 from epimart.plans.mart import build_mart, covered_reports, publish_mart
 from epimart.plans.totals import add_up, dataset_totals, mart_from_totals, preview_changes
 from epimart.plans.variants import MartSource, custom_mart
-from tests.builders import dataset_frame, reports_of, values
+from tests.builders import dataset_frame, reports_of, rows, values
 from tests.comparison import assert_same_rows
 
 
-def rows(columns, *cells):
-    return [dict(zip(columns.split(), row, strict=True)) for row in cells]
-
-
 @pytest.fixture
 def reports(spark):
     return reports_of(
