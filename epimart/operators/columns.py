@@ -1,10 +1,11 @@
 """Operators that choose, name, order and type columns. None of them moves a row."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from epimart.functions.csv_text import MISSING_MARKERS, read_numbers, without_markers
 from epimart.functions.missing import is_float
@@ -77,7 +78,7 @@ def parse_fields(rows: DataFrame, schema: StructType, markers: Sequence[str]) ->
     return (
         rows.withColumn("fields", without_markers(F.col("fields"), markers))
         .withColumns(converted)
-        .selectExpr(*kept, *(f"{value} AS {quoted(name)}" for name, value in source.items()))
+        .selectExpr(*kept, *_named(source))
     )
 
 
@@ -86,11 +87,30 @@ def cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
 
     A value that doesn't fit fails the job, also in sessions that have ANSI mode off.
     """
-    return rows.select([_checked_cast(field) for field in schema])
+    given = {field.name: field.dataType for field in project(rows, schema.names).schema}
+    alike = defaultdict(list)
+    for field in schema:
+        if given[field.name] != field.dataType:
+            alike[given[field.name], field.dataType].append(field.name)
 
+    # Columns that need the same cast go through it as one array, which keeps the plan small.
+    source, converted = {name: quoted(name) for name in schema.names}, {}
+    for group_no, ((_, target), names) in enumerate(alike.items()):
+        array = f"_cast_{group_no}"
+        values = F.array(*map(quoted, names))
+        converted[array] = F.zip_with(values, F.lit(names), _checked_cast(target.simpleString()))
+        source |= {name: f"get({array}, {position})" for position, name in enumerate(names)}
+    return rows.withColumns(converted).selectExpr(*_named(source))
 
-def _checked_cast(field: StructField) -> Column:
-    value, type_name = column(field.name), field.dataType.simpleString()
-    overflow = F.raise_error(f"a value does not fit column {field.name} of type {type_name}")
-    checked = F.coalesce(value.try_cast(type_name), F.when(F.isnotnull(value), overflow))
-    return checked.alias(field.name)
+
+def _checked_cast(type_name: str) -> Callable[[Column, Column], Column]:
+    def cast(value: Column, name: Column) -> Column:
+        complaint = F.format_string(f"%s does not fit column %s of type {type_name}", value, name)
+        overflow = F.when(value.isNotNull(), F.raise_error(complaint))
+        return F.coalesce(value.try_cast(type_name), overflow)
+
+    return cast
+
+
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

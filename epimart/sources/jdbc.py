@@ -115,22 +115,28 @@ class JdbcTable:
         return reader.table(self.identifier)
 
     def append(self, rows: DataFrame) -> int:
-        """Add the rows, binding columns by name, and return by how many the table grew."""
-        before = self._count()
-        checkpoint(rows).writeTo(self.identifier).append()
-        return self._count() - before
+        """Add the rows, binding columns by name, and return how many there were."""
+        return self._insert(checkpoint(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Drop and recreate the table with these rows and columns."""
         computed = checkpoint(rows)
         self.drop()
         self.create(rows.schema)
-        computed.writeTo(self.identifier).append()
+        self._insert(computed)
 
     def drop(self) -> None:
         """Drop the table if it exists."""
         self.database.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
+    def _insert(self, computed: DataFrame) -> int:
+        """A task lost just after its commit runs again, so the table's growth is checked."""
+        before, n_rows = self._count(), computed.count()
+        computed.writeTo(self.identifier).append()
+        if (added := self._count() - before) != n_rows:
+            raise RuntimeError(f"{self.name} grew by {added} rows instead of {n_rows}; run again")
+        return n_rows
+
     def _count(self) -> int:
         """Spark hands this count to the database, so no rows travel."""
         return self.database.spark.table(self.identifier).count()

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriterV2
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,6 +114,13 @@ def test_a_sql_table_is_read_over_several_connections(spark):
     assert_same_rows(table.read().where("name = 'a'").collect(), rows.collect())
 
 
+def test_rows_that_reach_a_sql_table_twice_fail_the_write(spark, monkeypatch):
+    append = DataFrameWriterV2.append
+    monkeypatch.setattr(DataFrameWriterV2, "append", lambda self: append(self) or append(self))
+    with pytest.raises(RuntimeError, match="grew by 6 rows instead of 3"):
+        derby(spark).table("t").replace(spark.range(3))
+
+
 def test_connection_secrets_stay_out_of_plans_settings_and_messages(spark, capsys):
     table = derby(spark).table("t")
     table.replace(spark.range(1))
