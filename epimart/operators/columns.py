@@ -1,19 +1,13 @@
-"""Operators that choose, name, order and type columns. None of them moves a row."""
+"""Operators that choose, name, order and round columns. None of them moves a row."""
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql import DataFrame
 
-from epimart.functions.csv_text import MISSING_MARKERS, read_numbers, without_markers
 from epimart.functions.missing import is_float
 from epimart.functions.names import column, quoted
 from epimart.functions.numbers import round_hundredths
 
-_NUMBERS = {LongType(): "_bigints", DoubleType(): "_doubles"}
-
 
 def project(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select exactly these columns in this order. An absent one is an error."""
@@ -43,74 +37,3 @@ def round_floats(rows: DataFrame) -> DataFrame:
     """Round every floating-point column to two places."""
     floats = [field.name for field in rows.schema if is_float(field)]
     return rows.withColumns({name: round_hundredths(column(name)) for name in floats})
-
-
-def conform_schema(
-    rows: DataFrame, schema: StructType, markers: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
-    """Bind columns to the schema by position, and convert them to its types.
-
-    A wrong column count fails at once. Cells are read as by ``parse_fields``.
-    """
-    if len(rows.columns) != len(schema):
-        raise ValueError(f"expected {len(schema)} columns but found {len(rows.columns)}")
-    as_text = ", ".join(f"string({quoted(name)})" for name in schema.names)
-    fields = rows.toDF(*schema.names).selectExpr(f"array({as_text}) AS fields")
-    return parse_fields(fields, schema, markers)
-
-
-def parse_fields(rows: DataFrame, schema: StructType, markers: Sequence[str]) -> DataFrame:
-    """Replace ``fields``, an array of text, by the schema's string, bigint and double columns.
-
-    Missing markers become null, and fractions in bigint columns round half away from zero. A
-    numeric field that holds no fitting number fails the job.
-    """
-    if other := [f.simpleString() for f in schema if f.dataType not in (StringType(), *_NUMBERS)]:
-        raise ValueError(f"columns must be string, bigint or double, unlike {other}")
-    source = {name: f"get(fields, {position})" for position, name in enumerate(schema.names)}
-    converted = {}
-    for number_type, array in _NUMBERS.items():
-        if names := [field.name for field in schema if field.dataType == number_type]:
-            fields = F.expr(f"array({', '.join(source[name] for name in names)})")
-            converted[array] = read_numbers(fields, names, number_type)
-            source |= {name: f"get({array}, {position})" for position, name in enumerate(names)}
-    kept = [quoted(name) for name in rows.columns if name != "fields"]
-    return (
-        rows.withColumn("fields", without_markers(F.col("fields"), markers))
-        .withColumns(converted)
-        .selectExpr(*kept, *_named(source))
-    )
-
-
-def cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Bind columns to the schema by name, and cast them to its types.
-
-    A value that doesn't fit fails the job, also in sessions that have ANSI mode off.
-    """
-    given = {field.name: field.dataType for field in project(rows, schema.names).schema}
-    alike = defaultdict(list)
-    for field in schema:
-        if given[field.name] != field.dataType:
-            alike[given[field.name], field.dataType].append(field.name)
-
-    # Columns that need the same cast go through it as one array, which keeps the plan small.
-    source, converted = {name: quoted(name) for name in schema.names}, {}
-    for group_no, ((_, target), names) in enumerate(alike.items()):
-        array = f"_cast_{group_no}"
-        values = F.array(*map(quoted, names))
-        converted[array] = F.zip_with(values, F.lit(names), _checked_cast(target.simpleString()))
-        source |= {name: f"get({array}, {position})" for position, name in enumerate(names)}
-    return rows.withColumns(converted).selectExpr(*_named(source))
-
-
-def _checked_cast(type_name: str) -> Callable[[Column, Column], Column]:
-    def cast(value: Column, name: Column) -> Column:
-        complaint = F.format_string(f"%s does not fit column %s of type {type_name}", value, name)
-        overflow = F.when(value.isNotNull(), F.raise_error(complaint))
-        return F.coalesce(value.try_cast(type_name), overflow)
-
-    return cast
-
-
-def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

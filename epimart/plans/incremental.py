@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.datasets import DATASETS, Reports
-from epimart.operators.columns import cast_by_name
+from epimart.operators.conform import cast_by_name
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
 from epimart.plans.staging import LOAD_NO, GrowingStagingArea
 from epimart.plans.totals import add_up, dataset_totals, mart_from_totals

@@ -13,13 +13,8 @@ from epimart.datasets import CASES, DATASETS, INDICATORS, Dataset, Reports
 from epimart.functions.names import country_key
 from epimart.operators.aggregate import summarize
 from epimart.operators.cleaning import fill_missing
-from epimart.operators.columns import (
-    cast_by_name,
-    dedupe_column_names,
-    project,
-    rename_key,
-    round_floats,
-)
+from epimart.operators.columns import dedupe_column_names, project, rename_key, round_floats
+from epimart.operators.conform import cast_by_name
 from epimart.operators.joins import align, intersect_keys, lookup_join
 from epimart.plans.measures import KEY, MART_MEASURES, MEASURES, PUBLISHED_SCHEMA
 from epimart.sources.database import Table

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from epimart.functions.csv_text import MISSING_MARKERS, field_kind
 from epimart.functions.names import column, quoted
-from epimart.operators.columns import conform_schema
+from epimart.operators.conform import conform_schema
 
 # Quotes are doubled rather than escaped, and spaces belong to the field.
 _DIALECT = {

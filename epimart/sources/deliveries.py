@@ -19,7 +19,7 @@ from epimart.functions.csv_text import (
     split_fields,
     without_markers,
 )
-from epimart.operators.columns import parse_fields
+from epimart.operators.conform import parse_fields
 from epimart.sources.csv_files import infer_field_types
 
 WRONG_WIDTH = "wrong_width"

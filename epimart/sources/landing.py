@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.operators.profile import RowCounter
@@ -117,9 +116,13 @@ class LandingArea:
 
     def _files(self, path: str) -> set[str]:
         """The data files at or below the path, which need not exist."""
-        try:
-            return set(self.spark.read.text(path, recursiveFileLookup=True).inputFiles())
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return set()
-            raise
+        if not _exists(self.spark, path):
+            return set()
+        return set(self.spark.read.text(path, recursiveFileLookup=True).inputFiles())
+
+
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path. A failed read would tell too, but logs an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return len(file_system.globStatus(path) or ()) > 0

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from epimart.datasets import DATASETS, Reports
-from epimart.operators.columns import cast_by_name
+from epimart.operators.conform import cast_by_name
 from epimart.operators.joins import stack
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
 from epimart.plans.totals import add_up, mart_from_totals, report_totals

@@ -15,6 +15,7 @@ from epimart.functions.hashing import row_fingerprint
 from epimart.functions.names import country_key
 from epimart.operators import columns
 from epimart.operators.cleaning import drop_incomplete_rows, fill_missing
+from epimart.operators.conform import cast_by_name, conform_schema
 from epimart.operators.profile import MissingCellCounter, RowCounter
 from epimart.runtime import small_frame
 from tests.builders import values
@@ -114,19 +115,19 @@ def test_conforming_binds_by_position_and_keeps_every_digit(spark):
     given = [("a", "12.0", 1), ("NA", "-2.5", None), (" ", "9223372036854775807", 3), ("", "", 4)]
     rows = small_frame(spark, given, "x string, name string, n int")
     expected = [("a", 12, 1.0), (None, -3, None), (" ", 2**63 - 1, 3.0), (None, None, 4.0)]
-    assert_same_rows(columns.conform_schema(rows, TARGET).collect(), expected)
+    assert_same_rows(conform_schema(rows, TARGET).collect(), expected)
 
 
 @pytest.mark.parametrize("field", ["abc", "1,204", "9223372036854775808", "1e999999999", " 1"])
 def test_conforming_fails_on_an_unreadable_number(spark, field):
     rows = small_frame(spark, [("a", field, "1")], "p string, q string, r string")
     with pytest.raises(SparkRuntimeException, match="as a number in column n"):
-        columns.conform_schema(rows, TARGET).collect()
+        conform_schema(rows, TARGET).collect()
 
 
 def test_conforming_fails_on_a_wrong_column_count(spark):
     with pytest.raises(ValueError, match="expected 3 columns but found 1"):
-        columns.conform_schema(spark.range(1), TARGET)
+        conform_schema(spark.range(1), TARGET)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -136,7 +137,7 @@ def test_casting_by_name_fails_on_overflow_in_any_session(spark, configure, ansi
 
     def cast(value):
         rows = small_frame(spark, [(value, "a")], "x double, name string")
-        return columns.cast_by_name(rows, target)
+        return cast_by_name(rows, target)
 
     assert tuple(cast(1.5).first()) == ("a", Decimal("1.50"))
     assert tuple(cast(None).first()) == ("a", None)
