@@ -8,15 +8,19 @@ A bucket can still be crowded, by 'DISTRICT 100' to 'DISTRICT 999' for instance.
 reach a form by deleting at the same positions differ only there, so the same edits lead to any of
 them. Only the smallest can win, and the others are dropped before the join.
 
-The number of shortened forms grows with the square of a name's length, so very long names use
-a second rule: two edits leave one of a name's three thirds intact, at most two places away.
+The number of shortened forms grows with the square of a name's length, so very long names first
+try a cheaper rule: two edits leave one of a name's three thirds intact, at most two places away.
+Only where many choices have a third in common do they fall back on shortened forms.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.operators.joins import lookup_join
+
 MAX_EDITS = 2
 _LONG_NAME = 64
+_CROWD = 100
 
 
 def nearest_names(names: DataFrame, choices: DataFrame) -> DataFrame:
@@ -38,19 +42,28 @@ def nearest_names(names: DataFrame, choices: DataFrame) -> DataFrame:
 
 def candidates(names: DataFrame, choices: DataFrame) -> DataFrame:
     """Pairs of ``name`` and ``suggestion`` that include each name's best match, if any."""
-    names, choices, length = _spread(names), _spread(choices), F.length("name")
-    asked = _shortened_forms(names.where(length <= _LONG_NAME + MAX_EDITS))
-    offered = (
-        _shortened_forms(choices.where(length <= _LONG_NAME))
-        .groupBy("signature", "first", "second")
-        .agg(F.min("name").alias("name"))
-    )
-    short_pairs = _pairs(asked.select("signature", "name").distinct(), offered)
-    long_pairs = _pairs(
-        _thirds(names.where(length > _LONG_NAME - MAX_EDITS), slack=MAX_EDITS),
-        _thirds(choices.where(length > _LONG_NAME), slack=0),
-    )
-    return short_pairs.union(long_pairs)
+    names, choices, length = names.toDF("name"), choices.toDF("name"), F.length("name")
+    short_names = names.where(length <= _LONG_NAME + MAX_EDITS)
+    short_choices = choices.where(length <= _LONG_NAME)
+    offered = _thirds(choices.where(length > _LONG_NAME), slack=0)
+    if offered.isEmpty():
+        return _pairs_by_deletion(short_names, short_choices)
+
+    asked = _thirds(names.where(length > _LONG_NAME - MAX_EDITS), slack=MAX_EDITS)
+    crowded = offered.groupBy("signature").count().where(F.col("count") > _CROWD)
+
+    def in_a_crowd(thirds: DataFrame) -> DataFrame:
+        return lookup_join(thirds, crowded, ["signature"], "left_semi").select("name").distinct()
+
+    return _pairs_by_deletion(
+        short_names.union(in_a_crowd(asked)), short_choices.union(in_a_crowd(offered))
+    ).union(_pairs(asked, lookup_join(offered, crowded, ["signature"], "left_anti")))
+
+
+def _pairs_by_deletion(names: DataFrame, choices: DataFrame) -> DataFrame:
+    asked = _shortened_forms(names).select("signature", "name").distinct()
+    alike = _shortened_forms(choices).groupBy("signature", "first", "second")
+    return _pairs(asked, alike.agg(F.min("name").alias("name")))
 
 
 def _pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
@@ -59,20 +72,17 @@ def _pairs(asked: DataFrame, offered: DataFrame) -> DataFrame:
     return asked.join(suggestions, "signature").select("name", "suggestion")
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    """A name yields hundreds of signatures, so the names' size in bytes understates the work."""
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return names.toDF("name").repartition(partitions, "name")
-
-
 def _shortened_forms(names: DataFrame) -> DataFrame:
     """Each name's signatures with the positions deleted, where 0 is none.
 
     They are partitioned by signature, which serves both for thinning them out and for the join.
     """
     first, second = F.col("first"), F.col("second")
+    # A name yields hundreds of signatures, so the names' size in bytes understates the work.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        names.withColumn("first", _each(0, F.length("name")))
+        names.repartition(partitions, "name")
+        .withColumn("first", _each(0, F.length("name")))
         .withColumn("shorter", _without(F.col("name"), first))
         .withColumn("second", _each(0, F.greatest(first - 1, F.lit(0))))
         .withColumn("signature", F.xxhash64(_without(F.col("shorter"), second)))

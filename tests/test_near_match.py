@@ -1,6 +1,7 @@
 """Nearest-name search against comparing every pair."""
 
 import random
+from string import ascii_uppercase
 
 import pytest
 
@@ -57,6 +58,21 @@ def test_a_crowd_of_similar_names_is_not_compared_pair_by_pair(spark):
     assert candidates(*frames).count() < 50 * len(names)
 
 
+def test_long_names_with_a_common_start_are_not_compared_pair_by_pair(spark):
+    draw = random.Random(0)
+    start = "".join(draw.choices(ascii_uppercase, k=62))
+    endings = sorted({"".join(draw.choices(ascii_uppercase, k=6)) for _ in range(150)})
+    typos = sorted({edited(ending, draw) for ending in endings[:30]})
+    frames = [
+        small_frame(spark, [(start + ending,) for ending in group], "name string")
+        for group in (typos, endings)
+    ]
+    matches = (brute_force(typo, endings) for typo in typos)
+    expected = [(start + typo, start + ending, n) for typo, ending, n in matches if ending]
+    assert_same_rows(nearest_names(*frames).collect(), expected)
+    assert candidates(*frames).distinct().count() < 3 * len(typos)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_every_unmatched_country_gets_its_suggestion(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
