@@ -11,7 +11,7 @@ from epimart.deployment import Deployment, DeploymentError
 from epimart.operators.joins import stack
 from epimart.plans.case_updates import CaseTable
 from epimart.plans.incremental import IncrementalMart
-from epimart.plans.refresh import read_csv_reports, refresh_from_csv
+from epimart.plans.refresh import audit_refresh, read_csv_reports, refresh_from_csv
 from epimart.queries.index import all_queries
 from epimart.runtime import checkpoint, session_builder
 from epimart.sources.csv_files import read_lines
@@ -48,6 +48,14 @@ def refresh(args: Arguments) -> None:
         print(f"{dataset}: {n_rows} rows, {n_columns} columns, {n_missing} missing cells filled")
 
 
+def audit(args: Arguments) -> None:
+    """Count what lies in the landing area, the staging tables and the mart."""
+    deployment = _deployment(args)
+    deployment.landing_area().inventory(deployment.manifest()).show()
+    mart = deployment.database("reporting").table(deployment.mart_name())
+    audit_refresh(deployment.staging_area(), mart).show()
+
+
 def start(args: Arguments) -> None:
     """Begin incremental loading from the landed CSV files, and publish a first mart."""
     deployment = _deployment(args)
@@ -149,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("deployment", help="TOML file that names the folders and databases")
         return own.add_argument
 
-    for command in (land, refresh, start):
+    for command in (land, refresh, audit, start):
         add(command)
 
     argument = add(append)

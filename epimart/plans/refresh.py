@@ -11,19 +11,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.datasets import DATASETS, Reports
+from epimart.datasets import CASES, DATASETS, INDICATORS, VACCINATIONS, Reports
+from epimart.functions.aggregates import total
 from epimart.operators.cleaning import fill_missing
+from epimart.operators.joins import stack
 from epimart.operators.profile import MissingCellCounter
 from epimart.plans.mart import build_mart, publish_mart
 from epimart.plans.staging import StagingArea
 from epimart.runtime import run_together
 from epimart.sources.csv_files import read_csv
-from epimart.sources.database import Table, inventory
+from epimart.sources.database import Table, inventory, table_size
 from epimart.sources.deliveries import Delivery
 from epimart.sources.documents import DocumentStore, Shape, read_collection
 
 log = logging.getLogger(__name__)
 
+# A daily count of each dataset, whose sum changes if a report is lost or doubled.
+_CONTROL_COLUMNS = {
+    VACCINATIONS.name: "daily_vaccinations",
+    CASES.name: "dailyconfirmed",
+    INDICATORS.name: "new_deaths",
+}
+
 
 class IncompleteStagingError(RuntimeError):
     """A staging table doesn't hold exactly the rows that were sent to it."""
@@ -61,6 +70,16 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
     return report
 
 
+def audit_refresh(staging: StagingArea, mart: Table) -> DataFrame:
+    """The size and a ``control_total`` of each table that a refresh wrote, to compare two runs."""
+    controls = [(name, rows, _CONTROL_COLUMNS[name]) for name, rows in staging.read().items()]
+    controls.append((mart.name, mart.read(), _CONTROL_COLUMNS[INDICATORS.name]))
+    return stack(
+        table_size(name, rows, total(column).alias("control_total"))
+        for name, rows, column in controls
+    )
+
+
 def read_csv_reports(
     spark: SparkSession, paths: Mapping[str, str], multiline: bool | None = None
 ) -> Reports:

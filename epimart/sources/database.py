@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from epimart.runtime import small_frame
 class Table(Protocol):
     """A named table, which need not exist yet."""
 
+    name: str
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows."""
 
@@ -44,18 +46,18 @@ class Database(Protocol):
         """The names of the tables that exist now."""
 
 
+def table_size(name: str, rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row with ``table_name``, ``n_rows``, ``n_columns`` and any further aggregates."""
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("n_rows"),
+        F.lit(len(rows.columns)).alias("n_columns"),
+        *aggregates,
+    )
+
+
 def inventory(database: Database) -> DataFrame:
-    """Each existing table's ``table_name``, ``n_rows`` and ``n_columns``."""
-    shapes = []
-    for name in database.table_names():
-        rows = database.table(name).read()
-        shapes.append(
-            rows.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("n_rows"),
-                F.lit(len(rows.columns)).alias("n_columns"),
-            )
-        )
-    if not shapes:
-        return small_frame(database.spark, [], "table_name string, n_rows bigint, n_columns int")
-    return stack(shapes)
+    """The ``table_size`` of every table that exists now."""
+    if names := database.table_names():
+        return stack(table_size(name, database.table(name).read()) for name in names)
+    return small_frame(database.spark, [], "table_name string, n_rows bigint, n_columns int")

@@ -8,9 +8,11 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from epimart.operators.joins import stack
 from epimart.operators.profile import RowCounter
-from epimart.runtime import run_together
+from epimart.runtime import run_together, small_frame
 from epimart.sources.csv_files import read_csv_text, write_csv
 
 log = logging.getLogger(__name__)
@@ -100,6 +102,21 @@ class LandingArea:
         path = self.path(entry.dataset)
         return self._records(entry, path) if self._files(path) else None
 
+    def inventory(self, manifest: Sequence[ManifestEntry]) -> DataFrame:
+        """Each entry's ``dataset``, ``entry_no`` and ``n_rows``, which is null if it isn't there.
+
+        The records are counted by reading the landed copies back.
+        """
+        entries = []
+        for entry_no, entry in enumerate(manifest, 1):
+            if (records := self.read(entry)) is None:
+                count = small_frame(self.spark, [(None,)], "n_rows bigint")
+            else:
+                count = records.agg(F.count("*").alias("n_rows"))
+            labels = F.lit(entry.dataset).alias("dataset"), F.lit(entry_no).alias("entry_no")
+            entries.append(count.select(*labels, "n_rows"))
+        return stack(entries)
+
     def _records(self, entry: ManifestEntry, path: str) -> DataFrame:
         if entry.format == "csv":
             return read_csv_text(self.spark, path, multiline=self.multiline)

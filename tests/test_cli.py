@@ -38,6 +38,8 @@ def test_land_and_refresh(spark, settings, small_dir, capsys):
     main(["land", settings])
     main(["refresh", settings])
     assert "59 columns" in capsys.readouterr().out
+    main(["audit", settings])
+    assert "control_total" in capsys.readouterr().out
     mart = reporting_table(spark, settings, "country_mart").read()
     assert_matches_sql(mart, statement("published_mart"), small_dir)
 

@@ -52,7 +52,8 @@ def test_landing_stops_at_a_missing_file_and_finishes_once_it_arrives(area, mani
     report = area.land(entries)
     assert not report.succeeded
     assert list(report.status.values()) == [Status.LANDED, Status.MISSING, Status.NOT_TRIED]
-    assert [area.read(entry) is not None for entry in entries] == [True, False, False]
+    expected = [("reports", 1, 8), ("late", 2, None), ("notes", 3, None)]
+    assert area.inventory(entries).orderBy("entry_no").collect() == expected
 
     (tmp_path / "late.jsonl").write_text("{}\n")
     assert area.land(entries).succeeded

@@ -5,6 +5,7 @@ import pytest
 from epimart.datasets import CASES
 from epimart.plans.refresh import (
     IncompleteStagingError,
+    audit_refresh,
     refresh,
     refresh_from_csv,
     refresh_from_lines,
@@ -15,8 +16,8 @@ from epimart.sources.csv_files import write_csv
 from epimart.sources.database import inventory
 from epimart.sources.documents import DocumentStore
 from epimart.sources.tables import read_reports, read_table
-from tests.builders import csv_line
-from tests.comparison import assert_matches_sql, connect
+from tests.builders import csv_line, reports_of
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 
 @pytest.fixture
@@ -86,6 +87,25 @@ def test_no_mart_is_published_if_staging_doubled_some_rows(spark, database, mart
     assert not mart_table.exists()
 
 
+def test_the_audit_sums_a_daily_count_of_each_table(spark, staging, mart_table):
+    reports = reports_of(
+        spark,
+        vaccinations=[{"country": "Peru"}],
+        cases=[{"country_name": "Peru", "dailyconfirmed": 4}] * 2,
+        indicators=[{"location": "Peru", "new_deaths": 1}, {"location": "Chile", "new_deaths": 2}],
+    )
+    refresh(reports, staging, mart_table)
+    assert_same_rows(
+        audit_refresh(staging, mart_table).collect(),
+        [
+            ("vaccinations", 1, 15, 0),
+            ("cases", 2, 9, 8),
+            ("indicators", 2, 59, 3),
+            ("country_mart", 1, 54, 1),
+        ],
+    )
+
+
 def test_unsound_records_are_quarantined(spark, staging, mart_table, awkward_dir):
     quarantine = mart_table.database.table("quarantine")
     refresh_from_lines(read_table(spark, awkward_dir, "csv_lines"), staging, mart_table, quarantine)
