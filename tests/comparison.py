@@ -21,6 +21,8 @@ TABLES = (
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each table in the folder."""
     connection = duckdb.connect()
+    # Parquet statistics leave out NaN, from which DuckDB can wrongly conclude that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in TABLES:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
