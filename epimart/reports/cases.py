@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from epimart.datasets import CASES
 from epimart.functions.aggregates import top_by, total
-from epimart.functions.names import country_key
 from epimart.functions.numbers import ratio
+from epimart.operators.days import distinct_days
 from epimart.reports.population import populations
 
 _OUTCOMES = ("confirmed", "deceased", "recovered")
@@ -29,15 +29,15 @@ def daily_cases(cases: DataFrame) -> DataFrame:
 
 def world_curves(cases: DataFrame) -> DataFrame:
     """Worldwide cases, deaths and recoveries, per day and to date."""
-    name = F.col(CASES.name_column)
-    days = (
-        CASES.dated(cases)
+    sums = (total(f"daily{outcome}").alias(outcome) for outcome in _OUTCOMES)
+    counts = CASES.dated(cases).groupBy("report_day").agg(*sums)
+    # A distinct count beside the sums would shuffle a row for every report.
+    reporting = (
+        distinct_days(CASES.country_days(cases), ["country"], "report_day")
         .groupBy("report_day")
-        .agg(
-            F.count_distinct(F.when(name != "", country_key(name))).alias("n_countries"),
-            *(total(f"daily{outcome}").alias(outcome) for outcome in _OUTCOMES),
-        )
+        .agg(F.count("*").alias("n_countries"))
     )
+    days = reporting.join(counts, "report_day", "right").fillna(0)
     # This window has no partitions, but its input is only one row per calendar day.
     so_far = Window.orderBy("report_day")
     return days.withColumns({f"{name}_to_date": F.sum(name).over(so_far) for name in _OUTCOMES})

@@ -1,5 +1,6 @@
 """Tables in a SQL database, reached over JDBC."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +14,8 @@ from epimart.functions.names import quoted
 from epimart.runtime import checkpoint, unique_name
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+# The usual ways to put a password in a URL: as a property, or as user:password@ or user/password@.
+_PASSWORD_IN_URL = re.compile(r"(password|pwd)\s*=|(//[^/@]*:|:\w+/)[^/@]+@", re.IGNORECASE)
 
 
 class JdbcDatabase:
@@ -36,6 +39,8 @@ class JdbcDatabase:
         split_by: Mapping[str, str] | None = None,
         text_type: str | None = None,
     ) -> None:
+        if _PASSWORD_IN_URL.search(url):
+            raise ValueError("pass the password as an option, since Spark's errors quote the URL")
         self.spark = spark
         self.schema = schema
         self.split_by = dict(split_by or {})

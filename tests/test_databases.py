@@ -129,6 +129,27 @@ def test_connection_secrets_stay_out_of_plans_settings_and_messages(spark, capsy
     assert not any(LOGIN["password"] in text for text in visible)
 
 
+# These addresses and passwords are made up for the test.
+@pytest.mark.parametrize(
+    "url",
+    [
+        "jdbc:mysql://db.example/reports?user=app&Password=made-up",
+        "jdbc:mysql://app:made-up@db.example/reports",
+        "jdbc:some:thin:app/made-up@db.example",
+    ],
+)
+def test_a_url_with_a_password_is_refused_without_repeating_it(spark, url):
+    with pytest.raises(ValueError, match="as an option") as refusal:
+        JdbcDatabase(spark, url, "APP")
+    assert "made-up" not in str(refusal.value)
+
+
+def test_a_failed_connection_does_not_reveal_the_password(spark):
+    with pytest.raises(Exception, match="absent") as failure:
+        JdbcDatabase(spark, "jdbc:derby:memory:absent", "APP", LOGIN).table_names()
+    assert LOGIN["password"] not in f"{failure.value} {spark.conf.getAll}"
+
+
 def test_a_refresh_can_stage_and_publish_in_sql_databases(spark, small_dir):
     mart = derby(spark).table("country_mart")
     report = refresh(read_reports(spark, small_dir), StagingArea(derby(spark)), mart)
