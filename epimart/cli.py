@@ -120,8 +120,7 @@ def query(args: Arguments) -> None:
 
 def queries(_: Arguments) -> None:
     """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name:32}{function.__doc__}")
+    print("".join(f"{name:32}{run.__doc__}\n" for name, run in all_queries().items()), end="")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -23,7 +23,7 @@ _DATABASE_SECTIONS = ("staging", "deliveries", "reporting")
 
 
 class DeploymentError(ValueError):
-    """The deployment file lacks something that a job needs, or contradicts itself."""
+    """The deployment file is unreadable, lacks what a job needs, or contradicts itself."""
 
 
 @dataclass(frozen=True, repr=False)
@@ -42,7 +42,10 @@ class Deployment:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Deployment":
         """Read the settings from a local file."""
-        return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise DeploymentError(f"can't be read: {error}") from error
 
     def landing_area(self) -> LandingArea:
         """Where source datasets are copied to."""

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
-    # The JVM only interprets methods above 8,000 bytes, and a fused stage over 59 columns can
-    # exceed that. With this limit Spark runs such a stage as separately compiled operators.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A fused stage over 59 columns becomes one huge method, which the JVM compiles late or, above
+    # 8,000 bytes, never. With this limit Spark runs such a stage as separately compiled operators.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # Recording the Python call site of each column expression dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

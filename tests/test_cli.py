@@ -89,6 +89,11 @@ def test_a_missing_source_makes_landing_fail(settings):
         main(["land", settings])
 
 
+def test_an_unreadable_deployment_file_is_explained(spark, tmp_path):
+    with pytest.raises(SystemExit, match="absent.toml: can't be read"):
+        main(["refresh", f"{tmp_path}/absent.toml"])
+
+
 def test_staging_may_not_share_the_reporting_database(spark):
     with pytest.raises(DeploymentError, match="database of its own"):
         Deployment(spark, {"staging": {"database": "shared"}, "reporting": {"database": "SHARED"}})
