@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from epimart.functions.names import quoted
 from epimart.operators.aggregate import latest_per_key
 from epimart.sources.catalog import CatalogTable
 from epimart.streaming.runner import start_stream
@@ -20,8 +21,8 @@ class KeyedTable:
 
     Parquet files can't be updated in place, and rewriting the table for each micro-batch would
     cost its whole size every time. Instead a batch appends only its changed rows, marked with its
-    number, and ``read`` takes each key's latest. Every ``compact_every`` batches, the rows that
-    have been superseded are cleared out.
+    number. ``read``, and for SQL the view ``<table>_current``, take each key's latest. Every
+    ``compact_every`` batches, the rows that have been superseded are cleared out.
     """
 
     table: CatalogTable
@@ -31,6 +32,7 @@ class KeyedTable:
     def follow(self, changes: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
         """Keep the table from a stream that gives a key's whole row whenever it changes."""
         self.table.ensure(_versioned(changes, 0).schema)
+        self._create_view()
         return start_stream(changes, self.write_batch, checkpoint, interval)
 
     def write_batch(self, changes: DataFrame, batch_no: int) -> None:
@@ -49,6 +51,16 @@ class KeyedTable:
         """One row per key, as the last batch left it."""
         return self._latest_versions().drop(BATCH_NO)
 
+    def _create_view(self) -> None:
+        view = self.table.database.table(f"{self.table.name}_current")
+        newest_first = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {BATCH_NO} DESC"
+        self.table.spark.sql(f"""
+            CREATE OR REPLACE VIEW {view.identifier} AS
+            SELECT * EXCEPT ({BATCH_NO}, age)
+            FROM (SELECT *, row_number() OVER ({newest_first}) AS age FROM {self.table.identifier})
+            WHERE age = 1
+        """)
+
     def _latest_versions(self) -> DataFrame:
         return latest_per_key(self.table.read(), self.keys, [BATCH_NO])
 

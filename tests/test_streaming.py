@@ -104,6 +104,7 @@ def test_an_older_update_never_replaces_a_newer_one(spark, database, replay, awk
     replay(["case_updates"], start, KeyedTable, "write_batch")
     versions = cases.current_versions_table(table).read()
     assert_matches_sql(versions, statement("stream_case_updates"), awkward_dir)
+    assert_same_rows(spark.table(f"{database.name}.versions_current").collect(), versions.collect())
 
 
 def test_a_running_stream_keeps_state_on_disk_and_leaves_the_session_alone(
