@@ -75,7 +75,7 @@ class LandingArea:
 
         Only the entries before the first missing source are copied, and the run can be repeated
         once that arrives. A CSV record with another width than its header can't be copied
-        faithfully, and is an error.
+        faithfully; that is an error, and the dataset's earlier copy stays.
         """
         status = {entry.dataset: Status.NOT_TRIED for entry in manifest}
         if len(status) < len(manifest):
@@ -123,8 +123,12 @@ class LandingArea:
         return self.spark.read.text(path, wholetext=entry.format == "json")
 
     def _copy(self, entry: ManifestEntry) -> int:
-        counter, target = RowCounter(self._records(entry, entry.path)), self.path(entry.dataset)
+        records, target = self._records(entry, entry.path), self.path(entry.dataset)
+        counter = RowCounter(records)
         if entry.format == "csv":
+            if self._files(target):
+                # Overwriting starts by removing the earlier copy, so a bad source must fail first.
+                records.write.format("noop").mode("append").save()
             write_csv(counter.rows, target, mode="overwrite")
         else:
             per_file = 1 if entry.format == "json" else 0

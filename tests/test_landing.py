@@ -60,6 +60,15 @@ def test_landing_stops_at_a_missing_file_and_finishes_once_it_arrives(area, mani
     assert [area.read(entry).count() for entry in entries] == [8, 1, 3]
 
 
+def test_a_malformed_source_leaves_the_earlier_copy_in_place(area, manifest, tmp_path):
+    area.land(manifest)
+    # The second record is deliberately one field short.
+    (tmp_path / "reports.csv").write_text("a,b,c\n1,2,3\n1,2\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        area.land(manifest)
+    assert area.read(manifest[0]).count() == 8
+
+
 @pytest.mark.parametrize("dataset", ["", ".", "..", "../elsewhere", "a/b", "*"])
 def test_a_dataset_name_cannot_lead_out_of_its_own_folder(dataset):
     with pytest.raises(ValueError, match="plain dataset name"):
