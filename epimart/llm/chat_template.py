@@ -48,8 +48,9 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per ``conv_id`` and ``branch``, with its ``formatted`` text and its ``loss_spans``.
 
-    ``turns`` also has ``turn``, ``role`` and ``text``, as ``best_paths`` gives them. Each span holds
-    one assistant text, in code points from 0 with the end excluded. A null role or text is empty.
+    ``turns`` also has ``turn``, ``role`` and ``text``, as ``best_paths`` gives them. Each span
+    holds one assistant text, in code points from 0 with the end excluded. A null role or text is
+    empty, and rows that share a turn number all stay, in the order of their formatted text.
     """
     role, body = whole_text("role"), escape(whole_text())
     opening = F.concat(F.lit(OTHER_MARKS[0]), escape(role), F.lit(OTHER_MARKS[1]))
@@ -65,8 +66,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.length(closing).alias("n_closing"),
     )
 
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn", "piece")
-    end = len(BEGIN) + F.sum(F.length("piece")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    in_order = Window.partitionBy("conv_id", "branch").orderBy("turn", "piece")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = len(BEGIN) + F.sum(F.length("piece")).over(so_far)
     span = F.struct(
         (F.col("end") - F.length("piece") + F.col("n_opening")).cast("int").alias("start"),
         (F.col("end") - F.col("n_closing")).cast("int").alias("end"),
@@ -85,12 +87,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation."""
     openings = "|".join(re.escape(before) for before, _ in MARKS.values() if before)
-    closings = "|".join(re.escape(mark) for mark in (*(m for _, m in MARKS.values()), OTHER_MARKS[2]))
+    closings = "|".join(re.escape(marks[-1]) for marks in (*MARKS.values(), OTHER_MARKS))
     named = f"{re.escape(OTHER_MARKS[0])}(.*?){re.escape(OTHER_MARKS[1])}"
     pattern = F.lit(f"(?s)(?:{named}|{openings})?(.*?)({closings})")
     rest = F.substr(formatted, F.lit(len(BEGIN) + 1))
-    fields = enumerate(("named", "body", "closing"), 1)
-    found = F.arrays_zip(*(F.regexp_extract_all(rest, pattern, n).alias(name) for n, name in fields))
+    groups = enumerate(("named", "body", "closing"), 1)
+    fields = [F.regexp_extract_all(rest, pattern, number).alias(name) for number, name in groups]
 
     def parse(turn: Column) -> Column:
         role = reduce(
@@ -100,7 +102,7 @@ def parse_turns(formatted: Column) -> Column:
         )
         return F.struct(role.alias("role"), unescape(turn.body).alias("text"))
 
-    return F.transform(found, parse)
+    return F.transform(F.arrays_zip(*fields), parse)
 
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:

@@ -38,9 +38,9 @@ class LinearModel(NamedTuple):
 def training_examples(documents: DataFrame, positive_ids: DataFrame, limit: int) -> DataFrame:
     """Up to ``limit`` documents with a positive id, and up to ``limit`` of all documents.
 
-    A row has a ``text``, and says whether it ``is_positive``, ``is_unlabelled`` or both. The draw is
-    by a hash of the id, so it doesn't depend on row order. Rows without an id aren't drawn, and a
-    repeated id gives the text that sorts first.
+    A row has a ``text``, and says whether it ``is_positive``, ``is_unlabelled`` or both. The draw
+    is by a hash of the id, so it doesn't depend on row order. Rows without an id aren't drawn, and
+    a repeated id gives the text that sorts first.
     """
 
     def draw(ids: DataFrame, is_positive: bool) -> DataFrame:
@@ -119,6 +119,6 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, ridge: float) -
 
 def _acceptance(model: LinearModel, rows: np.ndarray) -> tuple[float, np.ndarray]:
     """The rows' mean score, and its gradient by the bias and the weights."""
-    scores = model.score(rows @ model.weights)
+    scores = model.score(rows @ model.weights.astype(rows.dtype))
     slopes = scores * (1 - scores) / len(rows)
-    return scores.mean(), np.append(slopes.sum(), slopes @ rows)
+    return scores.mean(), np.append(slopes.sum(), slopes.astype(rows.dtype) @ rows)

@@ -43,8 +43,8 @@ class UsualRange(NamedTuple):
     def features(self, statistics: np.ndarray) -> np.ndarray:
         """Zero inside the range, and increasingly negative on either side of it."""
         spread = np.maximum(self.high - self.low, _MIN_SPREAD)
-        departures = np.hstack([(self.low - statistics) / spread, (statistics - self.high) / spread])
-        return -np.log1p(np.maximum(departures, 0))
+        below, above = (self.low - statistics) / spread, (statistics - self.high) / spread
+        return -np.log1p(np.maximum(np.hstack([below, above]), 0))
 
 
 class QualityModel(NamedTuple):
@@ -76,8 +76,8 @@ def train_quality(
         return pa.array(list(_statistics(texts)))
 
     examples = pu_learning.training_examples(documents, trusted_ids, max_examples)
-    described = examples.withColumn("statistics", per_text(describe, "array<double>", F.col("text")))
-    table = described.drop("text").toArrow().sort_by("doc_id")
+    described = per_text(describe, "array<double>", F.col("text"))
+    table = examples.withColumn("statistics", described).drop("text").toArrow().sort_by("doc_id")
     values = table["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, _N_STATISTICS)
     trusted, unlabelled = (values[table[r].to_numpy()] for r in ("is_positive", "is_unlabelled"))
 

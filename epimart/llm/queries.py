@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model that trusts the documents labelled good, and never sees the fifth that is held out."""
+    """A model that trusts the documents labelled good, and never sees the held-out fifth."""
     return train_quality(documents.where(_fold(5) != 0), labels.where("quality = 1"))
 
 
@@ -88,7 +88,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's size in bytes and tokens. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    """Each document's size in bytes and tokens. The folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

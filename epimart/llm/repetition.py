@@ -22,7 +22,8 @@ from epimart.llm.words import (
 
 _SYMBOL = byte_class(lambda byte: byte in b"#*$%&|<>")
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_repeat_words bigint,
-    n_covered bigint, longest_repeat bigint, repeated_spans array<struct<start: bigint, end: bigint>>"""
+    n_covered bigint, longest_repeat bigint,
+    repeated_spans array<struct<start: bigint, end: bigint>>"""
 
 
 @dataclass(frozen=True)

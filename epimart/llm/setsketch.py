@@ -73,7 +73,8 @@ class JointLikelihood:
             -np.log1p(-own_share * (BASE - 1) / BASE) / np.log(BASE)
             for own_share in (u - v * similarity, v - u * similarity)
         )
-        outcomes = (self._n_above, above), (self._n_below, below), (self._n_equal, 1 - above - below)
+        equal = 1 - above - below
+        outcomes = (self._n_above, above), (self._n_below, below), (self._n_equal, equal)
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
     def estimate(self) -> np.ndarray:
@@ -84,7 +85,7 @@ class JointLikelihood:
         return (a + b - root) / (2 * N_REGISTERS * u * v)
 
     def may_reach(self, similarity: float, miss_rate: float) -> np.ndarray:
-        """A likelihood-ratio test, which a pair that similar fails with at most that probability."""
+        """A likelihood-ratio test, which a pair that similar fails with at most that rate."""
         best = self.estimate()
         log_ratio = self.log_at(similarity) - self.log_at(best)
         return (best >= similarity) | (log_ratio >= np.log(miss_rate))

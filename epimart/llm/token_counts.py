@@ -120,9 +120,9 @@ def _frequencies(texts: pa.Array, cutter: PreTokenizer) -> tuple[pa.DictionaryAr
     cuts = [cutter.cut(text) for text in texts.to_pylist()]
     encoded = pa.array(list(chain.from_iterable(cuts)), pa.string()).dictionary_encode()
     numbers = Runs(encoded.indices.to_numpy(), bounds_of([len(cut) for cut in cuts]))
-    pairs, counts = np.unique((numbers.owners() << 32) + numbers.values, return_counts=True)
-    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-    return pa.DictionaryArray.from_arrays(pairs % 2**32, encoded.dictionary), Runs(counts, bounds)
+    distinct, counts = numbers.counted()
+    pre_tokens = pa.DictionaryArray.from_arrays(distinct.values, encoded.dictionary)
+    return pre_tokens, Runs(counts, distinct.bounds)
 
 
 def _tally(cutter: PreTokenizer, known: Broadcast | None) -> Column:

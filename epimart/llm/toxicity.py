@@ -1,7 +1,8 @@
 """A toxicity classifier, learnt from confirmed toxic documents and unlabelled text.
 
 A few words make a long text toxic. So the features are *cues*: words and word beginnings that are
-far more common in the confirmed examples than elsewhere. No word list is built in.
+far more common in the confirmed examples than elsewhere. No word list is built in. A cue counts
+for more the more often it occurs and the shorter the text is, but no length makes it vanish.
 """
 
 from typing import NamedTuple
@@ -13,20 +14,22 @@ from pyspark.sql import functions as F
 
 from epimart.llm import pu_learning
 from epimart.llm.frames import whole_text
-from epimart.llm.words import Runs, Words, per_text
+from epimart.llm.words import Runs, Words, per_text, struct_of
 
 MAX_CUES = 500
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A cue is this many times as common among the confirmed examples, with this log-likelihood ratio.
+# A cue is in several confirmed examples, and far more common there than chance would explain.
+_MIN_EXAMPLES = 3
 _MIN_LIFT = 4.0
-_MIN_EVIDENCE = 6.0
-_RIDGE = 1e-4
+_MIN_LOG_LIKELIHOOD_RATIO = 5.0
+_USUAL_WORDS = 400
+_RIDGE = 3e-4
 _SIEVE_SIZE = 1 << 18
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the cues, and a weight for the presence of each."""
+    """The sorted hashes of the cues, and a weight for each."""
 
     cues: np.ndarray
     classifier: pu_learning.LinearModel
@@ -35,8 +38,9 @@ class ToxicityModel(NamedTuple):
         """From 0 to 1, higher for likelier toxic text. Text without cues gets the lowest score."""
 
         def apply(texts: pa.Array) -> pa.Array:
-            found = _find_cues(texts, self.cues)
-            evidence = np.bincount(found.owners(), self.classifier.weights[found.values], len(texts))
+            found, strengths = _find_cues(texts, self.cues)
+            terms = self.classifier.weights[found.values] * strengths
+            evidence = np.bincount(found.owners(), terms, len(texts))
             return pa.array(self.classifier.score(evidence))
 
         return per_text(apply, "double", text)
@@ -56,15 +60,19 @@ def train_toxicity(
     """
     examples = pu_learning.training_examples(documents, toxic_ids, max_examples)
     cues = _choose_cues(examples, max_cues)
-    found = per_text(lambda texts: _find_cues(texts, cues).to_arrow(), "array<bigint>", F.col("text"))
-    table = examples.withColumn("cues", found).drop("text").toArrow().sort_by("doc_id")
 
+    def describe(texts: pa.Array) -> pa.Array:
+        found, strengths = _find_cues(texts, cues)
+        entries = struct_of(cue=found.values, strength=strengths)
+        return pa.ListArray.from_arrays(found.bounds.astype(np.int32), entries)
+
+    described = per_text(describe, "array<struct<cue: bigint, strength: double>>", F.col("text"))
+    table = examples.withColumn("cues", described).drop("text").toArrow().sort_by("doc_id")
     lists = table["cues"].combine_chunks()
-    present = np.zeros((len(table), len(cues)), np.bool_)
-    present[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
-    positive, unlabelled = (
-        present[table[role].to_numpy()].astype(float) for role in ("is_positive", "is_unlabelled")
-    )
+    columns, strengths = (field.to_numpy() for field in lists.flatten().flatten())
+    values = np.zeros((len(table), len(cues)), np.float32)
+    values[lists.value_parent_indices().to_numpy(), columns] = strengths
+    positive, unlabelled = (values[table[r].to_numpy()] for r in ("is_positive", "is_unlabelled"))
     return ToxicityModel(cues, pu_learning.fit(positive, unlabelled, _RIDGE, prior))
 
 
@@ -79,14 +87,17 @@ def _features(texts: pa.Array) -> Runs:
     return Runs(np.stack(kinds, axis=1).ravel().view(np.int64), words.bounds * len(kinds))
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> Runs:
-    """The numbers of the cues in each text. A sieve spares most features the exact search."""
+def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """Each text's cues by number, and their strengths. A sieve spares most features a search."""
     sieve = np.zeros(_SIEVE_SIZE, np.bool_)
     sieve[cues & (_SIEVE_SIZE - 1)] = True
     features = _features(texts)
+    n_words = features.sizes() / (1 + len(_STEM_BYTES))
+    length = n_words / (n_words + _USUAL_WORDS)
     features = features.where(sieve[features.values & (_SIEVE_SIZE - 1)])
     features = features.where(np.isin(features.values, cues))
-    return Runs(np.searchsorted(cues, features.values), features.bounds).distinct()
+    found, counts = Runs(np.searchsorted(cues, features.values), features.bounds).counted()
+    return found, 3 * counts / (counts + 1 + length[found.owners()])
 
 
 def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
@@ -109,5 +120,6 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         for seen, share in ((toxic, expected), (total - toxic, 1 - expected))
     )
     is_lifted = toxic / expected >= _MIN_LIFT * (total - toxic) / (1 - expected)
-    best = counts.where(is_lifted & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "feature")
+    is_cue = (toxic >= _MIN_EXAMPLES) & is_lifted & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
+    best = counts.where(is_cue).orderBy(evidence.desc(), "feature")
     return np.sort(best.limit(max_cues).toArrow()["feature"].to_numpy())

@@ -81,6 +81,12 @@ class Runs(NamedTuple):
             run.sort()
         return ordered.where((self.places() == 0) | (ordered.values != np.roll(ordered.values, 1)))
 
+    def counted(self) -> tuple["Runs", np.ndarray]:
+        """Each run of small numbers as a sorted set, and how often the run has each of them."""
+        pairs, counts = np.unique((self.owners() << 32) + self.values, return_counts=True)
+        bounds = np.searchsorted(pairs, np.arange(len(self.bounds)) << 32)
+        return Runs(pairs % 2**32, bounds), counts
+
     def ngrams(self, n: int, short_whole: bool = False) -> "Runs":
         """Hash each window of ``n`` hashes. With ``short_whole``, a shorter run is one window."""
         places = self.places()
@@ -88,7 +94,8 @@ class Runs(NamedTuple):
         hashes = self.values
         for step in range(1, n):
             hashes = hashes * GOLDEN + np.roll(self.values, -step) * (remaining > step)
-        return Runs(mix(hashes), self.bounds).where((remaining >= n) | (short_whole & (places == 0)))
+        is_window = (remaining >= n) | (short_whole & (places == 0))
+        return Runs(mix(hashes), self.bounds).where(is_window)
 
     def to_arrow(self) -> pa.ListArray:
         """Runs of 64-bit values as a column of ``array<bigint>``."""
@@ -138,8 +145,9 @@ class Words:
         return Runs(mix(np.add.reduceat(chunks, chunk_bounds[:-1])), self.bounds)
 
     def stems(self, n_bytes: int) -> Runs:
-        """A hash of each word's first ``n_bytes``, at most 8, or of all it has."""
-        return Runs(self._hash_chunks(self._starts, np.minimum(self.lengths, n_bytes)), self.bounds)
+        """A hash of each word's first ``n_bytes``, at most 8, and of whether more follow."""
+        beginnings = self._hash_chunks(self._starts, np.minimum(self.lengths, n_bytes))
+        return Runs(beginnings + (self.lengths > n_bytes), self.bounds)
 
     def _members(self, table: bytes) -> np.ndarray:
         return np.frombuffer(self._data.translate(table), np.bool_)

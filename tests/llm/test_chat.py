@@ -12,7 +12,7 @@ from epimart.llm.reply_trees import best_paths
 from epimart.runtime import small_frame
 from tests.llm.corpus import LONG_TEXT, counted, table_rows, with_clashing_columns
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 
 
 def digests(turns) -> list[tuple]:
@@ -88,7 +88,8 @@ def test_template_marks_turns_and_masks_the_answers(spark):
 
 
 def test_hostile_and_odd_turns_survive_the_round_trip(spark):
-    fragments = [*chat_template.CONTROL_STRINGS, *"& &#60; &#38; &#91; #60; < [ / s> 😀".split(), "\n"]
+    fragments = [*chat_template.CONTROL_STRINGS, "\n"]
+    fragments += "& &#60; &#38; &#91; #60; < [ / s> 😀".split()
     roles = ["user", "assistant", "assistant", "system", "tool", "[/ROLE]", "", None]
     draw = random.Random(4)
     turns = [

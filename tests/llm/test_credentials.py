@@ -71,7 +71,8 @@ def test_query_matches_regular_expressions(spark, large_dir):
 
 def test_random_mixtures_of_parts_match_a_comparison_of_all_pairs(spark):
     fragments = [
-        *(ACCESS_ID, RANDOM_KEY, HEX_KEY, "AKIA", "token=", "TOKEN", ": ", "'", "Api_Key = ", "abc"),
+        *(ACCESS_ID, RANDOM_KEY, HEX_KEY, "AKIA", "token=", "TOKEN", ": ", "'", "Api_Key = "),
+        "abc",
         *("user=bob", "pwd:", "db://ann:pw@host.example", "host=", "😀", "é" * 9, "\n\n", *" " * 8),
     ]
     draw = random.Random(3)

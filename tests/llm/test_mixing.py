@@ -15,7 +15,8 @@ ROWS = [(n, "w " * (1 + n * 37 % 90), "hot" if n % 2 else SOURCES[n % 7]) for n
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, source string"))
+    documents = small_frame(spark, rows, "doc_id long, text string, source string")
+    return with_clashing_columns(documents)
 
 
 def reshared_targets(sizes: dict) -> dict:
