@@ -1,8 +1,9 @@
 """Next week's confirmed cases for every country, from one model shared by all of them.
 
 The model works on the logarithm of weekly counts. It predicts next week's growth from the growth
-of the last two weeks and of the last three days, and is fitted by least squares to every earlier
-week of every country. Sharing it lets countries with short or noisy histories borrow strength.
+of the last two weeks and of the last three days, and is fitted to every earlier week of every
+country. Sharing it lets countries with short or noisy histories borrow strength. The fit is a ridge
+regression, so the fewer weeks there are to learn from, the closer it stays to no growth.
 """
 
 from datetime import date
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 
 from epimart.datasets import CASES
 from epimart.functions.aggregates import total
-from epimart.functions.numbers import clamp
-from epimart.operators.moments import moments
+from epimart.operators.ridge import robust_ridge
 from epimart.runtime import checkpoint
 
 _FEATURES = ("growth", "earlier_growth", "late_growth")
 _LATE_DAYS = 3
-# Growth beyond a factor of e in a week is nearly always a reporting accident.
-_MAX_GROWTH = 1.0
-_MIN_TRAINING_WEEKS = 30
+# Growth well beyond this is often a reporting accident. It counts for less, but is never cut off.
+_ORDINARY_GROWTH = 0.3
+_PENALTY = 1.0
 
 
 def forecast_next_week(cases: DataFrame, as_of: date) -> DataFrame:
@@ -30,13 +30,14 @@ def forecast_next_week(cases: DataFrame, as_of: date) -> DataFrame:
     week if it has reports. Reports after ``as_of`` have no influence on ``forecast``.
     """
     weeks = checkpoint(_with_features(_weekly_counts(cases, as_of)))
-    examples = weeks.where(F.col("week_no") < 0).withColumn(
-        "next_growth", _growth(F.log1p("actual"), F.col("level"))
+    features = [_ORDINARY_GROWTH * F.asinh(F.col(name) / _ORDINARY_GROWTH) for name in _FEATURES]
+    growth = robust_ridge(
+        weeks.where(F.col("week_no") < 0),
+        [F.lit(1.0), *features],
+        target=F.log1p("actual") - F.col("level"),
+        penalty=_PENALTY,
+        residual_scale=_ORDINARY_GROWTH,
     )
-    training = moments(examples, [*_FEATURES, "next_growth"])
-    growth = F.lit(0.0)
-    if training.count >= _MIN_TRAINING_WEEKS:
-        growth = clamp(training.regress("next_growth").prediction(), -_MAX_GROWTH, _MAX_GROWTH)
     forecast = F.greatest(F.expm1(F.col("level") + growth), F.lit(0.0))
     return weeks.where(F.col("week_no") == 0).select(
         "country", F.col("confirmed").alias("last_week"), "actual", forecast.alias("forecast")
@@ -82,19 +83,15 @@ def _with_features(weeks: DataFrame) -> DataFrame:
             "late_level": F.log1p(F.col("late_per_report") * full_week),
         }
     )
-    growth = _growth(F.col("level"), weeks_away("level", -1))
-    late_growth = _growth(F.col("late_level"), weeks_away("late_level", -1))
+    growth = F.col("level") - weeks_away("level", -1)
+    late_growth = F.col("late_level") - weeks_away("late_level", -1)
     return levels.select(
         "country",
         "week_no",
         "confirmed",
         "level",
         growth.alias("growth"),
-        _growth(weeks_away("level", -1), weeks_away("level", -2)).alias("earlier_growth"),
+        (weeks_away("level", -1) - weeks_away("level", -2)).alias("earlier_growth"),
         F.coalesce(late_growth, growth).alias("late_growth"),
         weeks_away("confirmed", 1).alias("actual"),
     ).fillna(0.0, list(_FEATURES))
-
-
-def _growth(level: Column, earlier_level: Column) -> Column:
-    return clamp(level - earlier_level, -_MAX_GROWTH, _MAX_GROWTH)

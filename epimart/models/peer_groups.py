@@ -28,5 +28,5 @@ def peer_groups(
     """
     countries = checkpoint(country_maxima(indicators, INDICATORS, features).dropna())
     scores = dict(zip(features, moments(countries, features).standardized(), strict=True))
-    clustered = kmeans(countries.withColumns(scores), features, n_groups)
+    clustered = kmeans(countries.withColumns(scores), "country", features, n_groups)
     return clustered.select("country", "cluster_no", "distance")

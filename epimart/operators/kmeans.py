@@ -1,145 +1,134 @@
 """K-means clustering whose result doesn't depend on how the rows are partitioned.
 
 MLlib seeds its one attempt from a sample of each partition, so it can settle on a poor split and
-changes with the layout of the input. Here Spark first reduces all points to a grid with a bounded
-number of cells. Many attempts on those weighted cells choose the starting centres, and Lloyd's
-iterations over the points themselves then refine them, at one aggregation each.
+changes with the layout of the input. Here many attempts are seeded by k-means++, with random draws
+that are hashes of each point's key. Every seeding step and every one of Lloyd's iterations is one
+aggregation for all attempts, and only their centres are collected.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CELLS = 20_000
-_ATTEMPTS = 24
-_MAX_ITERATIONS = 100
+MAX_ITERATIONS = 200
+
+_ATTEMPTS = 32
+# After this many iterations, the worse half of the attempts is given up at each further one.
+_TRIAL_ITERATIONS = 4
 # The iterations end when no more than this share of the points would still change cluster.
 _SETTLED_SHARE = 0.005
 
-Centres = dict[int, list[float]]
+Centres = list[list[float]]
+
+
+class NotSettledError(RuntimeError):
+    """Too many points were still changing cluster after the last iteration."""
+
 
+class _Attempt(NamedTuple):
+    """The centres that the points are assigned by, and the means of the clusters that result."""
 
-def kmeans(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    centres: Centres
+    means: Centres
+
+
+def kmeans(
+    points: DataFrame, key: str, features: Sequence[str], k: int, iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add each point's ``cluster_no``, from 0, and its ``distance`` to that cluster's mean.
 
-    The features should be standardised, and ``points`` stored, since they are read several times.
-    All ``k`` clusters occur if there are that many distinct points.
+    ``key`` identifies a point. The features should be standardised, and ``points`` stored, since
+    they are read many times. All ``k`` clusters occur if there are that many distinct points.
     """
     located = points.withColumn("_point", F.array(*features))
-    assigned_by = _starting_centres(points, features, k)
-    means, _ = _lloyd_step(located, features, assigned_by, assigned_by)
-    for _ in range(_MAX_ITERATIONS):
-        proposed = _with_empty_cluster_refilled(located, means, k)
-        next_means, moving_share = _lloyd_step(located, features, proposed, assigned_by)
-        if moving_share <= _SETTLED_SHARE and proposed.keys() == means.keys():
-            break
-        assigned_by, means = proposed, next_means
-
-    cluster_no = _nearest(assigned_by)["cluster_no"]
-    own_mean = F.element_at(_as_map(means), F.col("cluster_no"))
-    clustered = located.withColumn("cluster_no", cluster_no)
-    return clustered.withColumn("distance", F.sqrt(_squared_distance(own_mean))).drop("_point")
+    attempts = [_Attempt([], seeds) for seeds in _seeds(located, key, k)]
+    if not attempts:
+        return _assign(located, _Attempt([], []))
+    for iteration in range(iterations):
+        ranked = _lloyd_step(located, features, attempts)
+        best, _, is_settled = ranked[0]
+        if iteration >= _TRIAL_ITERATIONS:
+            if is_settled:
+                return _assign(located, best)
+            ranked = ranked[: (len(ranked) + 1) // 2]
+        attempts = [following for _, following, _ in ranked]
+    raise NotSettledError(f"the clusters were still moving after {iterations} iterations")
+
+
+def _seeds(located: DataFrame, key: str, k: int) -> list[Centres]:
+    """Each attempt's first centres, drawn in proportion to the squared distance from the others.
+
+    Every point draws a waiting time at that rate, and the shortest wins.
+    """
+    seeds: list[Centres] = [[] for _ in range(_ATTEMPTS)]
+    for step in range(k):
+        odds = F.coalesce(F.array_min(_squared_distances(F.col("_centres"))), F.lit(1.0))
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, "_attempt", F.lit(step)), 11) + 1) / 2.0**53
+        drawn = (
+            located.select("*", F.posexplode(_constant(seeds, 3)).alias("_attempt", "_centres"))
+            .groupBy("_attempt")
+            .agg(F.min_by("_point", F.try_divide(-F.log(uniform), odds)))
+        )
+        for attempt_no, point in drawn.collect():
+            if point is not None:
+                seeds[attempt_no].append(point)
+    return [centres for centres in seeds if centres]
 
 
 def _lloyd_step(
-    located: DataFrame, features: Sequence[str], centres: Centres, previous: Centres
-) -> tuple[Centres, float]:
-    """The means of the clusters around ``centres``, and the share of points that moved."""
-    has_moved = F.col("cluster_no") != _nearest(previous)["cluster_no"]
+    located: DataFrame, features: Sequence[str], attempts: Sequence[_Attempt]
+) -> list[tuple[_Attempt, _Attempt, bool]]:
+    """Each attempt, what follows from assigning by its means, and whether it had settled.
+
+    They are ranked by their number of clusters and then by their sum of squared distances.
+    """
+    before, after = (_squared_distances(F.col("_centres")[stage]) for stage in (0, 1))
     clusters = (
-        located.withColumn("cluster_no", _nearest(centres)["cluster_no"])
-        .groupBy("cluster_no")
+        located.select("*", F.posexplode(_constant(attempts, 4)).alias("_attempt", "_centres"))
+        .withColumns({"_before": before, "_after": after})
+        .groupBy("_attempt", _smallest(F.col("_after")).alias("cluster_no"))
         .agg(
             F.array(*map(F.avg, features)).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(has_moved).alias("moved"),
+            F.count_if(_smallest(F.col("_before")) != _smallest(F.col("_after"))).alias("moved"),
+            F.sum(F.array_min("_after")).alias("cost"),
         )
-        .collect()
     )
-    moving_share = sum(c.moved for c in clusters) / max(sum(c.size for c in clusters), 1)
-    return {cluster.cluster_no: cluster.mean for cluster in clusters}, moving_share
-
+    outcomes = {}
+    for attempt_no, own in groupby(sorted(clusters.collect()), key=lambda cluster: cluster[0]):
+        _, _, means, sizes, moved, costs = zip(*own, strict=True)
+        attempt = attempts[attempt_no]
+        is_whole = len(attempt.centres) == len(means)
+        is_settled = is_whole and sum(moved) <= _SETTLED_SHARE * sum(sizes)
+        # Dropping the last digits keeps the order of summation from deciding between equals.
+        rank = -len(means), float(f"{sum(costs) + 1:.9e}"), attempt_no
+        outcomes[rank] = attempt, _Attempt(attempt.means, list(means)), is_settled
+    return [outcomes[rank] for rank in sorted(outcomes)]
 
-def _with_empty_cluster_refilled(located: DataFrame, means: Centres, k: int) -> Centres:
-    """Restart one empty cluster, if there is any, at the point farthest from all means."""
-    if len(means) in (0, k):
-        return means
-    farthest = F.max(F.struct(_nearest(means)["squared_distance"], "_point"))
-    squared_distance, point = located.agg(farthest).first()[0]
-    if squared_distance < 1e-24:
-        return means
-    return {**means, min(set(range(k)) - means.keys()): point}
 
+def _assign(located: DataFrame, attempt: _Attempt) -> DataFrame:
+    to_centres, to_means = (_squared_distances(_constant(centres, 2)) for centres in attempt)
+    clustered = located.withColumn("cluster_no", _smallest(to_centres))
+    return clustered.withColumn("distance", F.sqrt(F.get(to_means, "cluster_no"))).drop("_point")
 
-def _as_map(centres: Centres) -> Column:
-    """The centres as one constant, so every iteration runs the same generated code."""
-    entries = (F.lit(part) for entry in sorted(centres.items()) for part in entry)
-    return F.create_map(*entries).cast("map<int, array<double>>")
 
+def _constant(numbers: Sequence, depth: int) -> Column:
+    """Nested lists as one constant, so every iteration runs the same generated code."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
+def _squared_distances(centres: Column) -> Column:
+    def to_centre(centre: Column) -> Column:
+        squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-def _nearest(centres: Centres) -> Column:
-    def option(entry: Column) -> Column:
-        squared_distance = _squared_distance(entry["value"]).alias("squared_distance")
-        return F.struct(squared_distance, entry["key"].alias("cluster_no"))
+    return F.transform(centres, to_centre)
 
-    return F.array_min(F.transform(F.map_entries(_as_map(centres)), option))
 
-
-def _grid(points: DataFrame, features: Sequence[str]) -> list[Row]:
-    """The ``mean`` and ``size`` of each occupied cell.
-
-    Cells are one standard deviation wide, or wider if that would give more than ``_MAX_CELLS``.
-    """
-    summary = F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("size")
-    width = 1
-    while True:
-        cell = [F.floor(F.col(name) / width + 0.5) for name in features]
-        cells = points.groupBy(*cell).agg(*summary).take(_MAX_CELLS + 1)
-        if len(cells) <= _MAX_CELLS:
-            return sorted(cells)
-        width *= 2
-
-
-def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> Centres:
-    """The best of many clusterings of the grid."""
-    cells = _grid(points, features)
-    if not cells:
-        return {}
-    # Dropping the last digits keeps the order of summation from steering the random draws.
-    means = np.array([cell.mean for cell in cells]).round(9)
-    weights = np.array([cell.size for cell in cells], dtype=float)
-    random = np.random.default_rng(0)
-    attempts = [_cluster_cells(means, weights, k, random) for _ in range(_ATTEMPTS)]
-    return dict(enumerate(min(attempts)[1]))
-
-
-def _cluster_cells(
-    means: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """One weighted k-means++ run: its sum of squared distances, and its centres in order."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((means[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres, odds = means[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-        odds = weights * squared_distances(centres).min(axis=1)
-
-    cost = np.inf
-    while True:
-        distances = squared_distances(centres)
-        previous_cost, cost = cost, float(weights @ distances.min(axis=1))
-        if cost >= previous_cost * 0.9999:
-            return cost, sorted(centres.tolist())
-        labels = distances.argmin(axis=1)
-        for label in np.unique(labels):
-            members = labels == label
-            centres[label] = np.average(means[members], weights=weights[members], axis=0)
+def _smallest(values: Column) -> Column:
+    """The position, from 0, of the first smallest value."""
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

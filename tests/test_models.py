@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS
 from epimart.models import imputation, mortality, peer_groups, principal_components
 from epimart.models.forecast import forecast_next_week
+from epimart.operators.kmeans import NotSettledError, kmeans
 from epimart.queries import models
 from epimart.queries.statements import statement
 from epimart.sources.tables import read_dataset
@@ -133,10 +134,10 @@ def test_peer_groups_cope_with_heavy_tails_and_ignore_partitioning(spark, config
     assert_same_rows(again.collect(), clusters.collect())
 
 
-def test_peer_groups_stay_good_when_the_grid_has_to_be_widened(spark, large_dir, monkeypatch):
-    monkeypatch.setattr("epimart.operators.kmeans._MAX_CELLS", 100)
-    countries = maxima(large_dir, INDICATORS, peer_groups.FEATURES).dropna()
-    assert_good_clusters(models.country_clusters(spark, large_dir), countries)
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = spark.range(500).select("id", F.sqrt("id").alias("x"))
+    with pytest.raises(NotSettledError, match="after 2 iterations"):
+        kmeans(points, "id", ["x"], k=4, iterations=2)
 
 
 @pytest.mark.parametrize(
@@ -224,3 +225,25 @@ def test_without_history_the_forecast_is_a_full_week_at_the_current_level(spark)
     rows = [{"country_name": "A", "dateofrecord": str(day), "dailyconfirmed": 10} for day in days]
     forecast = forecast_next_week(dataset_frame(spark, CASES, rows), days[0])
     assert_same_rows(forecast.collect(), [("A", 30, None, 70.0)])
+
+
+def test_the_forecast_learns_gradually_and_can_foresee_a_tripling(spark):
+    as_of = date(2021, 3, 28)
+
+    def forecast(n_countries):
+        rows = [
+            {
+                "country_name": f"C{number}",
+                "dateofrecord": str(as_of - timedelta(back)),
+                "dailyconfirmed": 8100 // 3 ** (back // 7),
+            }
+            for number in range(n_countries)
+            for back in range(35)
+        ]
+        first = forecast_next_week(dataset_frame(spark, CASES, rows), as_of).first()
+        return first.forecast / first.last_week
+
+    one, seven, eight, many = map(forecast, (1, 7, 8, 100))
+    assert 1 < one < 3.5
+    assert seven == pytest.approx(eight, rel=0.01)
+    assert many == pytest.approx(3, rel=0.01)
