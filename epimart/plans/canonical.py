@@ -1,7 +1,8 @@
 """One name per country, so that spellings and renamings no longer split or lose its reports.
 
-A name belongs to the code that most of its reports carry, and a code's most used name stands for
-all of its names. Going by majority means that a few reports with a neighbour's code merge nothing.
+Each dataset votes for the code that most of a name's reports carry there, and a code's most used
+name stands for all of its names. A publisher may give a country its neighbour's code throughout, so
+a merge is refused where one dataset shows two names side by side under different codes.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epimart.datasets import Dataset, Reports
 from epimart.functions.aggregates import top_by
+from epimart.functions.dates import calendar_day
 from epimart.functions.names import trimmed_key
 from epimart.operators.joins import lookup_join
 from epimart.plans.mart import named_reports
@@ -21,23 +23,59 @@ from epimart.runtime import checkpoint
 def canonical_names(reports: Reports) -> DataFrame:
     """Each ``country`` with its ``code``, ``n_rows`` and the ``canonical`` name that stands for it.
 
-    Ties go to the smaller code or name. A name that never has a code stands for itself, and blank
-    names are left out.
+    Tied votes go to the code with more reports, and other ties to the smaller code or name. A name
+    stands for itself if it never has a code, or if it ``conflicts_with`` a more used name of its
+    code. Blank names are left out.
     """
+    uses = checkpoint(_uses(reports))
+    votes = uses.groupBy(KEY, F.col("own_code").alias("code")).agg(
+        F.count("own_code").alias("n_votes"), F.sum("n_uses").alias("n_uses")
+    )
+    winner = F.min_by("code", F.struct(-F.col("n_votes"), -F.col("n_uses"), "code"))
+    names = checkpoint(
+        votes.groupBy(KEY).agg(winner.alias("code"), F.sum("n_uses").alias("n_rows"))
+    )
+    leaders = names.groupBy("code").agg(top_by(F.col(KEY), F.col("n_rows")).alias("leader"))
+    merged = lookup_join(names, leaders, ["code"], "left")
+    canonical = F.coalesce(F.when(F.col("conflicts_with").isNull(), F.col("leader")), KEY)
+    return merged.join(_conflicts(uses.join(names, KEY)), KEY, "left").select(
+        KEY, "code", "n_rows", canonical.alias("canonical"), "conflicts_with"
+    )
+
+
+def _uses(reports: Reports) -> DataFrame:
+    """For each name in each dataset: its usual code there, its reports, and the days they span."""
 
     def names_and_codes(rows: DataFrame, dataset: Dataset) -> DataFrame:
         code = trimmed_key(F.col(dataset.code_column)).alias("code")
-        return dataset.named(rows).where(F.trim(KEY) != "").select(KEY, code)
+        day = calendar_day(F.col(dataset.date_column)).alias("day")
+        return dataset.named(rows).where(F.trim(KEY) != "").select(KEY, code, day)
 
-    uses = per_dataset(reports, names_and_codes).groupBy(KEY, "code").count()
-    names = checkpoint(
-        uses.groupBy(KEY).agg(
-            top_by(F.col("code"), F.col("count")).alias("code"), F.sum("count").alias("n_rows")
+    return (
+        per_dataset(reports, names_and_codes)
+        .groupBy("dataset", KEY, "code")
+        .agg(F.count("*").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"))
+        .groupBy("dataset", KEY)
+        .agg(
+            top_by(F.col("code"), F.col("n")).alias("own_code"),
+            F.sum("n").alias("n_uses"),
+            F.min("first").alias("first_day"),
+            F.max("last").alias("last_day"),
         )
     )
-    leaders = names.groupBy("code").agg(top_by(F.col(KEY), F.col("n_rows")).alias("canonical"))
-    return lookup_join(names, leaders, ["code"], "left").withColumn(
-        "canonical", F.coalesce("canonical", KEY)
+
+
+def _conflicts(uses: DataFrame) -> DataFrame:
+    """The names that a dataset tells apart from the most used name that it has of their code."""
+    coded = uses.where(F.col("own_code").isNotNull())
+    use = F.struct(-F.col("n_rows"), KEY, "own_code", "first_day", "last_day")
+    mains = coded.groupBy("dataset", "code").agg(F.min(use).alias("main"))
+    return (
+        lookup_join(coded, mains, ["dataset", "code"], "inner")
+        .where("own_code != main.own_code")
+        .where("first_day <= main.last_day AND main.first_day <= last_day")
+        .groupBy(KEY)
+        .agg(F.min(F.col("main")[KEY]).alias("conflicts_with"))
     )
 
 

@@ -157,3 +157,31 @@ def test_canonical_names_merge_spellings_but_not_a_neighbour_with_a_stray_code(s
     assert names == {"PERU": "PERU", "PERÚ": "PERU", "CHILE": "CHILE", "ATLANTIS": "ATLANTIS"}
     mart = canonical_mart(reports).select("country", "totalconfirmed")
     assert dict(mart.collect()) == {"PERU": 5, "CHILE": 9}
+
+
+def test_a_code_borrowed_on_most_reports_merges_nothing_but_a_renaming_does(spark):
+    early, late = "2021-01-01", "2021-03-01"
+    borrowing = [("Peru", "PER", early)] * 4 + [("Chile", "PER", early)] * 3
+    reports = reports_of(
+        spark,
+        vaccinations=rows("country iso_code date", *borrowing, ("Siam", "THA", early)),
+        cases=rows("country_name country_code dateofrecord", *borrowing, ("Thailand", "THA", late)),
+        indicators=rows(
+            "location iso_code date_noted population",
+            ("Peru", "PER", early, 33),
+            ("Chile", "CHL", early, 19),
+            ("Siam", "THA", early, 69),
+            *[("Thailand", "THA", late, 70)] * 2,
+        ),
+    )
+    assert_same_rows(
+        canonical_names(reports).select("country", "canonical", "conflicts_with").collect(),
+        [
+            ("PERU", "PERU", None),
+            ("CHILE", "CHILE", "PERU"),
+            ("SIAM", "THAILAND", None),
+            ("THAILAND", "THAILAND", None),
+        ],
+    )
+    mart = canonical_mart(reports).select("country", "population")
+    assert dict(mart.collect()) == {"PERU": 33, "CHILE": 19, "THAILAND": 70}
