@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS
 from epimart.plans.mart import build_mart, named_reports
 from epimart.queries.loads import scan_mart
-from epimart.reports import cases, indicators, mart, vaccinations, waves
+from epimart.reports import cases, indicators, mart, national, vaccinations, waves
 from epimart.sources.tables import read_dataset, read_reports, read_table
 
 
@@ -80,6 +80,11 @@ def stringency_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.stringency_lags(read_dataset(spark, data_dir, INDICATORS))
 
 
+def national_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National rates per day, with each district's report weighted by the people it covers."""
+    return national.daily_rates(read_dataset(spark, data_dir, INDICATORS))
+
+
 def hospital_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest share of each country's hospital beds that patients took, and for how long."""
     return indicators.hospital_pressure(read_dataset(spark, data_dir, INDICATORS))

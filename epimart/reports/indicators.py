@@ -12,6 +12,7 @@ from epimart.functions.missing import without_nan
 from epimart.functions.names import country_key
 from epimart.functions.numbers import ratio
 from epimart.operators.sketches import approx_percentiles
+from epimart.reports.national import national_series, people_covered
 
 SPREAD_MEASURES = (
     "new_cases_per_million",
@@ -99,18 +100,16 @@ def stringency_lags(indicators: DataFrame, lags: Sequence[int] = (0, 7, 14, 21,
 def hospital_pressure(indicators: DataFrame, strained_share: float = 0.1) -> DataFrame:
     """Per country, the largest share of hospital beds that patients took, and when.
 
-    ``n_strained_days`` counts the days on which they took more than ``strained_share``. Of several
-    reports for one day, the worst counts.
+    ``n_strained_days`` counts the days on which they took more than ``strained_share``. A day's
+    district reports are weighted by the people they cover.
     """
     patients = without_nan(F.col("hosp_patients_per_million"))
     beds = without_nan(F.col("hospital_beds_per_thousand")) * 1000
-    share = F.col("share")
+    people = F.coalesce(*(people_covered(n, "million") for n in ("total_cases", "hosp_patients")))
+    share = F.col("rate")
     return (
-        INDICATORS.country_days(indicators)
-        .withColumn("share", ratio(patients, beds))
+        national_series(INDICATORS.country_days(indicators), ratio(patients, beds), people)
         .where(share.isNotNull())
-        .groupBy("country", "report_day")
-        .agg(F.max(share).alias("share"))
         .groupBy("country")
         .agg(
             F.count("*").alias("n_days"),

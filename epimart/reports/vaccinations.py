@@ -11,6 +11,7 @@ from epimart.functions.dates import calendar_day
 from epimart.functions.missing import without_nan
 from epimart.functions.numbers import ratio
 from epimart.operators.joins import stack
+from epimart.reports.national import national_series, people_covered
 from epimart.reports.population import populations
 
 _TOTALS = ("total_vaccinations", "people_vaccinated", "people_fully_vaccinated")
@@ -127,9 +128,15 @@ def deaths_by_coverage(
 def milestones(vaccinations: DataFrame, percents: Sequence[int] = (1, 10, 25, 50)) -> DataFrame:
     """When each country first had each share of its people vaccinated, and how long that took.
 
-    Days count from the country's first report. A share that was never reached has no row.
+    A day's district reports are weighted by the people they cover. Days count from the country's
+    first report. A share that was never reached has no row.
     """
-    day, coverage = F.col("report_day"), without_nan(F.col("people_vaccinated_per_hundred"))
+    people = F.coalesce(
+        people_covered("people_vaccinated", "hundred"),
+        people_covered("daily_vaccinations", "million"),
+    )
+    own_coverage = without_nan(F.col("people_vaccinated_per_hundred"))
+    day, coverage = F.col("report_day"), F.col("rate")
     reached = [
         F.struct(
             F.lit(percent).alias("percent"),
@@ -138,7 +145,7 @@ def milestones(vaccinations: DataFrame, percents: Sequence[int] = (1, 10, 25, 50
         for percent in percents
     ]
     return (
-        VACCINATIONS.country_days(vaccinations)
+        national_series(VACCINATIONS.country_days(vaccinations), own_coverage, people)
         .groupBy("country")
         .agg(F.min(day).alias("first_day"), F.array(*reached).alias("reached"))
         .select("country", "first_day", F.inline("reached"))

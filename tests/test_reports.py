@@ -1,11 +1,11 @@
 """Reports and series checks on cases that are small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 from epimart.datasets import CASES, INDICATORS, VACCINATIONS
-from epimart.quality import series
-from epimart.reports import cases, indicators, vaccinations
-from tests.builders import dataset_frame, reports_of, rows
+from epimart.quality import feed, series
+from epimart.reports import cases, indicators, national, vaccinations
+from tests.builders import dataset_frame, reports_of, rows, update_frame
 from tests.comparison import assert_same_rows
 
 NAN = float("nan")
@@ -121,3 +121,101 @@ def test_gaps_and_repeats_of_one_series(spark):
         series.repeated_days(reports).collect(),
         [("cases", "A", jan(1), 2, 1), ("cases", "A", jan(2), 2, 2)],
     )
+
+
+def test_national_rates_weigh_each_report_by_its_people(spark):
+    reports = reported(
+        spark,
+        INDICATORS,
+        "total_cases total_cases_per_million new_cases_per_million icu_patients_per_million",
+        ("A", 1, 30, 10.0, 1.0, None),
+        ("A", 1, 50, 50.0, -5.0, NAN),
+        ("A", 1, 0, 0.0, 99.0, 4.0),
+        ("A", 1, 7, NAN, 99.0, 8.0),
+    )
+    (day,) = national.daily_rates(reports).collect()
+    assert day[2:] == (4, -0.5, 20.0, None, None, None, 6.0, None, None)
+
+
+def test_a_milestone_needs_the_whole_country_and_not_its_fastest_district(spark):
+    """Districts of 1,000, 8,000 and 1,000 people; the first reports twice, the last starts late."""
+    reports = reported(
+        spark,
+        VACCINATIONS,
+        "people_vaccinated people_vaccinated_per_hundred"
+        " daily_vaccinations daily_vaccinations_per_million",
+        ("A", 1, None, None, None, None),
+        *[("A", 2, 580, 58.0, None, None)] * 2,
+        ("A", 2, 400, 5.0, None, None),
+        ("A", 2, 0, 0.0, 1, 1000),
+        ("A", 4, 600, 60.0, None, None),
+        ("A", 4, 400, 5.0, None, None),
+        ("A", 4, 0, 0.0, 1, 1000),
+        ("B", 1, 15, 1.5, None, None),
+        ("B", 1, 0, 0.0, None, None),
+    )
+    expected = [("A", jan(1), 1, jan(2), 1), ("A", jan(1), 10, jan(4), 3)]
+    assert_same_rows(vaccinations.milestones(reports).collect(), expected)
+
+
+def test_hospital_pressure_is_the_nations_and_not_the_worst_districts(spark):
+    """Districts of one and three million people, with a bed for every thousand."""
+    reports = reported(
+        spark,
+        INDICATORS,
+        "total_cases total_cases_per_million hosp_patients_per_million hospital_beds_per_thousand",
+        *[("A", 1, 5, 5.0, 360.0, 1.0)] * 2,
+        ("A", 1, 6, 2.0, 0.0, 1.0),
+        ("A", 2, 5, 5.0, 300.0, 1.0),
+        ("A", 2, 6, 2.0, 100.0, 1.0),
+        ("A", 3, 6, 2.0, NAN, 1.0),
+    )
+    assert_same_rows(indicators.hospital_pressure(reports).collect(), [("A", 2, 1, 0.15, jan(2))])
+
+
+def test_positivity_pools_a_weeks_usable_reports(spark):
+    cells = ("A", 4, 900, 9), ("A", 10, 100, 31), ("A", 10, 50, -3)
+    cells += ("A", 11, 20, 1), ("A", 12, 0, 5)
+    weeks = indicators.weekly_positivity(reported(spark, INDICATORS, "new_tests new_cases", *cells))
+    expected = [("A", jan(4), 1000, 40, 0.04, True), ("A", jan(11), 20, 1, 0.05, False)]
+    assert_same_rows(weeks.collect(), expected)
+
+
+def test_weekdays_are_compared_with_the_mean_report(spark):
+    cells = ("A", 4, 10), ("A", 11, 20), ("A", 5, 60), ("A", 12, -7), ("A", 6, None)
+    factors = cases.weekday_factors(reported(spark, CASES, "dailyconfirmed", *cells))
+    assert_same_rows(factors.collect(), [("A", 1, 2, 30, 0.5), ("A", 2, 1, 60, 2.0)])
+
+
+def test_a_total_is_overstated_only_above_its_latest_value(spark):
+    cells = ("A", 1, 90, 1), ("A", 2, 12, 2), ("A", 3, None, 2)
+    reports = reported(spark, CASES, "totalconfirmed totaldeceased", *cells)
+    overstated = series.overstated_totals(reports, dataset_frame(spark, VACCINATIONS, []))
+    assert overstated.collect() == [("A", "totalconfirmed", 90, jan(2), 12)]
+
+
+def test_dates_are_counted_by_their_form(spark):
+    texts = "2021-01-05", "2021-01-09", "03/01/2021", "2021-02-30", " ", None, "2021-1-5"
+    reports = reports_of(spark, cases=[{"dateofrecord": text} for text in texts])
+    assert_same_rows(
+        series.date_forms(reports).drop("dataset").collect(),
+        [
+            ("iso", 2, jan(5), jan(9)),
+            ("day_first", 1, jan(3), jan(3)),
+            ("impossible", 1, None, None),
+            ("blank", 2, None, None),
+            ("unrecognised", 1, None, None),
+        ],
+    )
+
+
+def test_feed_activity_counts_a_resent_update_once(spark):
+    noon = datetime(2021, 1, 20, 12)
+    updates = rows(
+        "update_id received_at withdrawn country_name dateofrecord",
+        *[(1, noon, False, "A", "2021-01-10")] * 3,
+        (2, noon, True, "A", "2021-01-19"),
+        (3, noon, False, "A", None),
+    )
+    activity = feed.feed_activity(update_frame(spark, updates))
+    assert activity.collect() == [(jan(20), 3, 2, 1, 1, 1, 5.5, 10)]
