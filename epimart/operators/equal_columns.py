@@ -54,10 +54,14 @@ def dedupe_column_values(rows: DataFrame) -> Deduplicated:
 
 
 def _fingerprint_groups(rows: DataFrame) -> list[list[StructField]]:
-    """Hashing each cell with its row tells apart the same values in a different order."""
+    """Hashing each cell with its row tells apart the same values in a different order.
+
+    The hashes are added up, so rows that occur twice don't cancel out. Doubles can't overflow, and
+    equal columns see the same values in the same order, so their sums round alike.
+    """
     hashed = rows.withColumn("_row", F.xxhash64(*map(column, rows.columns)))
-    row = F.col("_row")
-    fingerprints = hashed.agg(*(F.bit_xor(F.xxhash64(row, _by_value(f))) for f in rows.schema))
+    cells = (F.xxhash64("_row", _by_value(field)).cast("double") for field in rows.schema)
+    fingerprints = hashed.agg(*map(F.sum, cells))
     groups = defaultdict(list)
     for field, fingerprint in zip(rows.schema, fingerprints.first(), strict=True):
         groups[fingerprint].append(field)

@@ -1,6 +1,6 @@
 """What the cells of the three datasets hold, and what filling the missing ones does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -10,7 +10,6 @@ from epimart.functions.missing import is_text, known_value
 from epimart.functions.names import country_key
 from epimart.functions.numbers import ratio
 from epimart.operators.cleaning import fill_missing
-from epimart.operators.profile import per_column
 from epimart.operators.sketches import approx_distinct_counts
 from epimart.plans.measures import MEASURES
 from epimart.plans.per_dataset import per_dataset
@@ -19,23 +18,27 @@ from epimart.plans.per_dataset import per_dataset
 def missing_cells(reports: Reports) -> DataFrame:
     """Each column's missing and empty cells, and the missing cells left after the zero fill."""
 
-    def counts(value: StructField) -> Column:
-        is_real, filled = F.col("is_real"), StructField(f"filled_{value.name}", value.dataType)
-        is_empty = F.col(value.name) == "" if is_text(value) else F.lit(False)
-        return F.struct(
-            F.count_if(is_real).alias("n_rows"),
-            F.count_if(is_real & known_value(value).isNull()).alias("n_missing"),
-            F.count_if(is_empty).alias("n_empty"),
-            F.count_if(known_value(filled).isNull()).alias("n_missing_after"),
-        ).alias(value.name)
-
-    def summarize(cells: DataFrame, values: list[StructField]) -> DataFrame:
+    def profile(rows: DataFrame, _: Dataset) -> DataFrame:
         # Filling a copy of each cell lets one scan see it both before and after.
-        copies = {f"filled_{value.name}": F.col(value.name) for value in values}
-        doubled = fill_missing(cells.withColumns(copies), list(copies))
-        return doubled.groupBy("position").agg(*map(counts, values))
+        filled = [StructField(f"filled_{field.name}", field.dataType) for field in rows.schema]
+        copies = {f"filled_{name}": F.col(name) for name in rows.columns}
+        empty = [F.count_if(F.col(f.name) == "") if is_text(f) else F.lit(0) for f in rows.schema]
+        counts = fill_missing(rows.withColumns(copies), list(copies)).agg(
+            F.count("*").alias("n_rows"),
+            F.lit(rows.columns).alias("column_name"),
+            F.array(*(F.count(known_value(field)) for field in rows.schema)).alias("n_known"),
+            F.array(*empty).alias("n_empty"),
+            F.array(*(F.count(known_value(field)) for field in filled)).alias("n_filled"),
+        )
+        return counts.select("n_rows", F.inline(F.arrays_zip(*counts.columns[1:]))).select(
+            "column_name",
+            "n_rows",
+            (F.col("n_rows") - F.col("n_known")).alias("n_missing"),
+            "n_empty",
+            (F.col("n_rows") - F.col("n_filled")).alias("n_missing_after"),
+        )
 
-    return per_dataset(reports, lambda rows, _: per_column(rows, summarize))
+    return per_dataset(reports, profile)
 
 
 def distinct_values(reports: Reports) -> DataFrame:

@@ -46,3 +46,11 @@ def test_large_integers_that_share_a_double_stay_apart(spark):
 def test_repeating_every_row_changes_nothing(spark):
     rows = table(spark, a=("int", [1, 1]), b=("int", [2, 2]), c=("int", [2, 2]))
     assert find_equal_columns(rows) == {"c": "b"}
+
+
+def test_doubled_rows_take_no_more_than_two_passes(spark, monkeypatch):
+    rows = spark.range(50).selectExpr("id", *(f"id + {n} AS plus_{n}" for n in range(12)))
+    passes, aggregate = [], type(rows).agg
+    monkeypatch.setattr(type(rows), "agg", lambda *args: passes.append(1) or aggregate(*args))
+    assert find_equal_columns(rows.union(rows)) == {"plus_0": "id"}
+    assert len(passes) == 2

@@ -69,3 +69,8 @@ def test_the_choice_of_dataset_reaches_the_scan(plan_of, name):
 
 def test_the_top_countries_are_narrowed_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("mart_top_countries"))
+
+
+def test_the_null_profile_unpivots_only_its_counts(plan_of):
+    steps = re.findall("Generate|HashAggregate|FileScan", plan_of("null_profile"))
+    assert steps == ["Generate", "HashAggregate", "HashAggregate", "FileScan"] * 3
