@@ -23,9 +23,31 @@ def parse_json(text: Column, schema: DataType | str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object and nothing else."""
     # Spark ignores whatever follows a document. As the first of two array elements, the text has
-    # to end where its object does.
-    objects = parse_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<>>")
-    return objects.eqNullSafe(F.array(F.struct(), F.struct()))
+    # to end where its object does. It can't supply the second, which holds the text's own hash.
+    marker = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"marker":"'), marker, F.lit('"}]'))
+    is_marker = F.transform(
+        parse_json(wrapped, "array<struct<marker: string>>"),
+        lambda element: F.when(element.isNotNull(), element.marker.eqNullSafe(marker)),
+    )
+    return is_marker.eqNullSafe(F.lit([False, True]))
+
+
+def field_kinds(text: Column) -> Column:
+    """A map from a JSON object's top-level fields to 'null', 'number', 'text' or 'other'.
+
+    Values are read as their JSON text, so nothing nested in them can fail the parse. Strings are
+    emptied first, which tells them from the other kinds.
+    """
+    content = r'(?:[^"\\]++|\\.)*+'
+    emptied = F.regexp_replace(text, rf'"(?:({content})(?="\s*+:)|{content})"', '"$1"')
+
+    def kind(_: Column, value: Column) -> Column:
+        is_other = F.left(value, F.lit(1)).isin("{", "[", "t", "f")
+        plain = F.when(value.isNull(), "null").when(value == "", "text")
+        return plain.when(is_other, "other").otherwise("number")
+
+    return F.transform_values(parse_json(emptied, "map<string, string>"), kind)
 
 
 def json_kind(value: Column) -> Column:

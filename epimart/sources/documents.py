@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from epimart.functions.json_text import is_json_object, json_kind, parse_json, to_document
+from epimart.functions.json_text import field_kinds, is_json_object, parse_json, to_document
 from epimart.functions.names import quoted
 from epimart.operators.cleaning import nan_to_null
 from epimart.operators.profile import RowCounter
 from epimart.runtime import checkpoint
 
 DOCUMENT_ID = "_id"
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 class Shape(NamedTuple):
@@ -39,7 +40,7 @@ class DocumentStore:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, **json_options: str) -> "DocumentStore":
         """A store that keeps each collection as JSON Lines files in a subfolder."""
-        shared = {"ignoreNullFields": "false", **json_options}
+        shared = JSON_OPTIONS | json_options
         return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", **shared})
 
     def replace(self, collection: str, rows: DataFrame) -> Shape:
@@ -105,20 +106,17 @@ def read_collection(dump: DataFrame, collection: str, schema: StructType) -> Dat
 def document_fields(dump: DataFrame) -> DataFrame:
     """For each collection's top-level fields, how many documents hold each kind of value there."""
     body, kind = F.col("body"), F.col("kind")
-    fields = dump.where(is_json_object(body)).select(
-        "dataset", parse_json(body, "map<string, variant>").alias("fields")
-    )
+    fields = dump.where(is_json_object(body)).select("dataset", field_kinds(body).alias("fields"))
     names = F.map_keys("fields")
     each_name_once = F.when(F.array_distinct(names) == names, F.col("fields")).otherwise(
         F.map_zip_with("fields", "fields", lambda name, value, same_value: value)
     )
     entries = fields.select(
-        "dataset", F.posexplode_outer(each_name_once).alias("position", "field_name", "value")
+        "dataset", F.posexplode_outer(each_name_once).alias("position", "field_name", "kind")
     )
     # A document is counted with its first field, or with a null field if it has none.
     counts = checkpoint(
-        entries.withColumn("kind", json_kind(F.col("value")))
-        .groupBy("dataset", "field_name")
+        entries.groupBy("dataset", "field_name")
         .agg(
             *(F.count_if(kind == k).alias(f"n_{k}") for k in ("null", "number", "text", "other")),
             F.count("*").alias("n_present"),

@@ -13,10 +13,14 @@ FEATURE_COLUMNS = "id string, properties struct<name: string>, geometry string"
 def read_features(
     spark: SparkSession, path: str, array_name: str = "features", columns: str = FEATURE_COLUMNS
 ) -> DataFrame:
-    """One row per element of the named array, from files that each hold one JSON object."""
+    """One row per element of the named array, from files that each hold one JSON object.
+
+    A file without that array fails the job.
+    """
     schema = f"{quoted(array_name)} array<struct<{columns}>>"
     files = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
-    return files.select(F.inline(quoted(array_name)))
+    complaint = F.concat(F.col("_metadata.file_path"), F.lit(f" has no array '{array_name}'"))
+    return files.select(F.inline(F.coalesce(quoted(array_name), F.raise_error(complaint))))
 
 
 def outlines(features: DataFrame) -> DataFrame:

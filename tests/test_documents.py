@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql.types import StructType
 
 from epimart.runtime import small_frame
@@ -86,3 +87,24 @@ def test_the_map_is_read_from_nested_files_that_span_lines(spark, tmp_path):
         [("A", "Ä", "MultiPolygon", 2), (None, None, None, None), (None, None, "Polygon", 1)],
     )
     assert json.loads(described.where("id = 'A'").first().geometry) == islands
+
+
+def test_a_body_cannot_pass_by_closing_an_array(spark):
+    bodies = dump(spark, '{"country_name":"i"},{}] junk', '{"n":1},{"marker":""}]', '{"marker":[]}')
+    assert documents.read_collection(bodies, "c", SCHEMA).count() == 1
+    assert values(documents.document_fields(bodies).select("field_name")) == ["marker"]
+
+
+def test_no_value_hides_the_fields_of_its_document(spark):
+    bodies = '{"country_name":"h","x":{"a":1,"a":2},"y":1}', r'{"x" : "\":{", "y": -1e999}'
+    assert_same_rows(
+        documents.document_fields(dump(spark, *bodies)).drop("dataset").collect(),
+        [("country_name", 0, 0, 1, 0, 1), ("x", 0, 0, 1, 1, 0), ("y", 0, 2, 0, 0, 0)],
+    )
+
+
+def test_a_map_without_the_named_array_is_an_error(spark, tmp_path):
+    (tmp_path / "map.json").write_text('{"features": []}')
+    assert read_features(spark, str(tmp_path)).collect() == []
+    with pytest.raises(Exception, match="map.json has no array 'shapes'"):
+        read_features(spark, str(tmp_path), array_name="shapes").collect()
