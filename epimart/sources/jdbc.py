@@ -14,6 +14,8 @@ from epimart.functions.names import quoted
 from epimart.runtime import checkpoint, unique_name
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+# For these databases Spark passes on a table's new name without quotes, which would fold its case.
+_RENAMES_UNQUOTED = ("jdbc:derby:", "jdbc:postgresql:")
 # The usual ways to put a password in a URL: as a property, or as user:password@ or user/password@.
 _PASSWORD_IN_URL = re.compile(r"(password|pwd)\s*=|(//[^/@]*:|:\w+/)[^/@]+@", re.IGNORECASE)
 
@@ -124,11 +126,23 @@ class JdbcTable:
         return self._insert(checkpoint(rows))
 
     def replace(self, rows: DataFrame) -> None:
-        """Drop and recreate the table with these rows and columns."""
-        computed = checkpoint(rows)
+        """Load a successor table, and only then let it take this table's place.
+
+        If the database rejects a row, the old table stays as it is.
+        """
+        computed, successor = checkpoint(rows), self.database.table(f"{self.name}__next")
+        successor.drop()
+        successor.create(rows.schema)
+        try:
+            successor._insert(computed)
+        except Exception:
+            successor.drop()
+            raise
         self.drop()
-        self.create(rows.schema)
-        self._insert(computed)
+        needs_quotes = self.database.options["url"].startswith(_RENAMES_UNQUOTED)
+        name = f'"{self.name}"' if needs_quotes else self.name
+        new_name = f"{quoted(self.database.schema)}.{quoted(name)}"
+        self.database.spark.sql(f"ALTER TABLE {successor.identifier} RENAME TO {new_name}")
 
     def drop(self) -> None:
         """Drop the table if it exists."""
