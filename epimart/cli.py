@@ -6,12 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
+from epimart import jobs
 from epimart.datasets import CASES, DATASETS
 from epimart.deployment import Deployment, DeploymentError
 from epimart.operators.joins import stack
 from epimart.plans.case_updates import CaseTable
+from epimart.plans.corrections import CorrectedMart
+from epimart.plans.history import ReportHistory
 from epimart.plans.incremental import IncrementalMart
-from epimart.plans.refresh import audit_refresh, read_csv_reports, refresh_from_csv
+from epimart.plans.refresh import audit_refresh
 from epimart.queries.index import all_queries
 from epimart.runtime import checkpoint, session_builder
 from epimart.sources.csv_files import read_lines
@@ -35,32 +38,38 @@ def land(args: Arguments) -> None:
 
 def refresh(args: Arguments) -> None:
     """Reload staging from the landed CSV files, and replace the mart."""
-    deployment = _deployment(args)
-    report = refresh_from_csv(
-        deployment.landed_paths(),
-        deployment.staging_area(),
-        deployment.database("reporting").table(deployment.mart_name()),
-        deployment.document_store(),
-        deployment.is_multiline(),
-    )
+    report = jobs.refresh_landed(_deployment(args), args.legacy)
     for dataset, outcome in report.items():
         (n_rows, n_columns), n_missing = outcome.staged, sum(outcome.missing_before.values())
         print(f"{dataset}: {n_rows} rows, {n_columns} columns, {n_missing} missing cells filled")
 
 
+def run(args: Arguments) -> None:
+    """Land the datasets, refresh if all have landed, and account for the data at every stage."""
+    deployment = _deployment(args)
+    jobs.land_and_refresh(deployment)
+    jobs.account_for_data(deployment).show()
+
+
+def compare(args: Arguments) -> None:
+    """Refresh with the legacy staging types and with today's, and store the differing figures."""
+    deployment = _deployment(args)
+    differences = deployment.database("reporting").table("migration_differences")
+    differences.replace(jobs.check_migration(deployment))
+    differences.read().show()
+
+
 def audit(args: Arguments) -> None:
     """Count what lies in the landing area, the staging tables and the mart."""
     deployment = _deployment(args)
     deployment.landing_area().inventory(deployment.manifest()).show()
-    mart = deployment.database("reporting").table(deployment.mart_name())
-    audit_refresh(deployment.staging_area(), mart).show()
+    audit_refresh(deployment.staging_area(), deployment.mart()).show()
 
 
 def start(args: Arguments) -> None:
     """Begin incremental loading from the landed CSV files, and publish a first mart."""
     deployment = _deployment(args)
-    paths, multiline = deployment.landed_paths(), deployment.is_multiline()
-    _incremental_mart(deployment).start(read_csv_reports(deployment.spark, paths, multiline))
+    _incremental_mart(deployment).start(jobs.landed_reports(deployment))
 
 
 def append(args: Arguments) -> None:
@@ -88,6 +97,25 @@ def merge(args: Arguments) -> None:
     cases.merge(deployment.spark.read.parquet(args.feed))
 
 
+def correct(args: Arguments) -> None:
+    """Carry a feed of case updates through staging to the mart."""
+    deployment = _deployment(args)
+    table = deployment.catalog_database("reporting").table(deployment.mart_name())
+    mart = CorrectedMart(deployment.catalog_database("corrections"), table)
+    if args.start:
+        mart.start(jobs.landed_reports(deployment))
+    mart.apply(deployment.spark.read.parquet(args.feed))
+
+
+def history(args: Arguments) -> None:
+    """Add a feed of case updates to the table of all versions of each report."""
+    deployment = _deployment(args)
+    versions = ReportHistory(deployment.catalog_database("reporting").table("case_history"))
+    if args.start_from:
+        versions.start(deployment.spark.read.parquet(args.start_from))
+    versions.add(deployment.spark.read.parquet(args.feed))
+
+
 def stream(args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in a data folder."""
     deployment = _deployment(args)
@@ -120,7 +148,7 @@ def query(args: Arguments) -> None:
 
 def queries(_: Arguments) -> None:
     """List the ready-made queries."""
-    print("".join(f"{name:32}{run.__doc__}\n" for name, run in all_queries().items()), end="")
+    print("".join(f"{name:32}{job.__doc__}\n" for name, job in all_queries().items()), end="")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -130,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("epimart").setLevel(logging.INFO)
     try:
         args.command(args)
-    except DeploymentError as error:
+    except (DeploymentError, jobs.MissingSourceError) as error:
         raise SystemExit(f"{args.deployment}: {error}") from error
 
 
@@ -156,16 +184,24 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("deployment", help="TOML file that names the folders and databases")
         return own.add_argument
 
-    for command in (land, refresh, audit, start):
+    for command in (land, run, compare, audit, start):
         add(command)
 
+    argument = add(refresh)
+    argument("--legacy", action="store_true", help="use the narrow staging types, in own tables")
+
     argument = add(append)
     for dataset in DATASETS:
         argument(f"--{dataset.name}", metavar="PATH", help="delivered file, folder or pattern")
 
-    argument = add(merge)
+    for command in (merge, history):
+        argument = add(command)
+        argument("--feed", required=True, metavar="PATH", help="Parquet files of updates")
+        argument("--start-from", metavar="PATH", help="Parquet case reports to store first")
+
+    argument = add(correct)
     argument("--feed", required=True, metavar="PATH", help="Parquet files of updates")
-    argument("--start-from", metavar="PATH", help="Parquet case reports to store first")
+    argument("--start", action="store_true", help="first stage the landed CSV files afresh")
 
     argument = add(stream)
     argument("target", choices=["staging", "mart", "weekly_cases", "case_versions"])

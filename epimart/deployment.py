@@ -12,14 +12,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from epimart.datasets import DATASETS
+from epimart.plans.legacy import LegacyStagingArea
 from epimart.plans.staging import GrowingStagingArea, StagingArea
 from epimart.sources.catalog import CatalogDatabase
-from epimart.sources.database import Database
-from epimart.sources.documents import DocumentStore
+from epimart.sources.database import Database, Table
+from epimart.sources.documents import JSON_OPTIONS, DocumentStore
 from epimart.sources.jdbc import JdbcDatabase
 from epimart.sources.landing import LandingArea, ManifestEntry
 
-_DATABASE_SECTIONS = ("staging", "deliveries", "reporting")
+_DATABASE_SECTIONS = ("staging", "legacy_staging", "deliveries", "corrections", "reporting")
 
 
 class DeploymentError(ValueError):
@@ -49,7 +50,7 @@ class Deployment:
 
     def landing_area(self) -> LandingArea:
         """Where source datasets are copied to."""
-        return LandingArea(self.spark, self._setting("landing", "folder"), self.is_multiline())
+        return LandingArea(self.spark, self._setting("landing", "folder"))
 
     def manifest(self) -> list[ManifestEntry]:
         """The source datasets, in the order in which they are expected."""
@@ -59,19 +60,35 @@ class Deployment:
         """Where each report dataset's CSV files lie once they have landed."""
         return {dataset.name: self.landing_area().path(dataset.name) for dataset in DATASETS}
 
-    def is_multiline(self) -> bool | None:
-        """Whether CSV fields may span lines; None if that has to be found out."""
-        return self.settings.get("landing", {}).get("multiline")
+    def multiline_datasets(self) -> set[str]:
+        """The datasets whose CSV fields may span lines."""
+        return {entry.dataset for entry in self.manifest() if entry.multiline}
 
     def document_store(self) -> DocumentStore | None:
         """Where a refresh keeps the reports as documents; None to leave that step out."""
         if "documents" not in self.settings:
             return None
-        options = self.settings["documents"].get("options", {})
-        return DocumentStore.in_folder(self.spark, self._setting("documents", "folder"), **options)
-
-    def staging_area(self) -> StagingArea:
-        """The staging area that each full refresh reloads."""
+        settings = self.settings["documents"]
+        source = settings.get("source", "json")
+        shared = settings.get("options", {}) | _secrets(settings)
+        if source == "json":
+            shared = JSON_OPTIONS | shared
+
+        def options(name: str) -> dict[str, str]:
+            own = settings.get("collections", {}).get(name, {})
+            if "folder" in settings:
+                return shared | {"path": f"{settings['folder']}/{name}"} | own
+            if not own:
+                raise DeploymentError(f"[documents] needs a folder, or options for '{name}'")
+            return shared | own
+
+        by_collection = {dataset.name: options(dataset.name) for dataset in DATASETS}
+        return DocumentStore(self.spark, source, lambda name: by_collection[name])
+
+    def staging_area(self, legacy: bool = False) -> StagingArea:
+        """The staging area that each full refresh reloads, or the one with the narrow types."""
+        if legacy:
+            return LegacyStagingArea(self.database("legacy_staging"))
         return StagingArea(self.database("staging"))
 
     def delivery_area(self) -> GrowingStagingArea:
@@ -82,16 +99,18 @@ class Deployment:
         """The published mart's table name in the reporting database."""
         return self.settings.get("reporting", {}).get("mart", "country_mart")
 
+    def mart(self, legacy: bool = False) -> Table:
+        """Where a full refresh publishes. A legacy one has a table of its own beside the mart."""
+        return self.database("reporting").table(self.mart_name() + ("_legacy" if legacy else ""))
+
     def database(self, section: str) -> Database:
         """The section's SQL database if it names a URL, and otherwise its catalog database."""
         name, settings = self._setting(section, "database"), self.settings[section]
         if "url_variable" not in settings:
             return CatalogDatabase(self.spark, name, settings.get("location"))
-        variables = settings.get("option_variables", {})
-        options = {option: _environment(variable) for option, variable in variables.items()}
         tuning = {k: settings[k] for k in ("connections", "split_by", "text_type") if k in settings}
         url = _environment(settings["url_variable"])
-        return JdbcDatabase(self.spark, url, name, options, **tuning)
+        return JdbcDatabase(self.spark, url, name, _secrets(settings), **tuning)
 
     def catalog_database(self, section: str) -> CatalogDatabase:
         """The section's database, for jobs that update a table rather than replace it."""
@@ -106,6 +125,11 @@ class Deployment:
         return self.settings[section][key]
 
 
+def _secrets(settings: dict[str, Any]) -> dict[str, str]:
+    variables = settings.get("option_variables", {})
+    return {option: _environment(variable) for option, variable in variables.items()}
+
+
 def _environment(variable: str) -> str:
     if variable not in os.environ:
         raise DeploymentError(f"environment variable {variable} is not set")

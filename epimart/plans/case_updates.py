@@ -3,21 +3,28 @@
 A report's key is its upper-cased country name with the exact text of its date.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epimart.datasets import CASES
+from epimart.functions.missing import is_text
 from epimart.functions.names import country_key
 from epimart.operators.aggregate import latest_per_key
-from epimart.operators.joins import lookup_join
-from epimart.runtime import run_together
+from epimart.operators.joins import stack
+from epimart.runtime import checkpoint, run_together
 from epimart.sources.catalog import CatalogTable
+from epimart.sources.keyed_table import KeyedTable
+from epimart.sources.tables import SCHEMAS
+from epimart.sources.weekly_table import WeeklyTable
 
 REPORT_KEY = ("country", CASES.date_column)
 RECENCY = ("received_at", "update_id")
+FIGURES = tuple(field.name for field in CASES.schema if not is_text(field))
+
+_RECORDED, _MERGED = "recorded_feed", "merged_feed"
 
 
 def has_key() -> Column:
@@ -32,8 +39,11 @@ def with_key(rows: DataFrame) -> DataFrame:
 
 
 def apply_updates(cases: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each key's winning update replace all rows of that key, or withdraw them."""
-    untouched = lookup_join(with_key(cases), winners.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    """Let each key's winning update replace all rows of that key, or withdraw them.
+
+    The key has the date in it, so even the largest country is spread over many tasks.
+    """
+    untouched = with_key(cases).join(winners.select(*REPORT_KEY), list(REPORT_KEY), "left_anti")
     restated = winners.where(~F.col("withdrawn"))
     return untouched.select(cases.columns).unionByName(restated.select(cases.columns))
 
@@ -41,50 +51,59 @@ def apply_updates(cases: DataFrame, winners: DataFrame) -> DataFrame:
 class CaseTable:
     """Stored case reports, each with the ``update_id`` that last set it.
 
-    Two tables stand beside it. ``winners`` remembers each key's newest update, withdrawals
-    included, so that an older update in a later feed changes nothing. ``keyless`` keeps the
-    updates that name no report.
+    A merge rewrites only the weeks in which the feed changes something. ``winners`` remembers each
+    key's newest update, withdrawals included, so that an older update in a later feed changes
+    nothing. ``keyless`` keeps the updates that name no report.
     """
 
     def __init__(self, table: CatalogTable) -> None:
         self.table = table
-        self.winners = table.database.table(f"{table.name}_winning_updates")
+        self.reports = WeeklyTable(table, CASES.date_column)
+        self.winners = KeyedTable(table.database.table(f"{table.name}_winning_updates"), REPORT_KEY)
         self.keyless = table.database.table(f"{table.name}_keyless_updates")
 
     def store(self, cases: DataFrame) -> None:
         """Start again from these reports, with no update applied."""
-        self.table.replace(cases.withColumn("update_id", F.lit(None).cast("bigint")))
-        self.winners.drop()
+        # This table counts the feeds. It comes back last, so a stopped start accepts none.
         self.keyless.drop()
+        self.winners.table.drop()
+        self.reports.rewrite(cases.withColumn("update_id", F.lit(None).cast("bigint")))
+        self.winners.ensure(StructType([*SCHEMAS["case_updates"]]).add("country", "string"))
+        self.keyless.create(SCHEMAS["case_updates"])
+
+    def last_feed(self) -> int:
+        """The number of the last recorded feed; 0 before the first."""
+        return self.keyless.mark(_RECORDED) or 0
 
     def record(self, feed: DataFrame) -> None:
         """Take in a feed without touching the stored reports, which may be far larger.
 
-        Feeds may overlap, repeat and come in any order.
+        Feeds may overlap, repeat and come in any order. Only what is new in them is written.
         """
-        keyed, keyless = with_key(feed.where(has_key())), feed.where(~has_key())
-        run_together(
-            feed.sparkSession,
-            [
-                partial(_keep_latest, self.winners, keyed, REPORT_KEY, RECENCY),
-                partial(_keep_latest, self.keyless, keyless, ["update_id"], ["received_at"]),
-            ],
-        )
+        feed_no = self.last_feed() + 1
+        self.keyless.record({_RECORDED: feed_no})
+        self.winners.table.recover()
+
+        keyed = with_key(feed.where(has_key()))
+        known = self.winners.read(keyed.select(*REPORT_KEY).distinct())
+        rivals = stack([keyed, known.withColumn("is_known", F.lit(True))])
+        newest = latest_per_key(rivals, REPORT_KEY, [*RECENCY, "is_known"])
+        changes = newest.where(F.col("is_known").isNull()).drop("is_known")
+        unseen = feed.where(~has_key()).distinct().join(self.keyless.read(), "update_id", "anti")
+        write_changes = partial(self.winners.write_batch, changes, feed_no)
+        run_together(feed.sparkSession, [write_changes, partial(self.keyless.append, unseen)])
 
     def current(self) -> DataFrame:
         """The stored reports with every recorded update applied."""
-        stored = self.table.read()
-        return apply_updates(stored, self.winners.read()) if self.winners.exists() else stored
+        return apply_updates(self.reports.read(), self._unmerged())
 
     def merge(self, feed: DataFrame) -> None:
-        """Record a feed, and rewrite the stored reports with all that has been recorded."""
+        """Record a feed, and rewrite the weeks that the updates not yet merged fall in."""
         self.record(feed)
-        self.table.recover()
-        self.table.replace(self.current())
-
+        winners = checkpoint(self._unmerged())
+        if weeks := self.reports.weeks_of(winners):
+            self.reports.rewrite(apply_updates(self.reports.read(weeks), winners), weeks)
+        self.keyless.record({_MERGED: self.last_feed()})
 
-def _keep_latest(
-    table: CatalogTable, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    table.ensure(updates.schema)
-    table.replace(latest_per_key(updates.unionByName(table.read()), keys, order))
+    def _unmerged(self) -> DataFrame:
+        return self.winners.read(after_batch=self.keyless.mark(_MERGED) or 0)

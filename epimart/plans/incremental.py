@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.datasets import DATASETS, Reports
 from epimart.operators.conform import cast_by_name
+from epimart.operators.joins import stack
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
 from epimart.plans.staging import LOAD_NO, GrowingStagingArea
-from epimart.plans.totals import add_up, dataset_totals, mart_from_totals
+from epimart.plans.totals import add_up, mart_from_totals, report_totals
+from epimart.runtime import checkpoint
 from epimart.sources.catalog import CatalogTable
+from epimart.sources.keyed_table import KeyedTable
 
 _PUBLISHED = "published_load"
 
@@ -20,8 +23,9 @@ class IncrementalMart:
     """A mart table that follows a growing staging area.
 
     A table of running totals stands between the two. An update reads only the new loads and those
-    totals, so its cost doesn't grow with the history. Each step starts from what the step before
-    has committed, which makes it safe to rerun after a stop.
+    totals, and writes only the countries that it touches; readers see ``table`` as a view of each
+    country's latest row. Each step starts from what the step before has committed, which makes it
+    safe to rerun after a stop.
     """
 
     staging: GrowingStagingArea
@@ -45,20 +49,28 @@ class IncrementalMart:
         published, last_load = self.staging.mark(_PUBLISHED) or 0, self.staging.last_load()
         if published == last_load:
             return
-        changed = self._current_totals().where(F.col(LOAD_NO) > published)
-        rows = cast_by_name(mart_from_totals(changed), PUBLISHED_SCHEMA)
-        if published:
-            self.table.upsert(rows, [KEY])
-        else:
-            self.table.replace(rows)
+        totals = KeyedTable(self.staging.database.table("country_totals"), [KEY])
+        loads = stack(
+            add_up(report_totals(self.staging.read(d.name, published), d, LOAD_NO), LOAD_NO)
+            for d in DATASETS
+        )
+        batch_no = last_load if published else 0
+        totals.write_batch(add_up(_with_stored(loads, totals) if published else loads), batch_no)
+        changed = mart_from_totals(totals.read(after_batch=batch_no - 1))
+        mart = KeyedTable.behind(self.table, [KEY])
+        mart.write_batch(cast_by_name(changed, PUBLISHED_SCHEMA), batch_no)
         self.staging.record({_PUBLISHED: last_load})
 
-    def _current_totals(self) -> DataFrame:
-        """The totals of all committed loads. A country's ``load_no`` is the last to touch it."""
-        table = self.staging.database.table("country_totals")
-        table.recover()
-        counted = table.read().agg(F.max(LOAD_NO)).first()[0] if table.exists() else None
-        new_reports = {d.name: self.staging.read(d.name, after_load=counted or 0) for d in DATASETS}
-        totals = dataset_totals(new_reports, LOAD_NO)
-        table.replace(add_up(totals.unionByName(table.read()) if counted else totals))
-        return table.read()
+
+def _with_stored(loads: DataFrame, totals: KeyedTable) -> DataFrame:
+    """The touched countries' stored totals, and those of the loads that they don't include yet.
+
+    A stored row's ``load_no`` is the last that it includes, so a stopped run doubles nothing.
+    """
+    totals.table.recover()
+    loads = checkpoint(loads)
+    stored = totals.read(loads.select(KEY)).withColumn("included", F.col(LOAD_NO))
+    included = F.coalesce(F.max("included").over(Window.partitionBy(KEY)), F.lit(0))
+    is_needed = F.col("included").isNotNull() | (F.col(LOAD_NO) > included)
+    both = stack([loads, stored]).withColumn("is_needed", is_needed)
+    return both.where("is_needed").drop("included", "is_needed")

@@ -6,7 +6,7 @@ values, and it joins the indicator reports on their names as written, not in upp
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import FloatType, IntegerType, StructField, StructType, VarcharType
 
 from epimart.datasets import CASES, DATASETS, INDICATORS, VACCINATIONS, Dataset, Reports
 from epimart.functions.missing import is_float, is_text, nonblank_value
@@ -16,8 +16,9 @@ from epimart.operators.cleaning import fill_missing
 from epimart.operators.columns import rename_key
 from epimart.operators.profile import per_column
 from epimart.plans.mart import assemble, summarize_dataset
-from epimart.plans.measures import KEY, MEASURES
+from epimart.plans.measures import KEY, MART_MEASURES, MEASURES
 from epimart.plans.per_dataset import per_dataset
+from epimart.plans.staging import StagingArea
 
 VARCHAR, INT, FLOAT = "varchar20", "int", "float"
 
@@ -26,6 +27,7 @@ _SHORT_TEXT = {VACCINATIONS.name: ("country", "iso_code", "vaccines", "source_na
 _WIDE_COUNTS = {INDICATORS.name: ("total_cases", "new_cases", "population")}
 
 _VARCHAR_LENGTH = 20
+_SQL_TYPES = {VARCHAR: VarcharType(_VARCHAR_LENGTH), INT: IntegerType(), FLOAT: FloatType()}
 _INT_RANGE = (-(2**31), 2**31 - 1)
 # A smaller error than this vanishes when a value is rounded to two places.
 _VISIBLE_ERROR = 0.005
@@ -50,7 +52,42 @@ def narrow_reports(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def legacy_mart(reports: Reports) -> DataFrame:
     """The mart over narrowed values. An indicator name only matches if written in upper case."""
-    staged = {d.name: narrow_reports(reports[d.name], d) for d in DATASETS}
+    return _mart_of_staged({d.name: narrow_reports(reports[d.name], d) for d in DATASETS})
+
+
+class LegacyStagingArea(StagingArea):
+    """A staging area whose tables have the narrow types, and whose mart is the legacy one."""
+
+    def schema(self, dataset: Dataset) -> StructType:
+        narrow = {field.name: _SQL_TYPES[declared] for field, declared in narrow_columns(dataset)}
+        return StructType(
+            [StructField(f.name, narrow.get(f.name, f.dataType)) for f in dataset.schema]
+        )
+
+    def load(self, reports: Reports) -> dict[str, int]:
+        given = [dataset for dataset in DATASETS if dataset.name in reports]
+        return super().load({d.name: narrow_reports(reports[d.name], d) for d in given})
+
+    def mart(self) -> DataFrame:
+        staged = self.read()
+        return _mart_of_staged({d.name: staged[d.name].to(d.schema) for d in DATASETS})
+
+
+def mart_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each figure that differs between two marts. A mart that lacks the country gives null."""
+
+    def figures(mart: DataFrame, name: str) -> DataFrame:
+        return mart.select(KEY, F.array(*MART_MEASURES).cast("array<double>").alias(name))
+
+    both = figures(old, "old_value").join(figures(new, "new_value"), KEY, "full_outer")
+    pairs = F.arrays_zip(
+        F.lit(list(MART_MEASURES)).alias("measure"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("old_value", "new_value")),
+    )
+    return both.select(KEY, F.inline(pairs)).where("old_value IS DISTINCT FROM new_value")
+
+
+def _mart_of_staged(staged: Reports) -> DataFrame:
     summaries = [summarize_dataset(staged[d.name], d) for d in (VACCINATIONS, CASES)]
     by_raw_name = rename_key(staged[INDICATORS.name], INDICATORS.name_column, KEY)
     return assemble([*summaries, summarize(by_raw_name, [KEY], MEASURES[INDICATORS.name])])

@@ -5,7 +5,7 @@ can therefore simply be run again, and until it completes, readers keep the prev
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from epimart.functions.aggregates import total
 from epimart.operators.cleaning import fill_missing
 from epimart.operators.joins import stack
 from epimart.operators.profile import MissingCellCounter
-from epimart.plans.mart import build_mart, publish_mart
+from epimart.plans.mart import publish_mart
 from epimart.plans.staging import StagingArea
 from epimart.runtime import run_together
 from epimart.sources.csv_files import read_csv
@@ -27,7 +27,7 @@ from epimart.sources.documents import DocumentStore, Shape, read_collection
 log = logging.getLogger(__name__)
 
 # A daily count of each dataset, whose sum changes if a report is lost or doubled.
-_CONTROL_COLUMNS = {
+CONTROL_COLUMNS = {
     VACCINATIONS.name: "daily_vaccinations",
     CASES.name: "dailyconfirmed",
     INDICATORS.name: "new_deaths",
@@ -66,14 +66,14 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
         report[name] = DatasetReport(raw.result(), after[name].result(), shapes[name])
         log.info("%s: %s", name, report[name])
 
-    publish_mart(build_mart(staging.read()), mart)
+    publish_mart(staging.mart(), mart)
     return report
 
 
 def audit_refresh(staging: StagingArea, mart: Table) -> DataFrame:
     """The size and a ``control_total`` of each table that a refresh wrote, to compare two runs."""
-    controls = [(name, rows, _CONTROL_COLUMNS[name]) for name, rows in staging.read().items()]
-    controls.append((mart.name, mart.read(), _CONTROL_COLUMNS[INDICATORS.name]))
+    controls = [(name, rows, CONTROL_COLUMNS[name]) for name, rows in staging.read().items()]
+    controls.append((mart.name, mart.read(), CONTROL_COLUMNS[INDICATORS.name]))
     return stack(
         table_size(name, rows, total(column).alias("control_total"))
         for name, rows, column in controls
@@ -81,10 +81,13 @@ def audit_refresh(staging: StagingArea, mart: Table) -> DataFrame:
 
 
 def read_csv_reports(
-    spark: SparkSession, paths: Mapping[str, str], multiline: bool | None = None
+    spark: SparkSession, paths: Mapping[str, str], multiline: Collection[str] = ()
 ) -> Reports:
-    """Each dataset's CSV files as typed reports."""
-    return {d.name: read_csv(spark, paths[d.name], d.schema, multiline=multiline) for d in DATASETS}
+    """Each dataset's CSV files as typed reports. Fields span lines only in ``multiline``."""
+    return {
+        d.name: read_csv(spark, paths[d.name], d.schema, multiline=d.name in multiline)
+        for d in DATASETS
+    }
 
 
 def store_documents(reports: Reports, store: DocumentStore) -> dict[str, Shape]:
@@ -100,7 +103,7 @@ def refresh_from_csv(
     staging: StagingArea,
     mart: Table,
     store: DocumentStore | None = None,
-    multiline: bool | None = None,
+    multiline: Collection[str] = (),
 ) -> RefreshReport:
     """Refresh from each dataset's CSV files, by way of the document store if one is given.
 

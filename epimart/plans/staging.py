@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.datasets import DATASETS, Reports
+from epimart.datasets import DATASETS, Dataset, Reports
 from epimart.operators.cleaning import fill_missing
+from epimart.operators.joins import lookup_join
+from epimart.plans.mart import build_mart
 from epimart.runtime import checkpoint, run_together
 from epimart.sources.catalog import CatalogDatabase
 from epimart.sources.database import Database
@@ -35,7 +37,11 @@ class StagingArea:
         """Discard all tables, stale ones included, and create the three empty typed tables."""
         _drop_tables(self.database)
         for dataset in DATASETS:
-            self.database.table(dataset.name).create(dataset.schema)
+            self.database.table(dataset.name).create(self.schema(dataset))
+
+    def schema(self, dataset: Dataset) -> StructType:
+        """The columns and types of a dataset's table."""
+        return dataset.schema
 
     def load(self, reports: Reports) -> dict[str, int]:
         """Append each dataset's rows to its table, and return the rows written to each."""
@@ -53,6 +59,10 @@ class StagingArea:
         """Each staging table, whole."""
         return {dataset.name: self.database.table(dataset.name).read() for dataset in DATASETS}
 
+    def mart(self) -> DataFrame:
+        """The mart of what is staged."""
+        return build_mart(self.read())
+
 
 class GrowingStagingArea:
     """Staging tables that grow by numbered loads, each applied exactly once.
@@ -79,7 +89,7 @@ class GrowingStagingArea:
         """Create whichever of the area's tables don't exist yet."""
         for name, columns in self._columns.items():
             schema = StructType.fromDDL(f"{columns}, {LOAD_NO} int")
-            self.database.table(name).ensure(schema, partition_by=LOAD_NO)
+            self.database.table(name).ensure(schema, partition_by=[LOAD_NO])
 
     def reset(self) -> None:
         """Discard all tables and start again without any load."""
@@ -90,12 +100,11 @@ class GrowingStagingArea:
 
     def mark(self, name: str) -> int | None:
         """A number that was recorded with the area, such as a stream's last batch."""
-        value = self._ledger.properties().get(f"epimart.{name}")
-        return None if value is None else int(value)
+        return self._ledger.mark(name)
 
     def record(self, marks: Mapping[str, int]) -> None:
         """Record numbers with the area, all or none of them."""
-        self._ledger.set_properties({f"epimart.{name}": value for name, value in marks.items()})
+        self._ledger.record(marks)
 
     def last_load(self) -> int:
         """The number of the last committed load; 0 before the first."""
@@ -113,12 +122,16 @@ class GrowingStagingArea:
 
     def add_files(self, lines: DataFrame) -> None:
         """Stage the delivered files that are not staged yet. ``lines`` must hold whole files."""
-        # Both sides are plain scans. Spark broadcasts the list while its files are small, and
-        # beyond that adaptive execution splits the lines of an outsized delivery.
-        new_lines = lines.join(self.read(STAGED_FILES), "file_name", "left_anti")
-        new_files = checkpoint(_file_names(new_lines))
-        if not new_files.isEmpty():
-            self._add({**_records_by_table(new_lines), STAGED_FILES: new_files})
+        files = checkpoint(_file_names(lines).join(self.read(STAGED_FILES), "file_name", "left"))
+        is_new = F.col(LOAD_NO).isNull()
+        any_new, all_new = files.agg(F.bool_or(is_new), F.bool_and(is_new)).first()
+        if not any_new:
+            return
+        new_files = files.where(is_new).select("file_name")
+        if not all_new:
+            # Every table reads the lines, so they are selected only once.
+            lines = checkpoint(lookup_join(lines, new_files, ["file_name"], "left_semi"))
+        self._add({**_records_by_table(lines), STAGED_FILES: new_files})
 
     def add_lines(self, lines: DataFrame, marks: Mapping[str, int]) -> None:
         """Stage lines whether or not their file has been seen. ``marks`` commit with the load."""
@@ -134,7 +147,7 @@ class GrowingStagingArea:
             if name in contents:
                 table.write_partition(contents[name], LOAD_NO, load_no)
             else:
-                table.drop_partition(LOAD_NO, load_no)
+                table.drop_partitions([{LOAD_NO: load_no}])
 
         run_together(spark, [partial(write, name) for name in self._columns])
         self.record({"last_load": load_no, **(marks or {})})

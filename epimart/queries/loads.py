@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.datasets import CASES, INDICATORS
 from epimart.plans.case_updates import CaseTable
+from epimart.plans.corrections import CorrectedMart
+from epimart.plans.history import ReportHistory
 from epimart.plans.incremental import IncrementalMart
 from epimart.plans.mart import build_mart, publish_mart
 from epimart.plans.refresh import refresh_from_dump, refresh_from_lines
@@ -83,3 +85,22 @@ def upsert_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     cases.store(read_dataset(spark, data_dir, CASES))
     cases.merge(read_table(spark, data_dir, "case_updates"))
     return cases.table.read()
+
+
+def publish_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published mart after the feed of case updates is carried through staging."""
+    mart = CorrectedMart(
+        CatalogDatabase.scratch(spark, "staging"),
+        CatalogDatabase.scratch(spark, "reporting").table("country_mart"),
+    )
+    mart.start(read_reports(spark, data_dir))
+    mart.apply(read_table(spark, data_dir, "case_updates"))
+    return mart.table.read()
+
+
+def case_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each case report, with the time during which it was valid."""
+    history = ReportHistory(CatalogDatabase.scratch(spark, "reporting").table("case_history"))
+    history.start(read_dataset(spark, data_dir, CASES))
+    history.add(read_table(spark, data_dir, "case_updates"))
+    return history.table.read()

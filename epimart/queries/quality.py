@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.datasets import CASES, INDICATORS, VACCINATIONS
+from epimart.datasets import CASES, DATASETS, INDICATORS, VACCINATIONS
 from epimart.plans import legacy
-from epimart.quality import cells, feed, names, series
+from epimart.quality import cells, documents, feed, names, series
+from epimart.sources.documents import read_collection
 from epimart.sources.tables import read_dataset, read_reports, read_table
 
 
@@ -70,6 +71,13 @@ def reconcile_case_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.source_disagreement(cases, indicators)
 
 
+def reconcile_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the reports that the document store has, lacks, and holds besides."""
+    dump = read_table(spark, data_dir, "stored_docs")
+    stored = {d.name: read_collection(dump, d.name, d.schema) for d in DATASETS}
+    return documents.reconcile(read_reports(spark, data_dir), stored)
+
+
 def overstated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals whose published maximum is above their latest value."""
     cases, vaccinations = (read_dataset(spark, data_dir, d) for d in (CASES, VACCINATIONS))

@@ -13,6 +13,7 @@ from epimart.operators.profile import RowCounter
 from epimart.runtime import shared_folder, unique_name
 
 _SUCCESSOR = "__next"
+_MARK = "epimart."
 
 
 class CatalogDatabase:
@@ -61,17 +62,25 @@ class CatalogTable:
         """Whether the catalog has the table now."""
         return self.spark.catalog.tableExists(self.identifier)
 
-    def create(self, schema: StructType, partition_by: str | None = None) -> None:
+    def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows."""
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.identifier} ({schema.toDDL()}) USING parquet {layout}")
 
-    def ensure(self, schema: StructType, partition_by: str | None = None) -> None:
+    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table unless it exists, or a stopped ``replace`` can bring it back."""
         self.recover()
         if not self.exists():
             self.create(schema.toNullable(), partition_by)
 
+    def define_view(self, query: str) -> None:
+        """Make this name a view of the query, in place of any table or view that has it."""
+        if self._is_view():
+            self.spark.sql(f"ALTER VIEW {self.identifier} AS {query}")
+        else:
+            self.drop()
+            self.spark.sql(f"CREATE VIEW {self.identifier} AS {query}")
+
     def read(self) -> DataFrame:
         """All rows, as they are now."""
         # Another session, such as a running stream's, may have changed the table's files.
@@ -92,10 +101,16 @@ class CatalogTable:
             rows=rows,
         )
 
-    def drop_partition(self, column: str, value: int) -> None:
-        """Drop one partition if it exists."""
-        partition = f"PARTITION ({quoted(column)} = {value:d})"
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
+    def partitions(self) -> list[dict[str, int]]:
+        """The values of each partition, for a table that is partitioned by numbers."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return [{k: int(v) for k, v in re.findall(r"(\w+)=(-?\d+)", name)} for (name,) in listed]
+
+    def drop_partitions(self, partitions: Sequence[Mapping[str, int]]) -> None:
+        """Drop those of the partitions that exist."""
+        specs = (", ".join(f"{quoted(k)} = {v:d}" for k, v in p.items()) for p in partitions)
+        if listed := ", ".join(f"PARTITION ({spec})" for spec in specs):
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {listed}")
 
     def replace(self, rows: DataFrame) -> None:
         """Write the rows to a successor table, and only then let it take this table's place.
@@ -113,33 +128,36 @@ class CatalogTable:
             if re.fullmatch(rf"{re.escape(self.name)}{_SUCCESSOR}_[0-9a-f]+", name, re.IGNORECASE):
                 self._hand_over_to(self.database.table(name))
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """In a table with one row per key, replace the changed rows and insert the new ones.
+    def mark(self, name: str) -> int | None:
+        """A number that was recorded with the table, such as the last load that it has seen."""
+        return self.marks().get(name)
 
-        This rewrites the table, and evaluates ``changes`` twice.
-        """
-        self.recover()
-        self.replace(self.read().join(changes, list(keys), "left_anti").unionByName(changes))
+    def marks(self) -> dict[str, int]:
+        """All recorded numbers."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect()
+        return {k.removeprefix(_MARK): int(v) for k, v in listed if k.startswith(_MARK)}
 
-    def properties(self) -> dict[str, str]:
-        """The table's properties in the catalog."""
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
-
-    def set_properties(self, properties: Mapping[str, object]) -> None:
-        """Set table properties, all in one atomic change to the catalog."""
-        pairs = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in properties.items())
+    def record(self, marks: Mapping[str, int]) -> None:
+        """Record numbers with the table, all in one atomic change to the catalog."""
+        pairs = ", ".join(f"{_literal(_MARK + name)} = '{n:d}'" for name, n in marks.items())
         self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
 
     def drop(self) -> None:
         """Drop the table if it exists."""
         # A successor that a stopped run left behind must not bring the table back later.
         self.recover()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        self._vacate()
 
     def _hand_over_to(self, successor: "CatalogTable") -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        self._vacate()
         self.spark.sql(f"ALTER TABLE {successor.identifier} RENAME TO {self.identifier}")
 
+    def _vacate(self) -> None:
+        self.spark.sql(f"DROP {'VIEW' if self._is_view() else 'TABLE'} IF EXISTS {self.identifier}")
+
+    def _is_view(self) -> bool:
+        return self.exists() and self.spark.catalog.getTable(self.identifier).tableType == "VIEW"
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,5 +1,6 @@
 """UTF-8 CSV files with a header."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,27 +21,23 @@ _DIALECT = {
 
 
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    names: Sequence[str] | None = None,
-    multiline: bool | None = None,
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool = False
 ) -> DataFrame:
     """Every field as text, under ``names`` or the header's. A record of another width is an error.
 
-    Large files are split among tasks, unless a quoted field spans lines; then each is read whole.
-    A quick pass over the text finds out which it is, unless the caller says so with ``multiline``.
+    Large files are split among tasks. Files whose quoted fields span lines must be declared
+    ``multiline``, and each is then read by one task.
     """
-    if multiline is None:
-        multiline = _has_open_quote(spark.read.text(path))
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=multiline)
     if names is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.csv(path)
 
 
-def _has_open_quote(lines: DataFrame) -> bool:
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(n_quotes.bitwiseAND(1) == 1).isEmpty()
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The first file's header as it is written, repeated and blank names included."""
+    line = spark.read.text(path).where(F.trim("value") != "").first()
+    return next(csv.reader([line.value])) if line else [""]
 
 
 def read_csv(
@@ -48,7 +45,7 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
-    multiline: bool | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Typed rows, bound to ``schema`` by position, with the markers as null.
 

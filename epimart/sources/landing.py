@@ -6,25 +6,35 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.functions.json_text import parse_json
+from epimart.functions.names import quoted
 from epimart.operators.joins import stack
 from epimart.operators.profile import RowCounter
 from epimart.runtime import run_together, small_frame
-from epimart.sources.csv_files import read_csv_text, write_csv
+from epimart.sources.csv_files import read_csv_text, read_header, write_csv
+from epimart.sources.paths import has_data, overlaps
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """A dataset to land: 'csv' with a header, 'jsonl', or 'json' with one document per file."""
+    """A dataset to land: 'csv' with a header, 'jsonl', or 'json' with one document per file.
+
+    ``multiline`` declares that CSV fields may span lines. The records of a JSON document are the
+    elements of its ``array_name``; a document without that array is one record.
+    """
 
     dataset: str
     path: str
     format: str
+    multiline: bool = False
+    array_name: str = "features"
 
     def __post_init__(self) -> None:
         # The name becomes a folder that is overwritten, so it must not lead anywhere else.
@@ -57,14 +67,10 @@ class LandingReport:
 
 @dataclass(frozen=True)
 class LandingArea:
-    """A folder, on any file system that Spark reaches, with one subfolder per dataset.
-
-    ``multiline`` says whether CSV fields may span lines; see ``read_csv_text``.
-    """
+    """A folder, on any file system that Spark reaches, with one subfolder per dataset."""
 
     spark: SparkSession
     folder: str
-    multiline: bool | None = None
 
     def path(self, dataset: str) -> str:
         """Where the dataset's copy lies."""
@@ -80,17 +86,15 @@ class LandingArea:
         status = {entry.dataset: Status.NOT_TRIED for entry in manifest}
         if len(status) < len(manifest):
             raise ValueError("the manifest lists a dataset twice")
-        present, source_files = [], set()
-        for entry in manifest:
-            if not (files := self._files(entry.path)):
-                log.error("landing stops: the source of %s is missing", entry.dataset)
-                status[entry.dataset] = Status.MISSING
-                break
-            present.append(entry)
-            source_files |= files
+        present = list(takewhile(lambda entry: has_data(self.spark, entry.path), manifest))
+        if len(present) < len(manifest):
+            missing = manifest[len(present)].dataset
+            log.error("landing stops: the source of %s is missing", missing)
+            status[missing] = Status.MISSING
+        targets = [self.path(entry.dataset) for entry in present]
         for entry in present:
-            if source_files & self._files(self.path(entry.dataset)):
-                raise ValueError(f"landing {entry.dataset} would overwrite a source file")
+            if overlaps(self.spark, entry.path, targets):
+                raise ValueError(f"landing would overwrite the source of {entry.dataset}")
 
         counts = run_together(self.spark, [partial(self._copy, entry) for entry in present])
         n_rows = {entry.dataset: count for entry, count in zip(present, counts, strict=True)}
@@ -100,7 +104,7 @@ class LandingArea:
     def read(self, entry: ManifestEntry) -> DataFrame | None:
         """The landed records as text, or None if the dataset has not landed."""
         path = self.path(entry.dataset)
-        return self._records(entry, path) if self._files(path) else None
+        return self._records(entry, path) if has_data(self.spark, path) else None
 
     def inventory(self, manifest: Sequence[ManifestEntry]) -> DataFrame:
         """Each entry's ``dataset``, ``entry_no`` and ``n_rows``, which is null if it isn't there.
@@ -119,31 +123,39 @@ class LandingArea:
 
     def _records(self, entry: ManifestEntry, path: str) -> DataFrame:
         if entry.format == "csv":
-            return read_csv_text(self.spark, path, multiline=self.multiline)
-        return self.spark.read.text(path, wholetext=entry.format == "json")
+            return read_csv_text(self.spark, path, multiline=entry.multiline)
+        if entry.format == "jsonl":
+            return self.spark.read.text(path)
+        documents = self.spark.read.text(path, wholetext=True)
+        return documents.select(F.explode(_elements(entry)).alias("value"))
 
     def _copy(self, entry: ManifestEntry) -> int:
-        records, target = self._records(entry, entry.path), self.path(entry.dataset)
-        counter = RowCounter(records)
-        if entry.format == "csv":
-            if self._files(target):
-                # Overwriting starts by removing the earlier copy, so a bad source must fail first.
-                records.write.format("noop").mode("append").save()
-            write_csv(counter.rows, target, mode="overwrite")
+        target = self.path(entry.dataset)
+        if entry.format == "jsonl":
+            counter = RowCounter(self._records(entry, entry.path))
+            counter.rows.write.mode("overwrite").text(target)
+        elif entry.format == "json" or entry.multiline:
+            # Such files can't be split, so each is copied as it stands, line ends included.
+            counter = RowCounter(self._records(entry, entry.path))
+            _read_through(counter.rows)
+            files = self.spark.read.text(entry.path, wholetext=True)
+            texts = files.select(F.regexp_replace("value", r"\n\z", ""))
+            texts.write.mode("overwrite").option("maxRecordsPerFile", 1).text(target)
         else:
-            per_file = 1 if entry.format == "json" else 0
-            counter.rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(target)
+            header = read_header(self.spark, entry.path)
+            records = read_csv_text(self.spark, entry.path, [f"_{i}" for i in range(len(header))])
+            if has_data(self.spark, target):
+                _read_through(records)
+            counter = RowCounter(records)
+            write_csv(counter.rows.toDF(*header), target, mode="overwrite")
         return counter.result()
 
-    def _files(self, path: str) -> set[str]:
-        """The data files at or below the path, which need not exist."""
-        if not _exists(self.spark, path):
-            return set()
-        return set(self.spark.read.text(path, recursiveFileLookup=True).inputFiles())
+
+def _elements(entry: ManifestEntry) -> Column:
+    parsed = parse_json(F.col("value"), f"{quoted(entry.array_name)} array<string>")
+    return F.coalesce(parsed[entry.array_name], F.array("value"))
 
 
-def _exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches the path. A failed read would tell too, but logs an error."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return len(file_system.globStatus(path) or ()) > 0
+def _read_through(records: DataFrame) -> None:
+    """Overwriting starts by removing the earlier copy, so a bad source must fail first."""
+    records.write.format("noop").mode("append").save()

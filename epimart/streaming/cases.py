@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from epimart.datasets import CASES
 from epimart.functions.aggregates import total
 from epimart.functions.dates import week_start
-from epimart.functions.missing import is_text
-from epimart.plans.case_updates import RECENCY, REPORT_KEY, has_key, with_key
+from epimart.plans.case_updates import FIGURES, RECENCY, REPORT_KEY, has_key, with_key
 from epimart.sources.catalog import CatalogTable
-from epimart.streaming.keyed_table import KeyedTable
+from epimart.sources.keyed_table import KeyedTable
+from epimart.streaming.runner import start_stream
 
 WEEK_KEY = ("country", "week_start")
-_RESEND_SLICES = 1024
 
 
 def weekly_totals(cases: DataFrame) -> DataFrame:
@@ -33,48 +32,51 @@ def weekly_totals(cases: DataFrame) -> DataFrame:
 
 
 def current_versions(updates: DataFrame) -> DataFrame:
-    """Each report's newest update, withdrawals included, and its number of distinct updates."""
-    figures = [field.name for field in CASES.schema if not is_text(field)]
-    version = F.struct(*RECENCY, "withdrawn", *figures)
-    # Resends are removed by id first, so a report's state stays small however often it changes.
-    distinct = _without_resends(with_key(updates.where(has_key())))
+    """Each report's newest update, withdrawals included, and its number of distinct updates.
+
+    The state is one row per report. Resends collapse within each task, before the shuffle.
+    """
+    version = F.struct(*RECENCY, "withdrawn", *FIGURES)
+    n_updates = F.size(F.collect_set("update_id")).cast("bigint")
     return (
-        distinct.groupBy(*REPORT_KEY)
-        .agg(F.count("*").alias("n_updates"), F.max(version).alias("newest"))
+        with_key(updates.where(has_key()))
+        .groupBy(*REPORT_KEY)
+        .agg(n_updates.alias("n_updates"), F.max(version).alias("newest"))
         .select(*REPORT_KEY, "n_updates", "newest.*")
-        .select(*REPORT_KEY, "n_updates", "update_id", "received_at", "withdrawn", *figures)
+        .select(*REPORT_KEY, "n_updates", "update_id", "received_at", "withdrawn", *FIGURES)
     )
 
 
-def _without_resends(updates: DataFrame) -> DataFrame:
-    """One row per update.
-
-    A stream shuffles every copy before it drops any, so copies are first thinned out in several
-    slices. An update that is resent endlessly then can't flood a single task.
-    """
-    sliced = updates.withColumn("slice", F.pmod(F.spark_partition_id(), F.lit(_RESEND_SLICES)))
-    return sliced.dropDuplicates(["update_id", "slice"]).dropDuplicates(["update_id"])
-
-
 def weekly_totals_table(table: CatalogTable) -> KeyedTable:
     """The weekly totals that ``maintain_weekly_totals`` keeps in ``table``."""
-    return KeyedTable(table, WEEK_KEY)
+    return KeyedTable(table, WEEK_KEY, _current_view(table))
 
 
 def current_versions_table(table: CatalogTable) -> KeyedTable:
     """The report versions that ``maintain_current_versions`` keeps in ``table``."""
-    return KeyedTable(table, REPORT_KEY)
+    return KeyedTable(table, REPORT_KEY, _current_view(table))
 
 
 def maintain_weekly_totals(
     cases: DataFrame, table: CatalogTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write weekly totals to the table as they change."""
-    return weekly_totals_table(table).follow(weekly_totals(cases), checkpoint, interval)
+    return _follow(weekly_totals(cases), weekly_totals_table(table), checkpoint, interval)
 
 
 def maintain_current_versions(
     updates: DataFrame, table: CatalogTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write each report's current version to the table as updates arrive."""
-    return current_versions_table(table).follow(current_versions(updates), checkpoint, interval)
+    return _follow(current_versions(updates), current_versions_table(table), checkpoint, interval)
+
+
+def _current_view(table: CatalogTable) -> CatalogTable:
+    return table.database.table(f"{table.name}_current")
+
+
+def _follow(
+    changes: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    table.ensure(changes.schema)
+    return start_stream(changes, table.write_batch, checkpoint, interval)

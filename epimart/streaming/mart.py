@@ -9,6 +9,7 @@ from epimart.operators.joins import stack
 from epimart.plans.measures import KEY, PUBLISHED_SCHEMA
 from epimart.plans.totals import add_up, mart_from_totals, report_totals
 from epimart.sources.catalog import CatalogTable
+from epimart.sources.keyed_table import KeyedTable
 from epimart.streaming.runner import start_stream
 
 
@@ -18,20 +19,14 @@ def maintain_mart(
     """Update the mart table as reports arrive. A country appears once all three datasets have it.
 
     The three streams feed one aggregation, so no stream is joined to another and the state is a
-    single row of totals per country.
+    single row of totals per country. A micro-batch writes only the countries that it changes, and
+    readers see ``table`` as a view of each country's latest row.
     """
+    mart = KeyedTable.behind(table, [KEY])
 
     def publish_batch(changed_totals: DataFrame, batch_no: int) -> None:
-        rows = cast_by_name(mart_from_totals(changed_totals), PUBLISHED_SCHEMA)
-        if batch_no == 0:
-            table.replace(rows)
-            return
-        changed_totals.persist()
-        try:
-            table.upsert(rows, [KEY])
-        finally:
-            changed_totals.unpersist()
+        mart.write_batch(cast_by_name(mart_from_totals(changed_totals), PUBLISHED_SCHEMA), batch_no)
 
-    table.ensure(PUBLISHED_SCHEMA)
+    mart.ensure(PUBLISHED_SCHEMA)
     totals = add_up(stack(report_totals(streams[d.name], d) for d in DATASETS))
     return start_stream(totals, publish_batch, checkpoint, interval)

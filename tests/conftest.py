@@ -1,6 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -42,6 +44,26 @@ def configure(spark: SparkSession):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Expect a job to be stopped on calling a method, after ``n_passing`` ordinary calls."""
+
+    @contextmanager
+    def expect(owner: type, step: str, n_passing: int = 0):
+        method, calls = getattr(owner, step), count()
+
+        def stop(*args):
+            if next(calls) >= n_passing:
+                raise InterruptedError
+            return method(*args)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, step, stop)
+            yield
+
+    return expect
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> CatalogDatabase:
     return CatalogDatabase.scratch(spark, "test")

@@ -1,10 +1,15 @@
-"""Merging feeds of updates into the stored case table."""
+"""Merging feeds of updates into the stored case table, the mart and the history."""
 
 from datetime import datetime
 
+import pytest
+
 from epimart.datasets import CASES
 from epimart.plans.case_updates import CaseTable
-from tests.builders import dataset_frame, update_frame, values
+from epimart.plans.corrections import CorrectedMart
+from epimart.plans.history import ReportHistory
+from epimart.sources.catalog import CatalogTable
+from tests.builders import dataset_frame, reports_of, update_frame, values
 from tests.comparison import assert_same_rows
 
 
@@ -53,3 +58,89 @@ def test_recorded_updates_show_at_once_and_are_stored_by_the_next_merge(spark, d
 
     cases.merge(update_frame(spark, []))
     assert values(cases.table.read().select("dailyconfirmed")) == [2]
+
+
+def test_a_merge_rewrites_only_the_weeks_that_change(spark, database):
+    days = ["2021-03-01", "2021-03-08", "2021-04-01", "unusable"]
+    cases = CaseTable(database.table("cases"))
+    cases.store(dataset_frame(spark, CASES, [report("Peru", 1, day) for day in days]))
+    feed = [update(1, 9, report("Peru", 2)), update(2, 9, report("Peru", day=days[0]), True)]
+
+    def files():
+        return set(values(cases.reports.editions.read().select("_metadata.file_path")))
+
+    before = files()
+    cases.merge(update_frame(spark, feed))
+    after = files()
+    assert {path.split("/")[-3] for path in before & after} == {"week=20210308", "week=0"}
+    assert sorted(values(cases.table.read().select("dailyconfirmed"))) == [1, 1, 2]
+    cases.merge(update_frame(spark, feed))
+    assert files() == after
+
+
+@pytest.mark.parametrize(
+    ("step", "n_passing"),
+    [("record", 2), ("define_view", 0), ("drop_partitions", 0)],
+    ids=["before the commit", "after the commit", "before the cleanup"],
+)
+def test_a_stopped_merge_shows_all_or_nothing_and_can_be_repeated(
+    spark, database, stopped_at, step, n_passing
+):
+    cases = CaseTable(database.table("cases"))
+    cases.store(dataset_frame(spark, CASES, [report("Peru", 1), report("Chile", 2, "2021-01-01")]))
+    feed = [update(1, 9, report("Peru", 10)), update(2, 9, report("Chile", 20, "2021-01-01"))]
+    with stopped_at(CatalogTable, step, n_passing):
+        cases.merge(update_frame(spark, feed))
+    assert sorted(values(cases.table.read().select("dailyconfirmed"))) in ([1, 2], [10, 20])
+    cases.merge(update_frame(spark, feed))
+    assert sorted(values(cases.table.read().select("dailyconfirmed"))) == [10, 20]
+    assert cases.reports.editions.read().count() == 2
+
+
+def test_corrections_lower_add_and_remove_countries_also_after_a_stop(
+    spark, database, mart_table, stopped_at
+):
+    names = ["Lowered", "Added", "Removed", "Untouched"]
+    mart = CorrectedMart(database, mart_table)
+    feed = [
+        update(1, 9, report("Lowered") | {"totalconfirmed": 4}),
+        update(2, 9, report("Added")),
+        update(3, 9, report("Removed"), withdrawn=True),
+        update(4, 9, report("")),
+    ]
+    with pytest.raises(RuntimeError, match="first mart"):
+        mart.apply(update_frame(spark, feed))
+    mart.start(
+        reports_of(
+            spark,
+            vaccinations=[{"country": name} for name in names],
+            cases=[report(name) | {"totalconfirmed": 9} for name in names if name != "Added"],
+            indicators=[{"location": name} for name in names],
+        )
+    )
+    with stopped_at(CorrectedMart, "_publish"):
+        mart.apply(update_frame(spark, feed))
+    for _ in range(2):
+        mart.apply(update_frame(spark, feed))
+    totals = dict(mart_table.read().select("country", "totalconfirmed").collect())
+    assert totals == {"LOWERED": 4, "ADDED": 0, "UNTOUCHED": 9}
+    assert mart_table.database.table("country_mart_versions").read().count() == 6
+    assert values(mart.cases.keyless.read().select("update_id")) == [4]
+
+
+def test_a_late_update_takes_its_place_in_the_history(spark, database):
+    history = ReportHistory(database.table("history"))
+    history.start(dataset_frame(spark, CASES, [report("Peru", 1), report("PERU", 1), report("")]))
+    first = [update(1, 6, report("Peru", 2)), update(2, 12, report("Peru"), withdrawn=True)]
+    late = [update(3, 9, report("peru", 3))] * 2
+    for feed in (first, late + first, late):
+        history.add(update_frame(spark, feed))
+
+    versions = history.table.read().selectExpr(
+        "version_no", "update_id", "hour(valid_from)", "hour(valid_to)", "is_current"
+    )
+    updates = [(1, 1, 6, 9, False), (2, 3, 9, 12, False), (3, 2, 12, None, False)]
+    assert_same_rows(versions.collect(), [(0, None, None, 6, False)] * 2 + updates)
+    for hour, expected in {5: [1, 1], 9: [3], 12: []}.items():
+        known = history.as_of(datetime(2021, 4, 9, hour))
+        assert values(known.select("dailyconfirmed")) == expected

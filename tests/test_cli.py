@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from epimart.cli import main
+from epimart.datasets import DATASETS
 from epimart.deployment import Deployment, DeploymentError
 from epimart.queries.statements import statement
 from epimart.runtime import unique_name
@@ -23,7 +24,7 @@ def settings(spark, small_dir, tmp_path):
         text += f'[[landing.manifest]]\ndataset = "{name}"\n'
         text += f'path = "{tmp_path}/{name}"\nformat = "csv"\n'
     text += f'[documents]\nfolder = "{tmp_path}/documents"\n'
-    for section in ("staging", "deliveries", "reporting"):
+    for section in ("staging", "legacy_staging", "deliveries", "corrections", "reporting"):
         text += f'[{section}]\ndatabase = "{unique_name(section)}"\n'
     path = tmp_path / "deployment.toml"
     path.write_text(text)
@@ -44,6 +45,45 @@ def test_land_and_refresh(spark, settings, small_dir, capsys):
     assert_matches_sql(mart, statement("published_mart"), small_dir)
 
 
+def test_run_and_compare_and_a_failed_run_keeps_the_mart(spark, settings, small_dir, capsys):
+    main(["run", settings])
+    assert "documents" in capsys.readouterr().out
+    main(["compare", settings])
+    legacy = Deployment.load(spark, settings).staging_area(legacy=True).read()
+    assert dict(legacy["indicators"].dtypes)["median_age"] == "float"
+    assert reporting_table(spark, settings, "migration_differences").read().count() > 0
+
+    Path(settings).write_text(Path(settings).read_text().replace('/cases"', '/absent"'))
+    with pytest.raises(SystemExit, match="cases missing"):
+        main(["run", settings])
+    mart = reporting_table(spark, settings, "country_mart").read()
+    assert_matches_sql(mart, statement("published_mart"), small_dir)
+
+
+def test_correct_and_history(spark, settings, small_dir):
+    feed = f"--feed={small_dir}/case_updates.parquet"
+    main(["land", settings])
+    main(["correct", settings, feed, "--start"])
+    mart = reporting_table(spark, settings, "country_mart").read()
+    assert_matches_sql(mart, statement("publish_case_corrections"), small_dir)
+    main(["history", settings, feed, f"--start-from={small_dir}/cases.parquet"])
+    versions = reporting_table(spark, settings, "case_history").read()
+    assert_matches_sql(versions, statement("case_report_history"), small_dir)
+
+
+def test_a_document_store_takes_any_source_and_secrets_from_the_environment(spark, monkeypatch):
+    documents = {"source": "connector", "option_variables": {"uri": "STORE_URI"}}
+    # Made up for the test.
+    monkeypatch.setenv("STORE_URI", "store://app:made-up@example")
+    with pytest.raises(DeploymentError, match="options for 'vaccinations'"):
+        Deployment(spark, {"documents": documents}).document_store()
+    documents["collections"] = {d.name: {"collection": d.name.upper()} for d in DATASETS}
+    store = Deployment(spark, {"documents": documents}).document_store()
+    assert store.options("cases") == {"uri": "store://app:made-up@example", "collection": "CASES"}
+    assert store.source == "connector"
+    assert "made-up" not in repr(store)
+
+
 def test_append_reads_delivered_files(spark, settings, small_dir, tmp_path):
     lines = pd.read_parquet(f"{small_dir}/csv_lines.parquet").sort_values("line_no")
     for file_name, rows in lines.groupby("file_name"):

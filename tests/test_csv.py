@@ -45,7 +45,7 @@ def test_files_bind_by_position_whatever_the_header(spark, tmp_path):
     lines = ["﻿X,Name,N", '"a ""b"", c",17.0,NaN', "NA,2.5,1e-2", '" é\nx",,', ""]
     path = write(tmp_path, "\r\n".join(lines))
     expected = [('a "b", c', 17, None), (None, 3, 0.01), (" é\nx", None, None)]
-    assert_same_rows(read_csv(spark, path, SCHEMA).collect(), expected)
+    assert_same_rows(read_csv(spark, path, SCHEMA, multiline=True).collect(), expected)
 
 
 def test_markers_can_be_replaced(spark, tmp_path):
@@ -73,11 +73,22 @@ def test_a_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure,
     records = [(name, i, 0.5) for i in range(200)]
     text = io.StringIO()
     csv.writer(text).writerows([SCHEMA.names, *records])
-    rows = read_csv(spark, write(tmp_path, text.getvalue()), SCHEMA)
+    rows = read_csv(spark, write(tmp_path, text.getvalue()), SCHEMA, multiline=not is_split)
     assert_same_rows(rows.collect(), records)
     assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_a_stray_quote_costs_neither_the_splitting_nor_a_pass(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    path = write(tmp_path, "a,b,c\n" + "plain,1,2\n" * 200 + '5" x,1,2\n')
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    rows = read_csv(spark, path, SCHEMA)
+    assert set(jobs()) <= before
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert set(values(rows.select("name"))) == {"plain", '5" x'}
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
     lines = [f"line {i}" if i % 7 else "" for i in range(1, 301)]

@@ -15,6 +15,7 @@ from epimart.runtime import small_frame, unique_name
 from epimart.sources.catalog import CatalogDatabase, CatalogTable
 from epimart.sources.database import inventory
 from epimart.sources.jdbc import JdbcDatabase
+from epimart.sources.keyed_table import KeyedTable
 from epimart.sources.tables import read_reports
 from tests.builders import values
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -69,21 +70,30 @@ def test_a_reset_empties_its_own_database_only(spark, any_database, database):
     assert inventory(database).collect() == [("cases", 2, 1)]
 
 
-def test_an_upsert_first_finishes_a_replacement_that_stopped_halfway(spark, database, monkeypatch):
+def test_a_batch_first_finishes_a_compaction_that_stopped_halfway(spark, database, monkeypatch):
     def stop_after_dropping(self, successor):
         spark.sql(f"DROP TABLE {self.identifier}")
         raise InterruptedError
 
-    table = database.table("t")
-    table.replace(small_frame(spark, [("a", 1), ("b", 1)], "k string, n int"))
+    table = KeyedTable(database.table("t"), ["k"], compact_every=2)
+    table.write_batch(small_frame(spark, [("a", 1), ("b", 1)], "k string, n int"), 0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(CatalogTable, "_hand_over_to", stop_after_dropping)
-        table.upsert(small_frame(spark, [("b", 2)], "k string, n int"), ["k"])
-    table.upsert(small_frame(spark, [("c", 3)], "k string, n int"), ["k"])
+        table.write_batch(small_frame(spark, [("b", 2)], "k string, n int"), 2)
+    table.write_batch(small_frame(spark, [("c", 3)], "k string, n int"), 3)
     assert_same_rows(table.read().collect(), [("a", 1), ("b", 2), ("c", 3)])
     assert database.table_names() == ["t"]
 
 
+def test_a_name_can_pass_between_a_table_and_a_view(spark, database):
+    table = database.table("t")
+    table.replace(spark.range(1))
+    KeyedTable.behind(table, ["id"]).write_batch(spark.range(1, 2), 0)
+    assert values(table.read()) == [1]
+    table.replace(spark.range(2, 3))
+    assert values(table.read()) == [2]
+
+
 @pytest.fixture
 def half_replaced(spark, database, monkeypatch):
     """A table whose replacement stopped just before the successor took over."""
@@ -114,6 +124,15 @@ def test_a_sql_table_is_read_over_several_connections(spark):
     assert_same_rows(table.read().where("name = 'a'").collect(), rows.collect())
 
 
+def test_a_row_that_the_database_rejects_keeps_the_old_table(spark):
+    database = derby(spark, text_type="varchar(4)")
+    database.table("t").replace(small_frame(spark, [("Peru",)], "name string"))
+    with pytest.raises(Exception, match="truncation|length"):
+        database.table("t").replace(small_frame(spark, [("Cuba",), ("Chile",)], "name string"))
+    assert values(database.table("t").read()) == ["Peru"]
+    assert database.table_names() == ["t"]
+
+
 def test_rows_that_reach_a_sql_table_twice_fail_the_write(spark, monkeypatch):
     append = DataFrameWriterV2.append
     monkeypatch.setattr(DataFrameWriterV2, "append", lambda self: append(self) or append(self))

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from epimart.datasets import CASES
 from epimart.plans.incremental import IncrementalMart
 from epimart.plans.staging import LOAD_NO, QUARANTINE, GrowingStagingArea
 from epimart.queries.statements import statement
+from epimart.runtime import small_frame
 from epimart.sources.catalog import CatalogTable
 from epimart.sources.tables import read_reports, read_table
+from tests.builders import LINES_SCHEMA, csv_line, file_lines
 from tests.comparison import assert_matches_sql
 
 
@@ -41,18 +44,14 @@ def test_overlapping_and_repeated_deliveries_count_each_file_once(mart, lines, a
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"),
-    [(GrowingStagingArea, "record"), (CatalogTable, "_hand_over_to"), (CatalogTable, "upsert")],
+    ("owner", "step", "n_passing"),
+    [(GrowingStagingArea, "record", 0), (CatalogTable, "append", 0), (CatalogTable, "append", 1)],
     ids=["before the commit", "while storing the totals", "before publishing"],
 )
 def test_a_stopped_run_neither_loses_nor_doubles_a_file(
-    mart, lines, awkward_dir, monkeypatch, owner, step
+    mart, lines, awkward_dir, stopped_at, owner, step, n_passing
 ):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(owner, step, stop)
+    with stopped_at(owner, step, n_passing):
         mart.append(lines.where(F.col("dataset") == "cases"))
     assert_matches_sql(mart.table.read(), statement("published_mart"), awkward_dir)
 
@@ -61,6 +60,20 @@ def test_a_stopped_run_neither_loses_nor_doubles_a_file(
     assert_all_delivered_once(mart, awkward_dir)
 
 
+def test_a_delivery_for_one_country_writes_only_that_countrys_rows(spark, mart):
+    country = mart.table.read().where("country RLIKE '^[A-Z]{4,}$'").first().country
+    stored = [
+        mart.table.database.table("country_mart_versions"),
+        mart.staging.database.table("country_totals"),
+    ]
+    before = [(set(table.read().inputFiles()), table.read().count()) for table in stored]
+    delivered = file_lines("one.csv", CASES, [csv_line(CASES, country_name=country)])
+    mart.append(small_frame(spark, delivered, LINES_SCHEMA))
+    for table, (files, n_rows) in zip(stored, before, strict=True):
+        assert files < set(table.read().inputFiles())
+        assert table.read().count() == n_rows + 1
+
+
 def test_appending_needs_a_complete_first_load(database, mart_table, lines):
     staging = GrowingStagingArea(database)
     staging.reset()

@@ -13,7 +13,7 @@ RECORDS = [
     ['a "b", c', "back\\", "two\nlines"],
     ["#", " ", ""],
 ]
-DOCUMENT = {"features": [{"id": "NA", "size": 1.5}]}
+DOCUMENT = {"features": [{"id": "NA", "size": 1.5}, None, {"id": "NA"}]}
 
 
 @pytest.fixture
@@ -23,7 +23,7 @@ def manifest(tmp_path):
     (tmp_path / "notes.jsonl").write_text('{"a": 1.50}\n{}\n{}\n')
     (tmp_path / "map.json").write_text(json.dumps(DOCUMENT, indent=2))
     return [
-        ManifestEntry(dataset, str(tmp_path / f"{dataset}.{kind}"), kind)
+        ManifestEntry(dataset, str(tmp_path / f"{dataset}.{kind}"), kind, multiline=kind == "csv")
         for dataset, kind in [("reports", "csv"), ("notes", "jsonl"), ("map", "json")]
     ]
 
@@ -37,7 +37,8 @@ def test_landing_twice_keeps_every_record_once_and_unchanged(area, manifest, tmp
     for _ in range(2):
         report = area.land(manifest)
     assert report.succeeded
-    assert report.n_rows == {"reports": 8, "notes": 3, "map": 1}
+    assert report.n_rows == {"reports": 8, "notes": 3, "map": 3}
+    assert [area.read(entry).count() for entry in manifest] == [8, 3, 3]
     landed = (tmp_path.glob(f"landing/{entry.dataset}/part-*") for entry in manifest)
     (reports,), (notes,), (world,) = landed
     with open(reports, encoding="utf-8", newline="") as file:
@@ -81,3 +82,15 @@ def test_a_source_inside_its_own_target_is_refused(area, manifest):
         with pytest.raises(ValueError, match="overwrite"):
             area.land([ManifestEntry("reports", path, "csv")])
     assert area.read(manifest[0]).count() == 8
+
+
+@pytest.mark.parametrize(("field", "multiline"), [("x\r\ny", True), ('5" x', False)])
+def test_odd_header_names_and_line_breaks_land_as_given(area, tmp_path, field, multiline):
+    records = [["a", "A", "", "a"], ["1", field, "", "2"]]
+    with open(tmp_path / "odd.csv", "w", newline="") as file:
+        csv.writer(file).writerows(records)
+    report = area.land([ManifestEntry("odd", str(tmp_path / "odd.csv"), "csv", multiline)])
+    assert report.n_rows == {"odd": 1}
+    (landed,) = tmp_path.glob("landing/odd/part-*")
+    with open(landed, newline="") as file:
+        assert list(csv.reader(file)) == records

@@ -12,9 +12,9 @@ from epimart.queries.index import all_queries
 from epimart.queries.statements import statement
 from epimart.runtime import small_frame
 from epimart.sources.catalog import CatalogTable
+from epimart.sources.keyed_table import KeyedTable
 from epimart.sources.tables import stream_table
 from epimart.streaming import cases
-from epimart.streaming.keyed_table import KeyedTable
 from epimart.streaming.mart import maintain_mart
 from epimart.streaming.staging import stage_lines
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -79,7 +79,7 @@ def test_the_mart_follows_three_streams(spark, mart_table, replay, awkward_dir):
         streams = {name: stream_table(spark, folder, name) for name in names}
         return maintain_mart(streams, mart_table, checkpoint)
 
-    replay(names, start, CatalogTable, "upsert")
+    replay(names, start, KeyedTable, "write_batch")
     assert_matches_sql(mart_table.read(), statement("published_mart"), awkward_dir)
 
 
@@ -107,6 +107,14 @@ def test_an_older_update_never_replaces_a_newer_one(spark, database, replay, awk
     assert_same_rows(spark.table(f"{database.name}.versions_current").collect(), versions.collect())
 
 
+def test_the_state_of_the_update_stream_is_one_row_per_report(spark, database, small_dir, tmp_path):
+    table, updates = database.table("versions"), stream_table(spark, small_dir, "case_updates")
+    running = cases.maintain_current_versions(updates, table, str(tmp_path))
+    running.awaitTermination()
+    (state,) = running.lastProgress.stateOperators
+    assert state.numRowsTotal == cases.current_versions_table(table).read().count()
+
+
 def test_a_running_stream_keeps_state_on_disk_and_leaves_the_session_alone(
     spark, database, awkward_dir, tmp_path
 ):
