@@ -8,13 +8,14 @@ Everything here is built-in Spark SQL; no Python runs on the executors.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import attach, document_key, packed
-from epimart.runtime import checkpoint
+from epimart.llm.frames import Lookup, document_key, packed, stored
 
 MAX_DISTANCE = 200
 PLACEHOLDER = "[REDACTED]"
@@ -26,7 +27,8 @@ class Detector(NamedTuple):
     """One kind of part, found as the leftmost non-overlapping matches of a Java pattern.
 
     A match is dropped if its group ``value_group`` is shorter than ``min_length``. The pattern must
-    not match empty text.
+    not match empty text. If every match holds one of some strings, naming them as ``needs`` spares
+    all other texts the search.
     """
 
     kind: str
@@ -35,16 +37,18 @@ class Detector(NamedTuple):
     pattern: str
     value_group: int = 0
     min_length: int = 0
+    needs: tuple[str, ...] = ("",)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_SIGNS = ":", "="
 _KEYWORD = "password|passwd|secret|token|api_?key"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _KEY = "[A-Za-z0-9+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]{2,5})?"
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, True, f"(?i)({_KEYWORD}){_IS}({_VALUE}+)", 2, 6),
+    Detector("assign", SECRET, True, f"(?i)({_KEYWORD}){_IS}({_VALUE}+)", 2, 6, _SIGNS),
     Detector("access", IDENTIFIER, True, "AKIA[A-Z0-9]{16,}"),
     Detector("hex", SECRET, True, "[0-9a-f]{24,}"),
 )
@@ -54,6 +58,7 @@ WEAK_DETECTORS = (
         IDENTIFIER,
         False,
         f"(?i)(?:user(?:_?name|_?id)?|login|(?:client|account|key)_?id){_IS}[A-Za-z0-9_.@-]+",
+        needs=_SIGNS,
     ),
     Detector(
         "passcode",
@@ -61,9 +66,10 @@ WEAK_DETECTORS = (
         False,
         f"(?i)(?:pwd|pass(?:phrase)?|_key){_IS}{_VALUE}+"
         f"|(?:{_KEYWORD}){_IS}{_VALUE}{{1,5}}+(?!{_VALUE})",
+        needs=_SIGNS,
     ),
     # The "name:password" of a URL, whose host is then the complementary part.
-    Detector("url_login", SECRET, False, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)"),
+    Detector("url_login", SECRET, False, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", needs=("://",)),
     # A long run of key characters with a capital, a small letter and a digit, outside any address.
     Detector(
         "random_key",
@@ -77,6 +83,7 @@ WEAK_DETECTORS = (
         ENDPOINT,
         False,
         rf"(?i)(?<=://)(?:[^\s/@]++@)?{_HOST}|(?:host|server|endpoint){_IS}{_HOST}(?!://)",
+        needs=_SIGNS,
     ),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
@@ -126,7 +133,7 @@ def redact_secrets(
     rest = F.substr(text, F.col("last_end") + 1)
     redacted = F.coalesce(F.array_join(F.array_append(visible, rest), placeholder), text)
     rows = packed(documents, document_key().alias("document"))
-    edited = attach(rows, checkpoint(edits), ["document"], "left", weight=F.size("gaps"))
+    edited = Lookup(edits, ["document"], weight=F.size("gaps")).join(rows, "left")
     return edited.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
@@ -149,7 +156,9 @@ def _matches(detector: Detector, number: int) -> Column:
         ),
     )
     # Most texts have no match, and are then searched only once.
-    return F.when(F.col("text").rlike(detector.pattern), measured).otherwise(F.array())
+    text = F.col("text")
+    has_match = reduce(or_, map(text.contains, detector.needs)) & text.rlike(detector.pattern)
+    return F.when(has_match, measured).otherwise(F.array())
 
 
 def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -160,6 +169,7 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         documents.select(document_key().alias("document"), "text", own.alias("own"))
         .select("document", F.inline(F.concat("own", breaks)))
         .distinct()
+        .repartition("document")
     )
     of_kind = Window.partitionBy("document", "detector").orderBy("match_no")
     end = F.sum(F.col("skipped") + F.col("length")).over(of_kind).cast("int")
@@ -182,7 +192,7 @@ def _reported_parts(
     Positions are cut into bins no wider than a part's reach, so whatever a bin holds can be reduced
     to its first start and last end. A part then meets one row per bin, however dense the text is.
     """
-    parts = checkpoint(_parts(documents, detectors))
+    parts = stored(_parts(documents, detectors), "credential_parts")
     is_secret = F.col("role") == SECRET
     reach = F.col("start") - max_distance, F.col("end") + max_distance
 

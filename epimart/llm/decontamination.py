@@ -2,7 +2,7 @@
 
 Short runs of words that are unlikely to occur by chance serve as *seeds*. They join documents to
 items, and the passage around each seed is then aligned with the item. Case and punctuation play no
-part. Neither table has to be small: only a bit filter of fixed size is sent to every task.
+part. Neither table has to be small: a bit filter of fixed size keeps most runs from the join.
 """
 
 from collections.abc import Iterator
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.llm.alignment import MATCH, align
-from epimart.llm.frames import attach, document_key, packed, stored, whole_text
+from epimart.llm.frames import Lookup, document_key, packed, stored, whole_text
 from epimart.llm.words import Runs, Words, per_text, pieces, struct_of
-from epimart.runtime import checkpoint
 
 _FILTER_BITS = 1 << 26
 
@@ -48,10 +47,10 @@ def find_leaks(
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and with how many items (``n_items``).
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. Items with the same words are one, under
-    their smallest id. For the best match come its ``item_id``, its ``similarity`` from 0 to 1, and
-    its ``start_word`` and ``end_word`` in the document. A clean document, like any empty or null
-    one, has a similarity of 0 and nulls. Without items, every document is clean.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. Items with the same words are one,
+    under their smallest id. For the best match come its ``item_id``, its ``similarity`` from 0 to
+    1, and its ``start_word`` and ``end_word`` in the document. A clean document, like any empty or
+    null one, has a similarity of 0 and nulls. Without items, every document is clean.
     """
     best = F.min(F.struct(-F.col("similarity"), "item_id", "start_word", "end_word"))
     leaks = _leaks(documents, benchmark, rules).groupBy("document")
@@ -74,24 +73,27 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows that ``find_leaks`` finds clean."""
-    leaking = checkpoint(_leaks(documents, benchmark, rules).select("document").distinct())
+    leaking = _leaks(documents, benchmark, rules).select("document").distinct()
     rows = packed(documents, document_key().alias("document"))
-    return attach(rows, leaking, ["document"], "left_anti").select("row.*")
+    return Lookup(leaking, ["document"]).join(rows, "left_anti").select("row.*")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """One row for each distinct document and item that it leaks."""
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    items = stored(_items(benchmark, rules), "items")
-    seeds = checkpoint(_seeds(items, _word_chances(texts, items), rules))
-    hits = _seed_hits(texts, _bit_filter(seeds, "seed"), rules.seed_words).join(seeds, "seed")
+    items = Lookup(_items(benchmark, rules), ["item"], weight=F.size("words"))
+    places = _seeds(items.rows, _word_counts(texts, items.rows), rules).groupBy("seed")
+    listed = places.agg(F.collect_list(F.struct("item", "item_position")).alias("places"))
+    seeds = Lookup(listed, ["seed"], weight=F.size("places"))
+    runs = _seed_hits(texts, _bit_filter(seeds.rows, "seed"), rules.seed_words)
+    hits = seeds.join(runs).select("document", "position", F.inline("places"))
 
     # Where in the document the item would begin, were it copied unchanged around the seed.
     origins = F.sort_array(F.collect_set(F.col("position") - F.col("item_position")))
-    pairs = checkpoint(hits.groupBy("document", "item").agg(origins.alias("origins")))
+    pairs = stored(hits.groupBy("document", "item").agg(origins.alias("origins")), "seeded")
     suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
-    by_document = pairs.join(items, "item").groupBy("document").agg(suspects)
-    seeded = attach(texts, checkpoint(pairs.select("document").distinct()), ["document"], "left_semi")
+    by_document = items.join(pairs).groupBy("document").agg(suspects)
+    seeded = Lookup(pairs.select("document").distinct(), ["document"]).join(texts, "left_semi")
     matches = _alignments(F.col("text"), F.col("suspects"))
     aligned = seeded.join(by_document, "document").select("document", F.inline(matches))
 
@@ -133,10 +135,9 @@ def _passes(hashes: Runs, bit_filter: Broadcast) -> np.ndarray:
     return (bit_filter.value[bit >> 6] >> (bit & 63)) & 1 == 1
 
 
-def _word_chances(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """For each word of the items, the logarithm of its smoothed share of all words in the corpus."""
-    vocabulary = items.select(F.explode("words").alias("word")).distinct()
-    bit_filter = _bit_filter(vocabulary, "word")
+def _word_counts(texts: DataFrame, items: DataFrame) -> Lookup:
+    """How often the corpus has each word of the items, and as ``n_words`` how many in all."""
+    bit_filter = _bit_filter(items.select(F.explode("words").alias("word")), "word")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in pieces(batch["text"])):
@@ -146,13 +147,11 @@ def _word_chances(texts: DataFrame, items: DataFrame) -> DataFrame:
             yield pa.record_batch(list(np.unique(found, return_counts=True)), ["word", "n"])
 
     counts = texts.select("text").mapInArrow(count, "word bigint, n bigint")
-    counts = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    log_chance = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
-    return vocabulary.join(counts, "word", "left").select("word", log_chance.alias("log_chance"))
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return Lookup(totals, ["word"], n_words=F.sum("n"))
 
 
-def _seeds(items: DataFrame, chances: DataFrame, rules: LeakRules) -> DataFrame:
+def _seeds(items: DataFrame, counts: Lookup, rules: LeakRules) -> DataFrame:
     """The rare runs of each item, with their positions in it.
 
     Rarity follows from the words' frequencies rather than the run's own, because a run that is
@@ -162,9 +161,9 @@ def _seeds(items: DataFrame, chances: DataFrame, rules: LeakRules) -> DataFrame:
     words = items.select("item", F.posexplode("words").alias("item_position", "word"))
     runs = items.select("item", F.posexplode("runs").alias("item_position", "seed"))
     run = Window.partitionBy("item").orderBy("item_position").rowsBetween(0, rules.seed_words - 1)
-    run_chances = words.join(chances, "word").select(
-        *place, F.exp(F.sum("log_chance").over(run)).alias("chance")
-    )
+    share = (F.coalesce("n", F.lit(0)) + 1) / ((counts.totals["n_words"] or 0) + 1)
+    chance = F.product(share).over(run).alias("chance")
+    run_chances = counts.join(words, "left").select(*place, chance)
     is_stock = F.count_distinct("item") > rules.max_seed_items
     rated = runs.join(runs.groupBy("seed").agg(is_stock.alias("is_stock")), "seed")
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy("is_stock", "chance"))

@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.operators.joins import lookup_join
-from epimart.runtime import checkpoint, scratch_folder
+from epimart.runtime import scratch_folder
 
-BROADCAST_SETTING = "spark.epimart.llm.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 500_000
+IN_MEMORY_SETTING = "spark.epimart.llm.inMemoryRows"
+_DEFAULT_IN_MEMORY_ROWS = 500_000
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column with null as empty, and the replacement character for bytes that aren't UTF-8."""
+    """A text column with null as empty, and the replacement character for invalid UTF-8."""
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
 def document_key() -> Column:
-    """Tells documents apart even where their ids repeat. As a struct, it also joins on a null id."""
+    """Tells documents apart even where ids repeat. As a struct, it also joins on a null id."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
@@ -32,25 +32,36 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, weight: Column | None = None
-) -> DataFrame:
-    """Join rows to a narrow, already computed table that has one row per key.
+def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
+    """Whether this many narrow rows may be held in memory, as ``IN_MEMORY_SETTING`` decides."""
+    return n_rows <= int(spark.conf.get(IN_MEMORY_SETTING, str(_DEFAULT_IN_MEMORY_ROWS)))
 
-    The table is counted, and broadcast if it has no more rows than ``BROADCAST_SETTING`` allows.
-    Beyond that, both sides are shuffled with hot keys split. Where its rows vary in size, ``weight``
-    says for how many narrow rows each one counts.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    size = lookup.count() if weight is None else lookup.agg(F.sum(weight)).first()[0] or 0
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return lookup_join(rows, lookup, keys, how)
 
+class Lookup:
+    """A narrow table with one row per key, which is stored and counted in a single pass.
+
+    Where its rows vary in size, ``weight`` says for how many narrow rows each one counts. Further
+    aggregates are gathered on the way, and kept in ``totals``.
+    """
 
-def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` occurs in ``ids``."""
-    return attach(rows, checkpoint(ids.select("doc_id").distinct()), ["doc_id"], "left_semi")
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], weight: Column | int = 1, **totals: Column
+    ) -> None:
+        observation, size = Observation(), F.coalesce(F.sum(F.lit(weight)), F.lit(0))
+        aggregates = [total.alias(name) for name, total in {"size": size, **totals}.items()]
+        self.keys = list(keys)
+        self.rows = stored(rows.observe(observation, *aggregates), "lookup")
+        self.totals = observation.get
+
+    def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+        """Join ``rows``, as the left side, to the table or a part of it.
+
+        The table is broadcast if it ``fits_one_task``. Else both are shuffled, with hot keys split.
+        """
+        lookup = self.rows.where(where)
+        if fits_one_task(rows.sparkSession, self.totals["size"]):
+            return rows.join(F.broadcast(lookup), self.keys, how)
+        return lookup_join(rows, lookup, self.keys, how)
 
 
 def packed(documents: DataFrame, *keys: Column | str) -> DataFrame:

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import attach, document_key, packed, whole_text
+from epimart.llm.frames import Lookup, document_key, packed, stored, whole_text
 from epimart.llm.words import WORD_PATTERN
-from epimart.runtime import checkpoint
 
 # Expected copies are summed as whole multiples of 1 / _UNIT, so partitioning can't change the sum.
 _UNIT = 10**12
@@ -60,8 +59,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row as often as ``plan_mix`` says, numbered from 1 in a new or replaced ``copy_no``."""
     keys = ["document", "origin"]
-    taken = checkpoint(_draw(documents, recipe).where("copies > 0").select(*keys, "copies"))
-    rows = attach(packed(documents, *_keys()), taken, keys, "inner")
+    taken = Lookup(_draw(documents, recipe).where("copies > 0").select(*keys, "copies"), keys)
+    rows = taken.join(packed(documents, *_keys()))
     copied = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
     numbered = F.col("row").withField("copy_no", F.col("copy_no"))
     return copied.select(numbered.alias("row")).select("row.*")
@@ -116,9 +115,8 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     sized = documents.groupBy(*_keys(), size.alias("size")).agg(F.count("*").alias("n_rows"))
     order = [F.col("size"), F.xxhash64("document", F.lit(recipe.seed)), F.col("document")]
     # Range boundaries come from a sample, so they are fixed before being used twice.
-    line = checkpoint(
-        sized.repartitionByRange("origin", *order).withColumn("range_no", F.spark_partition_id())
-    )
+    ranged = sized.repartitionByRange("origin", *order)
+    line = stored(ranged.withColumn("range_no", F.spark_partition_id()), "line")
     ranges = line.groupBy("origin", "range_no").agg(
         F.sum(F.col("size") * F.col("n_rows")).alias("range_size"),
         F.count_if(F.col("size") > 0).alias("n_documents"),
@@ -128,11 +126,11 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("origin", F.lit(recipe.seed)), F.lit(_UNIT))
     range_total = F.col("rate") * F.col("n_documents")
-    earlier = F.sum(range_total).over(Window.partitionBy("origin").orderBy("range_no")) - range_total
+    so_far = F.sum(range_total).over(Window.partitionBy("origin").orderBy("range_no"))
     starts = (
         ranges.join(_targets(sources, recipe), "origin")
         .withColumn("rate", F.round(epochs * _UNIT).cast(_EXACT))
-        .withColumn("start", offset + earlier)
+        .withColumn("start", offset + so_far - range_total)
     )
 
     expected = F.when(F.col("size") > 0, F.col("rate")).otherwise(0)
@@ -142,5 +140,5 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     def passed(position: Column) -> Column:
         return F.call_function("div", position, F.lit(_UNIT))
 
-    placed = attach(line, checkpoint(starts), ["origin", "range_no"], "inner")
+    placed = Lookup(starts, ["origin", "range_no"]).join(line)
     return placed.withColumn("copies", passed(reached) - passed(reached - expected))

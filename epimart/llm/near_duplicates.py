@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, found with SetSketch and confirmed on full shingle sets.
 
 Documents with equal sets are collapsed first. The others meet in buckets, one for each band of
-registers that they share. Pairs are never listed, because one bucket may hold a third of the corpus:
+registers that they share. Pairs are never listed, since one bucket may hold a third of the corpus:
 
 1. Each bucket is assigned to its *anchor*, the group that has most of its members. The buckets of
    one anchor are worked on together, so a pair isn't compared once for every band.
@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.llm import setsketch
-from epimart.llm.frames import attach, packed, stored, whole_text, with_ids
+from epimart.llm.frames import Lookup, packed, stored, whole_text
+from epimart.llm.link_groups import LINKS, link_groups
 from epimart.llm.words import Runs, Words, bounds_of, mix, per_text, struct_of
-from epimart.operators.components import connected_components
-from epimart.runtime import checkpoint
+from epimart.runtime import small_frame
 
 BLOCK_SIZE = 200
 # A longer document takes up more than one place in a block, which bounds the memory of a tile.
@@ -73,15 +73,12 @@ def duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     sketches = stored(_sketches(texts, similarity), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = checkpoint(_copies(linkable))
-    members = _shared_buckets(attach(linkable, copies, ["doc_id", "fingerprint"], "left_anti"))
-    links = _links(members, stored(with_ids(texts, members), "candidates"), similarity, block_size)
-    groups = connected_components(links.union(copies.select("doc_id", "first_id")))
-
-    grouped = sketches.select("doc_id", "n_shingles").join(
-        groups.toDF("doc_id", "root"), "doc_id", "left"
-    )
-    return grouped.select(
+    repeated = _repeated_sets(linkable)
+    firsts = repeated.join(linkable, "left").where("first_id IS NULL OR doc_id = first_id")
+    links, n_links = _links(firsts, texts, similarity, block_size)
+    copies = repeated.join(linkable.select("doc_id", "fingerprint")).select("doc_id", "first_id")
+    groups = link_groups(links.union(copies), n_links + (repeated.totals["n_copies"] or 0))
+    return groups.join(sketches.select("doc_id", "n_shingles"), "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -95,12 +92,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Where the kept id has several rows, the one whose text sorts first stays.
     """
     fates = duplicate_groups(documents, similarity).groupBy("doc_id", "kept").count()
-    exceptions = checkpoint(fates.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"))
+    exceptions = Lookup(fates.dropna().where("NOT kept OR count > 1"), ["doc_id"])
     rows = packed(documents, F.col("doc_id").cast("bigint"))
-    repeated = attach(rows, exceptions.where("kept"), ["doc_id"], "left_semi")
+    repeated = exceptions.join(rows, "left_semi", where="kept")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row")))
     first_rows = repeated.withColumn("place", place).where("place = 1").select("row")
-    single_rows = attach(rows, exceptions, ["doc_id"], "left_anti").select("row")
+    single_rows = exceptions.join(rows, "left_anti").select("row")
     return single_rows.union(first_rows).select("row.*")
 
 
@@ -122,66 +119,83 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return described.select("doc_id", "sketch.*")
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents whose set also belongs to a smaller id, with the smallest as ``first_id``."""
-    firsts = sketches.groupBy("fingerprint").agg(
+def _repeated_sets(sketches: DataFrame) -> Lookup:
+    """The fingerprints that several rows have, each with the smallest of their ids."""
+    sets = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
     )
-    repeated = checkpoint(firsts.where("n_copies > 1").drop("n_copies"))
-    matched = attach(sketches.select("doc_id", "fingerprint"), repeated, ["fingerprint"], "inner")
-    return matched.where("doc_id > first_id")
-
-
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. Each is still a group of its own."""
-    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("anchor"), F.count("*").alias("n_members")
-    )
-    shared = checkpoint(buckets.where("n_members > 1").drop("n_members"))
-    members = attach(entries, shared, ["bucket"], "inner")
-    return stored(members.withColumn("group", F.col("doc_id")), "buckets")
+    return Lookup(sets.where("n_copies > 1"), ["fingerprint"], n_copies=F.sum("n_copies"))
 
 
 def _links(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Edges that connect the same documents as all verified pairs within the buckets would."""
+    sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> tuple[DataFrame, int]:
+    """Links that connect the same documents as all verified pairs would, and their number."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _merge_groups(tile, similarity)
 
-    links = members.select("doc_id", "group").limit(0)
+    entries = sketches.select(
+        "doc_id", F.col("doc_id").alias("group"), "n_shingles", F.explode("buckets").alias("bucket")
+    )
+    # At first every document is a group of its own.
+    buckets = _unsettled_buckets(entries, anchor=F.min("group"))
+    links, n_links = small_frame(texts.sparkSession, [], LINKS), 0
     for attempt in count():
-        seats = checkpoint(members.select("anchor", "doc_id", "group", "n_shingles").distinct())
-        anchors = checkpoint(_measure_anchors(seats, block_size, few_blocks=4**attempt))
-        n_blocks, is_crowded = anchors.agg(F.sum("blocks"), F.bool_or("is_crowded")).first()
-        tiles = attach(seats, anchors, ["anchor"], "inner").select(
-            "doc_id", "group", F.explode(_tiles(attempt, n_blocks or 0)).alias("tile")
+        members = _members(buckets.join(entries), texts)
+        seats = members.withColumn("anchor", F.explode(F.array_distinct("buckets.anchor")))
+        sizes = _anchor_sizes(seats, block_size, few_blocks=4**attempt)
+        tile = F.explode(_tiles(attempt, sizes.totals["blocks"] or 0)).alias("tile")
+        dealt = sizes.join(seats.drop("buckets")).select(tile, "group", "text")
+        found = Lookup(dealt.groupBy("tile").applyInArrow(compare, LINKS), ["doc_id", "root"])
+        links, n_links = links.union(found.rows), n_links + found.totals["size"]
+        if not sizes.totals["is_crowded"]:
+            return links, n_links
+
+        groups = link_groups(links, n_links)
+        links, n_links = groups.rows, groups.totals["size"]
+        entries = members.select("doc_id", "n_shingles", F.inline("buckets"))
+        entries = sizes.join(entries, "left_semi", where="is_crowded")
+        texts = members.select("doc_id", "text")
+        crowded = Lookup(entries.select("doc_id").distinct(), ["doc_id"]).join(texts, "left_semi")
+        entries = _unable_to_match(crowded, similarity).join(entries, "left_anti")
+        entries = groups.join(entries, "left").select(
+            "doc_id", F.coalesce("root", "doc_id").alias("group"), "n_shingles", "bucket"
         )
-        dealt = tiles.distinct().join(texts, "doc_id").groupBy("tile")
-        links = checkpoint(links.union(dealt.applyInArrow(compare, "doc_id bigint, group bigint")))
-        if not is_crowded:
-            return links
-        links = connected_components(links).toDF("doc_id", "group")
-        members = attach(members, anchors.where("is_crowded"), ["anchor"], "left_semi")
-        texts = _able_to_match(stored(with_ids(texts, members), "candidates"), similarity)
-        members = _unsettled_buckets(with_ids(members, texts), links)
+        largest = F.min_by("group", F.struct(-F.col("count"), "group"))
+        buckets = _unsettled_buckets(entries.groupBy("bucket", "group").count(), largest)
 
 
-def _measure_anchors(seats: DataFrame, block_size: int, few_blocks: int) -> DataFrame:
+def _unsettled_buckets(shares: DataFrame, anchor: Column) -> Lookup:
+    """From one row per bucket and group, the buckets that have several, with their anchors."""
+    buckets = shares.groupBy("bucket").agg(anchor.alias("anchor"), F.count("*").alias("n_groups"))
+    return Lookup(buckets.where("n_groups > 1").drop("n_groups"), ["bucket"])
+
+
+def _members(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The documents that have entries, each with its text and its ``buckets`` and their anchors."""
+    listed = entries.groupBy("doc_id").agg(
+        F.min("group").alias("group"),
+        F.max("n_shingles").alias("n_shingles"),
+        F.collect_set(F.struct("bucket", "anchor")).alias("buckets"),
+    )
+    weight = F.ceil(F.size("buckets") / 4)
+    return stored(Lookup(listed, ["doc_id"], weight).join(texts), "candidates")
+
+
+def _anchor_sizes(seats: DataFrame, block_size: int, few_blocks: int) -> Lookup:
     """How many blocks the members of each anchor's buckets fill, inside its group and outside."""
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_size))
-    blocks = F.sum(places) / block_size
     inner = F.sum(F.when(F.col("group") == F.col("anchor"), places).otherwise(0)) / block_size
     outer = F.sum(F.when(F.col("group") != F.col("anchor"), places).otherwise(0)) / block_size
-    measured = seats.groupBy("anchor").agg(
-        blocks.alias("blocks"),
+    sizes = seats.groupBy("anchor").agg(
+        (inner + outer).alias("blocks"),
         F.ceil(inner).alias("n_inner"),
         F.ceil(outer).alias("n_outer"),
         (outer > few_blocks).alias("is_crowded"),
     )
-    return measured.where("n_outer > 0")
+    totals = {"blocks": F.sum("blocks"), "is_crowded": F.bool_or("is_crowded")}
+    return Lookup(sizes.where("n_outer > 0"), ["anchor"], **totals)
 
 
 def _tiles(attempt: int, n_blocks: float) -> Column:
@@ -209,6 +223,7 @@ def _tiles(attempt: int, n_blocks: float) -> Column:
 
 def _merge_groups(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Point each group of a tile to the smallest that it turns out to be linked with."""
+    tile = tile.group_by(["group", "text"], use_threads=False).aggregate([])
     sets = similarity.sets(tile["text"].combine_chunks())
     sizes, registers = sets.sizes(), setsketch.sketch(sets)
     bands = similarity.bands(registers)
@@ -234,35 +249,21 @@ def _merge_groups(tile: pa.Table, similarity: Similarity) -> pa.Table:
             merged = groups[np.append(linked, own)]
             groups[np.isin(groups, merged)] = merged.min()
     moves = np.unique(np.stack([before, groups])[:, before != groups], axis=1)
-    return pa.table({"doc_id": moves[0], "group": moves[1]})
+    return pa.table({"doc_id": moves[0], "root": moves[1]})
 
 
-def _able_to_match(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the texts with so many shingles of their own that no other can be similar enough."""
+def _unable_to_match(texts: DataFrame, similarity: Similarity) -> Lookup:
+    """The documents with so many shingles of their own that no other can be similar enough."""
     sets = per_text(lambda batch: similarity.sets(batch).to_arrow(), "array<bigint>", F.col("text"))
-    keyed = texts.withColumn("owner", F.xxhash64("doc_id", "text"))
-    shingles = keyed.select("owner", sets.alias("set")).select(
-        "owner", F.size("set").alias("size"), F.explode("set").alias("shingle")
+    shingles = texts.select("doc_id", sets.alias("set")).select(
+        "doc_id", F.size("set").alias("size"), F.explode("set").alias("shingle")
     )
     holders = shingles.groupBy("shingle").agg(
-        F.min("owner").alias("owner"), F.min("size").alias("size"), F.count("*").alias("n_holders")
-    )
-    own = holders.where("n_holders = 1").groupBy("owner", "size").count()
-    hopeless = own.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold)
-    able = attach(keyed, checkpoint(hopeless.select("owner")), ["owner"], "left_anti")
-    return able.select("doc_id", "text")
-
-
-def _unsettled_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members, in their new groups, of the buckets that still hold more than one group."""
-    regrouped = members.drop("anchor", "group").join(groups, "doc_id", "left")
-    regrouped = checkpoint(regrouped.withColumn("group", F.coalesce("group", "doc_id")))
-    largest = F.min_by("group", F.struct(-F.col("count"), "group"))
-    buckets = (
-        regrouped.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(largest.alias("anchor"), F.count("*").alias("n_groups"))
+        F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("n")
     )
-    unsettled = checkpoint(buckets.where("n_groups > 1").drop("n_groups"))
-    return stored(attach(regrouped, unsettled, ["bucket"], "inner"), "buckets")
+    own = holders.where("n = 1").select("doc_id", "size")
+    # Each text adds a row without a size. An id with several texts may match through any of them.
+    documents = own.unionByName(texts.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    n_own, size = F.count("size"), F.max("size")
+    is_unable = (F.count("*") == n_own + 1) & ((size - n_own) / size < similarity.threshold)
+    return Lookup(documents.agg(is_unable.alias("is_unable")).where("is_unable"), ["doc_id"])

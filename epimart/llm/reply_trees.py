@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import attach, stored
-from epimart.runtime import checkpoint
+from epimart.llm.frames import Lookup, stored
 
 _MESSAGE = ["conv_id", "message_id"]
 
@@ -18,10 +17,12 @@ _MESSAGE = ["conv_id", "message_id"]
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into messages that form a chain.
 
-    Every row is a message, repeats included. They are ordered by turn, role and text, nulls last.
+    Every row with a ``conv_id`` is a message, repeats included. They are ordered by turn, role and
+    text, nulls last.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    turns = turns.dropna(subset="conv_id")
     numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
     parent_id = F.nullif(F.col("message_id") - 1, F.lit(0))
     return numbered.withColumns({"parent_id": parent_id, "score": F.lit(0.0)})
@@ -31,8 +32,8 @@ def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFra
     """The turns of the best root-to-leaf paths of each conversation, or with None of all paths.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    The result has ``conv_id``, ``branch``, ``branch_score``, ``turn`` from 0, ``role`` and ``text``.
-    Branches are numbered from 1 by falling mean score, then by falling length and by the leaf's id.
+    The result has ``conv_id``, ``branch``, ``branch_score``, ``turn``, ``role`` and ``text``. Turns
+    are numbered from 0, and branches from 1 by falling mean score, falling length and leaf id.
 
     A message whose parent is null or absent is a root, and a null or NaN score is 0. Messages
     without both ids, and those on or below a cycle of replies, are on no path. Of rows that repeat
@@ -61,7 +62,7 @@ def best_paths(messages: DataFrame, per_conversation: int | None = 1) -> DataFra
     return turns.select("conv_id", "branch", "branch_score", "turn", "role", "text")
 
 
-def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(nodes: DataFrame) -> tuple[DataFrame, list[Lookup]]:
     """The ``length`` and ``total`` score of the path down to each message that a root reaches.
 
     Also returns the tables of each message's ancestor 1, 2, 4, ... steps ``above``.
@@ -72,34 +73,32 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         F.lit(1).cast("bigint").alias("length"),
         F.col("score").alias("total"),
     )
-    is_done = F.col("above").isNull()
-    done, jumps, n_left = climbing.where(is_done), [], climbing.where(~is_done).count()
-    while n_left:
-        jumps.append(climbing.where(~is_done))
-        onward = done.union(jumps[-1]).toDF("conv_id", "above", "next", "more", "extra")
-        climbing = checkpoint(
-            attach(jumps[-1], onward, ["conv_id", "above"], "left").select(
-                *_MESSAGE,
-                F.col("next").alias("above"),
-                (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-                (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total"),
+    jumps: list[Lookup] = []
+    while True:
+        reached = Lookup(climbing, _MESSAGE, n_left=F.count("above"))
+        n_left = reached.totals["n_left"]
+        # Every pass brings some message to its root, until only cycles are left.
+        if not n_left or (jumps and n_left == jumps[-1].totals["n_left"]):
+            return reached.rows.where("above IS NULL").drop("above"), jumps
+        jumps.append(reached)
+        below = reached.rows.where("above IS NOT NULL")
+        onward = reached.join(below.toDF("conv_id", "own_id", "message_id", "n", "sum"), "left")
+        climbing = reached.rows.where("above IS NULL").union(
+            onward.selectExpr(
+                "conv_id", "own_id", "above", "n + coalesce(length, 0)", "sum + coalesce(total, 0)"
             )
         )
-        done = done.union(climbing.where(is_done))
-        n_arrived = climbing.where(is_done).count()
-        # Every pass brings some message to its root, until only cycles are left.
-        n_left = n_left - n_arrived if n_arrived else 0
-    return done.drop("above"), jumps
 
 
-def _unfold(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
-    """One row for each message on a leaf's path. The longest jumps come first, while rows are few."""
+def _unfold(leaves: DataFrame, jumps: Sequence[Lookup]) -> DataFrame:
+    """One row for each message on a leaf's path. Long jumps come first, while rows are few."""
     steps = leaves
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "turn")
-        above = F.struct(F.col("above").alias("message_id"), (F.col("turn") - 2**level).alias("turn"))
+        earlier = F.col("turn") - 2**level
+        above = F.struct(F.col("above").alias("message_id"), earlier.alias("turn"))
         reached = F.filter(F.array(here, above), lambda step: step.turn >= 0)
-        steps = steps.join(jump.select(*_MESSAGE, "above"), _MESSAGE, "left").select(
+        steps = steps.join(jump.rows.select(*_MESSAGE, "above").dropna(), _MESSAGE, "left").select(
             "conv_id", "branch", "branch_score", F.inline(reached)
         )
     return steps

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from epimart.llm.frames import attach
+from epimart.llm.frames import Lookup
 from epimart.llm.warc_records import GZIP, Gap, Record, encode_record, salvage
-from epimart.runtime import checkpoint
 
 MIN_REVISIT_BYTES = 100
 FILE_MEGABYTES = 16
@@ -31,7 +30,9 @@ _COMPRESSION_LEVEL = 3
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _NOT_IN_URL = re.compile(r"[\x00-\x20\x7f\s]")
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"(?im)^content-length: *([0-9]{1,18})\r?$")
 _ENTRY = pa.schema(
     {
@@ -75,9 +76,9 @@ def write_archives(
         .groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
     )
-    repeated = checkpoint(originals.where("first_id < last_id").drop("last_id"))
+    repeated = Lookup(originals.where("first_id < last_id").drop("last_id"), ["digest"])
     refers_to = F.when(F.col("page_id") > F.col("first_id"), F.col("first_id"))
-    records = attach(rows, repeated, ["digest"], "left").select(
+    records = repeated.join(rows, "left").select(
         "page_id", "url", "payload", "digest", refers_to.alias("refers_to")
     )
 

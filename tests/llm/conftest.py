@@ -2,16 +2,16 @@
 
 import pytest
 
-from epimart.llm.frames import BROADCAST_SETTING
+from epimart.llm.frames import IN_MEMORY_SETTING
 
 
 @pytest.fixture
 def no_broadcasts(spark, configure):
     """Make every join take the way that it takes when its lookup table is large."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set(BROADCAST_SETTING, "-1")
+    spark.conf.set(IN_MEMORY_SETTING, "-1")
     yield
-    spark.conf.unset(BROADCAST_SETTING)
+    spark.conf.unset(IN_MEMORY_SETTING)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
