@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import Lookup, document_key, packed, stored
+from epimart.llm.frames import Lookup, document_key, packed, stored_compactly
 
 MAX_DISTANCE = 200
 PLACEHOLDER = "[REDACTED]"
@@ -192,7 +192,7 @@ def _reported_parts(
     Positions are cut into bins no wider than a part's reach, so whatever a bin holds can be reduced
     to its first start and last end. A part then meets one row per bin, however dense the text is.
     """
-    parts = stored(_parts(documents, detectors), "credential_parts")
+    parts = stored_compactly(_parts(documents, detectors), "credential_parts")
     is_secret = F.col("role") == SECRET
     reach = F.col("start") - max_distance, F.col("end") + max_distance
 

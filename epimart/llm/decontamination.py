@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.llm.alignment import MATCH, align
-from epimart.llm.frames import Lookup, document_key, packed, stored, whole_text
+from epimart.llm.frames import Lookup, document_key, packed, stored_compactly, whole_text
 from epimart.llm.words import Runs, Words, per_text, pieces, struct_of
 
 _FILTER_BITS = 1 << 26
@@ -90,7 +90,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Data
 
     # Where in the document the item would begin, were it copied unchanged around the seed.
     origins = F.sort_array(F.collect_set(F.col("position") - F.col("item_position")))
-    pairs = stored(hits.groupBy("document", "item").agg(origins.alias("origins")), "seeded")
+    pairs = hits.groupBy("document", "item").agg(origins.alias("origins"))
+    pairs = stored_compactly(pairs, "seeded")
     suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
     by_document = items.join(pairs).groupBy("document").agg(suspects)
     seeded = Lookup(pairs.select("document").distinct(), ["document"]).join(texts, "left_semi")

@@ -10,6 +10,7 @@ from epimart.runtime import scratch_folder
 
 IN_MEMORY_SETTING = "spark.epimart.llm.inMemoryRows"
 _DEFAULT_IN_MEMORY_ROWS = 500_000
+_FILES_PER_CORE = 4
 
 
 def whole_text(name: str = "text") -> Column:
@@ -32,6 +33,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_compactly(rows: DataFrame, label: str) -> DataFrame:
+    """``stored`` for a table far smaller than the corpus, which would scatter into tiny files."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored(rows.coalesce(_FILES_PER_CORE * n_cores), label)
+
+
 def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
     """Whether this many narrow rows may be held in memory, as ``IN_MEMORY_SETTING`` decides."""
     return n_rows <= int(spark.conf.get(IN_MEMORY_SETTING, str(_DEFAULT_IN_MEMORY_ROWS)))
@@ -50,7 +57,7 @@ class Lookup:
         observation, size = Observation(), F.coalesce(F.sum(F.lit(weight)), F.lit(0))
         aggregates = [total.alias(name) for name, total in {"size": size, **totals}.items()]
         self.keys = list(keys)
-        self.rows = stored(rows.observe(observation, *aggregates), "lookup")
+        self.rows = stored_compactly(rows.observe(observation, *aggregates), "lookup")
         self.totals = observation.get
 
     def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import Lookup, document_key, packed, stored, whole_text
+from epimart.llm.frames import Lookup, document_key, packed, stored_compactly, whole_text
 from epimart.llm.words import WORD_PATTERN
 
 # Expected copies are summed as whole multiples of 1 / _UNIT, so partitioning can't change the sum.
@@ -116,7 +116,7 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     order = [F.col("size"), F.xxhash64("document", F.lit(recipe.seed)), F.col("document")]
     # Range boundaries come from a sample, so they are fixed before being used twice.
     ranged = sized.repartitionByRange("origin", *order)
-    line = stored(ranged.withColumn("range_no", F.spark_partition_id()), "line")
+    line = stored_compactly(ranged.withColumn("range_no", F.spark_partition_id()), "line")
     ranges = line.groupBy("origin", "range_no").agg(
         F.sum(F.col("size") * F.col("n_rows")).alias("range_size"),
         F.count_if(F.col("size") > 0).alias("n_documents"),

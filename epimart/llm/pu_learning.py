@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import stored, whole_text
+from epimart.llm.frames import stored_compactly, whole_text
 
 MAX_EXAMPLES = 10_000
 
@@ -58,7 +58,7 @@ def training_examples(documents: DataFrame, positive_ids: DataFrame, limit: int)
     # The two limits bound the broadcast.
     rows = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(roles), "doc_id")
     examples = rows.groupBy(*roles.columns).agg(F.min("text").alias("text"))
-    return stored(examples, "examples")
+    return stored_compactly(examples, "examples")
 
 
 def fit(
