@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that a stage doesn't name pass through it unchanged, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from epimart.llm.mixing import mix_sources
 from epimart.llm.near_duplicates import drop_near_duplicates
 from epimart.llm.quality import drop_low_quality
 from epimart.llm.queries import RECIPE, quality_model, read_corpus_table
+from epimart.runtime import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
