@@ -26,9 +26,9 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector(NamedTuple):
     """One kind of part, found as the leftmost non-overlapping matches of a Java pattern.
 
-    A match is dropped if its group ``value_group`` is shorter than ``min_length``. The pattern must
-    not match empty text. If every match holds one of some strings, naming them as ``needs`` spares
-    all other texts the search.
+    The part is the match's group ``value_group``, which must end the match and not be empty. It is
+    dropped if it is shorter than ``min_length``. If every match holds one of some strings, naming
+    them as ``needs`` spares all other texts the search.
     """
 
     kind: str
@@ -57,15 +57,18 @@ WEAK_DETECTORS = (
         "account",
         IDENTIFIER,
         False,
-        f"(?i)(?:user(?:_?name|_?id)?|login|(?:client|account|key)_?id){_IS}[A-Za-z0-9_.@-]+",
+        f"(?i)(?:user(?:_?name|_?id)?|login|(?:client|account|key)_?id){_IS}([A-Za-z0-9_.@-]+)",
+        value_group=1,
         needs=_SIGNS,
     ),
+    # A value under a vaguer name than the strong keywords, or too short to count alone.
     Detector(
         "passcode",
         SECRET,
         False,
-        f"(?i)(?:pwd|pass(?:phrase)?|_key){_IS}{_VALUE}+"
-        f"|(?:{_KEYWORD}){_IS}{_VALUE}{{1,5}}+(?!{_VALUE})",
+        f"(?i)(?:(?:pwd|pass(?:phrase)?|access_?key){_IS}|(?:{_KEYWORD}){_IS}(?!{_VALUE}{{6}}))"
+        f"({_VALUE}+)",
+        value_group=1,
         needs=_SIGNS,
     ),
     # The "name:password" of a URL, whose host is then the complementary part.
@@ -82,7 +85,8 @@ WEAK_DETECTORS = (
         "endpoint",
         ENDPOINT,
         False,
-        rf"(?i)(?<=://)(?:[^\s/@]++@)?{_HOST}|(?:host|server|endpoint){_IS}{_HOST}(?!://)",
+        rf"(?i)(?:://(?:[^\s/@]++@)?|(?:host|server|endpoint){_IS})({_HOST})(?!://)",
+        value_group=1,
         needs=_SIGNS,
     ),
 )
@@ -98,7 +102,7 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``, by start and then in the order of the detectors.
 
-    A span has the ``start`` and ``end`` of a whole match, in code points from 0 with the end
+    A span has the ``start`` and ``end`` of a found value, in code points from 0 with the end
     excluded, and its ``kind``. It ``is_linked`` if at most ``max_distance`` characters part it from
     a complementary part in its scope: secrets complement identifiers and endpoints. A text without
     findings, or a null one, has an empty list.
@@ -138,7 +142,7 @@ def redact_secrets(
 
 
 def _matches(detector: Detector, number: int) -> Column:
-    """For each match: how many characters lie between it and the one before, and its length."""
+    """For each match: how far its end is from that of the one before, and its value's length."""
     values = F.regexp_extract_all("text", F.lit(detector.pattern), detector.value_group)
     pieces = F.arrays_zip(
         F.split("text", detector.pattern).alias("before"),
@@ -150,8 +154,8 @@ def _matches(detector: Detector, number: int) -> Column:
         lambda piece, match_no: F.struct(
             F.lit(number).alias("detector"),
             match_no.alias("match_no"),
-            F.length(piece.before).alias("skipped"),
-            F.length(piece.match).alias("length"),
+            (F.length(piece.before) + F.length(piece.match)).alias("advance"),
+            F.length(piece.value).alias("length"),
             (F.length(piece.value) >= detector.min_length).alias("is_valid"),
         ),
     )
@@ -172,7 +176,7 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .repartition("document")
     )
     of_kind = Window.partitionBy("document", "detector").orderBy("match_no")
-    end = F.sum(F.col("skipped") + F.col("length")).over(of_kind).cast("int")
+    end = F.sum("advance").over(of_kind).cast("int")
     placed = matches.withColumns({"end": end, "start": end - F.col("length")}).where("is_valid")
     scope = F.count_if(F.col("detector") < 0).over(Window.partitionBy("document").orderBy("start"))
 

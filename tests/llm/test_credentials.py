@@ -27,7 +27,7 @@ STRONG_RULES = {
 
 def strong_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(), match.end(), kind)
+        (*match.span(group), kind)
         for kind, (pattern, group, least) in STRONG_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -38,10 +38,11 @@ def strong_spans(text: str | None) -> list[tuple]:
 def all_spans(text: str, distance: int) -> list[tuple]:
     """Compare every part with every other, in a text whose scopes are parted by empty lines."""
     parts = [
-        (match.start(), match.end(), detector, text[: match.start()].count("\n\n"))
+        (start, end, detector, text[:start].count("\n\n"))
         for detector in DETECTORS
         for match in re.finditer(detector.pattern, text, re.ASCII)
-        if len(match[detector.value_group]) >= detector.min_length
+        for start, end in [match.span(detector.value_group)]
+        if end - start >= detector.min_length
     ]
     spans = []
     for start, end, detector, scope in parts:
@@ -114,8 +115,8 @@ def test_odd_rows(spark):
 @pytest.mark.usefixtures("either_join")
 def test_redaction_replaces_each_stretch_once(spark):
     cases = [
-        (1, f'😀 token = "{HEX_KEY}" é {ACCESS_ID}', '😀 [REDACTED]" é [REDACTED]'),
-        (1, "user=bob pwd=x.", "[REDACTED] [REDACTED]"),
+        (1, f'😀 token = "{HEX_KEY}" é {ACCESS_ID}', '😀 token = "[REDACTED]" é [REDACTED]'),
+        (1, "user=bob pwd=x.", "user=[REDACTED] pwd=[REDACTED]"),
         *[(None, f"{HEX_KEY}{ACCESS_ID} end", "[REDACTED] end")] * 2,
     ]
     redacted = redact_secrets(documents(spark, [*ODD_ROWS, *(case[:2] for case in cases)]))
