@@ -41,7 +41,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, folder):
         removed.append(ids - rows.keys())
         ids = set(rows)
     assert removed == [set(range(400, 440)), {500, 501}, {600}, set()]
-    assert rows[700].text.endswith(" [REDACTED]")
+    assert rows[700].text.endswith(" password=[REDACTED]")
     assert all(row.n_chars == len(row.text) for row in rows.values())
 
     mixed = corpus_pipeline.run(spark, folder).collect()
