@@ -40,7 +40,7 @@ def words_of(text: str | None) -> list[str]:
 
 LONG_TEXT = prose("long", 150_000)
 ODD_TEXTS = (
-    *(None, "", " \t\r\n\x0b\x0c", "one", "ONE", "Ünï ünï x y \x00 😀😀 é"),
+    *(None, "", " \t\r\n\x0b\x0c", "one", "ONE", "Ünï ünï\u00a0x\u2028y \x00 😀😀 e\u0301"),
     *("a a a a a a a a", "x" * 70_000, LONG_TEXT),
 )
 # Null ids, repeated rows, and one id with two texts.

@@ -10,7 +10,7 @@ from epimart.llm.mixing import Recipe, mix_sources, plan_mix
 from epimart.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, counted, table_rows, with_clashing_columns, words_of
 
-SOURCES = ["a", "B", "é", "￿", "😀", "", None]
+SOURCES = ["a", "B", "é", "\uffff", "😀", "", None]
 ROWS = [(n, "w " * (1 + n * 37 % 90), "hot" if n % 2 else SOURCES[n % 7]) for n in range(600)]
 
 

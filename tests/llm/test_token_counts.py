@@ -38,7 +38,7 @@ def test_odd_texts_count_alike_however_their_pre_tokens_are_joined(spark, path,
     fragments = [
         *("<|endoftext|>", "<|", "|>", "'s", "'LL", "'", "word", "É", "12", "²", "!", "漢", "😀"),
         *" " * 4,
-        *"\n\t\r\x1c\x85  ​́\U00016ea0\U000323b0",
+        *"\n\t\r\x1c\x85\u00a0\u2003\u200b\u0301\U00016ea0\U000323b0",
     ]
     draw = random.Random(5)
     rows = [*ODD_ROWS, *((n, "".join(draw.choices(fragments, k=n % 20))) for n in range(900))]

@@ -83,7 +83,7 @@ def test_gaps_are_quarantined_with_their_bytes(spark, tmp_path):
     assert sorted(gaps.collect()) == [(0, 4, b"junk"), (len(ZIPPED[0]), 40, ZIPPED[1][:40])]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=400, derandomize=True)
 @given(st.sampled_from([PLAIN, ZIPPED]), st.integers(0, 1400), st.integers(0, 300), st.binary())
 def test_damage_costs_only_the_records_that_it_touches(units, start, n_lost, noise):
     whole = b"".join(units)

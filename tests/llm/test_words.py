@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from epimart.llm.words import WORD_CHARACTER, Words, pieces
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("abé😀\x00 \n\x0b\x1c ", max_size=40), min_size=1)
+TEXTS = st.lists(st.none() | st.text("abé😀\x00 \n\x0b\x1c\u00a0", max_size=40), min_size=1)
 
 
 def first_places(values) -> list[int]:
@@ -39,7 +39,7 @@ def test_ngrams_stay_within_their_text(texts, n):
 
 
 def test_normalized_words_ignore_case_and_punctuation():
-    texts = pa.array(["“Éclair”—NO.1, 漢字", "éclair no 1 漢 字"])
+    texts = pa.array(["“Éclair”—NO.1,\u00a0漢字", "éclair no 1 漢 字"])
     first, second = Words.normalized(texts).hashes().split()
     assert len(first) == 5
     assert first.tolist() == second.tolist()
