@@ -81,10 +81,10 @@ def test_a_file_is_split_unless_a_field_spans_lines(spark, tmp_path, configure,
 def test_a_stray_quote_costs_neither_the_splitting_nor_a_pass(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
     path = write(tmp_path, "a,b,c\n" + "plain,1,2\n" * 200 + '5" x,1,2\n')
-    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
-    before = set(jobs())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", path)
     rows = read_csv(spark, path, SCHEMA)
-    assert set(jobs()) <= before
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(path)
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
     assert set(values(rows.select("name"))) == {"plain", '5" x'}
 
