@@ -10,61 +10,25 @@ inside the scanning task, from a broadcast of bounded size. Only the rare ones a
 
 import json
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from epimart.llm.frames import stored, whole_text
-from epimart.llm.words import Runs, bounds_of, per_text, pieces, struct_of
+from epimart.llm.pre_tokens import PreTokenizer
+from epimart.llm.words import Runs, per_text, pieces, struct_of
 
 MAX_COMMON = 250_000
 PROBED_DOCUMENTS = 30_000
 
-# How byte-level BPE tokenizers cut text into pre-tokens.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FREQUENCIES = "array<struct<pre_token: string, frequency: bigint>>"
 
 
-class PreTokenizer:
-    """Cuts text where a tokenizer does. Each of its special strings is one pre-token."""
-
-    def __init__(self, definition: dict):
-        cutter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-        is_plain = cutter.get("use_regex", True) and not cutter.get("add_prefix_space")
-        if definition["normalizer"] or cutter.get("type") != "ByteLevel" or not is_plain:
-            raise ValueError("the tokenizer must be byte-level, without normalizer or added space")
-        if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
-            raise ValueError("special tokens that depend on their neighbours aren't supported")
-        specials = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
-        self._pattern = regex.compile(_PATTERN)
-        self._agreed: set[str] = set()
-
-    def cut(self, text: str) -> list[str]:
-        parts = self._specials.split(text)
-        found = self._cut_plain(parts[0])
-        for special, plain in zip(parts[1::2], parts[2::2], strict=True):
-            found += [special, *self._cut_plain(plain)]
-        return found
-
-    def _cut_plain(self, text: str) -> list[str]:
-        """The pattern is much faster than the library, but may know another version of Unicode."""
-        for character in () if text.isascii() else set(text) - self._agreed:
-            probe = character.join("a1!\ta")
-            if self._pattern.findall(probe) != _cut_by_library(probe):
-                return _cut_by_library(text)
-            self._agreed.add(character)
-        return self._pattern.findall(text, concurrent=False)
-
-
 def count_tokens(
     documents: DataFrame,
     tokenizer_path: str,
@@ -110,17 +74,11 @@ def count_tokens(
     )
 
 
-def _cut_by_library(text: str) -> list[str]:
-    cuts = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-    return [text[start:end] for _, (start, end) in cuts]
-
-
 def _frequencies(texts: pa.Array, cutter: PreTokenizer) -> tuple[pa.DictionaryArray, Runs]:
     """The distinct pre-tokens of each text, and how often the text has each of them."""
-    cuts = [cutter.cut(text) for text in texts.to_pylist()]
-    encoded = pa.array(list(chain.from_iterable(cuts)), pa.string()).dictionary_encode()
-    numbers = Runs(encoded.indices.to_numpy(), bounds_of([len(cut) for cut in cuts]))
-    distinct, counts = numbers.counted()
+    cuts = cutter.cut(texts)
+    encoded = cuts.values.dictionary_encode()
+    distinct, counts = Runs(encoded.indices.to_numpy(), cuts.offsets.to_numpy()).counted()
     pre_tokens = pa.DictionaryArray.from_arrays(distinct.values, encoded.dictionary)
     return pre_tokens, Runs(counts, distinct.bounds)
 

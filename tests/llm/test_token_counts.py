@@ -4,13 +4,16 @@ import json
 import os
 import random
 import sys
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from epimart.llm import queries
-from epimart.llm.token_counts import PreTokenizer, count_tokens
+from epimart.llm.pre_tokens import PreTokenizer
+from epimart.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_ROWS, counted, documents, table_rows
 
 
@@ -46,13 +49,37 @@ def test_odd_texts_count_alike_however_their_pre_tokens_are_joined(spark, path,
     assert counted(result.collect()) == counted(encoded(rows, path))
 
 
-def test_text_is_cut_like_the_tokenizer_across_unicode(path):
+def cut(texts: list[str], path: str) -> list[list[str]]:
     cutter = PreTokenizer(json.loads(Path(path).read_text(encoding="utf-8")))
+    return cutter.cut(pa.array(texts, pa.string())).to_pylist()
+
+
+def cut_by_library(texts: list[str], path: str) -> list[list[str]]:
     library = Tokenizer.from_file(path).pre_tokenizer
-    for code_point in [*range(0x3100), *range(0xE000, sys.maxunicode, 53)]:
-        text = chr(code_point).join("a 1!'\n")
-        cuts = [text[start:end] for _, (start, end) in library.pre_tokenize_str(text)]
-        assert cutter.cut(text) == cuts
+    return [[text[slice(*span)] for _, span in library.pre_tokenize_str(text)] for text in texts]
+
+
+def test_text_is_cut_like_the_tokenizer_across_unicode(path):
+    code_points = [*range(0x3100), *range(0xE000, sys.maxunicode, 53)]
+    texts = [chr(code_point).join("a 1!'\n") for code_point in code_points]
+    assert cut(texts, path) == cut_by_library(texts, path)
+
+
+def test_every_short_text_is_cut_like_the_tokenizer_whatever_its_neighbours(path):
+    texts = ["".join(text) for size in range(6) for text in product("'slre1! \né", repeat=size)]
+    texts += ["I'm sure they'd've said 'twas we'LL, isn't it"]
+    assert cut(texts, path) == cut_by_library(texts, path)
+
+
+def test_special_strings_are_cut_out_within_one_text_only(path):
+    special = "<|endoftext|>"
+    assert cut([f"a  {special}'s{special}{special} ", "", "<|endof", "text|>"], path) == [
+        ["a", "  ", special, "'s", special, special, " "],
+        [],
+        ["<|", "endof"],
+        ["text", "|>"],
+    ]
+    assert cut([], path) == []
 
 
 def test_no_documents_give_no_counts(spark, path):
