@@ -39,7 +39,7 @@ def stored_compactly(rows: DataFrame, label: str) -> DataFrame:
     return stored(rows.coalesce(_FILES_PER_CORE * n_cores), label)
 
 
-def fits_one_task(spark: SparkSession, n_rows: int) -> bool:
+def fits_in_memory(spark: SparkSession, n_rows: int) -> bool:
     """Whether this many narrow rows may be held in memory, as ``IN_MEMORY_SETTING`` decides."""
     return n_rows <= int(spark.conf.get(IN_MEMORY_SETTING, str(_DEFAULT_IN_MEMORY_ROWS)))
 
@@ -63,10 +63,10 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """Join ``rows``, as the left side, to the table or a part of it.
 
-        The table is broadcast if it ``fits_one_task``. Else both are shuffled, with hot keys split.
+        The table is broadcast if it ``fits_in_memory``. Else both are shuffled and hot keys split.
         """
         lookup = self.rows.where(where)
-        if fits_one_task(rows.sparkSession, self.totals["size"]):
+        if fits_in_memory(rows.sparkSession, self.totals["size"]):
             return rows.join(F.broadcast(lookup), self.keys, how)
         return lookup_join(rows, lookup, self.keys, how)
 

@@ -1,34 +1,50 @@
-"""The groups that links between documents form."""
+"""The groups that links between documents form.
+
+Each task first contracts the links that it holds into stars, a bounded number at a time. The
+distributed method then joins the stars that share a document, which takes few passes since most
+groups are whole by then.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epimart.llm.frames import Lookup, fits_one_task
+from epimart.llm.frames import Lookup
 from epimart.operators.components import connected_components
 
 LINKS = "doc_id bigint, root bigint"
+LINKS_AT_ONCE = 500_000
 
 
-def link_groups(links: DataFrame, n_links: int) -> Lookup:
+def link_groups(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Lookup:
     """Each linked ``doc_id`` with ``root``, the smallest id of its group, which itself has no row.
 
-    ``n_links`` is an upper bound on the number of links. Few enough are settled by one task, which
-    saves the dozens of shuffles that the distributed method takes even then.
+    Links may repeat, point either way, or join a document to itself, and one with a null end is
+    ignored. ``links_at_once`` bounds a task's memory, and doesn't change the result.
     """
-    if fits_one_task(links.sparkSession, n_links):
-        return Lookup(links.repartition(1).mapInArrow(_settle, LINKS), ["doc_id"])
-    return Lookup(connected_components(links).toDF("doc_id", "root"), ["doc_id"])
+    # Rebalancing brings a root's links together, but splits those of a root that has very many.
+    gathered = links.dropna().hint("rebalance", "root")
+    stars = gathered.mapInArrow(partial(_contract, links_at_once=links_at_once), LINKS)
+    return Lookup(connected_components(stars).toDF("doc_id", "root"), ["doc_id"])
+
+
+def _contract(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if sum(part.shape[1] for part in held) >= links_at_once:
+            yield _stars(np.hstack(held))
+            held = []
+    if held:
+        yield _stars(np.hstack(held))
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars(links: np.ndarray) -> pa.RecordBatch:
     """Hook the larger root of each link under the smaller, and flatten, until no link is left."""
-    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not parts:
-        return
-    ids, ends = np.unique(np.hstack(parts), return_inverse=True)
+    ids, ends = np.unique(links, return_inverse=True)
     ends, roots = ends.reshape(2, -1), np.arange(len(ids))
     while (ends[0] != ends[1]).any():
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -36,4 +52,4 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = roots[roots]
         ends = roots[ends]
     is_member = ids != ids[roots]
-    yield pa.record_batch({"doc_id": ids[is_member], "root": ids[roots][is_member]})
+    return pa.record_batch({"doc_id": ids[is_member], "root": ids[roots][is_member]})

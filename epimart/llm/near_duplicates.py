@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.llm import setsketch
-from epimart.llm.frames import Lookup, packed, stored, whole_text
+from epimart.llm.frames import Lookup, packed, stored, stored_compactly, whole_text
 from epimart.llm.link_groups import LINKS, link_groups
 from epimart.llm.words import Runs, Words, bounds_of, mix, per_text, struct_of
 from epimart.runtime import small_frame
@@ -75,9 +75,9 @@ def duplicate_groups(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     repeated = _repeated_sets(linkable)
     firsts = repeated.join(linkable, "left").where("first_id IS NULL OR doc_id = first_id")
-    links, n_links = _links(firsts, texts, similarity, block_size)
+    links = _links(firsts, texts, similarity, block_size)
     copies = repeated.join(linkable.select("doc_id", "fingerprint")).select("doc_id", "first_id")
-    groups = link_groups(links.union(copies), n_links + (repeated.totals["n_copies"] or 0))
+    groups = link_groups(links.union(copies))
     return groups.join(sketches.select("doc_id", "n_shingles"), "left").select(
         "doc_id",
         "n_shingles",
@@ -124,13 +124,13 @@ def _repeated_sets(sketches: DataFrame) -> Lookup:
     sets = sketches.groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
     )
-    return Lookup(sets.where("n_copies > 1"), ["fingerprint"], n_copies=F.sum("n_copies"))
+    return Lookup(sets.where("n_copies > 1"), ["fingerprint"])
 
 
 def _links(
     sketches: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
-) -> tuple[DataFrame, int]:
-    """Links that connect the same documents as all verified pairs would, and their number."""
+) -> DataFrame:
+    """Links that connect the same documents as all verified pairs would."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _merge_groups(tile, similarity)
@@ -140,20 +140,20 @@ def _links(
     )
     # At first every document is a group of its own.
     buckets = _unsettled_buckets(entries, anchor=F.min("group"))
-    links, n_links = small_frame(texts.sparkSession, [], LINKS), 0
+    links = small_frame(texts.sparkSession, [], LINKS)
     for attempt in count():
         members = _members(buckets.join(entries), texts)
         seats = members.withColumn("anchor", F.explode(F.array_distinct("buckets.anchor")))
         sizes = _anchor_sizes(seats, block_size, few_blocks=4**attempt)
         tile = F.explode(_tiles(attempt, sizes.totals["blocks"] or 0)).alias("tile")
         dealt = sizes.join(seats.drop("buckets")).select(tile, "group", "text")
-        found = Lookup(dealt.groupBy("tile").applyInArrow(compare, LINKS), ["doc_id", "root"])
-        links, n_links = links.union(found.rows), n_links + found.totals["size"]
+        found = dealt.groupBy("tile").applyInArrow(compare, LINKS)
+        links = links.union(stored_compactly(found, "links"))
         if not sizes.totals["is_crowded"]:
-            return links, n_links
+            return links
 
-        groups = link_groups(links, n_links)
-        links, n_links = groups.rows, groups.totals["size"]
+        groups = link_groups(links)
+        links = groups.rows
         entries = members.select("doc_id", "n_shingles", F.inline("buckets"))
         entries = sizes.join(entries, "left_semi", where="is_crowded")
         texts = members.select("doc_id", "text")
