@@ -10,6 +10,7 @@ inside the scanning task, from a broadcast of bounded size. Only the rare ones a
 
 import json
 from collections.abc import Iterator
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -89,8 +90,8 @@ def _tally(cutter: PreTokenizer, known: Broadcast | None) -> Column:
     def apply(texts: pa.Array) -> pa.Array:
         pre_tokens, counts = _frequencies(texts, cutter)
         lookup = known.value if known else {}
-        distinct = [lookup.get(pre_token, 0) for pre_token in pre_tokens.dictionary.to_pylist()]
-        n_pieces = np.array(distinct, np.int64)[pre_tokens.indices.to_numpy()]
+        distinct = map(lookup.get, pre_tokens.dictionary.to_numpy(zero_copy_only=False), repeat(0))
+        n_pieces = np.fromiter(distinct, np.int64)[pre_tokens.indices.to_numpy()]
         rare = counts.where(n_pieces == 0)
         entries = struct_of(
             pre_token=pre_tokens.filter(n_pieces == 0).dictionary_decode(), frequency=rare.values
