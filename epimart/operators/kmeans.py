@@ -7,7 +7,8 @@ aggregation for all attempts, and only their centres are collected.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ _TRIAL_ITERATIONS = 4
 _SETTLED_SHARE = 0.005
 
 Centres = list[list[float]]
+Distances = Callable[[str], Column]
 
 
 class NotSettledError(RuntimeError):
@@ -45,28 +47,29 @@ def kmeans(
     they are read many times. All ``k`` clusters occur if there are that many distinct points.
     """
     located = points.withColumn("_point", F.array(*features))
-    attempts = [_Attempt([], seeds) for seeds in _seeds(located, key, k)]
+    distances = partial(_squared_distances, k=k, n_features=len(features))
+    attempts = [_Attempt([], seeds) for seeds in _seeds(located, key, k, distances)]
     if not attempts:
-        return _assign(located, _Attempt([], []))
+        return _assign(located, _Attempt([], []), distances)
     for iteration in range(iterations):
-        ranked = _lloyd_step(located, features, attempts)
+        ranked = _lloyd_step(located, features, attempts, distances)
         best, _, is_settled = ranked[0]
         if iteration >= _TRIAL_ITERATIONS:
             if is_settled:
-                return _assign(located, best)
+                return _assign(located, best, distances)
             ranked = ranked[: (len(ranked) + 1) // 2]
         attempts = [following for _, following, _ in ranked]
     raise NotSettledError(f"the clusters were still moving after {iterations} iterations")
 
 
-def _seeds(located: DataFrame, key: str, k: int) -> list[Centres]:
+def _seeds(located: DataFrame, key: str, k: int, distances: Distances) -> list[Centres]:
     """Each attempt's first centres, drawn in proportion to the squared distance from the others.
 
     Every point draws a waiting time at that rate, and the shortest wins.
     """
     seeds: list[Centres] = [[] for _ in range(_ATTEMPTS)]
     for step in range(k):
-        odds = F.coalesce(F.array_min(_squared_distances(F.col("_centres"))), F.lit(1.0))
+        odds = F.coalesce(F.array_min(distances("_centres")), F.lit(1.0))
         uniform = (F.shiftrightunsigned(F.xxhash64(key, "_attempt", F.lit(step)), 11) + 1) / 2.0**53
         drawn = (
             located.select("*", F.posexplode(_constant(seeds, 3)).alias("_attempt", "_centres"))
@@ -80,13 +83,13 @@ def _seeds(located: DataFrame, key: str, k: int) -> list[Centres]:
 
 
 def _lloyd_step(
-    located: DataFrame, features: Sequence[str], attempts: Sequence[_Attempt]
+    located: DataFrame, features: Sequence[str], attempts: Sequence[_Attempt], distances: Distances
 ) -> list[tuple[_Attempt, _Attempt, bool]]:
     """Each attempt, what follows from assigning by its means, and whether it had settled.
 
     They are ranked by their number of clusters and then by their sum of squared distances.
     """
-    before, after = (_squared_distances(F.col("_centres")[stage]) for stage in (0, 1))
+    before, after = distances("_centres[0]"), distances("_centres[1]")
     clusters = (
         located.select("*", F.posexplode(_constant(attempts, 4)).alias("_attempt", "_centres"))
         .withColumns({"_before": before, "_after": after})
@@ -110,10 +113,13 @@ def _lloyd_step(
     return [outcomes[rank] for rank in sorted(outcomes)]
 
 
-def _assign(located: DataFrame, attempt: _Attempt) -> DataFrame:
-    to_centres, to_means = (_squared_distances(_constant(centres, 2)) for centres in attempt)
-    clustered = located.withColumn("cluster_no", _smallest(to_centres))
-    return clustered.withColumn("distance", F.sqrt(F.get(to_means, "cluster_no"))).drop("_point")
+def _assign(located: DataFrame, attempt: _Attempt, distances: Distances) -> DataFrame:
+    return (
+        located.withColumn("_centres", _constant(attempt, 3))
+        .withColumn("cluster_no", _smallest(distances("_centres[0]")))
+        .withColumn("distance", F.sqrt(F.get(distances("_centres[1]"), "cluster_no")))
+        .drop("_point", "_centres")
+    )
 
 
 def _constant(numbers: Sequence, depth: int) -> Column:
@@ -121,12 +127,17 @@ def _constant(numbers: Sequence, depth: int) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)
 
 
-def _squared_distances(centres: Column) -> Column:
-    def to_centre(centre: Column) -> Column:
-        squares = F.zip_with("_point", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+def _squared_distances(centres: str, k: int, n_features: int) -> Column:
+    """From the point to each of ``k`` centres, or null where the attempt has fewer.
+
+    The sums are written out, because Spark interprets functions over arrays instead of compiling.
+    """
+
+    def to_centre(number: int) -> str:
+        centre = f"get({centres}, {number})"
+        return " + ".join(f"pow(_point[{i}] - {centre}[{i}], 2)" for i in range(n_features))
 
-    return F.transform(centres, to_centre)
+    return F.expr(f"array({', '.join(map(to_centre, range(k)))})")
 
 
 def _smallest(values: Column) -> Column:
