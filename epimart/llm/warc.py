@@ -95,7 +95,8 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     Each row has its file's ``path``, an ``offset`` and a ``length``. A gap has the failed check as
     its ``problem`` and its bytes as ``content``, and is logged. A record has a null ``problem`` and
     its payload as ``content``. A revisit has none, but states the ``payload_bytes`` and
-    ``payload_digest`` (hex SHA-256) of the page that it ``refers_to``.
+    ``payload_digest`` (hex SHA-256) of the page that it ``refers_to``. Rows that share a gzip
+    member have its offset and length, and a gap among them has its bytes unpacked.
 
     A task holds one whole file at a time, and Spark refuses files over 2 GB.
     """
@@ -193,9 +194,10 @@ def _entries(path: str, archive: memoryview) -> Iterator[dict]:
     for found in salvage(archive):
         place = {"path": path, "offset": found.offset, "length": found.length}
         if isinstance(found, Gap):
-            log.warning("%s: %s at byte %d, %d bytes skipped", path, found.problem, *found[:2])
-            content = bytes(archive[found.offset : found.offset + found.length])
-            yield place | {"problem": found.problem, "content": content}
+            offset, length, problem, unpacked = found
+            content = unpacked or bytes(archive[offset : offset + length])
+            log.warning("%s: %s at byte %d, %d bytes skipped", path, problem, offset, len(content))
+            yield place | {"problem": problem, "content": content}
         else:
             yield place | _describe(found)
 

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 GZIP = zlib.MAX_WBITS | 16
@@ -29,11 +29,15 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that belong to no sound record, and the check that failed where they begin."""
+    """Bytes that belong to no sound record, and the check that failed where they begin.
+
+    Where they share a gzip member with sound records, ``unpacked`` holds them.
+    """
 
     offset: int
     length: int
     problem: str
+    unpacked: bytes | None = None
 
 
 class _Damage(Exception):
@@ -52,36 +56,45 @@ def salvage(archive: bytes | memoryview) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive, and the gaps between them, in file order.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. Records that share a gzip member have that member's offset and length.
+    checks. What a member unpacks to is searched likewise, and the records and gaps that share a
+    member have that member's offset and length.
     """
+    return _search(archive, _read_unit)
+
+
+def _search(
+    data: bytes | memoryview, read: Callable[[bytes | memoryview, int], tuple[list, int]]
+) -> Iterator[Record | Gap]:
     position, gap = 0, None
-    while position < len(archive):
+    while position < len(data):
         try:
-            contents, end = _read_unit(archive, position)
+            entries, end = read(data, position)
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
-            found = _POSSIBLE_START.search(archive, position + 1)
-            position = found.start() if found else len(archive)
+            found = _POSSIBLE_START.search(data, position + 1)
+            position = found.start() if found else len(data)
             continue
         if gap:
             yield gap._replace(length=position - gap.offset)
-        yield from (Record(position, end - position, *content) for content in contents)
+        yield from entries
         position, gap = end, None
     if gap:
         yield gap._replace(length=position - gap.offset)
 
 
-def _read_unit(archive: bytes | memoryview, start: int) -> tuple[list[tuple[dict, bytes]], int]:
-    """The contents of the gzip member or plain record at ``start``, and where it ends."""
+def _read_unit(archive: bytes | memoryview, start: int) -> tuple[list[Record | Gap], int]:
+    """The entries of the gzip member or plain record at ``start``, and where it ends."""
     if archive[start : start + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
-        fields, block, end = _read_record(archive, start)
-        return [(fields, block)], end
+        return _read_record(archive, start)
     data, end = _inflate(archive, start)
-    contents, position = [], 0
-    while position < len(data):
-        fields, block, position = _read_record(data, position)
-        contents.append((fields, block))
-    return contents, end
+    entries = []
+    for entry in _search(data, _read_record):
+        if isinstance(entry, Gap):
+            if entry.length == len(data):
+                raise _Damage(entry.problem)
+            entry = entry._replace(unpacked=data[entry.offset : entry.offset + entry.length])
+        entries.append(entry._replace(offset=start, length=end - start))
+    return entries, end
 
 
 def _inflate(archive: bytes | memoryview, position: int) -> tuple[bytes, int]:
@@ -98,7 +111,7 @@ def _inflate(archive: bytes | memoryview, position: int) -> tuple[bytes, int]:
     return b"".join(parts), position - len(inflater.unused_data)
 
 
-def _read_record(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int]:
+def _read_record(data: bytes | memoryview, start: int) -> tuple[list[Record], int]:
     header = _HEADER.match(data, start)
     if not header:
         raise _Damage("no record header")
@@ -117,7 +130,8 @@ def _read_record(data: bytes | memoryview, start: int) -> tuple[dict[str, str],
     block = bytes(data[header.end() : end])
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong digest")
-    return fields, block, end + len(_BLANK_LINE)
+    end += len(_BLANK_LINE)
+    return [Record(start, end - start, fields, block)], end
 
 
 def _has_digest(block: bytes, stated: str) -> bool:

@@ -125,3 +125,31 @@ def test_other_writers_conventions_are_read():
     )
     first, second = salvage(gzip.compress(record + PLAIN[0]))
     assert (first.fields["note"], first.block, second.block) == ("two lines", b"body", BLOCKS[0])
+
+
+def test_damage_inside_a_sound_member_costs_only_its_own_record():
+    member = gzip.compress(PLAIN[1] + PLAIN[2][:-9] + PLAIN[3] + b"junk")
+    first, *inside, last = salvage(ZIPPED[0] + member + ZIPPED[4])
+    place = len(ZIPPED[0]), len(member)
+    assert [record.block for record in (first, *inside[::2], last)] == BLOCKS[:2] + BLOCKS[3:5]
+    assert {(entry.offset, entry.length) for entry in inside} == {place}
+    assert inside[1::2] == [
+        Gap(*place, "wrong length", PLAIN[2][:-9]),
+        Gap(*place, "no record header", b"junk"),
+    ]
+
+
+def test_member_without_a_sound_record_is_part_of_the_gap_around_it():
+    damaged = b"junk" + gzip.compress(PLAIN[0][:-9]) + b"junk"
+    gap, record = salvage(damaged + ZIPPED[1])
+    assert gap == Gap(0, len(damaged), "no record header")
+    assert record.block == BLOCKS[1]
+
+
+def test_archive_zipped_as_a_whole_has_only_its_damage_quarantined(spark, tmp_path):
+    archive = tmp_path / "whole.warc.gz"
+    archive.write_bytes(gzip.compress(PLAIN[0] + PLAIN[1][:-9] + PLAIN[2]))
+    records = warc.read_archives(spark, str(archive), quarantine=f"{tmp_path}/gaps")
+    assert [row.content for row in records.collect()] == [BLOCKS[0], BLOCKS[2]]
+    gaps = spark.read.parquet(f"{tmp_path}/gaps").select("problem", "content")
+    assert gaps.collect() == [("wrong length", PLAIN[1][:-9])]
