@@ -23,10 +23,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     # Parquet statistics leave out NaN, from which DuckDB can wrongly conclude that there is none.
     connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
