@@ -14,7 +14,7 @@ from epimart.llm import queries, warc
 from epimart.llm.statements import ARCHIVED_PAGES
 from epimart.llm.warc_records import Gap, Record, encode_record, salvage
 from epimart.runtime import small_frame
-from tests.comparison import connect
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import counted, prose, with_clashing_columns
 
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2021-01-01T00:00:00Z"}
@@ -28,10 +28,7 @@ def pages(spark, rows):
 
 
 def test_query_matches_its_statement(spark, medium_dir):
-    with connect(medium_dir) as connection:
-        connection.execute(f"CREATE VIEW pages AS FROM '{medium_dir}/pages.parquet'")
-        expected = connection.sql(ARCHIVED_PAGES).fetchall()
-    assert counted(queries.archive_round_trip(spark, medium_dir).collect()) == counted(expected)
+    assert_matches_sql(queries.archive_round_trip(spark, medium_dir), ARCHIVED_PAGES, medium_dir)
 
 
 @pytest.mark.usefixtures("either_join")
