@@ -99,6 +99,7 @@ def find_secrets(
     documents: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
     max_distance: int = MAX_DISTANCE,
+    whole_matches: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans``, by start and then in the order of the detectors.
 
@@ -106,8 +107,12 @@ def find_secrets(
     excluded, and its ``kind``. It ``is_linked`` if at most ``max_distance`` characters part it from
     a complementary part in its scope: secrets complement identifiers and endpoints. A text without
     findings, or a null one, has an empty list.
+
+    Spans of the kinds in ``whole_matches`` also cover what leads up to the value, like ``token =``.
     """
-    found = _span_lists(_reported_parts(documents, detectors, max_distance))
+    start = F.when(F.col("kind").isin(*whole_matches), F.col("match_start"))
+    parts = _reported_parts(documents, detectors, max_distance)
+    found = _span_lists(parts.withColumn("start", start.otherwise(F.col("start"))))
     spans = F.transform(F.coalesce("spans", F.array()), lambda span: span.dropFields("detector"))
     rows = documents.select(document_key().alias("document"))
     return rows.join(found, "document", "left").select("document.doc_id", spans.alias("spans"))
@@ -142,7 +147,7 @@ def redact_secrets(
 
 
 def _matches(detector: Detector, number: int) -> Column:
-    """For each match: how far its end is from that of the one before, and its value's length."""
+    """For each match: how far its end is from the one before, its length and its value's."""
     values = F.regexp_extract_all("text", F.lit(detector.pattern), detector.value_group)
     pieces = F.arrays_zip(
         F.split("text", detector.pattern).alias("before"),
@@ -155,6 +160,7 @@ def _matches(detector: Detector, number: int) -> Column:
             F.lit(number).alias("detector"),
             match_no.alias("match_no"),
             (F.length(piece.before) + F.length(piece.match)).alias("advance"),
+            F.length(piece.match).alias("match_length"),
             F.length(piece.value).alias("length"),
             (F.length(piece.value) >= detector.min_length).alias("is_valid"),
         ),
@@ -185,7 +191,8 @@ def _parts(documents: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
     scoped = placed.withColumn("scope", scope).where("detector >= 0")
     attributes = map(attribute, ("kind", "role", "is_strong"))
-    return scoped.select("document", "scope", "start", "end", "detector", *attributes)
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    return scoped.select("document", "scope", match_start, "start", "end", "detector", *attributes)
 
 
 def _reported_parts(

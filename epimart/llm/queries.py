@@ -79,7 +79,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return _joined(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end), ",")
 
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_secrets(documents, whole_matches=kinds).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

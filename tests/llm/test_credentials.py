@@ -25,9 +25,9 @@ STRONG_RULES = {
 }
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, whole: bool = False) -> list[tuple]:
     found = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole else group), kind)
         for kind, (pattern, group, least) in STRONG_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -62,7 +62,7 @@ def test_query_matches_regular_expressions(spark, large_dir):
     rows = table_rows(large_dir, "documents", "doc_id", "text")
     assert len(result) == len(rows)
     for doc_id, text in rows:
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole=True)
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         counts = [sum(span[2] == kind for span in spans) for kind in STRONG_RULES]
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -70,6 +70,18 @@ def test_query_matches_regular_expressions(spark, large_dir):
         assert set(listed) <= set(result[doc_id].spans.split(","))
 
 
+def test_the_query_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{HEX_KEY}"': "assign:2:43,hex:11:43",
+        f"{'0' * 23}api_key:{ACCESS_ID}": "hex:0:24,assign:23:51,access:31:51",
+        "passwd=short": "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = [(hashlib.sha256(spans.encode()).hexdigest(), spans) for spans in cases.values()]
+    assert [(row.base_sha256, row.spans) for row in result] == expected
+
+
 def test_random_mixtures_of_parts_match_a_comparison_of_all_pairs(spark):
     fragments = [
         *(ACCESS_ID, RANDOM_KEY, HEX_KEY, "AKIA", "token=", "TOKEN", ": ", "'", "Api_Key = "),
