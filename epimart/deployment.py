@@ -16,7 +16,7 @@ from epimart.plans.legacy import LegacyStagingArea
 from epimart.plans.staging import GrowingStagingArea, StagingArea
 from epimart.sources.catalog import CatalogDatabase
 from epimart.sources.database import Database, Table
-from epimart.sources.documents import JSON_OPTIONS, DocumentStore
+from epimart.sources.documents import COMPRESSED_JSON_OPTIONS, DocumentStore
 from epimart.sources.jdbc import JdbcDatabase
 from epimart.sources.landing import LandingArea, ManifestEntry
 
@@ -72,7 +72,7 @@ class Deployment:
         source = settings.get("source", "json")
         shared = settings.get("options", {}) | _secrets(settings)
         if source == "json":
-            shared = JSON_OPTIONS | shared
+            shared = COMPRESSED_JSON_OPTIONS | shared
 
         def options(name: str) -> dict[str, str]:
             own = settings.get("collections", {}).get(name, {})

@@ -13,9 +13,12 @@ from epimart.functions.names import quoted
 from epimart.operators.cleaning import nan_to_null
 from epimart.operators.profile import RowCounter
 from epimart.runtime import checkpoint
+from epimart.sources.compression import FAST_CODEC, compression_options
 
 DOCUMENT_ID = "_id"
 JSON_OPTIONS = {"ignoreNullFields": "false"}
+# Every document repeats every field name, so plain files are many times the size of their data.
+COMPRESSED_JSON_OPTIONS = JSON_OPTIONS | compression_options(FAST_CODEC)
 
 
 class Shape(NamedTuple):
@@ -43,6 +46,11 @@ class DocumentStore:
         shared = JSON_OPTIONS | json_options
         return cls(spark, "json", lambda name: {"path": f"{folder}/{name}", **shared})
 
+    @classmethod
+    def compressed(cls, spark: SparkSession, folder: str) -> "DocumentStore":
+        """``in_folder`` with compressed files, for collections of any size."""
+        return cls.in_folder(spark, folder, **COMPRESSED_JSON_OPTIONS)
+
     def replace(self, collection: str, rows: DataFrame) -> Shape:
         """Replace the collection with one document per row. Null and NaN become JSON nulls."""
         counter = RowCounter(nan_to_null(rows))

@@ -5,8 +5,10 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
+from epimart.deployment import Deployment
 from epimart.runtime import small_frame
 from epimart.sources import documents
+from epimart.sources.compression import RECORDS_PER_FILE
 from epimart.sources.documents import DocumentStore
 from epimart.sources.world_map import describe_outlines, read_features
 from tests.builders import values
@@ -31,6 +33,19 @@ def test_storing_twice_leaves_one_document_per_row_with_explicit_nulls(spark, tm
     assert_same_rows(store.read("c", SCHEMA).collect(), STORED)
 
 
+def test_a_deployed_store_keeps_compressed_files_of_a_bounded_size(spark, tmp_path):
+    store = Deployment(spark, {"documents": {"folder": str(tmp_path)}}).document_store()
+    n_rows = RECORDS_PER_FILE + 1
+    rows = spark.range(0, n_rows, numPartitions=1).selectExpr("id % 3 AS n", "double(null) AS a")
+    assert store.replace("cases", rows) == (n_rows, 2)
+    sizes = [path.stat().st_size for path in tmp_path.glob("cases/part-*")]
+    assert len(sizes) == 2
+    assert sum(sizes) < n_rows
+    lines = spark.read.text(str(tmp_path / "cases")).distinct()
+    assert sorted(values(lines)) == [f'{{"n":{n},"a":null}}' for n in range(3)]
+    assert store.read("cases", rows.schema).count() == n_rows
+
+
 def test_an_inferred_read_leaves_out_the_id(spark, tmp_path):
     (tmp_path / "c").write_text('{"_id": "1", "name": "Peru"}\n')
     assert DocumentStore.in_folder(spark, str(tmp_path)).read("c").columns == ["name"]
