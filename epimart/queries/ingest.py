@@ -33,7 +33,7 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dataset as a collection of documents, and read the vaccinations back."""
-    store = documents.DocumentStore.in_folder(spark, scratch_folder(spark, "documents"))
+    store = documents.DocumentStore.compressed(spark, scratch_folder(spark, "documents"))
     store_documents(read_reports(spark, data_dir), store)
     return store.read(VACCINATIONS.name, VACCINATIONS.schema)
 

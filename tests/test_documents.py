@@ -5,13 +5,15 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
+from epimart.datasets import DATASETS
 from epimart.deployment import Deployment
+from epimart.queries import ingest
 from epimart.runtime import small_frame
 from epimart.sources import documents
 from epimart.sources.compression import RECORDS_PER_FILE
 from epimart.sources.documents import DocumentStore
 from epimart.sources.world_map import describe_outlines, read_features
-from tests.builders import values
+from tests.builders import reports_of, values
 from tests.comparison import assert_same_rows
 
 COLUMNS = "name string, n bigint, a double"
@@ -46,6 +48,20 @@ def test_a_deployed_store_keeps_compressed_files_of_a_bounded_size(spark, tmp_pa
     assert store.read("cases", rows.schema).count() == n_rows
 
 
+def test_stored_reports_take_a_fraction_of_their_text(spark, tmp_path, monkeypatch):
+    names = ["", ' "é"\n', "x" * 300_000, *[None] * 200]
+    vaccinations, blank = [{"country": name} for name in names], [{}] * 200
+    reports = reports_of(spark, vaccinations=vaccinations, cases=blank, indicators=blank)
+    for name, rows in reports.items():
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(ingest, "scratch_folder", lambda _, label: str(tmp_path / label))
+    stored = ingest.sink_documents(spark, str(tmp_path))
+    assert_same_rows(stored.collect(), reports["vaccinations"].collect())
+    for folder in (tmp_path / "documents" / dataset.name for dataset in DATASETS):
+        n_chars = sum(map(len, values(spark.read.text(str(folder)))))
+        assert sum(path.stat().st_size for path in folder.glob("part-*")) < n_chars / 5
+
+
 def test_an_inferred_read_leaves_out_the_id(spark, tmp_path):
     (tmp_path / "c").write_text('{"_id": "1", "name": "Peru"}\n')
     assert DocumentStore.in_folder(spark, str(tmp_path)).read("c").columns == ["name"]
