@@ -15,6 +15,7 @@ from epimart.datasets import DATASETS
 from epimart.plans.legacy import LegacyStagingArea
 from epimart.plans.staging import GrowingStagingArea, StagingArea
 from epimart.sources.catalog import CatalogDatabase
+from epimart.sources.compression import FAST_CODEC
 from epimart.sources.database import Database, Table
 from epimart.sources.documents import COMPRESSED_JSON_OPTIONS, DocumentStore
 from epimart.sources.jdbc import JdbcDatabase
@@ -50,7 +51,8 @@ class Deployment:
 
     def landing_area(self) -> LandingArea:
         """Where source datasets are copied to."""
-        return LandingArea(self.spark, self._setting("landing", "folder"))
+        folder, settings = self._setting("landing", "folder"), self.settings["landing"]
+        return LandingArea(self.spark, folder, settings.get("compression", FAST_CODEC))
 
     def manifest(self) -> list[ManifestEntry]:
         """The source datasets, in the order in which they are expected."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from epimart.functions.csv_text import MISSING_MARKERS, field_kind
 from epimart.functions.names import column, quoted
 from epimart.operators.conform import conform_schema
+from epimart.sources.compression import compression_options
 
 # Quotes are doubled rather than escaped, and spaces belong to the field.
 _DIALECT = {
@@ -55,9 +56,11 @@ def read_csv(
     return conform_schema(text, schema or _infer_schema(text, markers), markers)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None
+) -> None:
     """Write CSV files that ``read_csv_text`` reads back."""
-    rows.write.mode(mode).options(**_DIALECT).csv(path)
+    rows.write.mode(mode).options(**_DIALECT, **compression_options(compression)).csv(path)
 
 
 def infer_field_types(records: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:

@@ -16,6 +16,7 @@ from epimart.functions.names import quoted
 from epimart.operators.joins import stack
 from epimart.operators.profile import RowCounter
 from epimart.runtime import run_together, small_frame
+from epimart.sources.compression import compression_options
 from epimart.sources.csv_files import read_csv_text, read_header, write_csv
 from epimart.sources.paths import has_data, overlaps
 
@@ -67,10 +68,14 @@ class LandingReport:
 
 @dataclass(frozen=True)
 class LandingArea:
-    """A folder, on any file system that Spark reaches, with one subfolder per dataset."""
+    """A folder, on any file system that Spark reaches, with one subfolder per dataset.
+
+    ``compression`` names the codec that new copies are written with, whatever their source's is.
+    """
 
     spark: SparkSession
     folder: str
+    compression: str | None = None
 
     def path(self, dataset: str) -> str:
         """Where the dataset's copy lies."""
@@ -130,24 +135,25 @@ class LandingArea:
         return documents.select(F.explode(_elements(entry)).alias("value"))
 
     def _copy(self, entry: ManifestEntry) -> int:
-        target = self.path(entry.dataset)
+        target, options = self.path(entry.dataset), compression_options(self.compression)
         if entry.format == "jsonl":
             counter = RowCounter(self._records(entry, entry.path))
-            counter.rows.write.mode("overwrite").text(target)
+            counter.rows.write.mode("overwrite").options(**options).text(target)
         elif entry.format == "json" or entry.multiline:
             # Such files can't be split, so each is copied as it stands, line ends included.
             counter = RowCounter(self._records(entry, entry.path))
             _read_through(counter.rows)
             files = self.spark.read.text(entry.path, wholetext=True)
             texts = files.select(F.regexp_replace("value", r"\n\z", ""))
-            texts.write.mode("overwrite").option("maxRecordsPerFile", 1).text(target)
+            writer = texts.write.mode("overwrite").options(**options)
+            writer.option("maxRecordsPerFile", 1).text(target)
         else:
             header = read_header(self.spark, entry.path)
             records = read_csv_text(self.spark, entry.path, [f"_{i}" for i in range(len(header))])
             if has_data(self.spark, target):
                 _read_through(records)
             counter = RowCounter(records)
-            write_csv(counter.rows.toDF(*header), target, mode="overwrite")
+            write_csv(counter.rows.toDF(*header), target, "overwrite", self.compression)
         return counter.result()
 
 

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from epimart.deployment import Deployment
 from epimart.sources.landing import LandingArea, ManifestEntry, Status
 
 RECORDS = [
@@ -94,3 +95,17 @@ def test_odd_header_names_and_line_breaks_land_as_given(area, tmp_path, field, m
     (landed,) = tmp_path.glob("landing/odd/part-*")
     with open(landed, newline="") as file:
         assert list(csv.reader(file)) == records
+
+
+def test_a_deployment_lands_the_same_records_compressed(spark, area, manifest, tmp_path):
+    (tmp_path / "daily.csv").write_text("name,n\n" + '"Peru, Lima",NA\n' * 20_000)
+    entries = [*manifest]
+    for dataset, multiline in [("by_record", False), ("by_file", True)]:
+        entries.append(ManifestEntry(dataset, str(tmp_path / "daily.csv"), "csv", multiline))
+    packed = Deployment(spark, {"landing": {"folder": str(tmp_path / "packed")}}).landing_area()
+    assert packed.land(entries) == area.land(entries)
+    for entry in entries:
+        assert packed.read(entry).collect() == area.read(entry).collect()
+        (landed,) = tmp_path.glob(f"packed/{entry.dataset}/part-*")
+        assert landed.suffix == ".lz4"
+        assert landed.stat().st_size < 20_000
