@@ -55,9 +55,14 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def without_marker(field: Column, markers: Sequence[str]) -> Column:
+    """The field, or null if it is empty or exactly one of the markers."""
+    return F.when(~field.isin("", *markers), field)
+
+
 def without_markers(fields: Column, markers: Sequence[str]) -> Column:
     """The array of fields, with null for each that is empty or exactly one of the markers."""
-    return F.transform(fields, lambda field: F.when(~field.isin("", *markers), field))
+    return F.transform(fields, lambda field: without_marker(field, markers))
 
 
 def field_kind(field: Column, markers: Sequence[str]) -> Column:

@@ -1,5 +1,7 @@
 """Whole jobs whose files, folders and tables all come from a deployment's settings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,13 @@ from epimart.deployment import Deployment
 from epimart.functions.aggregates import total
 from epimart.operators.joins import stack
 from epimart.plans.legacy import mart_differences
-from epimart.plans.refresh import CONTROL_COLUMNS, RefreshReport, read_csv_reports, refresh_from_csv
+from epimart.plans.refresh import (
+    CONTROL_COLUMNS,
+    RefreshReport,
+    read_csv_reports,
+    refresh_through_store,
+)
+from epimart.runtime import run_together, scratch_folder, tuned_for_wide_rows
 from epimart.sources.database import table_size
 
 
@@ -22,17 +30,19 @@ def landed_reports(deployment: Deployment) -> Reports:
     return read_csv_reports(deployment.spark, paths, deployment.multiline_datasets())
 
 
-def refresh_landed(deployment: Deployment, legacy: bool = False) -> RefreshReport:
+def refresh_landed(
+    deployment: Deployment, legacy: bool = False, reports: Reports | None = None
+) -> RefreshReport:
     """Refresh from the landed files, through the document store if there is one.
 
     A ``legacy`` refresh uses its own narrow staging area and mart, and leaves the documents alone.
+    A caller that has parsed the landed files already can pass them as ``reports``.
     """
-    return refresh_from_csv(
-        deployment.landed_paths(),
+    return refresh_through_store(
+        reports or landed_reports(deployment),
         deployment.staging_area(legacy),
         deployment.mart(legacy),
         None if legacy else deployment.document_store(),
-        deployment.multiline_datasets(),
     )
 
 
@@ -65,6 +75,20 @@ def account_for_data(deployment: Deployment) -> DataFrame:
 
 def check_migration(deployment: Deployment) -> DataFrame:
     """Refresh with the narrow staging types and with the wide, and compare the published marts."""
+    reports = _parsed_once(deployment)
     for legacy in (True, False):
-        refresh_landed(deployment, legacy)
+        refresh_landed(deployment, legacy, reports)
     return mart_differences(deployment.mart(legacy=True).read(), deployment.mart().read())
+
+
+def _parsed_once(deployment: Deployment) -> Reports:
+    """The landed reports, kept typed in the shared folder, where they are cheap to read again."""
+    spark, reports = deployment.spark, landed_reports(deployment)
+    folder = scratch_folder(spark, "parsed")
+
+    def keep(name: str) -> tuple[str, DataFrame]:
+        reports[name].write.parquet(f"{folder}/{name}")
+        return name, spark.read.schema(reports[name].schema).parquet(f"{folder}/{name}")
+
+    with tuned_for_wide_rows(spark):
+        return dict(run_together(spark, [partial(keep, name) for name in reports]))

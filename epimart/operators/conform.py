@@ -7,12 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from epimart.functions.csv_text import MISSING_MARKERS, read_numbers, without_markers
-from epimart.functions.names import quoted
+from epimart.functions.csv_text import (
+    MISSING_MARKERS,
+    read_numbers,
+    without_marker,
+    without_markers,
+)
+from epimart.functions.names import literal, quoted
 from epimart.operators.columns import project
 
 # The numeric types that fields can be read as, each with the temporary array that holds them.
 _NUMBERS = {LongType(): "_bigints", DoubleType(): "_doubles"}
+# A cast reads text of these characters just as ``read_numbers`` does, unless it is so long that a
+# double would become infinite.
+_CASTABLE = {LongType(): "-0123456789", DoubleType(): "-0123456789."}
+_MAX_CASTABLE_LENGTH = 300
 
 
 def conform_schema(
@@ -20,13 +29,26 @@ def conform_schema(
 ) -> DataFrame:
     """Bind columns to the schema by position, and convert them to its types.
 
-    A wrong column count fails at once. Cells are read as by ``parse_fields``.
+    A wrong column count fails at once. Cells are read as by ``parse_fields``, but a row's numbers
+    are simply cast unless one of their type needs a closer look.
     """
     if len(rows.columns) != len(schema):
         raise ValueError(f"expected {len(schema)} columns but found {len(rows.columns)}")
-    as_text = ", ".join(f"string({quoted(name)})" for name in schema.names)
-    fields = rows.toDF(*schema.names).selectExpr(f"array({as_text}) AS fields")
-    return parse_fields(fields, schema, markers)
+    _check_types(schema)
+    cells = {name: f"_{position}" for position, name in enumerate(schema.names)}
+    text = rows.toDF(*cells.values()).selectExpr(*(f"string({c}) AS {c}" for c in cells.values()))
+    texts = [cells[field.name] for field in schema if field.dataType == StringType()]
+    source, converted = dict(cells), {cell: without_marker(F.col(cell), markers) for cell in texts}
+    for number_type, array in _NUMBERS.items():
+        if names := [field.name for field in schema if field.dataType == number_type]:
+            numbers = [cells[name] for name in names]
+            fields = without_markers(F.array(*numbers), markers)
+            is_castable = _all_castable(numbers, _CASTABLE[number_type], markers)
+            converted[array] = F.when(~is_castable, read_numbers(fields, names, number_type))
+            for position, name in enumerate(names):
+                cast = _cast_or_fail(cells[name], name, number_type.simpleString())
+                source[name] = f"if({array} IS NULL, {cast}, get({array}, {position}))"
+    return text.withColumns(converted).selectExpr(*_named(source))
 
 
 def parse_fields(rows: DataFrame, schema: StructType, markers: Sequence[str]) -> DataFrame:
@@ -35,8 +57,7 @@ def parse_fields(rows: DataFrame, schema: StructType, markers: Sequence[str]) ->
     Missing markers become null, and fractions in bigint columns round half away from zero. A
     numeric field that holds no fitting number fails the job.
     """
-    if other := [f.simpleString() for f in schema if f.dataType not in (StringType(), *_NUMBERS)]:
-        raise ValueError(f"columns must be string, bigint or double, unlike {other}")
+    _check_types(schema)
     source = {name: f"get(fields, {position})" for position, name in enumerate(schema.names)}
     converted = {}
     for number_type, array in _NUMBERS.items():
@@ -73,6 +94,26 @@ def cast_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(converted).selectExpr(*_named(source))
 
 
+def _check_types(schema: StructType) -> None:
+    if other := [f.simpleString() for f in schema if f.dataType not in (StringType(), *_NUMBERS)]:
+        raise ValueError(f"columns must be string, bigint or double, unlike {other}")
+
+
+def _all_castable(cells: Sequence[str], characters: str, markers: Sequence[str]) -> Column:
+    """Whether the cells are short and made of the characters, and so none can be a marker."""
+    if any(marker and set(marker) <= set(characters) for marker in markers):
+        return F.lit(False)
+    longest = F.expr(f"greatest(0, {', '.join(f'octet_length({cell})' for cell in cells)})")
+    has_no_other = F.concat_ws("", *cells).rlike(rf"\A[{characters}]*\z")
+    return (longest <= _MAX_CASTABLE_LENGTH) & has_no_other
+
+
+def _cast_or_fail(cell: str, name: str, type_name: str) -> str:
+    before, after = literal("cannot read '"), literal(f"' as a number in column {name}")
+    failure = f"if({cell} != '', raise_error(concat({before}, {cell}, {after})), NULL)"
+    return f"coalesce(try_cast({cell} AS {type_name}), {failure})"
+
+
 def _checked_cast(type_name: str) -> Callable[[Column, Column], Column]:
     def cast(value: Column, name: Column) -> Column:
         complaint = F.format_string(f"%s does not fit column %s of type {type_name}", value, name)

@@ -18,7 +18,7 @@ from epimart.operators.joins import stack
 from epimart.operators.profile import MissingCellCounter
 from epimart.plans.mart import publish_mart
 from epimart.plans.staging import StagingArea
-from epimart.runtime import run_together
+from epimart.runtime import run_together, tuned_for_wide_rows
 from epimart.sources.csv_files import read_csv
 from epimart.sources.database import Table, inventory, table_size
 from epimart.sources.deliveries import Delivery
@@ -66,7 +66,8 @@ def refresh(reports: Reports, staging: StagingArea, mart: Table) -> RefreshRepor
         report[name] = DatasetReport(raw.result(), after[name].result(), shapes[name])
         log.info("%s: %s", name, report[name])
 
-    publish_mart(staging.mart(), mart)
+    with tuned_for_wide_rows(staging.database.spark):
+        publish_mart(staging.mart(), mart)
     return report
 
 
@@ -93,7 +94,8 @@ def read_csv_reports(
 def store_documents(reports: Reports, store: DocumentStore) -> dict[str, Shape]:
     """Replace one collection per dataset, and return the rows and columns stored in each."""
     writes = [partial(store.replace, name, rows) for name, rows in reports.items()]
-    stored = dict(zip(reports, run_together(store.spark, writes), strict=True))
+    with tuned_for_wide_rows(store.spark):
+        stored = dict(zip(reports, run_together(store.spark, writes), strict=True))
     log.info("stored documents: %s", stored)
     return stored
 
@@ -110,6 +112,13 @@ def refresh_from_csv(
     Columns bind by position. A wrong column count or an unreadable number fails the refresh.
     """
     reports = read_csv_reports(staging.database.spark, paths, multiline)
+    return refresh_through_store(reports, staging, mart, store)
+
+
+def refresh_through_store(
+    reports: Reports, staging: StagingArea, mart: Table, store: DocumentStore | None
+) -> RefreshReport:
+    """Refresh from typed reports, by way of the document store if one is given."""
     if store is not None:
         store_documents(reports, store)
         reports = {d.name: store.read(d.name, d.schema) for d in DATASETS}

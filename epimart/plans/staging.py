@@ -15,7 +15,7 @@ from epimart.datasets import DATASETS, Dataset, Reports
 from epimart.operators.cleaning import fill_missing
 from epimart.operators.joins import lookup_join
 from epimart.plans.mart import build_mart
-from epimart.runtime import checkpoint, run_together
+from epimart.runtime import checkpoint, run_together, tuned_for_wide_rows
 from epimart.sources.catalog import CatalogDatabase
 from epimart.sources.database import Database
 from epimart.sources.deliveries import Delivery
@@ -46,7 +46,8 @@ class StagingArea:
     def load(self, reports: Reports) -> dict[str, int]:
         """Append each dataset's rows to its table, and return the rows written to each."""
         appends = [partial(self.database.table(name).append, reports[name]) for name in reports]
-        written = dict(zip(reports, run_together(self.database.spark, appends), strict=True))
+        with tuned_for_wide_rows(self.database.spark):
+            written = dict(zip(reports, run_together(self.database.spark, appends), strict=True))
         log.info("staged rows: %s", written)
         return written
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,16 +14,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 RECOMMENDED_SETTINGS = {
     # A fused stage over 59 columns becomes one huge method, which the JVM compiles late or, above
     # 8,000 bytes, never. With this limit Spark runs such a stage as separately compiled operators.
-    "spark.sql.codegen.hugeMethodLimit": "4000",
+    METHOD_LIMIT_SETTING: "4000",
     # Recording the Python call site of each column expression dominates building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
+WIDE_ROW_SETTINGS = {
+    METHOD_LIMIT_SETTING: RECOMMENDED_SETTINGS[METHOD_LIMIT_SETTING],
+    # Wider stages exceed that limit, so compiling them fused first is wasted.
+    "spark.sql.codegen.maxFields": "50",
+    # Dozens of large dictionaries outgrow the processor's cache, and slow every value written.
+    "parquet.dictionary.page.size": "32768",
+}
+
 Result = TypeVar("Result")
 
 
@@ -31,6 +41,19 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Run the enclosed actions with those ``WIDE_ROW_SETTINGS`` that the session leaves unset."""
+    unset = [key for key in WIDE_ROW_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, WIDE_ROW_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epimart.functions.names import quoted
+from epimart.functions.names import literal, quoted
 from epimart.operators.columns import project
 from epimart.operators.profile import RowCounter
 from epimart.runtime import shared_folder, unique_name
@@ -22,7 +22,7 @@ class CatalogDatabase:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = name
-        at = f"LOCATION {_literal(location)}" if location else ""
+        at = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {at}")
 
     @classmethod
@@ -139,7 +139,7 @@ class CatalogTable:
 
     def record(self, marks: Mapping[str, int]) -> None:
         """Record numbers with the table, all in one atomic change to the catalog."""
-        pairs = ", ".join(f"{_literal(_MARK + name)} = '{n:d}'" for name, n in marks.items())
+        pairs = ", ".join(f"{literal(_MARK + name)} = '{n:d}'" for name, n in marks.items())
         self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({pairs})")
 
     def drop(self) -> None:
@@ -157,7 +157,3 @@ class CatalogTable:
 
     def _is_view(self) -> bool:
         return self.exists() and self.spark.catalog.getTable(self.identifier).tableType == "VIEW"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

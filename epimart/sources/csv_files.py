@@ -22,14 +22,18 @@ _DIALECT = {
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, names: Sequence[str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    multiline: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Every field as text, under ``names`` or the header's. A record of another width is an error.
 
     Large files are split among tasks. Files whose quoted fields span lines must be declared
     ``multiline``, and each is then read by one task.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=multiline, **options)
     if names is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.csv(path)
@@ -52,7 +56,9 @@ def read_csv(
 
     Without a schema, the header gives the names and an extra pass infers the types.
     """
-    text = read_csv_text(spark, path, schema.names if schema else None, multiline)
+    # With pruning, a query of some columns would overlook a record of the wrong width.
+    names = schema.names if schema else None
+    text = read_csv_text(spark, path, names, multiline, columnPruning="false")
     return conform_schema(text, schema or _infer_schema(text, markers), markers)
 
 

@@ -15,7 +15,7 @@ from epimart.functions.json_text import parse_json
 from epimart.functions.names import quoted
 from epimart.operators.joins import stack
 from epimart.operators.profile import RowCounter
-from epimart.runtime import run_together, small_frame
+from epimart.runtime import run_together, small_frame, tuned_for_wide_rows
 from epimart.sources.compression import compression_options
 from epimart.sources.csv_files import read_csv_text, read_header, write_csv
 from epimart.sources.paths import has_data, overlaps
@@ -101,7 +101,8 @@ class LandingArea:
             if overlaps(self.spark, entry.path, targets):
                 raise ValueError(f"landing would overwrite the source of {entry.dataset}")
 
-        counts = run_together(self.spark, [partial(self._copy, entry) for entry in present])
+        with tuned_for_wide_rows(self.spark):
+            counts = run_together(self.spark, [partial(self._copy, entry) for entry in present])
         n_rows = {entry.dataset: count for entry, count in zip(present, counts, strict=True)}
         log.info("landed records: %s", n_rows)
         return LandingReport(status | dict.fromkeys(n_rows, Status.LANDED), n_rows)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from epimart.datasets import CASES, VACCINATIONS
 from epimart.functions.csv_text import split_fields
+from epimart.operators import conform
 from epimart.runtime import small_frame
 from epimart.sources.csv_files import read_csv, read_lines
 from epimart.sources.deliveries import Delivery
@@ -48,6 +49,26 @@ def test_files_bind_by_position_whatever_the_header(spark, tmp_path):
     assert_same_rows(read_csv(spark, path, SCHEMA, multiline=True).collect(), expected)
 
 
+def test_ordinary_numbers_are_not_examined_field_by_field(spark, tmp_path, monkeypatch):
+    def refuse(fields, names, number_type):
+        return F.raise_error("examined").cast(f"array<{number_type.simpleString()}>")
+
+    monkeypatch.setattr(conform, "read_numbers", refuse)
+    path = write(tmp_path, f"a,b,c\nNA,-007,.5\nPeru,{2**63 - 1},-3.\n,,\n")
+    expected = [(None, -7, 0.5), ("Peru", 2**63 - 1, -3.0), (None, None, None)]
+    assert read_csv(spark, path, SCHEMA).collect() == expected
+
+
+@pytest.mark.parametrize(
+    "numbers",
+    ["-,1", "1-2,1", f"{2**63},1", " 1,1", "1,.", "1,1.2.3", "1,1d", "1,Inf", "1," + "9" * 309],
+    ids=lambda numbers: numbers[:22],
+)
+def test_text_that_only_resembles_a_number_fails_the_read(spark, tmp_path, numbers):
+    with pytest.raises(Exception, match="cannot read '.+' as a number in column [nx]"):
+        read_csv(spark, write(tmp_path, f"a,b,c\nPeru,{numbers}\n"), SCHEMA).collect()
+
+
 def test_markers_can_be_replaced(spark, tmp_path):
     path = write(tmp_path, "a,b,c\nNA,-999,?\n")
     assert read_csv(spark, path, SCHEMA, markers=["-999", "?"]).collect() == [("NA", None, None)]

@@ -12,6 +12,8 @@ from epimart.plans.refresh import (
 )
 from epimart.plans.staging import StagingArea
 from epimart.queries.statements import statement
+from epimart.runtime import METHOD_LIMIT_SETTING
+from epimart.sources.catalog import CatalogTable
 from epimart.sources.csv_files import write_csv
 from epimart.sources.database import inventory
 from epimart.sources.documents import DocumentStore
@@ -87,6 +89,17 @@ def test_no_mart_is_published_if_staging_doubled_some_rows(spark, database, mart
     assert not mart_table.exists()
 
 
+def test_staging_limits_generated_methods_unless_the_session_does(
+    spark, staging, configure, monkeypatch
+):
+    monkeypatch.setattr(CatalogTable, "append", lambda *_: spark.conf.get(METHOD_LIMIT_SETTING))
+    configure(METHOD_LIMIT_SETTING, "9000")
+    assert set(staging.load(reports_of(spark)).values()) == {"9000"}
+    spark.conf.unset(METHOD_LIMIT_SETTING)
+    assert set(staging.load(reports_of(spark)).values()) == {"4000"}
+    assert spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+
+
 def test_the_audit_sums_a_daily_count_of_each_table(spark, staging, mart_table):
     reports = reports_of(
         spark,
