@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from epimart.datasets import DATASETS, INDICATORS, Reports
+from epimart.datasets import DATASETS, INDICATORS, TEXT, Dataset, Reports
 from epimart.deployment import Deployment
 from epimart.functions.aggregates import total
 from epimart.operators.joins import stack
@@ -16,7 +17,8 @@ from epimart.plans.refresh import (
     read_csv_reports,
     refresh_through_store,
 )
-from epimart.runtime import run_together, scratch_folder, tuned_for_wide_rows
+from epimart.runtime import run_together, scratch_folder, small_frame, tuned_for_wide_rows
+from epimart.sources.csv_files import read_csv
 from epimart.sources.database import table_size
 
 
@@ -57,20 +59,31 @@ def land_and_refresh(deployment: Deployment) -> RefreshReport:
 
 def account_for_data(deployment: Deployment) -> DataFrame:
     """The size, missing cells and ``control_total`` of each dataset at each stage, as read back."""
-    stages = {"landing": landed_reports(deployment)}
+    stages = {"landing": {d.name: _landed_cells(deployment, d) for d in DATASETS}}
     if store := deployment.document_store():
         stages["documents"] = {d.name: store.read(d.name, d.schema) for d in DATASETS}
     stages["staging"] = deployment.staging_area().read()
     stages["mart"] = {deployment.mart_name(): deployment.mart().read()}
 
     def account(stage: str, name: str, rows: DataFrame) -> DataFrame:
-        n_missing = F.expr(" + ".join(f"int(isnull({column}))" for column in rows.columns))
+        # One sum over all columns would become a method too large for the JVM to compile.
+        n_missing = F.expr(" + ".join(f"(count(*) - count({column}))" for column in rows.columns))
         control = CONTROL_COLUMNS[INDICATORS.name if stage == "mart" else name]
-        sums = total(n_missing).alias("n_missing"), total(control).alias("control_total")
+        sums = n_missing.alias("n_missing"), total(control).alias("control_total")
         return table_size(name, rows, *sums).select(F.lit(stage).alias("stage"), "*")
 
     accounts = (account(stage, *table) for stage in stages for table in stages[stage].items())
-    return stack(accounts).withColumnRenamed("table_name", "dataset")
+    with tuned_for_wide_rows(deployment.spark):
+        figures = stack(accounts).withColumnRenamed("table_name", "dataset")
+        return small_frame(deployment.spark, figures.collect(), figures.schema.toDDL())
+
+
+def _landed_cells(deployment: Deployment, dataset: Dataset) -> DataFrame:
+    """The landed records with markers as null. Counting those needs no number but the control."""
+    name, control = dataset.name, CONTROL_COLUMNS[dataset.name]
+    fields = [f if f.name == control else StructField(f.name, TEXT) for f in dataset.schema]
+    path, multiline = deployment.landed_paths()[name], name in deployment.multiline_datasets()
+    return read_csv(deployment.spark, path, StructType(fields), multiline=multiline)
 
 
 def check_migration(deployment: Deployment) -> DataFrame:

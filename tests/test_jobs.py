@@ -5,10 +5,12 @@ import pytest
 from epimart import jobs
 from epimart.datasets import DATASETS
 from epimart.deployment import Deployment
+from epimart.operators import conform
 from epimart.plans.refresh import CONTROL_COLUMNS
 from epimart.plans.staging import StagingArea
 from epimart.runtime import unique_name
 from tests.builders import csv_line
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -44,3 +46,19 @@ def test_both_sides_of_a_migration_check_share_one_parse(deployment, monkeypatch
     narrow, wide = inputs
     assert narrow == wide
     assert {file.rpartition(".")[2] for file in wide} == {"parquet"}
+
+
+def test_accounting_counts_markers_and_converts_only_the_controls(deployment, monkeypatch):
+    jobs.land_and_refresh(deployment)
+
+    converted, read_numbers = [], conform.read_numbers
+
+    def record(fields, names, number_type):
+        converted.extend(names)
+        return read_numbers(fields, names, number_type)
+
+    monkeypatch.setattr(conform, "read_numbers", record)
+    landed = jobs.account_for_data(deployment).where("stage = 'landing'")
+    expected = [("landing", d.name, 2, len(d.schema), 2 * len(d.schema) - 4, 7) for d in DATASETS]
+    assert_same_rows(landed.collect(), expected)
+    assert converted == list(CONTROL_COLUMNS.values())
